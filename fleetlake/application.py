@@ -155,3 +155,18 @@ def start_upkeep(
     ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
     writer = ticks.writeStream.foreachBatch(on_tick).trigger(processingTime=interval_text(every))
     return writer.start(checkpointLocation=scratch_folder(store.spark, "ticks"))
+
+
+def run_live(
+    store: Store, data_dir: str, backfill_hours: int = 0, files_per_batch: int = FILES_PER_BATCH
+) -> None:
+    """Catch up with ``run_once``, then follow the feed and keep the store current until stopped."""
+    run_once(store, data_dir, now(), backfill_hours, files_per_batch)
+    feed = stream_table(store.spark, data_dir, "telemetry_messages", files_per_batch)
+    store.spark.streams.resetTerminated()
+    queries = [start_ingest(feed, store), start_upkeep(store)]
+    try:
+        store.spark.streams.awaitAnyTermination()
+    finally:
+        for query in queries:
+            query.stop()

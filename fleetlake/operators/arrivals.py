@@ -18,6 +18,7 @@ from fleetlake.functions.times import (
 from fleetlake.operators.joins import look_up
 from fleetlake.operators.quantiles import exact_percentiles
 from fleetlake.operators.running import running_sum
+from fleetlake.storage.scratch import materialize
 
 
 def throughput(readings: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def throughput(readings: DataFrame) -> DataFrame:
         .withColumn("total_rows", F.col("row_count"))
     )
     day = time_bucket(DAY, "arrival_minute")
-    return running_sum(minutes, ["total_rows"], ["arrival_minute"], day)
+    return running_sum(materialize(minutes), ["total_rows"], ["arrival_minute"], day)
 
 
 def arrival_lags(readings: DataFrame, late_after: timedelta) -> DataFrame:

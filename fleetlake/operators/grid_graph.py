@@ -105,7 +105,9 @@ def _merge_areas(links: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"old": list(parent), "new": [root(area) for area in parent]})
 
 
-def shortest_paths(edges: DataFrame, sources: DataFrame, tile_bits: int = TILE_BITS[0]) -> DataFrame:
+def shortest_paths(
+    edges: DataFrame, sources: DataFrame, tile_bits: int = TILE_BITS[0]
+) -> DataFrame:
     """The least ``distance`` from any source ``cell`` to every ``cell`` that can be reached.
 
     ``edges`` leads from ``cell`` to a touching ``target`` at a ``weight`` that is not negative.

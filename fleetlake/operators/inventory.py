@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.times import MINUTE, SECOND
+from fleetlake.functions.times import MINUTE, SECOND, time_bucket
 from fleetlake.operators.catalog import Catalog
 from fleetlake.schemas import BIGINT, BOOLEAN, INPUT_SCHEMAS, STRING, schema
 from fleetlake.storage.snapshot import Snapshot, small_frame
@@ -36,8 +36,9 @@ def readings_by_tier(snapshot: Snapshot) -> DataFrame:
 
 def store_catalog(snapshot: Snapshot) -> Catalog:
     """The store's own catalog. File sizes come from a listing that Spark runs on the executors."""
+    chunk_now = time_bucket(snapshot.chunk_width(READINGS), "range_start")
     log = snapshot.read(COMPACTION_LOG)
-    compactions = log.withColumn("chunk_id", _chunk_id(F.lit(READINGS.name), "range_start"))
+    compactions = log.withColumn("chunk_id", _chunk_id(F.lit(READINGS.name), chunk_now))
     return Catalog(
         tables=_tables(snapshot),
         chunks=_chunks(snapshot),

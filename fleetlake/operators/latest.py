@@ -83,8 +83,4 @@ def merge_delivery(tx: Transaction, delivery: DataFrame) -> None:
 
     The winner depends on the rows alone, so deliveries may come in any order and more than once.
     """
-    tx.merge(
-        CURRENT_READINGS,
-        last_received(conform(delivery)),
-        lambda stored, new: last_received(stored.unionByName(new)),
-    )
+    tx.upsert(CURRENT_READINGS, last_received(conform(delivery)), resolve=last_received)

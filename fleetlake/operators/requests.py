@@ -70,12 +70,10 @@ def answer_requests(requests: DataFrame, rollup: DataFrame) -> DataFrame:
         ceil_div(F.col("lo"), micros(MINUTE)).alias("first_minute"),
         (floor_div(F.col("hi"), micros(MINUTE)) + 1).alias("end_minute"),
     )
+    # Spark's size estimate ignores that a question became many rows, so rule out a broadcast.
     answers = (
-        asked.select(question)
-        .distinct()
-        .withColumn("size", F.explode(F.lit(_BLOCK_MINUTES)))
-        .withColumn("block", F.explode(_blocks_of_size(size)))
-        .transform(look_up, blocks, ["scope", "size", "block"])
+        _split_into_blocks(asked.select(question).distinct())
+        .join(blocks.hint("merge"), ["scope", "size", "block"])
         .groupBy(question)
         .agg(*figures)
     )
@@ -83,17 +81,23 @@ def answer_requests(requests: DataFrame, rollup: DataFrame) -> DataFrame:
     return answered.fillna(0, ["points", "readings"])
 
 
-def _blocks_of_size(size: Column) -> Column:
-    """The blocks inside ``[first_minute, end_minute)`` that no larger block inside it covers."""
+def _split_into_blocks(questions: DataFrame) -> DataFrame:
+    """One row per block inside ``[first_minute, end_minute)`` that no larger one there covers."""
 
     def numbers(start: Column, end: Column) -> Column:
         return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
 
-    first, end = ceil_div(F.col("first_minute"), size), floor_div(F.col("end_minute"), size)
-    next_parent = first + F.pmod(-first, F.lit(_FAN_OUT))
-    covered_from = F.when(size == _BLOCK_MINUTES[-1], end).otherwise(F.least(next_parent, end))
+    size, first, end, covered_from = map(F.col, ("size", "first", "end", "covered_from"))
+    next_parent = F.when(size < _BLOCK_MINUTES[-1], first + F.pmod(-first, F.lit(_FAN_OUT)))
     covered_until = F.greatest(covered_from, end - F.pmod(end, F.lit(_FAN_OUT)))
-    return F.concat(numbers(first, covered_from), numbers(covered_until, end))
+    uncovered = F.concat(numbers(first, covered_from), numbers(covered_until, end))
+    return (
+        questions.withColumn("size", F.explode(F.lit(_BLOCK_MINUTES)))
+        .withColumn("first", ceil_div(F.col("first_minute"), size))
+        .withColumn("end", floor_div(F.col("end_minute"), size))
+        .withColumn("covered_from", F.least(next_parent, end))
+        .withColumn("block", F.explode(uncovered))
+    )
 
 
 def reading_known_at_request(requests: DataFrame, readings: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.geo import valid_position
+from fleetlake.functions.times import bucket_number
 from fleetlake.operators.grid_graph import cell_number, neighbourhood
 from fleetlake.operators.joins import look_up
-from fleetlake.operators.runs import attach_runs, find_runs
-from fleetlake.operators.trips import position_points, same_trip
+from fleetlake.operators.runs import attach_runs
+from fleetlake.operators.trips import TRIP_GAP, trip_extents
 from fleetlake.storage.scratch import materialize
 
 _TRIP = ["vehicle_id", "start_time"]
@@ -43,11 +45,15 @@ def match_routes(readings: DataFrame, rules: RouteRules) -> DataFrame:
     connects the same places as that route but has only ``path_share`` of its way in common with
     it. A ``one_off`` trip connects places between which no route recurs.
     """
-    points = materialize(position_points(readings))
-    trips = materialize(_with_journey(materialize(find_runs(points, same_trip)), rules))
+    trips = materialize(_with_journey(materialize(trip_extents(readings)), rules))
+    cell = _cell(F.struct("latitude", "longitude"), rules).alias("cell")
+    visits = (
+        readings.where(valid_position())
+        .groupBy("vehicle_id", bucket_number(TRIP_GAP, "time"), cell)
+        .agg(F.min("time").alias("time"))
+    )
     unmatched = materialize(
-        attach_runs(points, trips.where(F.col("journey_trips") >= rules.min_trips))
-        .withColumn("cell", _cell(F.struct("latitude", "longitude"), rules))
+        attach_runs(visits, trips.where(F.col("journey_trips") >= rules.min_trips))
         .select(*_JOURNEY, "journey_trips", *_TRIP, "cell")
         .distinct()
     )
@@ -55,11 +61,12 @@ def match_routes(readings: DataFrame, rules: RouteRules) -> DataFrame:
     follows = F.col("path_share") >= rules.min_path_share
     comparisons = []
     # A pass takes at least min_journey_share of a journey's trips or ends its search.
-    while not comparisons or not unmatched.isEmpty():
-        compared = materialize(_compare_with_typical_trip(unmatched, rules))
-        comparisons.append(compared)
-        may_recur = ~follows & _is_enough(F.col("other_trips"), rules)
-        unmatched = materialize(unmatched.join(compared.where(may_recur), _TRIP, "left_semi"))
+    while True:
+        comparisons.append(materialize(_compare_with_typical_trip(unmatched, rules)))
+        may_recur = comparisons[-1].where(~follows & _is_enough(F.col("other_trips"), rules))
+        if may_recur.isEmpty():
+            break
+        unmatched = materialize(unmatched.join(may_recur, _TRIP, "left_semi"))
 
     closest = (
         reduce(DataFrame.unionByName, comparisons)

@@ -56,7 +56,7 @@ def _running(
     before = F.struct(*(aggregate(name).over(earlier).alias(name) for name in columns))
     return (
         blocked.withColumns({name: aggregate(name).over(so_far) for name in columns})
-        .join(totals.select(*block_key, before.alias("before")), block_key)
+        .join(totals.select(*block_key, before.alias("before")), block_key, "left")
         .withColumns({name: combine(F.col(name), F.col("before")[name]) for name in columns})
         .select(blocked.drop("block").columns)
     )

@@ -69,10 +69,14 @@ def find_runs(
         ),
     ]
 
+    at_edge = (F.col("run") == 0) | following.isNull()
+    links = {"run": F.count_if(~joined).over(earlier), "is_joined_to": F.lag(joined).over(in_order)}
+
     def merge(fragments: DataFrame) -> DataFrame:
         return (
             fragments.withColumn("joined", joins_next)
-            .withColumn("run", F.count_if(~joined).over(earlier))
+            .withColumns(links)
+            .where(joined | F.col("is_joined_to") | at_edge | keep)
             .groupBy("vehicle_id", "slice", "run")
             .agg(*aggregates)
         )
@@ -85,7 +89,6 @@ def find_runs(
         .withColumns({name: F.col(column) for name, column in peaks.items()})
         .withColumns(dict.fromkeys(legs, F.lit(0.0)))
     )
-    at_edge = (F.col("run") == 0) | following.isNull()
     # The edge fragments of a vehicle meet in a null slice: at most two rows for each real one.
     fragments = (
         merge(single_points)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import METRES_PER_DEGREE
 from fleetlake.functions.times import bucket_number
-from fleetlake.operators.runs import SLICE, attach_runs, find_runs
-from fleetlake.operators.trips import position_points, same_trip
+from fleetlake.operators.runs import SLICE, attach_runs
+from fleetlake.operators.trips import position_points, trip_extents
 from fleetlake.storage.scratch import materialize
 
 # The per-piece functions travel with the job, so executors need not have the package installed.
@@ -37,11 +37,10 @@ def simplify_tracks(
     A track of up to ``max_piece_points`` is thinned whole. A longer one is thinned in slices of
     time by many tasks, and a second pass removes the points that were kept only for the cuts.
     """
-    points = materialize(position_points(readings))
-    tracks = materialize(find_runs(points, same_trip).drop("next"))
-    is_long = F.col("points") > max_piece_points
+    tracks = materialize(trip_extents(readings))
+    is_long = F.col("readings") > max_piece_points
     slice_in_track = bucket_number(SLICE, "time") - bucket_number(SLICE, "first.time")
-    pieces = attach_runs(points, tracks).select(
+    pieces = attach_runs(position_points(readings), tracks).select(
         "vehicle_id",
         F.unix_micros("first.time").alias("track"),
         F.when(is_long, slice_in_track).otherwise(_WHOLE_TRACK).alias("piece"),
@@ -66,12 +65,13 @@ def simplify_tracks(
 def _thin(
     tolerance: float, max_points: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Thin a task's sorted pieces, holding no more than about ``max_points`` rows at a time."""
+    """Thin a task's sorted pieces as they stream by, cutting a slice that outgrows memory."""
     waiting = None
     for batch in batches:
         rows = batch if waiting is None else pa.concat_batches([waiting, batch])
         last_piece = int(np.flatnonzero(_starts_piece(rows))[-1])
-        ready = len(rows) if len(rows) - last_piece > max_points else last_piece
+        in_slice = rows["piece"][-1].as_py() != _WHOLE_TRACK
+        ready = len(rows) if in_slice and len(rows) - last_piece > max_points else last_piece
         if ready:
             yield _thin_pieces(rows[:ready], tolerance)
         waiting = rows[ready:]

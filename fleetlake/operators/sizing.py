@@ -1,4 +1,4 @@
-"""Judging chunk widths against the data rate and the policies before choosing one."""
+"""Weighing chunk widths against the data rate and the policies before choosing one."""
 
 import math
 from collections.abc import Sequence

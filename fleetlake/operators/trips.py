@@ -3,12 +3,20 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import great_circle_km, map_cell, valid_position
 from fleetlake.functions.sensors import SPEEDING_KPH, plausible
-from fleetlake.functions.times import HOUR, MINUTE, seconds_between, utc_date, utc_hour, within
+from fleetlake.functions.times import (
+    HOUR,
+    MINUTE,
+    bucket_number,
+    seconds_between,
+    utc_date,
+    utc_hour,
+    within,
+)
 from fleetlake.operators.quality import REPORTING_GAP
 from fleetlake.operators.runs import find_runs, to_points
 
@@ -30,21 +38,44 @@ def position_points(readings: DataFrame) -> DataFrame:
     )
 
 
-def same_trip(point: Column, following: Column, gap: timedelta = TRIP_GAP) -> Column:
-    """Whether two consecutive points belong to one trip."""
-    return within(gap, point["time"], following["time"])
+def trip_extents(readings: DataFrame) -> DataFrame:
+    """Each trip's ``first`` and ``last`` point and its number of ``readings``.
+
+    No trip ends inside a slot as short as the gap, so one row per slot is all that is shuffled.
+    """
+    point = F.struct("time", "latitude", "longitude")
+    slots = (
+        readings.where(valid_position())
+        .groupBy("vehicle_id", bucket_number(TRIP_GAP, "time").alias("slot"))
+        .agg(F.min(point).alias("first"), F.max(point).alias("last"), F.count("*").alias("rows"))
+    )
+    in_order = Window.partitionBy("vehicle_id").orderBy("slot")
+    after_silence = ~within(TRIP_GAP, F.lag("last.time").over(in_order), "first.time")
+    return (
+        slots.withColumn("after_silence", after_silence)
+        .withColumn("trip", F.count_if("after_silence").over(in_order))
+        .groupBy("vehicle_id", "trip")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("rows").alias("readings"),
+        )
+        .drop("trip")
+    )
 
 
 def trips(readings: DataFrame, gap: timedelta = TRIP_GAP) -> DataFrame:
     """Each vehicle's trips, parted by silences over ``gap``, with their ends and distance."""
 
+    def same_trip(point: Column, following: Column) -> Column:
+        return within(gap, point["time"], following["time"])
+
     def driven_km(point: Column, following: Column) -> Column:
         km = great_circle_km(point, following)
         hours = seconds_between(point["time"], following["time"]) / _SECONDS_PER_HOUR
         return km * (km <= TOP_LEG_KPH * hours).cast("int")
 
-    points = position_points(readings)
-    return find_runs(points, partial(same_trip, gap=gap), legs={"distance_km": driven_km}).select(
+    return find_runs(position_points(readings), same_trip, legs={"distance_km": driven_km}).select(
         "vehicle_id",
         F.col("first.time").alias("start_time"),
         F.col("last.time").alias("end_time"),

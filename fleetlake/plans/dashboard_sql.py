@@ -2,7 +2,7 @@
 
 from fleetlake.plans import steps_sql as sql
 
-_LAST_HOUR = sql.minute_rollup(f"{sql.MINUTE} BETWEEN {sql.AS_OF} - INTERVAL 1 HOUR AND {sql.AS_OF}")
+_LAST_HOUR = sql.minute_rollup(sql.IN_LAST_HOUR)
 
 SPEED_SERIES = f"""
     SELECT bucket AS time, vehicle_id::VARCHAR AS metric, avg_speed FROM ({_LAST_HOUR})
@@ -55,12 +55,14 @@ SPEED_SERIES_GAPFILL = f"""
     WITH known AS (
         SELECT vehicle_id, bucket, avg_speed AS speed FROM ({_LAST_HOUR}) WHERE speed IS NOT NULL
     ), grid AS (
-        SELECT vehicle_id, date_trunc('minute', {sql.AS_OF}) - to_minutes(unnest(range(60))) AS bucket
+        SELECT vehicle_id,
+               date_trunc('minute', {sql.AS_OF}) - to_minutes(unnest(range(60))) AS bucket
         FROM (SELECT DISTINCT vehicle_id FROM known)
     )
     SELECT g.vehicle_id, g.bucket,
-           if(a.bucket = g.bucket, a.speed,
-              a.speed + (b.speed - a.speed) * epoch(g.bucket - a.bucket) / epoch(b.bucket - a.bucket)
+           a.speed + if(
+               a.bucket = g.bucket, 0,
+               (b.speed - a.speed) * epoch(g.bucket - a.bucket) / epoch(b.bucket - a.bucket)
            ) AS avg_speed,
            CASE WHEN a.bucket = g.bucket THEN 'observed'
                 WHEN a.bucket < b.bucket THEN 'interpolated'

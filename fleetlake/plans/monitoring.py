@@ -20,7 +20,7 @@ def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lag_report(
     spark: SparkSession, data_dir: str, *, late_after: timedelta = POLICIES.refresh.start_offset
 ) -> DataFrame:
-    """How late readings arrive in each hour, to judge whether the refresh window is wide enough."""
+    """How late readings arrive in each hour, to see whether the refresh window is wide enough."""
     return arrivals.arrival_lags(read_telemetry(spark, data_dir), late_after)
 
 

@@ -115,16 +115,17 @@ def rollup_late_data(
     as_of: datetime = AS_OF,
     policy: RefreshPolicy = POLICIES.refresh,
 ) -> DataFrame:
-    """The rollup that minutely refreshes alone leave behind, without readings that came too late."""
+    """The rollup that minutely refreshes leave behind, without readings that came too late."""
     return rollup_readings(read_telemetry(spark, data_dir).where(absorbed_by_policy(as_of, policy)))
 
 
 def rollup_reconcile(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Label every difference between the stored rollup and the raw readings, as policies leave them.
+    """Label every difference between the stored rollup and the raw readings.
 
-    The rollup lacks late readings and the newest minutes, and the raw side lacks expired chunks.
+    Both are as the policies leave them: the rollup lacks late readings and the newest minutes,
+    and the raw side lacks expired chunks.
     """
     readings = read_telemetry(spark, data_dir)
     on_time = within(POLICIES.refresh.start_offset, "time", "received_at")

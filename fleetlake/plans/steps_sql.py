@@ -8,6 +8,7 @@ TIE_ORDER = (
     "fuel_pct NULLS LAST, speed_kph NULLS LAST, engine_temp NULLS LAST,"
     " latitude NULLS LAST, longitude NULLS LAST"
 )
+IN_LAST_HOUR = f"{MINUTE} BETWEEN {AS_OF} - INTERVAL 1 HOUR AND {AS_OF}"
 IS_AGED = f"{HOUR} + INTERVAL 1 HOUR <= {AS_OF} - INTERVAL 1 HOUR"
 IS_EXPIRED = f"{HOUR} + INTERVAL 1 HOUR <= {AS_OF} - INTERVAL 7 DAY"
 VALID_POSITION = (
@@ -53,13 +54,12 @@ def size_text(size: str) -> str:
 
 def four_panels(summarised: str, raw: str) -> str:
     """The dashboard in long form, from the relations behind the rollup and the raw table."""
-    in_range = f"{MINUTE} BETWEEN {AS_OF} - INTERVAL 1 HOUR AND {AS_OF}"
     return f"""
         SELECT 'speed' AS panel, bucket AS time, vehicle_id::VARCHAR AS metric, avg_speed AS value
-        FROM ({minute_rollup(in_range, summarised)})
+        FROM ({minute_rollup(IN_LAST_HOUR, summarised)})
         UNION ALL
         SELECT 'engine_temp', bucket, 'fleet', max(avg_engine_temp)
-        FROM ({minute_rollup(in_range, summarised)}) GROUP BY bucket
+        FROM ({minute_rollup(IN_LAST_HOUR, summarised)}) GROUP BY bucket
         UNION ALL
         SELECT 'recent_count', {AS_OF}, 'fleet', count(*)
         FROM {raw} WHERE time > {AS_OF} - INTERVAL 5 MINUTE

@@ -217,7 +217,7 @@ def cold_tier_archive(
 def readings_upsert(
     spark: SparkSession, data_dir: str, *, root: str | None = None, period: timedelta = DAY
 ) -> DataFrame:
-    """Merge each day's arrivals into a table with the last received reading per vehicle and time."""
+    """Merge each day's arrivals, keeping the last received reading per vehicle and time."""
     store = Store(spark, root)
     for delivery in deliveries(read_telemetry(spark, data_dir), period):
         with store.transaction() as tx:

@@ -41,7 +41,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` inside the block. Lineage is kept, so lost partitions are recomputed."""
+    """Yield ``rows`` cached for the block. Lineage is kept, so lost partitions are recomputed."""
+    # Spark 4.1 cannot read back a cached micro-batch of a sorted aggregate without a projection.
+    rows = rows.toDF(*rows.columns)
     resizable = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
     with session_settings(rows.sparkSession, resizable):
         rows.persist()

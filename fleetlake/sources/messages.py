@@ -2,16 +2,22 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fleetlake.functions.times import MINUTE, micros
-from fleetlake.schemas import MEASURES
+from fleetlake.schemas import BIGINT, DOUBLE, MEASURES, STRING, schema
 
-# Groups: local date and time; then sign, hours and minutes of the offset, all empty for "Z".
 _TIME_FORMAT = (
-    r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)"
-    r"(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))\z"
+    r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 )
-_NUMBER_OR_NULL = r"\A(BIGINT|DECIMAL|DOUBLE|VOID)"
+
+_FIELDS = schema(time=STRING, vehicle_id=BIGINT, **dict.fromkeys(MEASURES, DOUBLE))
+_ENVELOPE = schema(parts=ArrayType(_FIELDS), fault=STRING)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -21,41 +27,39 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``bad_time`` (no zoned ISO time naming a real instant), ``bad_vehicle`` (no 64-bit integer)
     and ``bad_measure`` (neither a number nor null). No payload can fail the job.
     """
-    # Spark's parser ignores whatever follows the first JSON value. To notice trailing text, the
-    # payload is parsed inside an array, where its own hash has to come out as the next element.
+    # Spark's parsers ignore whatever follows the first JSON value. To notice trailing text, the
+    # payload is parsed in an array between two seals made of its own hash, which it cannot forge.
     seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
-    # Behind a generator the payload is parsed once, and not again in every pushed-down filter.
-    documents = messages.withColumn("document", F.explode(F.array(F.try_parse_json(sealed))))
+    sealed = F.concat(F.lit('{"vehicle_id":'), seal.cast("string"), F.lit("}"))
+    comma = F.lit(",")
+    envelope = F.concat(F.lit('{"parts":['), sealed, comma, "payload", comma, sealed, F.lit("]}"))
+    # Behind a generator a payload is parsed once, and not again in every pushed-down filter.
+    opened = messages.select("*", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))))
+    opening, message, closing = (F.get("parts", index) for index in range(3))
+    fields = opened.withColumns({name: message[name] for name in _FIELDS.names})
 
-    is_object = F.col("payload").rlike(r"\A\s*\{")
-    is_whole = F.try_variant_get("document", "$[1]", "bigint").eqNullSafe(seal)
-    odd_measures = [~_type_of(measure).rlike(_NUMBER_OR_NULL) for measure in MEASURES]
+    # A fault is bad syntax or a wrong type. A second, untyped parse of those few rows tells which.
+    seals_hold = F.when(
+        F.isnull("fault"), (opening["vehicle_id"] == seal) & (closing["vehicle_id"] == seal)
+    ).otherwise(
+        F.try_variant_get(F.try_parse_json(envelope), "$.parts[2].vehicle_id", "bigint") == seal
+    )
+    is_one_object = (seals_hold & F.col("payload").rlike(r"\A\s*\{")).eqNullSafe(True)
     reason = (
-        F.when(~(is_object & is_whole), "malformed")
+        F.when(~is_one_object, "malformed")
         .when(F.isnull("time"), "bad_time")
         .when(F.isnull("vehicle_id"), "bad_vehicle")
-        .when(F.greatest(*odd_measures), "bad_measure")
+        .when(F.isnotnull("fault"), "bad_measure")
     )
-    fields = {
-        "time": _parse_time(_field("time", "string")),
-        "vehicle_id": F.when(_type_of("vehicle_id") == "BIGINT", _field("vehicle_id", "bigint")),
-        **{measure: _field(measure, "double") for measure in MEASURES},
-    }
-    return documents.withColumns(fields).withColumn("reason", reason).drop("document")
-
-
-def _field(name: str, kind: str) -> Column:
-    return F.try_variant_get("document", f"$[0].{name}", kind)
-
-
-def _type_of(name: str) -> Column:
-    return F.schema_of_variant(_field(name, "variant"))
+    typed = fields.withColumn("time", _parse_time(F.col("time")))
+    return typed.withColumn("reason", reason).drop("parts", "fault")
 
 
 def _parse_time(text: Column) -> Column:
-    local, sign, hours, minutes = (F.regexp_extract(text, _TIME_FORMAT, n) for n in (1, 2, 3, 4))
-    wall_clock = F.unix_micros(F.concat(local, F.lit("Z")).try_cast("timestamp"))
-    offset = (hours.try_cast("bigint") * 60 + minutes.try_cast("bigint")) * micros(MINUTE)
-    ahead_of_utc = F.when(sign == "+", offset).when(sign == "-", -offset).otherwise(0)
-    return F.timestamp_micros(wall_clock - ahead_of_utc)
+    """The instant that ``text`` names, or null. Spark itself reads offsets up to 18 hours only."""
+    sign, hours, minutes = (F.substring(text, *part) for part in ((-6, 1), (-5, 2), (-2, 2)))
+    offset = (hours.cast("bigint") * 60 + minutes.cast("bigint")) * micros(MINUTE)
+    wall_clock = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+    in_utc = F.unix_micros(wall_clock) - F.when(sign == "+", offset).otherwise(-offset)
+    instant = F.when(text.endswith("Z"), text.try_cast("timestamp"))
+    return F.when(text.rlike(_TIME_FORMAT), instant.otherwise(F.timestamp_micros(in_utc)))

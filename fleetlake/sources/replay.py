@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.times import bucket_number
-from fleetlake.session import session_settings
 from fleetlake.storage.files import Files
-from fleetlake.storage.scratch import PARQUET_SETTINGS, scratch_folder
+from fleetlake.storage.parquet import partitioned_write_settings
+from fleetlake.storage.scratch import scratch_folder
 from fleetlake.storage.store import Store
 
 
@@ -22,8 +22,8 @@ def deliveries(history: DataFrame, period: timedelta) -> Iterator[DataFrame]:
     spark = history.sparkSession
     folder = scratch_folder(spark, "deliveries")
     _split_by_arrival(history, period, folder)
-    for name in _periods(Files(spark), folder):
-        yield spark.read.schema(history.schema).parquet(f"{folder}/{name}")
+    for number in Files(spark).written_partitions(folder, "period"):
+        yield spark.read.schema(history.schema).parquet(f"{folder}/period={number}")
 
 
 def replay(
@@ -56,20 +56,15 @@ def replay(
             for query in queries:
                 query.stop()
 
-    if _periods(files, inbox):
+    if files.names(inbox):
         read_inbox()
-    for name in _periods(files, waiting):
-        files.move(f"{waiting}/{name}", f"{inbox}/{name}")
+    for number in files.written_partitions(waiting, "period"):
+        files.move(f"{waiting}/period={number}", f"{inbox}/period={number}")
         read_inbox()
 
 
 def _split_by_arrival(history: DataFrame, period: timedelta, folder: str) -> None:
     numbered = history.withColumn("period", bucket_number(period, "received_at"))
-    with session_settings(history.sparkSession, PARQUET_SETTINGS):
+    with partitioned_write_settings(history):
         writer = numbered.hint("rebalance", "period").write
         writer.parquet(folder, mode="append", partitionBy="period")
-
-
-def _periods(files: Files, folder: str) -> list[str]:
-    names = [name for name in files.names(folder) if name.startswith("period=")]
-    return sorted(names, key=lambda name: int(name.removeprefix("period=")))

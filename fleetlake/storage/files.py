@@ -65,6 +65,13 @@ class Files:
         _made_here.add(folder)
         return folder
 
+    def written_partitions(self, folder: str, column: str) -> list[int]:
+        """The values of ``column`` that a write into a ``new_folder`` made subfolders for."""
+        names = [name for name in self.names(folder) if name.startswith(f"{column}=")]
+        if folder in _made_here:
+            _made_here.update(f"{folder}/{name}" for name in names)
+        return sorted(int(name.partition("=")[2]) for name in names)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder within one file system."""
         system, location = self._locate(source)
@@ -72,10 +79,11 @@ class Files:
             raise OSError(f"could not move {source} to {target}")
 
     def remove_own(self, path: str) -> bool:
-        """Remove ``path`` if this process made it, or the folder it lies in; else leave it be."""
-        if path not in _made_here and path.rpartition("/")[0] not in _made_here:
+        """Remove ``path`` if this process made it; otherwise leave it and return false."""
+        if path not in _made_here:
             return False
         system, location = self._locate(path)
         system.delete(location, True)
-        _made_here.discard(path)
+        inside = [made for made in _made_here.copy() if made.startswith(f"{path}/")]
+        _made_here.difference_update([path, *inside])
         return True

@@ -93,12 +93,8 @@ class Manifest:
         return cls(**{**saved, "segments": segments})
 
 
-def _merge_entries(base: dict, ours: dict, theirs: dict) -> dict:
-    changed = {key: value for key, value in ours.items() if base.get(key) != value}
-    for key in changed:
-        if theirs.get(key) != base.get(key):
-            raise ConflictError(f"another job changed '{key}'")
-    return {**theirs, **changed}
+def _changes(before: dict, after: dict) -> dict:
+    return {key: value for key, value in after.items() if before.get(key) != value}
 
 
 def next_manifest(base: Manifest, ours: Manifest, newest: Manifest, keyed: set[str]) -> Manifest:
@@ -114,8 +110,10 @@ def next_manifest(base: Manifest, ours: Manifest, newest: Manifest, keyed: set[s
     if any((each.table, each.chunk) in claimed for each in newest.segments - base.segments):
         raise ConflictError("another job wrote to the same chunks")
     segments = (newest.segments - removed) | added
-    widths = _merge_entries(base.widths, ours.widths, newest.widths)
+    widths = newest.widths | _changes(base.widths, ours.widths)
     if any(each.seconds != widths[each.table] for each in segments):
         raise ConflictError("rows were written while the chunk width changed")
-    marks = _merge_entries(base.marks, ours.marks, newest.marks)
-    return Manifest(newest.version + 1, segments, widths, marks)
+    moved = _changes(base.marks, ours.marks)
+    if both_moved := moved.keys() & _changes(base.marks, newest.marks).keys():
+        raise ConflictError(f"another job moved the marks {sorted(both_moved)}")
+    return Manifest(newest.version + 1, segments, widths, newest.marks | moved)

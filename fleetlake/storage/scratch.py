@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.session import session_settings
 from fleetlake.storage.files import Files
-
-# Microsecond timestamps carry the min/max statistics that let a time filter skip row groups.
-PARQUET_SETTINGS = {
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
-}
+from fleetlake.storage.parquet import FORMAT_SETTINGS
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +35,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    with session_settings(spark, PARQUET_SETTINGS):
+    with session_settings(spark, FORMAT_SETTINGS):
         rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -31,9 +31,6 @@ _FILE_LISTING = (
 def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: StructType) -> DataFrame:
     """A DataFrame of a few metadata rows. Passed as Arrow, it needs no Python worker to read."""
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
-    if not records:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in columns]
-        return spark.range(0).select(nulls).limit(0)
     table = pa.Table.from_pylist(records, to_arrow_schema(columns))
     return spark.createDataFrame(table, columns).coalesce(1)
 
@@ -68,21 +65,24 @@ class Snapshot:
         )
         return sorted(overlapping, key=lambda segment: (segment.chunk, segment.write))
 
-    def chunk_of(self, table: Table, time: str) -> Column:
+    def chunk_of(self, table: Table, time: str | None) -> Column:
         """The table's chunk that holds ``time``, as the epoch second at which it starts."""
+        if table.time_column is None:
+            return F.lit(0).cast("bigint")
         return F.unix_seconds(time_bucket(self.chunk_width(table), time))
 
-    def in_chunks_of(self, table: Table, segments: Iterable[Segment], time: str) -> Column:
+    def in_chunks_of(self, table: Table, segments: Iterable[Segment], time: str | None) -> Column:
         """Whether ``time`` lies in the chunk of one of the table's ``segments``."""
         return self.chunk_of(table, time).isin({segment.chunk for segment in segments})
 
+    def rows_per_chunk(self, table: Table, rows: DataFrame) -> dict[int, int]:
+        """How many of ``rows`` belong in each chunk. Collects one pair of numbers per chunk."""
+        return dict(rows.groupBy(self.chunk_of(table, table.time_column)).count().collect())
+
     def segments_touched_by(self, table: Table, rows: DataFrame) -> list[Segment]:
-        """The segments of the chunks that ``rows`` belong in. Collects one number per chunk."""
+        """The stored segments of the chunks that ``rows`` belong in."""
         stored = self.segments(table)
-        if not stored or table.time_column is None:
-            return stored
-        chunk = self.chunk_of(table, table.time_column)
-        touched = {row[0] for row in rows.select(chunk).distinct().collect()}
+        touched = self.rows_per_chunk(table, rows) if stored else {}
         return [segment for segment in stored if segment.chunk in touched]
 
     def read(

@@ -8,24 +8,16 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.times import MINUTE, SECOND, time_bucket
+from fleetlake.functions.times import MINUTE, SECOND
 from fleetlake.schemas import BIGINT, schema
-from fleetlake.session import cached, session_settings
+from fleetlake.session import cached
 from fleetlake.storage.files import Files
 from fleetlake.storage.manifest import Manifest, Segment
-from fleetlake.storage.scratch import PARQUET_SETTINGS
+from fleetlake.storage.parquet import partitioned_write_settings
 from fleetlake.storage.snapshot import Snapshot
 from fleetlake.storage.tables import Layout, Table
 
-_WRITE_SETTINGS = {
-    **PARQUET_SETTINGS,
-    # Adaptive execution is what splits a large chunk over many tasks, and stateful streams turn
-    # it off in their sessions.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-    # Small chunks cost time per file, not per byte, so they too are spread over all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-}
+MAX_BROADCAST_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -86,16 +78,17 @@ class Transaction(Snapshot):
         self.new_folders.append(folder)
 
         counted = Observation()
-        arranged = _arrange(table, rows, width, layout).observe(counted, F.count("*").alias("rows"))
-        with session_settings(arranged.sparkSession, _WRITE_SETTINGS):
-            writer = arranged.write.options(**layout.options)
+        placed = rows.withColumn("chunk", self.chunk_of(table, table.time_column))
+        arranged = _arrange(placed, layout) if table.time_column else placed
+        stored = arranged.to(schema(table.schema, chunk=BIGINT))
+        writer = stored.observe(counted, F.count("*").alias("rows")).write.options(**layout.options)
+        with partitioned_write_settings(rows):
             writer.parquet(folder, mode="append", partitionBy="chunk")
 
         write = folder.rpartition("=")[2]
         segments = [
-            Segment(table.name, write, int(chunk), width // SECOND, cold_root=cold_root)
-            for column, _, chunk in (name.partition("=") for name in self._files.names(folder))
-            if column == "chunk"
+            Segment(table.name, write, chunk, width // SECOND, cold_root=cold_root)
+            for chunk in self._files.written_partitions(folder, "chunk")
         ]
         self._swap([], segments)
         return Written(segments, counted.get["rows"] if segments else 0)
@@ -116,46 +109,48 @@ class Transaction(Snapshot):
         self.drop(self.segments(table))
         return self.append(table, rows)
 
-    def merge(
+    def upsert(
         self,
         table: Table,
         incoming: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Written:
-        """Rewrite the chunks that ``incoming`` touches as ``combine(stored, incoming)``.
+        """Insert ``incoming``, which has one row per key, into a keyed table.
 
-        ``incoming`` must have one row per key. Other chunks are neither read nor written.
+        Where a key is stored already the incoming row wins, or else ``resolve`` gets both rows
+        and returns one per key. Chunks without incoming rows are neither read nor written.
         """
         if not self.segments(table):
             return self.append(table, incoming)
-        with cached(incoming):
-            touched = self.segments_touched_by(table, incoming)
+        with cached(incoming) as incoming:
+            rows_in = self.rows_per_chunk(table, incoming)
+            touched = [segment for segment in self.segments(table) if segment.chunk in rows_in]
+            if not touched:
+                return self.append(table, incoming)
+            may_clash = self.in_chunks_of(table, touched, table.time_column)
+            key = list(table.key)
+            keys = incoming.where(may_clash).select(key)
+            # A few late rows can touch large chunks, which then need not be shuffled for the join.
+            if sum(rows_in[segment.chunk] for segment in touched) <= MAX_BROADCAST_KEYS:
+                keys = F.broadcast(keys)
+
+            stored, changed = self.scan(table, touched).drop("chunk_start"), incoming
+            if resolve:
+                rivals = stored.join(keys, key, "left_semi").unionByName(incoming.where(may_clash))
+                changed = resolve(rivals).unionByName(incoming.where(~may_clash))
             self.drop(touched)
-            stored = self.scan(table, touched).drop("chunk_start")
-            return self.append(table, combine(stored, incoming) if touched else incoming)
-
-    def upsert(self, table: Table, incoming: DataFrame) -> Written:
-        """Insert ``incoming``, replacing the stored rows that have the same key."""
-
-        def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(table.key), "left_anti").unionByName(new)
-
-        return self.merge(table, incoming, prefer_new)
+            return self.append(table, stored.join(keys, key, "left_anti").unionByName(changed))
 
     def _swap(self, old: list[Segment], new: list[Segment]) -> None:
         segments = self.manifest.segments.difference(old).union(new)
         self.manifest = replace(self.manifest, segments=segments)
 
 
-def _arrange(table: Table, rows: DataFrame, width: timedelta, layout: Layout) -> DataFrame:
-    """Add the partition column, and distribute rows so that files are few and of even size."""
-    stored = schema(table.schema, chunk=BIGINT)
-    if table.time_column is None:
-        return rows.withColumn("chunk", F.lit(0)).to(stored)
-    rows = rows.withColumn("chunk", F.unix_seconds(time_bucket(width, table.time_column)))
+def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Distribute rows by ``chunk`` so that files are few and of even size."""
     if layout.sorted_ranges:
         rows = rows.repartitionByRange(layout.sorted_ranges, "chunk", *layout.order)
     else:
         # Unlike a repartition, a rebalance cuts a chunk too large for one task into pieces.
         rows = rows.hint("rebalance", "chunk")
-    return rows.sortWithinPartitions("chunk", *layout.order).to(stored)
+    return rows.sortWithinPartitions("chunk", *layout.order)

@@ -81,7 +81,8 @@ def _first_arrivals(batch: DataFrame, state: DataFrame) -> DataFrame:
         state.withColumn("precedence", F.lit(_BEFORE_EVERYTHING)), allowMissingColumns=True
     )
     first = F.max(F.struct("precedence", F.negative("fuel_pct"), "fuel_pct", "since"))
-    return to_points(rows, *(first[name].alias(name) for name in ("precedence", "fuel_pct", "since")))
+    fields = ("precedence", "fuel_pct", "since")
+    return to_points(rows, *(first[name].alias(name) for name in fields))
 
 
 def _not_overtaken(points: DataFrame) -> DataFrame:

@@ -45,7 +45,6 @@ def start_sliding_counts(
     """Add each batch's counts to the stored ones. No window closes and no state is kept."""
 
     def add_batch(tx: Transaction, batch: DataFrame) -> None:
-        counts = sliding_counts(batch)
-        tx.merge(SLIDING_COUNTS, counts, lambda stored, new: _add_up(stored.unionByName(new)))
+        tx.upsert(SLIDING_COUNTS, sliding_counts(batch), resolve=_add_up)
 
     return start_sink(readings, store, "sliding_counts", add_batch, every)

@@ -26,7 +26,7 @@ FUTURE_READINGS = Table(
 _HEAD_START = 1_000_000 * DAY
 
 _WATERMARK_SETTINGS = {
-    # Judge lateness by all earlier batches. The default lags one batch behind for the sake of
+    # Measure lateness by all earlier batches. The default lags one batch behind for the sake of
     # chained aggregations, and there is only one here.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     # Updates are written at once, so closed buckets can wait for the next batch to evict them.
@@ -44,8 +44,7 @@ def start_rollup(
     """
 
     def add_batch(tx: Transaction, batch: DataFrame) -> None:
-        summaries = summarise(conform(batch))
-        tx.merge(ROLLUP, summaries, lambda stored, new: add_up(stored.unionByName(new)))
+        tx.upsert(ROLLUP, summarise(conform(batch)), resolve=add_up)
 
     return start_sink(readings, store, "rollup", add_batch, every)
 
