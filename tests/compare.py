@@ -1,5 +1,8 @@
 """Comparing Spark results with DuckDB's, or with each other, whatever the order of rows."""
 
+from contextlib import redirect_stdout
+from importlib import import_module
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -40,3 +43,15 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     doubles_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in doubles_last])
+
+
+def sql_of(job) -> str | None:
+    """The DuckDB statement that stands beside a job, if it has one."""
+    return getattr(import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
