@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlake.functions.numbers import floor_div
-
 # Size units in steps of 1024, and the number at which a size moves on to the next unit.
 SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB", "PB")
 NEXT_UNIT_AT = 10240
@@ -12,15 +10,19 @@ NEXT_UNIT_AT = 10240
 _PLAIN_IDENTIFIER = r"\A[a-z_][a-z0-9_]*\z"
 
 
-def pretty_size(size: Column) -> Column:
-    """A byte count as text such as ``5544 kB``, rounded half up in the first unit that fits."""
-    choices = []
+def pretty_size_sql(size: str) -> str:
+    """The SQL behind ``pretty_size``, for the byte count in the column named ``size``."""
+    branches = []
     for power, unit in enumerate(SIZE_UNITS):
-        unit_bytes = 1024**power
-        number = floor_div(size.cast("decimal(30,0)") + unit_bytes // 2, unit_bytes)
-        text = F.concat(number.cast("string"), F.lit(f" {unit}"))
-        choices.append(text if unit == SIZE_UNITS[-1] else F.when(number < NEXT_UNIT_AT, text))
-    return F.coalesce(*choices)
+        number = f"((CAST(`{size}` AS DECIMAL(30, 0)) + {1024**power // 2}) DIV {1024**power})"
+        condition = "ELSE" if unit == SIZE_UNITS[-1] else f"WHEN {number} < {NEXT_UNIT_AT} THEN"
+        branches.append(f"{condition} CAST({number} AS STRING) || ' {unit}'")
+    return f"CASE {' '.join(branches)} END"
+
+
+def pretty_size(size: str) -> Column:
+    """A byte count as text such as ``2048 kB``, rounded half up in the first unit that fits."""
+    return F.expr(pretty_size_sql(size))
 
 
 def quote_identifier(name: Column) -> Column:

@@ -86,7 +86,7 @@ def table_size(catalog: Catalog, table_name: str) -> DataFrame:
         .join(catalog.tables, "table_name", "left_semi")
         .groupBy("table_name")
         .agg(F.count("*").alias("num_chunks"), F.sum("total_bytes").alias("total_bytes"))
-        .select("table_name", "num_chunks", pretty_size(F.col("total_bytes")).alias("total_size"))
+        .select("table_name", "num_chunks", pretty_size("total_bytes").alias("total_size"))
     )
 
 
@@ -98,8 +98,8 @@ def savings(catalog: Catalog, table_name: str) -> DataFrame:
         .join(_compacted_bytes(catalog), "chunk_id")
         .agg(F.sum("before_bytes").alias("before"), F.sum("after_bytes").alias("after"))
         .select(
-            pretty_size(before).alias("before"),
-            pretty_size(after).alias("after"),
+            pretty_size("before").alias("before"),
+            pretty_size("after").alias("after"),
             percent_saved(before, after).alias("pct_saved"),
         )
     )

@@ -6,7 +6,7 @@ transaction publishes the new ones.
 
 import logging
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterable
 from datetime import datetime, timedelta
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.times import EPOCH, SECOND
 from fleetlake.operators.retention import is_intact
 from fleetlake.storage.manifest import Segment, Summarised
+from fleetlake.storage.snapshot import small_frame
 from fleetlake.storage.tables import COMPACTION_LOG, READINGS, Layout
 from fleetlake.storage.transaction import Transaction
 
@@ -70,7 +71,7 @@ def rechunk(tx: Transaction, width: timedelta) -> None:
     alike = _grouped(outdated, lambda each: (each.cold_root, each.compacted, each.summarised))
     for (cold_root, compacted, summarised), segments in alike.items():
         if compacted:
-            written = _write_compacted(tx, segments, cold_root)
+            written = _write_compacted(tx, segments, _sizes(tx, segments).total(), cold_root)
         else:
             written = tx.append(READINGS, tx.scan(READINGS, segments), cold_root=cold_root).segments
         tx.drop(segments)
@@ -101,57 +102,52 @@ def _compact_in_place(tx: Transaction, chunks: list[Chunk], as_of: datetime) ->
 
 
 def _compact(tx: Transaction, chunks: list[Chunk], as_of: datetime, cold_root: str | None) -> None:
-    """Replace each chunk by one compacted segment in the given tier, and log the sizes."""
+    """Replace each chunk by one compacted segment in the given tier, and log its bytes.
+
+    The log counts fresh files as "before" and the growth of the compacted ones as "after". So the
+    entries of a chunk add up to its size as first written and its size now.
+    """
 
     def summarised(chunk: Chunk) -> Summarised:
         states = {part.summarised for part in chunk}
         return states.pop() if len(states) == 1 else Summarised.SOME
 
     old = [part for chunk in chunks for part in chunk]
-    new = _write_compacted(tx, old, cold_root)
-    _log_sizes(tx, old, new, as_of)
+    fresh_bytes = _sizes(tx, [part for part in old if not part.compacted])
+    compact_bytes = _sizes(tx, [part for part in old if part.compacted])
+    new = _write_compacted(tx, old, fresh_bytes.total() + compact_bytes.total(), cold_root)
     tx.drop(old)
     state_of = {chunk[0].chunk: summarised(chunk) for chunk in chunks}
     for state, segments in _grouped(new, lambda segment: state_of[segment.chunk]).items():
         tx.relabel(segments, compacted=True, summarised=state)
+
+    new_bytes = _sizes(tx, new)
+    new_bytes.subtract(compact_bytes)
+    entries = [
+        (each.write, each.start, as_of, fresh_bytes[each.chunk], new_bytes[each.chunk])
+        for each in new
+    ]
+    tx.append(COMPACTION_LOG, small_frame(tx.spark, entries, COMPACTION_LOG.schema))
     log.info("compaction: rewrote %d chunks", len(chunks))
 
 
+def _sizes(tx: Transaction, segments: list[Segment]) -> Counter[int]:
+    """The bytes that storage lists for each chunk of ``segments``."""
+    if not segments:
+        return Counter()
+    per_chunk = tx.files(segments).groupBy(F.unix_seconds("chunk_start")).agg(F.sum("length"))
+    return Counter(dict(per_chunk.collect()))
+
+
 def _write_compacted(
-    tx: Transaction, segments: list[Segment], cold_root: str | None
+    tx: Transaction, segments: list[Segment], total_bytes: int, cold_root: str | None
 ) -> list[Segment]:
     """Write the rows with each vehicle's together, newest first, so scans skip other vehicles.
 
     Sorted ranges share a busy chunk or vehicle among as many tasks as its size calls for. The
     row's position in its old file breaks ties, so even copies of one reading can be shared out.
     """
-    total_bytes = tx.files(segments).agg(F.sum("length")).first()[0]
     ranges = max(math.ceil(total_bytes / BYTES_PER_TASK), tx.spark.sparkContext.defaultParallelism)
     layout = Layout(["vehicle_id", F.desc("time"), "row_index"], ranges, _COMPACT_OPTIONS)
     rows = tx.scan(READINGS, segments, "_metadata.row_index")
     return tx.append(READINGS, rows, layout, cold_root).segments
-
-
-def _log_sizes(tx: Transaction, old: list[Segment], new: list[Segment], as_of: datetime) -> None:
-    """Log each chunk's bytes before and after.
-
-    Files that were compacted earlier are left out of the first figure and subtracted from the
-    second, so the entries of a chunk add up to its size as first written and its size now.
-    """
-    length, nothing = F.col("length"), F.lit(0).cast("bigint")
-
-    def sizes(segments, before, after):
-        return tx.files(segments).select(
-            "chunk_start", before.alias("before"), after.alias("after")
-        )
-
-    entries = (
-        sizes([each for each in old if not each.compacted], length, nothing)
-        .union(sizes([each for each in old if each.compacted], nothing, -length))
-        .union(sizes(new, nothing, length))
-        .groupBy(F.col("chunk_start").alias("range_start"))
-        .agg(F.sum("before").alias("before_bytes"), F.sum("after").alias("after_bytes"))
-        .withColumn("entry_id", F.xxhash64("range_start", F.lit(new[0].write)))
-        .withColumn("compacted_at", F.lit(as_of))
-    )
-    tx.append(COMPACTION_LOG, entries)

@@ -37,8 +37,11 @@ def readings_by_tier(snapshot: Snapshot) -> DataFrame:
 def store_catalog(snapshot: Snapshot) -> Catalog:
     """The store's own catalog. File sizes come from a listing that Spark runs on the executors."""
     chunk_now = time_bucket(snapshot.chunk_width(READINGS), "range_start")
-    log = snapshot.read(COMPACTION_LOG)
-    compactions = log.withColumn("chunk_id", _chunk_id(F.lit(READINGS.name), chunk_now))
+    compactions = (
+        snapshot.read(COMPACTION_LOG)
+        .withColumn("entry_id", F.xxhash64("write_id", "range_start"))
+        .withColumn("chunk_id", _chunk_id(F.lit(READINGS.name), chunk_now))
+    )
     return Catalog(
         tables=_tables(snapshot),
         chunks=_chunks(snapshot),

@@ -9,6 +9,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Periodic jobs repeat more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression costs more than a dashboard query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -41,9 +43,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Yield ``rows`` cached for the block. Lineage is kept, so lost partitions are recomputed."""
-    # Spark 4.1 cannot read back a cached micro-batch of a sorted aggregate without a projection.
-    rows = rows.toDF(*rows.columns)
+    """Cache ``rows`` inside the block. Lineage is kept, so lost partitions are recomputed."""
     resizable = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
     with session_settings(rows.sparkSession, resizable):
         rows.persist()

@@ -13,7 +13,8 @@ class Files:
 
     def __init__(self, spark: SparkSession) -> None:
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        apache = spark.sparkContext._jvm.org.apache
+        self._path, self._io = apache.hadoop.fs.Path, apache.commons.io.IOUtils
 
     def _locate(self, path: str):
         location = self._path(path)
@@ -36,7 +37,7 @@ class Files:
         system, location = self._locate(path)
         stream = system.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._io.toString(stream, "UTF-8")
         finally:
             stream.close()
 

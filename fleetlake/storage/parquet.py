@@ -28,7 +28,6 @@ def partitioned_write_settings(rows: DataFrame) -> AbstractContextManager[None]:
     share = estimated_bytes // (_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     task_bytes = min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
     balancing = {
-        # Stateful streams turn adaptive execution off in their sessions.
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),

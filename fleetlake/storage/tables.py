@@ -91,7 +91,7 @@ QUARANTINE = Table(
 COMPACTION_LOG = Table(
     "compaction_log",
     schema(
-        entry_id=BIGINT,
+        write_id=STRING,
         range_start=TIMESTAMP,
         compacted_at=TIMESTAMP,
         before_bytes=BIGINT,

@@ -78,12 +78,12 @@ class Transaction(Snapshot):
         self.new_folders.append(folder)
 
         counted = Observation()
-        placed = rows.withColumn("chunk", self.chunk_of(table, table.time_column))
-        arranged = _arrange(placed, layout) if table.time_column else placed
-        stored = arranged.to(schema(table.schema, chunk=BIGINT))
-        writer = stored.observe(counted, F.count("*").alias("rows")).write.options(**layout.options)
         with partitioned_write_settings(rows):
-            writer.parquet(folder, mode="append", partitionBy="chunk")
+            placed = rows.withColumn("chunk", self.chunk_of(table, table.time_column))
+            arranged = _arrange(placed, layout) if table.time_column else placed
+            stored = arranged.to(schema(table.schema, chunk=BIGINT))
+            writer = stored.observe(counted, F.count("*").alias("rows")).write
+            writer.options(**layout.options).parquet(folder, mode="append", partitionBy="chunk")
 
         write = folder.rpartition("=")[2]
         segments = [
@@ -122,7 +122,7 @@ class Transaction(Snapshot):
         """
         if not self.segments(table):
             return self.append(table, incoming)
-        with cached(incoming) as incoming:
+        with cached(incoming):
             rows_in = self.rows_per_chunk(table, incoming)
             touched = [segment for segment in self.segments(table) if segment.chunk in rows_in]
             if not touched:

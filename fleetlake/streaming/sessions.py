@@ -52,7 +52,7 @@ def start_sessions(
         # Readings in one slot of the gap's length always share a session. Merging them first
         # leaves a vehicle one row per slot, however fast it reports.
         slots = _merged_by(singles.toDF(*SESSIONS.columns), bucket_number(gap, "start_time"))
-        with cached(slots) as slots:
+        with cached(slots):
             touched = _segments_near(tx, slots, gap)
             stored = tx.scan(SESSIONS, touched).drop("chunk_start")
             tx.drop(touched)

@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.times import interval_text
+from fleetlake.session import session_settings
 from fleetlake.storage.files import Files
 from fleetlake.storage.store import Store
 from fleetlake.storage.transaction import Transaction
 
+# A stateful query turns adaptive execution off for its own plan. The work on a batch needs it to
+# split hot keys.
+_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
+
 
 def start_sink(
     stream: DataFrame,
@@ -31,7 +36,7 @@ def start_sink(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         query_id = json.loads(files.read_text(f"{checkpoint}/metadata"))["id"]
-        with store.transaction() as tx:
+        with session_settings(batch.sparkSession, _BATCH_SETTINGS), store.transaction() as tx:
             applied_by, applied_until = tx.mark(f"stream/{name}", (query_id, -1))
             if applied_by != query_id:
                 raise RuntimeError(f"{checkpoint} was lost; starting over would count rows twice")

@@ -13,6 +13,7 @@ from fleetlake.functions.times import SECOND
 from fleetlake.schemas import BIGINT, DOUBLE, MEASURES, TIMESTAMP, schema
 from fleetlake.storage.store import Store
 from fleetlake.storage.tables import Table
+from fleetlake.storage.transaction import Transaction
 from fleetlake.streaming.sink import start_sink
 
 VEHICLE_STATE = Table(
@@ -49,7 +50,9 @@ def start_vehicle_state(
     readings: DataFrame, store: Store, every: timedelta | None = 10 * SECOND
 ) -> StreamingQuery:
     """Upsert the vehicles that each batch changes. Spark's state is one row per vehicle."""
-    changed = last_known_values(readings)
-    return start_sink(
-        changed, store, "vehicle_state", lambda tx, rows: tx.upsert(VEHICLE_STATE, rows), every
-    )
+
+    def apply(tx: Transaction, changed: DataFrame) -> None:
+        # The batch comes sorted out of the aggregate, and Spark 4.1 fails to cache it that way.
+        tx.upsert(VEHICLE_STATE, changed.hint("rebalance", "vehicle_id"))
+
+    return start_sink(last_known_values(readings), store, "vehicle_state", apply, every)

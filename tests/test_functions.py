@@ -97,7 +97,8 @@ def test_percent_saved_rounds_ties_away_from_zero(spark):
 
 
 def test_sizes_use_the_first_unit_that_fits(spark):
-    assert evaluate(spark, [pretty_size(bigint(size)) for size in SIZES]) == list(SIZES.values())
+    sizes = spark.createDataFrame([(size,) for size in SIZES], "size bigint")
+    assert dict(sizes.select("size", pretty_size("size")).collect()) == SIZES
 
 
 def test_only_plain_identifiers_stay_bare(spark):
