@@ -6,15 +6,14 @@ transaction publishes the new ones.
 
 import logging
 import math
-from collections import Counter, defaultdict
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from fleetlake.functions.times import EPOCH, SECOND
+from fleetlake.functions.times import SECOND
 from fleetlake.operators.retention import is_intact
-from fleetlake.storage.manifest import Segment, Summarised
+from fleetlake.storage.segments import Segment, grouped, total_bytes, worth_merging
 from fleetlake.storage.snapshot import small_frame
 from fleetlake.storage.tables import COMPACTION_LOG, READINGS, Layout
 from fleetlake.storage.transaction import Transaction
@@ -23,18 +22,16 @@ log = logging.getLogger(__name__)
 
 BYTES_PER_TASK = 256 * 1024**2
 
-# Version 2 pages store sorted times as differences, which then compress to almost nothing.
+# Version 2 pages store sorted times as differences, which compress far better.
 _COMPACT_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
 
-Chunk = list[Segment]
-
 
 def compact_aged(tx: Transaction, as_of: datetime, compact_after: timedelta) -> int:
     """Compact the chunks that end at or before ``as_of - compact_after``; return their number.
 
     A compacted chunk is left alone until late rows arrive in it.
     """
-    aged = [chunk for chunk in _chunks(tx) if chunk[0].ends_by(as_of - compact_after)]
+    aged = [each for each in _intact_segments(tx) if each.ends_by(as_of - compact_after)]
     return _compact_in_place(tx, aged, as_of)
 
 
@@ -42,112 +39,81 @@ def compact_chunks(
     tx: Transaction, as_of: datetime, chunk_starts: Iterable[datetime] | None = None
 ) -> int:
     """Compact the chosen chunks, or all, whatever their age; return how many needed it."""
-    chunks = _chunks(tx)
+    segments = _intact_segments(tx)
     if chunk_starts is not None:
-        chosen = {(start - EPOCH) // SECOND for start in chunk_starts}
-        chunks = [chunk for chunk in chunks if chunk[0].chunk in chosen]
-    return _compact_in_place(tx, chunks, as_of)
+        chosen = set(chunk_starts)
+        segments = [each for each in segments if each.start in chosen]
+    return _compact_in_place(tx, segments, as_of)
 
 
 def archive(tx: Transaction, as_of: datetime, cold_after: timedelta, cold_root: str) -> int:
     """Move the chunks ending by ``as_of - cold_after`` under ``cold_root``; return their number.
 
-    They are compacted on the way, and stay part of the table for every reader.
+    They are compacted on the way, and stay part of the table for every reader. Late rows for a
+    cold chunk land in the hot tier, and follow at the next run.
     """
     due = [
-        chunk
-        for chunk in _chunks(tx)
-        if chunk[0].ends_by(as_of - cold_after) and not all(part.cold_root for part in chunk)
+        each
+        for each in _intact_segments(tx)
+        if each.ends_by(as_of - cold_after) and not each.cold_root
     ]
-    if due:
-        _compact(tx, due, as_of, cold_root)
-    return len(due)
+    _compact(tx, due, as_of, cold_root)
+    return len(grouped(due))
 
 
 def rechunk(tx: Transaction, width: timedelta) -> None:
     """Rewrite the table in chunks of ``width``. Rows keep their tier and their compaction."""
     outdated = [each for each in tx.segments(READINGS) if each.seconds != width // SECOND]
     tx.set_chunk_width(READINGS, width)
-    alike = _grouped(outdated, lambda each: (each.cold_root, each.compacted, each.summarised))
-    for (cold_root, compacted, summarised), segments in alike.items():
+    alike = grouped(outdated, lambda each: (each.cold_root, each.compacted, each.summarised))
+    for (cold_root, compacted, _), segments in alike.items():
         if compacted:
-            written = _write_compacted(tx, segments, _sizes(tx, segments).total(), cold_root)
+            _write_compacted(tx, segments, cold_root)
         else:
-            written = tx.append(READINGS, tx.scan(READINGS, segments), cold_root=cold_root).segments
-        tx.drop(segments)
-        tx.relabel(written, compacted=compacted, summarised=summarised)
-
-
-def _grouped(items: Iterable, key: Callable[..., Hashable]) -> dict:
-    groups = defaultdict(list)
-    for item in items:
-        groups[key(item)].append(item)
-    return groups
+            tx.rewrite(READINGS, segments, tx.scan(READINGS, segments), cold_root=cold_root)
 
 
-def _chunks(tx: Transaction) -> list[Chunk]:
-    """The raw chunks, without stragglers in expired time, which only wait to be dropped."""
-    segments = (segment for segment in tx.segments(READINGS) if is_intact(tx, segment))
-    return list(_grouped(segments, lambda segment: segment.chunk).values())
+def _intact_segments(tx: Transaction) -> list[Segment]:
+    """The raw segments, without stragglers in expired time, which only wait to be dropped."""
+    return [segment for segment in tx.segments(READINGS) if is_intact(tx, segment)]
 
 
-def _compact_in_place(tx: Transaction, chunks: list[Chunk], as_of: datetime) -> int:
-    def coldest_tier(chunk: Chunk) -> str | None:
-        return next((part.cold_root for part in chunk if part.cold_root), None)
-
-    due = [chunk for chunk in chunks if len(chunk) > 1 or not chunk[0].compacted]
-    for cold_root, in_tier in _grouped(due, coldest_tier).items():
+def _compact_in_place(tx: Transaction, segments: list[Segment], as_of: datetime) -> int:
+    due = []
+    for parts in grouped(segments, lambda each: (each.chunk, each.cold_root)).values():
+        if fresh := [part for part in parts if not part.compacted]:
+            due += worth_merging(fresh, [part for part in parts if part.compacted])
+    for cold_root, in_tier in grouped(due, lambda each: each.cold_root).items():
         _compact(tx, in_tier, as_of, cold_root)
-    return len(due)
+    return len(grouped(due))
 
 
-def _compact(tx: Transaction, chunks: list[Chunk], as_of: datetime, cold_root: str | None) -> None:
-    """Replace each chunk by one compacted segment in the given tier, and log its bytes.
+def _compact(tx: Transaction, old: list[Segment], as_of: datetime, cold_root: str | None) -> None:
+    """Replace ``old`` by one compacted segment per chunk in the given tier, and log the bytes.
 
     The log counts fresh files as "before" and the growth of the compacted ones as "after". So the
     entries of a chunk add up to its size as first written and its size now.
     """
-
-    def summarised(chunk: Chunk) -> Summarised:
-        states = {part.summarised for part in chunk}
-        return states.pop() if len(states) == 1 else Summarised.SOME
-
-    old = [part for chunk in chunks for part in chunk]
-    fresh_bytes = _sizes(tx, [part for part in old if not part.compacted])
-    compact_bytes = _sizes(tx, [part for part in old if part.compacted])
-    new = _write_compacted(tx, old, fresh_bytes.total() + compact_bytes.total(), cold_root)
-    tx.drop(old)
-    state_of = {chunk[0].chunk: summarised(chunk) for chunk in chunks}
-    for state, segments in _grouped(new, lambda segment: state_of[segment.chunk]).items():
-        tx.relabel(segments, compacted=True, summarised=state)
-
-    new_bytes = _sizes(tx, new)
-    new_bytes.subtract(compact_bytes)
-    entries = [
-        (each.write, each.start, as_of, fresh_bytes[each.chunk], new_bytes[each.chunk])
-        for each in new
-    ]
-    tx.append(COMPACTION_LOG, small_frame(tx.spark, entries, COMPACTION_LOG.schema))
-    log.info("compaction: rewrote %d chunks", len(chunks))
-
-
-def _sizes(tx: Transaction, segments: list[Segment]) -> Counter[int]:
-    """The bytes that storage lists for each chunk of ``segments``."""
-    if not segments:
-        return Counter()
-    per_chunk = tx.files(segments).groupBy(F.unix_seconds("chunk_start")).agg(F.sum("length"))
-    return Counter(dict(per_chunk.collect()))
-
-
-def _write_compacted(
-    tx: Transaction, segments: list[Segment], total_bytes: int, cold_root: str | None
-) -> list[Segment]:
+    if not old:
+        return
+    fresh = grouped(each for each in old if not each.compacted)
+    compacted = grouped(each for each in old if each.compacted)
+    entries = []
+    for new in _write_compacted(tx, old, cold_root):
+        growth = new.size_bytes - total_bytes(compacted[new.chunk])
+        entries.append((new.write, new.start, as_of, total_bytes(fresh[new.chunk]), growth))
+    tx.append_often(COMPACTION_LOG, small_frame(tx.spark, entries, COMPACTION_LOG.schema))
+    log.info("compaction: rewrote %d chunks", len(entries))
+
+
+def _write_compacted(tx: Transaction, old: list[Segment], cold_root: str | None) -> list[Segment]:
     """Write the rows with each vehicle's together, newest first, so scans skip other vehicles.
 
     Sorted ranges share a busy chunk or vehicle among as many tasks as its size calls for. The
     row's position in its old file breaks ties, so even copies of one reading can be shared out.
     """
-    ranges = max(math.ceil(total_bytes / BYTES_PER_TASK), tx.spark.sparkContext.defaultParallelism)
+    cores = tx.spark.sparkContext.defaultParallelism
+    ranges = max(math.ceil(total_bytes(old) / BYTES_PER_TASK), cores)
     layout = Layout(["vehicle_id", F.desc("time"), "row_index"], ranges, _COMPACT_OPTIONS)
-    rows = tx.scan(READINGS, segments, "_metadata.row_index")
-    return tx.append(READINGS, rows, layout, cold_root).segments
+    rows = tx.scan(READINGS, old, "_metadata.row_index")
+    return tx.relabel(tx.rewrite(READINGS, old, rows, layout, cold_root), compacted=True)

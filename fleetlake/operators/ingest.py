@@ -7,7 +7,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import in_half_open_range
@@ -88,28 +88,42 @@ def ingest_messages(tx: Transaction, messages: DataFrame) -> tuple[int, int]:
     # Only the payloads that go to quarantine are carried through the shuffle.
     parsed = parse_messages(messages).withColumn("payload", F.when(invalid, F.col("payload")))
     with cached(parsed.dropDuplicates(["message_id"])) as distinct:
-        stored = append_readings(tx, _not_yet_in(tx, READINGS, distinct.where(~invalid)))
-        set_aside = tx.append(QUARANTINE, _not_yet_in(tx, QUARANTINE, distinct.where(invalid)))
-    return stored, set_aside.rows
+        ids = _id_range(distinct)
+        readings = _not_yet_in(tx, READINGS, distinct.where(~invalid), ids)
+        rejects = _not_yet_in(tx, QUARANTINE, distinct.where(invalid), ids)
+        return (
+            tx.append(READINGS, readings, last_message=ids.highest).rows,
+            tx.append_often(QUARANTINE, rejects, last_message=ids.highest),
+        )
 
 
 def quarantine_messages(tx: Transaction, messages: DataFrame) -> int:
     """Store only the invalid messages, with reason and payload; return how many were new."""
     invalid = parse_messages(messages).where(F.col("reason").isNotNull())
     with cached(invalid.select(QUARANTINE.columns).dropDuplicates(["message_id"])) as distinct:
-        return tx.append(QUARANTINE, _not_yet_in(tx, QUARANTINE, distinct)).rows
+        ids = _id_range(distinct)
+        rejects = _not_yet_in(tx, QUARANTINE, distinct, ids)
+        return tx.append_often(QUARANTINE, rejects, last_message=ids.highest)
+
+
+def _id_range(messages: DataFrame) -> Row:
+    bounds = F.min("message_id").alias("lowest"), F.max("message_id").alias("highest")
+    return messages.agg(*bounds).first()
 
 
-def _not_yet_in(tx: Transaction, table: Table, messages: DataFrame) -> DataFrame:
+def _not_yet_in(tx: Transaction, table: Table, messages: DataFrame, ids: Row) -> DataFrame:
     """Drop the messages that ``table`` holds already.
 
-    The table serves as the memory of the feed, so the stream keeps no state that could grow. A
-    redelivery equals the first delivery and so lies in the same chunk. Of those chunks only the
-    id column is read, and only row groups that overlap the batch's range of ids.
+    The table serves as the memory of the feed, so the stream keeps no state that could grow. The
+    broker numbers messages as they come, so only the last few writes reach into the batch's range
+    of ids. Of those, only the id column is read. Ids in any other order cost time but no rows.
     """
-    segments = tx.segments_touched_by(table, messages)
-    if not segments:
+    recent = [
+        segment
+        for segment in tx.segments(table)
+        if None not in (segment.last_message, ids.lowest) and segment.last_message >= ids.lowest
+    ]
+    if not recent:
         return messages
-    lowest, highest = messages.agg(F.min("message_id"), F.max("message_id")).first()
-    seen = tx.scan(table, segments).where(F.col("message_id").between(lowest, highest))
+    seen = tx.scan(table, recent).where(F.col("message_id").between(ids.lowest, ids.highest))
     return messages.join(seen.select("message_id"), "message_id", "left_anti")

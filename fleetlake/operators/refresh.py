@@ -1,7 +1,7 @@
-"""Keeping the stored rollups in step with the stored readings."""
+"""Reading the stored rollups, and keeping them in step with the stored readings."""
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -9,17 +9,17 @@ from fleetlake.functions.times import (
     DAY,
     HOUR,
     MINUTE,
-    SECOND,
     ceil_instant,
     floor_instant,
     in_half_open_range,
+    time_bucket,
 )
 from fleetlake.operators.retention import intact_from, is_intact
 from fleetlake.operators.rollup import add_up, finish, summarise
 from fleetlake.policies import RefreshPolicy
-from fleetlake.storage.manifest import Segment, Summarised
+from fleetlake.storage.segments import Segment, Summarised, grouped
 from fleetlake.storage.snapshot import Snapshot
-from fleetlake.storage.tables import READINGS, ROLLUP, Table
+from fleetlake.storage.tables import READINGS, ROLLUP
 from fleetlake.storage.transaction import Transaction
 
 # The tables for long dashboard ranges by bucket width, each a multiple of the one before.
@@ -30,11 +30,39 @@ COARSER_LEVELS = {
 }
 
 
+def read_summaries(
+    snapshot: Snapshot, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """One summary per vehicle and minute starting in ``[start, end)``, with its ``chunk_start``."""
+    summaries = _summaries_in(snapshot, snapshot.segments(ROLLUP, start, end))
+    return summaries.where(in_half_open_range("bucket", start, end))
+
+
 def read_rollup(
     snapshot: Snapshot, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
-    """The stored minute buckets that start in ``[start, end)``. No raw row is read."""
-    return finish(snapshot.read(ROLLUP, start, end))
+    """The finished minute buckets that start in ``[start, end)``. No raw row is read."""
+    return finish(read_summaries(snapshot, start, end))
+
+
+def _summaries_in(snapshot: Snapshot, segments: list[Segment]) -> DataFrame:
+    """A plain scan, except for chunks with additions that are not merged in yet."""
+    parts = grouped(segments)
+    merged = snapshot.scan(ROLLUP, [each for each in segments if len(parts[each.chunk]) == 1])
+    unmerged = [each for each in segments if len(parts[each.chunk]) > 1]
+    if not unmerged:
+        return merged
+    return merged.unionByName(add_up(snapshot.scan(ROLLUP, unmerged), "chunk_start"))
+
+
+def add_summaries(tx: Transaction, summaries: DataFrame) -> None:
+    """Add summaries of uncounted readings to their stored buckets, inserting those that are new.
+
+    The chunks they touch are rewritten at once, unless a chunk is large and the addition tiny.
+    Such additions count from now on too, but are merged in only when enough have gathered.
+    """
+    tx.append(ROLLUP, summaries)
+    tx.consolidate(ROLLUP, combine=add_up)
 
 
 def refresh_range(
@@ -49,15 +77,8 @@ def refresh_range(
     bounds = [ceil_instant(start, MINUTE) if start else None, intact_from(tx)]
     start = max(filter(None, bounds), default=None)
     end = floor_instant(end, MINUTE) if end else None
-    if start and end and start >= end:
-        return
-    segments = tx.segments(READINGS, start, end)
-    _rewrite_rollup(tx, segments, [], start, end)
-
-    for segment in segments:
-        cut = (start and segment.starts_before(start)) or (end and not segment.ends_by(end))
-        if segment.summarised is not Summarised.ALL:
-            tx.relabel([segment], summarised=Summarised.SOME if cut else Summarised.ALL)
+    if not (start and end and start >= end):
+        _recompute(tx, tx.segments(READINGS, start, end), start, end)
 
 
 def refresh_by_policy(tx: Transaction, as_of: datetime, policy: RefreshPolicy) -> None:
@@ -72,52 +93,42 @@ def catch_up(tx: Transaction) -> None:
     were written. Their summaries are added to the stored ones without reading older raw rows.
     Only a chunk that was partly counted has to be recomputed.
     """
-    segments = tx.segments(READINGS)
-    unclear = {
-        segment.chunk
-        for segment in segments
-        if segment.summarised is Summarised.SOME and is_intact(tx, segment)
-    }
-    recompute = [segment for segment in segments if segment.chunk in unclear]
-    add = [
-        segment
-        for segment in segments
-        if segment.summarised is Summarised.NONE and segment.chunk not in unclear
-    ]
-    _rewrite_rollup(tx, recompute, add)
-    tx.relabel(recompute + add, summarised=Summarised.ALL)
-
-
-def _rewrite_rollup(
-    tx: Transaction,
-    recompute: list[Segment],
-    add: list[Segment],
-    start: datetime | None = None,
-    end: datetime | None = None,
+    partly_counted = grouped(
+        each
+        for each in tx.segments(READINGS)
+        if each.summarised is Summarised.SOME and is_intact(tx, each)
+    )
+    _recompute(tx, [each for each in tx.segments(READINGS) if each.chunk in partly_counted])
+
+    if uncounted := [each for each in tx.segments(READINGS) if each.summarised is Summarised.NONE]:
+        add_summaries(tx, summarise(tx.scan(READINGS, uncounted)))
+        tx.relabel(uncounted, summarised=Summarised.ALL)
+
+
+def _recompute(
+    tx: Transaction, raw: list[Segment], start: datetime | None = None, end: datetime | None = None
 ) -> None:
-    """Within the range, replace the buckets of ``recompute`` and increase those of ``add``."""
-    if not recompute and not add:
+    """Replace the buckets in the range that belong to ``raw``, which holds whole chunks."""
+    if not raw:
         return
-    readings = tx.scan(READINGS, recompute + add).where(in_half_open_range("time", start, end))
-    summaries = summarise(readings)
-
-    seconds = tx.chunk_width(ROLLUP) // SECOND
-    reached = {
-        chunk
-        for raw in recompute + add
-        for chunk in range(raw.chunk - raw.chunk % seconds, raw.chunk + raw.seconds, seconds)
-    }
-    touched = [segment for segment in tx.segments(ROLLUP, start, end) if segment.chunk in reached]
+    summaries = summarise(tx.scan(READINGS, raw).where(in_half_open_range("time", start, end)))
+    touched = [each for each in tx.segments(ROLLUP, start, end) if any(map(each.overlaps, raw))]
     if touched:
-        recomputed = tx.in_chunks_of(READINGS, recompute, "bucket")
-        outdated = recomputed & in_half_open_range("bucket", start, end)
-        kept = tx.scan(ROLLUP, touched).where(~outdated).drop("chunk_start")
+        in_range = in_half_open_range("bucket", start, end)
+        outdated = in_range & tx.in_chunks_of(READINGS, raw, "bucket")
+        kept = _summaries_in(tx, touched).where(~outdated).drop("chunk_start")
         summaries = kept.unionByName(summaries)
-        if add:
-            summaries = add_up(summaries)
     tx.drop(touched)
     tx.append(ROLLUP, summaries)
 
+    def counted_now(segment: Segment) -> Summarised:
+        cut = (start and segment.starts_before(start)) or (end and not segment.ends_by(end))
+        was_counted = segment.summarised is Summarised.ALL
+        return Summarised.SOME if cut and not was_counted else Summarised.ALL
+
+    for state, segments in grouped(raw, counted_now).items():
+        tx.relabel(segments, summarised=state)
+
 
 def refresh_coarser_levels(
     tx: Transaction, start: datetime | None = None, end: datetime | None = None
@@ -127,19 +138,11 @@ def refresh_coarser_levels(
     for width, table in COARSER_LEVELS.items():
         start = floor_instant(start, width) if start else None
         end = ceil_instant(end, width) if end else None
-        _replace_buckets(tx, table, width, tx.read(finer, start, end), start, end)
+        widened = tx.read(finer, start, end).withColumn("bucket", time_bucket(width, "bucket"))
+        summaries = add_up(widened)
+        if touched := tx.segments(table, start, end):
+            kept = tx.scan(table, touched).where(~in_half_open_range("bucket", start, end))
+            summaries = kept.drop("chunk_start").unionByName(summaries)
+        tx.drop(touched)
+        tx.append(table, summaries)
         finer = table
-
-
-def _replace_buckets(
-    tx: Transaction,
-    table: Table,
-    width: timedelta,
-    finer: DataFrame,
-    start: datetime | None,
-    end: datetime | None,
-) -> None:
-    touched = tx.segments(table, start, end)
-    kept = tx.scan(table, touched).where(~in_half_open_range("bucket", start, end))
-    tx.drop(touched)
-    tx.append(table, kept.drop("chunk_start").unionByName(add_up(finer, width)))

@@ -4,7 +4,7 @@ import logging
 from datetime import datetime, timedelta
 
 from fleetlake.functions.times import EPOCH, SECOND
-from fleetlake.storage.manifest import Segment
+from fleetlake.storage.segments import Segment
 from fleetlake.storage.snapshot import Snapshot, small_frame
 from fleetlake.storage.tables import READINGS, RETENTION_LOG
 from fleetlake.storage.transaction import Transaction
@@ -27,7 +27,7 @@ def drop_expired(tx: Transaction, as_of: datetime, drop_after: timedelta) -> int
     until = max(segment.chunk + segment.seconds for segment in expired)
     tx.set_mark(_DROPPED_UNTIL, max(until, tx.mark(_DROPPED_UNTIL, until)))
     entries = sorted({(segment.start, as_of) for segment in expired})
-    tx.append(RETENTION_LOG, small_frame(tx.spark, entries, RETENTION_LOG.schema))
+    tx.append_often(RETENTION_LOG, small_frame(tx.spark, entries, RETENTION_LOG.schema))
     log.info("retention: dropped %d chunks", len(entries))
     return len(entries)
 

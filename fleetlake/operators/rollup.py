@@ -36,9 +36,9 @@ def summarise(readings: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     return readings.groupBy(bucket, "vehicle_id").agg(*summary_aggregates())
 
 
-def add_up(summaries: DataFrame, width: timedelta = MINUTE) -> DataFrame:
-    """Merge the summaries that fall in the same bucket of ``width``."""
-    return summaries.groupBy(time_bucket(width, "bucket").alias("bucket"), "vehicle_id").agg(
+def add_up(summaries: DataFrame, *keep: str) -> DataFrame:
+    """Merge the summaries of each bucket and vehicle, with columns to ``keep`` that they share."""
+    return summaries.groupBy(*ROLLUP_KEY, *keep).agg(
         F.sum("speed_sum").alias("speed_sum"),
         F.sum("speed_count").alias("speed_count"),
         F.max("max_speed").alias("max_speed"),

@@ -22,6 +22,7 @@ from fleetlake.operators.refresh import (
     COARSER_LEVELS,
     catch_up,
     read_rollup,
+    read_summaries,
     refresh_by_policy,
     refresh_coarser_levels,
     refresh_range,
@@ -153,7 +154,8 @@ def rollup_after_retention(
     with store.transaction() as tx:
         refresh_range(tx)
     snapshot = store.snapshot()
-    return finish(snapshot.read(ROLLUP), has_raw_chunk(snapshot, "bucket").alias("raw_available"))
+    raw_available = has_raw_chunk(snapshot, "bucket").alias("raw_available")
+    return finish(read_summaries(snapshot), raw_available)
 
 
 def backfill_rollup_repair(

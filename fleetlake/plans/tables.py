@@ -11,6 +11,7 @@ from fleetlake.operators import compaction
 from fleetlake.operators.ingest import append_readings
 from fleetlake.operators.inventory import is_compressed, readings_by_tier
 from fleetlake.operators.latest import CURRENT_READINGS, merge_delivery
+from fleetlake.operators.refresh import read_summaries
 from fleetlake.operators.retention import drop_expired
 from fleetlake.operators.sizing import compare_chunk_widths
 from fleetlake.plans.steps import AS_OF, POLICIES, store_readings, store_rollup
@@ -19,7 +20,7 @@ from fleetlake.schemas import READING_COLUMNS
 from fleetlake.sources.exports import read_telemetry
 from fleetlake.sources.replay import deliveries
 from fleetlake.storage.store import Store
-from fleetlake.storage.tables import COMPACTION_LOG, READINGS, RETENTION_LOG, ROLLUP
+from fleetlake.storage.tables import COMPACTION_LOG, READINGS, RETENTION_LOG
 
 
 def _readings_with_state(store: Store) -> DataFrame:
@@ -153,7 +154,7 @@ def maintenance_cycle(
     raw = snapshot.read(READINGS).groupBy("chunk_start").agg(F.count("*").alias("raw_rows"))
     dropped = store.read(RETENTION_LOG).select(F.col("range_start").alias("chunk_start")).distinct()
     rolled_up = (
-        snapshot.read(ROLLUP)
+        read_summaries(snapshot)
         .groupBy("chunk_start")
         .agg(F.count("*").alias("rollup_rows"), F.sum("reading_count").alias("rollup_readings"))
     )

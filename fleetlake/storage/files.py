@@ -66,12 +66,18 @@ class Files:
         _made_here.add(folder)
         return folder
 
-    def written_partitions(self, folder: str, column: str) -> list[int]:
-        """The values of ``column`` that a write into a ``new_folder`` made subfolders for."""
-        names = [name for name in self.names(folder) if name.startswith(f"{column}=")]
-        if folder in _made_here:
-            _made_here.update(f"{folder}/{name}" for name in names)
-        return sorted(int(name.partition("=")[2]) for name in names)
+    def written_partitions(self, folder: str, column: str) -> dict[int, int]:
+        """The bytes under each value of ``column``, in order, after a write to a ``new_folder``."""
+        system, location = self._locate(folder)
+        sizes = {}
+        for entry in system.listStatus(location):
+            partition = entry.getPath()
+            name = partition.getName()
+            if name.startswith(f"{column}="):
+                sizes[int(name.partition("=")[2])] = system.getContentSummary(partition).getLength()
+                if folder in _made_here:
+                    _made_here.add(f"{folder}/{name}")
+        return dict(sorted(sizes.items()))
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder within one file system."""

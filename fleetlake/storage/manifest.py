@@ -7,62 +7,9 @@ manifest. Readers follow the newest one, and therefore see all of a job or none
 
 import json
 from dataclasses import dataclass, field
-from datetime import datetime
-from enum import Enum
 from typing import Any
 
-from fleetlake.functions.times import EPOCH, SECOND
-
-
-class Summarised(str, Enum):
-    """How many of a segment's readings the rollup has already counted."""
-
-    NONE = "none"
-    SOME = "some"
-    ALL = "all"
-
-
-@dataclass(frozen=True)
-class Segment:
-    """One folder of Parquet files: what one write put into one chunk of one table."""
-
-    table: str
-    write: str
-    chunk: int
-    seconds: int
-    compacted: bool = False
-    summarised: Summarised = Summarised.NONE
-    cold_root: str | None = None
-
-    @property
-    def start(self) -> datetime:
-        """The first instant of the chunk."""
-        return EPOCH + self.chunk * SECOND
-
-    @property
-    def end(self) -> datetime:
-        """The first instant after the chunk."""
-        return self.start + self.seconds * SECOND
-
-    def ends_by(self, instant: datetime) -> bool:
-        """Whether the whole chunk lies before ``instant``."""
-        return (self.chunk + self.seconds) * SECOND <= instant - EPOCH
-
-    def starts_before(self, instant: datetime) -> bool:
-        """Whether any part of the chunk lies before ``instant``."""
-        return self.chunk * SECOND < instant - EPOCH
-
-    def table_folder(self, root: str) -> str:
-        """The table's folder in the tier that holds this segment."""
-        return f"{self.cold_root or root}/{self.table}"
-
-    def write_folder(self, root: str) -> str:
-        """The folder shared by all segments of the same write."""
-        return f"{self.table_folder(root)}/write={self.write}"
-
-    def folder(self, root: str) -> str:
-        """The folder that holds the segment's files."""
-        return f"{self.write_folder(root)}/chunk={self.chunk}"
+from fleetlake.storage.segments import Segment, Summarised
 
 
 class ConflictError(RuntimeError):

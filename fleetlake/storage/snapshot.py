@@ -15,7 +15,8 @@ from pyspark.sql.types import BinaryType, StructType
 from fleetlake.functions.times import SECOND, in_half_open_range, time_bucket
 from fleetlake.schemas import BIGINT, STRING, TIMESTAMP, schema
 from fleetlake.session import session_settings
-from fleetlake.storage.manifest import Manifest, Segment
+from fleetlake.storage.manifest import Manifest
+from fleetlake.storage.segments import Segment
 from fleetlake.storage.tables import Table
 
 # The columns that Spark's binary file source insists on. Unless selected, no content is read.
@@ -79,12 +80,6 @@ class Snapshot:
         """How many of ``rows`` belong in each chunk. Collects one pair of numbers per chunk."""
         return dict(rows.groupBy(self.chunk_of(table, table.time_column)).count().collect())
 
-    def segments_touched_by(self, table: Table, rows: DataFrame) -> list[Segment]:
-        """The stored segments of the chunks that ``rows`` belong in."""
-        stored = self.segments(table)
-        touched = self.rows_per_chunk(table, rows) if stored else {}
-        return [segment for segment in stored if segment.chunk in touched]
-
     def read(
         self, table: Table, start: datetime | None = None, end: datetime | None = None
     ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Writing rows to new Parquet folders, to be published together."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Any
@@ -12,12 +12,14 @@ from fleetlake.functions.times import MINUTE, SECOND
 from fleetlake.schemas import BIGINT, schema
 from fleetlake.session import cached
 from fleetlake.storage.files import Files
-from fleetlake.storage.manifest import Manifest, Segment
+from fleetlake.storage.manifest import Manifest
 from fleetlake.storage.parquet import partitioned_write_settings
+from fleetlake.storage.segments import Segment, grouped, worth_merging
 from fleetlake.storage.snapshot import Snapshot
 from fleetlake.storage.tables import Layout, Table
 
 MAX_BROADCAST_KEYS = 500_000
+SMALL_WRITES_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,12 @@ class Transaction(Snapshot):
         rows: DataFrame,
         layout: Layout | None = None,
         cold_root: str | None = None,
+        **labels: Any,
     ) -> Written:
-        """Add ``rows`` to the table, each in the chunk that holds its time, in one Spark job."""
+        """Add ``rows`` to the table, each in the chunk that holds its time, in one Spark job.
+
+        ``labels`` are further fields of the new segments.
+        """
         self.create(table)
         if table.key:
             self.keyed_tables.add(table.name)
@@ -87,22 +93,54 @@ class Transaction(Snapshot):
 
         write = folder.rpartition("=")[2]
         segments = [
-            Segment(table.name, write, chunk, width // SECOND, cold_root=cold_root)
-            for chunk in self._files.written_partitions(folder, "chunk")
+            Segment(table.name, write, chunk, width // SECOND, size, cold_root, **labels)
+            for chunk, size in self._files.written_partitions(folder, "chunk").items()
         ]
         self._swap([], segments)
         return Written(segments, counted.get["rows"] if segments else 0)
 
-    def drop(self, segments: Iterable[Segment]) -> None:
+    def append_often(self, table: Table, rows: DataFrame, **labels: Any) -> int:
+        """Append to a table that gets many small writes, merging them now and then."""
+        appended = self.append(table, rows, **labels).rows
+        self.consolidate(table, at_least=SMALL_WRITES_PER_MERGE)
+        return appended
+
+    def rewrite(
+        self,
+        table: Table,
+        old: list[Segment],
+        rows: DataFrame,
+        layout: Layout | None = None,
+        cold_root: str | None = None,
+    ) -> list[Segment]:
+        """Replace ``old`` by ``rows``, which hold the same data, and return the new segments."""
+        self.drop(old)
+        written = self.append(table, rows, layout, cold_root).segments
+        new = [segment.rewritten_from(old) for segment in written]
+        self._swap(written, new)
+        return new
+
+    def consolidate(
+        self,
+        table: Table,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        at_least: int = 2,
+    ) -> None:
+        """Merge a chunk's segments of like size, wherever there are ``at_least`` that many."""
+        groups = (worth_merging([], parts) for parts in grouped(self.segments(table)).values())
+        if due := [segment for group in groups if len(group) >= at_least for segment in group]:
+            self.rewrite(table, due, combine(self.scan(table, due)))
+
+    def drop(self, segments: list[Segment]) -> None:
         """Take ``segments`` out of their table."""
-        segments = list(segments)
         self.dropped += segments
         self._swap(segments, [])
 
-    def relabel(self, segments: Iterable[Segment], **labels: Any) -> None:
+    def relabel(self, segments: list[Segment], **labels: Any) -> list[Segment]:
         """Change what the manifest says about ``segments``; their files stay as they are."""
-        segments = list(segments)
-        self._swap(segments, [replace(segment, **labels) for segment in segments])
+        relabelled = [replace(segment, **labels) for segment in segments]
+        self._swap(segments, relabelled)
+        return relabelled
 
     def overwrite(self, table: Table, rows: DataFrame) -> Written:
         """Replace the table's whole content with ``rows``."""

@@ -79,7 +79,8 @@ def start_future_readings(
     readings: DataFrame, store: Store, every: timedelta | None = MINUTE
 ) -> StreamingQuery:
     """Set the readings that are dated in the future aside in ``future_readings``."""
-    future = readings.where(dated_in_future())
-    return start_sink(
-        future, store, "future_readings", lambda tx, rows: tx.append(FUTURE_READINGS, rows), every
-    )
+
+    def set_aside(tx: Transaction, batch: DataFrame) -> None:
+        tx.append_often(FUTURE_READINGS, batch)
+
+    return start_sink(readings.where(dated_in_future()), store, "future_readings", set_aside, every)

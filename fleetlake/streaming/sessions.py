@@ -15,7 +15,7 @@ from fleetlake.operators.conform import conform
 from fleetlake.operators.latest import SILENT_AFTER
 from fleetlake.schemas import BIGINT, DOUBLE, TIMESTAMP, schema
 from fleetlake.session import cached
-from fleetlake.storage.manifest import Segment
+from fleetlake.storage.segments import Segment
 from fleetlake.storage.store import Store
 from fleetlake.storage.tables import Table
 from fleetlake.storage.transaction import Transaction
@@ -97,4 +97,5 @@ def _segments_near(tx: Transaction, slots: DataFrame, gap: timedelta) -> list[Se
         return []
     ending_later = [each for each in stored if each.chunk >= min(reached) * (width // SECOND)]
     is_near = F.arrays_overlap(chunks_within(timedelta(0)), F.lit(reached))
-    return tx.segments_touched_by(SESSIONS, tx.scan(SESSIONS, ending_later).where(is_near))
+    touched = tx.rows_per_chunk(SESSIONS, tx.scan(SESSIONS, ending_later).where(is_near))
+    return [each for each in stored if each.chunk in touched]

@@ -33,6 +33,11 @@ def reading(time, vehicle=1, speed=None, fuel=None, temp=None, position=(None, N
     }
 
 
+def crowd(time):
+    """Readings of enough vehicles for their files to dwarf those of a few rows."""
+    return [reading(time, vehicle, speed=vehicle**0.5) for vehicle in range(20_000)]
+
+
 def arrow_table(rows, table="vehicle_telemetry"):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_SCHEMAS[table]))
 

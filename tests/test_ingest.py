@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlake import application
 from fleetlake.functions.times import MINUTE
+from fleetlake.operators.compaction import compact_chunks
 from fleetlake.operators.conform import conform, normalize
 from fleetlake.operators.ingest import BackfillReport, append_readings, backfill, ingest_messages
 from fleetlake.operators.latest import CURRENT_READINGS, merge_delivery
@@ -12,8 +13,9 @@ from fleetlake.operators.retention import drop_expired
 from fleetlake.plans.steps import AS_OF
 from fleetlake.schemas import MEASURES, SchemaError
 from fleetlake.sources.exports import read_history
+from fleetlake.storage import transaction
 from fleetlake.storage.tables import LOADS, QUARANTINE, READINGS
-from tests.rows import at, frame, reading, values
+from tests.rows import at, do, frame, reading, values
 
 HISTORY = [
     reading("08:00:00", load_id=1),
@@ -86,7 +88,8 @@ def test_no_history_is_read_for_zero_hours(store, tmp_path):
     assert application.load_history(store, str(tmp_path / "absent"), AS_OF, 0) == BackfillReport()
 
 
-def test_a_message_is_stored_once_but_equal_readings_all_stay(spark, store):
+def test_a_message_is_stored_once_but_equal_readings_all_stay(spark, store, monkeypatch):
+    monkeypatch.setattr(transaction, "SMALL_WRITES_PER_MERGE", 2)
     # Made-up messages: the even ones carry the same reading, and the odd ones are cut off.
     sound = json.dumps({"time": "2025-03-01T10:00:00Z", "vehicle_id": 1})
 
@@ -99,7 +102,10 @@ def test_a_message_is_stored_once_but_equal_readings_all_stay(spark, store):
             return ingest_messages(tx, frame(spark, rows, "telemetry_messages"))
 
     assert deliver(1, 1, 2, 2, 6) == (2, 1)
+    do(store, compact_chunks, AS_OF)
     assert deliver(1, 2, 3, 4, 6) == (1, 1)
+    assert len(store.snapshot().segments(QUARANTINE)) == 1
+    assert deliver(3, 6) == deliver(6) == deliver() == (0, 0)
     assert values(store.read(READINGS), "message_id") == [2, 4, 6]
     quarantined = values(store.read(QUARANTINE), "message_id", "payload")
     assert quarantined == [(1, sound[:-1]), (3, sound[:-3])]

@@ -7,6 +7,7 @@ import pytest
 
 from fleetlake.functions.times import DAY, HOUR, MINUTE, SECOND, ceil_instant, floor_instant
 from fleetlake.operators.compaction import compact_chunks, rechunk
+from fleetlake.operators.ingest import append_readings
 from fleetlake.operators.refresh import (
     COARSER_LEVELS,
     catch_up,
@@ -19,9 +20,10 @@ from fleetlake.operators.retention import drop_expired
 from fleetlake.operators.rollup import absorbed_by_policy, finish, reconcile, rollup_readings
 from fleetlake.plans.steps import AS_OF
 from fleetlake.policies import Policies, RefreshPolicy
+from fleetlake.storage import segments
 from fleetlake.storage.tables import READINGS, ROLLUP
 from tests.compare import assert_same_rows
-from tests.rows import add, at, do, frame, reading, values
+from tests.rows import add, at, crowd, do, frame, reading, values
 
 
 def counts(store):
@@ -85,6 +87,26 @@ def test_catching_up_counts_every_reading_exactly_once(store, rollup_width):
     assert store.snapshot().manifest == before
 
 
+def test_small_additions_count_at_once_without_rewriting_a_large_chunk(spark, store, monkeypatch):
+    def assert_rollup_is_whole():
+        assert_same_rows(read_rollup(store.snapshot()), rollup_readings(store.read(READINGS)))
+
+    monkeypatch.setattr(segments, "SMALL_SEGMENT_BYTES", 0)
+    do(store, append_readings, frame(spark, [reading("08:00:00"), *crowd("09:00:00")]))
+    do(store, catch_up)
+    before = store.snapshot().segments(ROLLUP)
+    for _ in range(2):
+        add(store, "09:00:30", "09:30:00", speed=5)
+        do(store, catch_up)
+    after = store.snapshot().segments(ROLLUP)
+    assert len(after) == 3 and set(before) < set(after)
+    assert_rollup_is_whole()
+
+    do(store, refresh_range, at("09:20:00"), at("09:40:00"))
+    assert len(store.snapshot().segments(ROLLUP)) == 2
+    assert_rollup_is_whole()
+
+
 def test_a_straggler_in_expired_time_adds_to_the_summary_and_never_replaces_it(store):
     add(store, "08:00:00", "08:00:10", "08:30:00", "11:30:00")
     do(store, catch_up)

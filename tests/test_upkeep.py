@@ -16,9 +16,10 @@ from fleetlake.operators.retention import drop_expired
 from fleetlake.plans import tables, tables_sql
 from fleetlake.plans.steps import AS_OF
 from fleetlake.policies import Policies
+from fleetlake.storage import segments
 from fleetlake.storage.tables import COMPACTION_LOG, READINGS, RETENTION_LOG
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import add, at, data_files, do, frame, reading, values
+from tests.rows import add, at, crowd, data_files, do, frame, reading, values
 
 
 def bytes_on_disk(store):
@@ -68,6 +69,24 @@ def test_only_aged_chunks_are_compacted_and_only_until_late_rows_come(store):
     assert store.read(READINGS).count() == 4
 
 
+def test_a_few_late_rows_do_not_rewrite_a_large_compacted_chunk(spark, store, monkeypatch):
+    monkeypatch.setattr(segments, "SMALL_SEGMENT_BYTES", 0)
+    do(store, append_readings, frame(spark, crowd("09:00:00")))
+    do(store, compact_aged, AS_OF, HOUR)
+    (large,) = store.snapshot().segments(READINGS)
+    for _ in range(2):
+        add(store, "09:30:00")
+        assert do(store, compact_aged, AS_OF, HOUR) == 1
+    parts = store.snapshot().segments(READINGS)
+    assert len(parts) == 2 and large in parts
+    assert states(store) == [True]
+
+    do(store, append_readings, frame(spark, crowd("09:00:00")))
+    do(store, compact_aged, AS_OF, HOUR)
+    assert len(store.snapshot().segments(READINGS)) == 1
+    assert store.read(READINGS).count() == 2 * len(crowd("09:00:00")) + 2
+
+
 def test_the_log_adds_up_to_the_real_sizes(store):
     as_first_written = 0
     for time in ("10:00:00", "10:30:00"):
@@ -122,7 +141,8 @@ def test_archived_chunks_stay_in_the_table_and_draw_late_rows_after_them(store,
     assert len(data_files(store.root, READINGS)) == len(data_files(cold, READINGS)) == 1
 
     add(store, "08:30:00")
-    do(store, compact_aged, AS_OF, HOUR)
+    assert store.read(READINGS).count() == 3
+    assert do(store, archive, AS_OF, HOUR, cold) == 1
     assert values(readings_by_tier(store.snapshot()), "tier") == ["cold", "cold", "hot"]
     do(store, drop_expired, AS_OF, HOUR)
     assert Path(cold).exists() and not data_files(cold, READINGS)
