@@ -21,6 +21,7 @@ from fleetlake.operators.refresh import catch_up, refresh_by_policy
 from fleetlake.operators.retention import drop_expired
 from fleetlake.policies import Policies
 from fleetlake.sources.exports import FILES_PER_BATCH, read_history, stream_table
+from fleetlake.storage.manifest import ConflictError
 from fleetlake.storage.scratch import scratch_folder
 from fleetlake.storage.store import Store
 from fleetlake.storage.tables import CORE_TABLES, READINGS
@@ -146,11 +147,14 @@ def start_upkeep(
     def on_tick(_ticks: DataFrame, _batch_id: int) -> None:
         nonlocal maintained_in
         as_of = clock()
-        if floor_instant(as_of, MINUTE) != maintained_in:
-            maintain(store, as_of, set_up(store))
-            maintained_in = floor_instant(as_of, MINUTE)
-        with store.transaction() as tx:
-            refresh_panels(tx, as_of)
+        try:
+            if floor_instant(as_of, MINUTE) != maintained_in:
+                maintain(store, as_of, set_up(store))
+                maintained_in = floor_instant(as_of, MINUTE)
+            with store.transaction() as tx:
+                refresh_panels(tx, as_of)
+        except ConflictError as conflict:
+            log.warning("upkeep will try again at the next tick: %s", conflict)
 
     ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
     writer = ticks.writeStream.foreachBatch(on_tick).trigger(processingTime=interval_text(every))

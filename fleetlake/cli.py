@@ -12,7 +12,7 @@ from fleetlake import application
 from fleetlake.functions.times import DAY, HOUR, MINUTE, SECOND, now
 from fleetlake.operators import catalog, compaction
 from fleetlake.operators.inventory import store_catalog, unlisted_files
-from fleetlake.operators.latest import newest_readings
+from fleetlake.operators.latest import newest_readings, newest_stored_readings
 from fleetlake.operators.panels import refresh_panels
 from fleetlake.operators.refresh import (
     catch_up,
@@ -134,7 +134,10 @@ def _panels(args: Arguments) -> DataFrame:
 
 def _latest(args: Arguments) -> DataFrame:
     """show the newest readings of every vehicle, or of one"""
-    newest = newest_readings(_store(args).read(READINGS), args.count, args.vehicle)
+    if args.vehicle is None:
+        newest = newest_readings(_store(args).read(READINGS), args.count)
+    else:
+        newest = newest_stored_readings(_store(args).snapshot(), args.vehicle, args.count)
     return newest.orderBy("vehicle_id", "recency")
 
 

@@ -1,6 +1,7 @@
 """Picking the newest of several readings: per vehicle, and per vehicle and instant."""
 
 from datetime import datetime, timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from fleetlake.functions.sensors import (
 from fleetlake.functions.times import DAY, MINUTE
 from fleetlake.operators.conform import conform
 from fleetlake.schemas import MEASURES, READING, TIMESTAMP, schema
-from fleetlake.storage.tables import Table
+from fleetlake.storage.segments import grouped
+from fleetlake.storage.snapshot import Snapshot
+from fleetlake.storage.tables import READINGS, Table
 from fleetlake.storage.transaction import Transaction
 
 SILENT_AFTER = 5 * MINUTE
@@ -46,6 +49,22 @@ def newest_readings(readings: DataFrame, count: int, vehicle_id: int | None = No
     return numbered.where(F.col("recency") <= count)
 
 
+def newest_stored_readings(snapshot: Snapshot, vehicle_id: int, count: int) -> DataFrame:
+    """One vehicle's ``newest_readings``, opening only as many of the newest chunks as it takes.
+
+    The search reaches eight times as far back each time it finds too few. In compacted chunks the
+    scan skips the files and pages of other vehicles.
+    """
+    chunks = list(grouped(snapshot.segments(READINGS)).values())
+    searched = 2
+    while True:
+        readings = snapshot.scan(READINGS, chain.from_iterable(chunks[-searched:]))
+        own = readings.where(F.col("vehicle_id") == vehicle_id)
+        if searched >= len(chunks) or own.count() >= count:
+            return newest_readings(readings, count, vehicle_id)
+        searched *= 8
+
+
 def fleet_status(
     readings: DataFrame, as_of: datetime, silent_after: timedelta = SILENT_AFTER
 ) -> DataFrame:

@@ -9,8 +9,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.numbers import floor_div
-from fleetlake.functions.times import EPOCH, MINUTE, micros, time_bucket
+from fleetlake.functions.numbers import ceil_div, floor_div
+from fleetlake.functions.times import MINUTE, micros, micros_between, time_bucket
 from fleetlake.policies import RefreshPolicy
 
 ROLLUP_KEY = ["bucket", "vehicle_id"]
@@ -67,21 +67,24 @@ def rollup_readings(readings: DataFrame, width: timedelta = MINUTE) -> DataFrame
     return finish(summarise(readings, width))
 
 
-def absorbed_by_policy(as_of: datetime, policy: RefreshPolicy, every: timedelta = MINUTE) -> Column:
-    """Whether refreshes run at intervals of ``every``, last at ``as_of``, have counted a reading.
+def refreshes_that_read(
+    as_of: datetime, policy: RefreshPolicy, every: timedelta = MINUTE
+) -> Column:
+    """How many refreshes, run at intervals of ``every`` and last at ``as_of``, read a reading.
 
-    A bucket stays as the last run that covered it saw it. That run follows from the bucket alone,
-    so the whole history of runs comes down to one filter on ``time`` and ``received_at``.
+    Runs read it from when it has arrived and its minute is in the window, until the window moves
+    past the minute's start. The rollup holds exactly the readings that at least one run read, so
+    the whole history of runs comes down to arithmetic on ``time`` and ``received_at``.
     """
-    bucket = F.unix_micros(time_bucket(MINUTE, "time"))
-    last_run = F.lit(micros(as_of - EPOCH))
+    clock = F.lit(as_of)
+    bucket_age = micros_between(time_bucket(MINUTE, "time"), clock)
+    readable_for, passed_for = micros_between("received_at", clock), F.lit(0)
+    if policy.end_offset is not None:
+        readable_for = F.least(readable_for, bucket_age - micros(MINUTE + policy.end_offset))
     if policy.start_offset is not None:
-        runs_ahead = floor_div(bucket + micros(policy.start_offset) - last_run, micros(every))
-        last_run = last_run + F.least(runs_ahead, F.lit(0)) * micros(every)
-    arrived = F.unix_micros("received_at") <= last_run
-    if policy.end_offset is None:
-        return arrived
-    return arrived & (bucket + micros(MINUTE + policy.end_offset) <= last_run)
+        passed_for = F.greatest(passed_for, bucket_age - micros(policy.start_offset))
+    runs = floor_div(readable_for, micros(every)) - ceil_div(passed_for, micros(every)) + 1
+    return F.greatest(runs, F.lit(0))
 
 
 def reconcile(readings: DataFrame, rollup: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Weighing chunk widths against the data rate and the policies before choosing one."""
+"""Weighing chunk widths and refresh windows against the data before choosing them."""
 
 import math
 from collections.abc import Sequence
@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.numbers import floor_div
-from fleetlake.functions.times import EPOCH, HOUR, bucket_number, micros
-from fleetlake.policies import Policies
+from fleetlake.functions.times import EPOCH, HOUR, MINUTE, bucket_number, micros
+from fleetlake.operators.rollup import refreshes_that_read
+from fleetlake.policies import Policies, RefreshPolicy
 
 
 def compare_chunk_widths(
@@ -49,3 +50,29 @@ def compare_chunk_widths(
         )
         .fillna(0)
     )
+
+
+def compare_refresh_windows(
+    readings: DataFrame,
+    start_offsets_in_minutes: Sequence[int],
+    end_offset: timedelta,
+    as_of: datetime,
+) -> DataFrame:
+    """One row per candidate start offset of a refresh that has run each minute up to ``as_of``.
+
+    ``readings`` are those that a window without a start would have counted. The candidate leaves
+    ``missed_readings`` of them out of the rollup, and its runs have read ``rows_read`` in all.
+    """
+
+    def figures(minutes: int) -> Column:
+        reads = refreshes_that_read(as_of, RefreshPolicy(minutes * MINUTE, end_offset))
+        return F.struct(
+            F.lit(minutes).alias("start_offset_minutes"),
+            F.count("*").alias("readings"),
+            F.count_if(reads == 0).alias("missed_readings"),
+            F.coalesce(F.sum(reads), F.lit(0)).alias("rows_read"),
+        )
+
+    countable = readings.where(refreshes_that_read(as_of, RefreshPolicy(None, end_offset)) > 0)
+    candidates = F.array(*map(figures, start_offsets_in_minutes)).alias("candidates")
+    return countable.agg(candidates).select(F.inline("candidates"))

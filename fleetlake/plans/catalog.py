@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.times import DAY
 from fleetlake.operators import catalog
-from fleetlake.operators.refresh import catch_up
+from fleetlake.operators.compaction import compact_aged
+from fleetlake.operators.inventory import store_catalog
 from fleetlake.operators.requests import chunks_per_request
 from fleetlake.operators.views import register_views
-from fleetlake.plans.steps import AS_OF, store_readings
+from fleetlake.plans.steps import AS_OF, POLICIES, store_with_rollup
 from fleetlake.sources.exports import read_table, read_telemetry
-from fleetlake.storage.tables import READINGS, ROLLUP
+from fleetlake.storage.tables import READINGS
 
 # The last day hour by hour, as the readings, the rollup and the catalog each see it.
 HOURLY_OVERVIEW = """
@@ -92,6 +92,16 @@ def chunk_exclusion_report(
     return chunks_per_request(asked, chunks.where(F.col("table_name") == table))
 
 
+def stored_table_health(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Store, summarise and compact the readings, then report the real files' health and savings."""
+    store = store_with_rollup(read_telemetry(spark, data_dir), root)
+    with store.transaction() as tx:
+        compact_aged(tx, as_of, POLICIES.compact_after)
+    return catalog.storage_health(store_catalog(store.snapshot()))
+
+
 def adhoc_sql_views(
     spark: SparkSession,
     data_dir: str,
@@ -104,9 +114,6 @@ def adhoc_sql_views(
 
     The views stay registered in the session. The statement can use the clock as ``:as_of``.
     """
-    store = store_readings(read_telemetry(spark, data_dir), root)
-    with store.transaction() as tx:
-        tx.create(ROLLUP, DAY)
-        catch_up(tx)
+    store = store_with_rollup(read_telemetry(spark, data_dir), root)
     register_views(store.snapshot(), _read_catalog(spark, data_dir))
     return spark.sql(statement, {"as_of": as_of})

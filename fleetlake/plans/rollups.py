@@ -30,16 +30,17 @@ from fleetlake.operators.refresh import (
 from fleetlake.operators.retention import drop_expired
 from fleetlake.operators.rollup import (
     ROLLUP_KEY,
-    absorbed_by_policy,
     finish,
     reconcile,
+    refreshes_that_read,
     rollup_readings,
 )
-from fleetlake.plans.steps import AS_OF, POLICIES, store_readings, store_rollup
+from fleetlake.operators.sizing import compare_refresh_windows
+from fleetlake.plans.steps import AS_OF, POLICIES, store_readings, store_rollup, store_with_rollup
 from fleetlake.policies import RefreshPolicy
 from fleetlake.sources.exports import read_history, read_telemetry
 from fleetlake.storage.store import Store
-from fleetlake.storage.tables import READINGS, ROLLUP
+from fleetlake.storage.tables import READINGS
 
 
 def rollup_1min(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
@@ -117,7 +118,20 @@ def rollup_late_data(
     policy: RefreshPolicy = POLICIES.refresh,
 ) -> DataFrame:
     """The rollup that minutely refreshes leave behind, without readings that came too late."""
-    return rollup_readings(read_telemetry(spark, data_dir).where(absorbed_by_policy(as_of, policy)))
+    absorbed = refreshes_that_read(as_of, policy) > 0
+    return rollup_readings(read_telemetry(spark, data_dir).where(absorbed))
+
+
+def refresh_window_review(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    start_offsets_in_minutes: tuple[int, ...] = (3, 10, 60, 1440),
+) -> DataFrame:
+    """Compare candidate refresh windows by the late readings they miss and the rows they reread."""
+    readings, end_offset = read_telemetry(spark, data_dir), POLICIES.refresh.end_offset
+    return compare_refresh_windows(readings, start_offsets_in_minutes, end_offset, as_of)
 
 
 def rollup_reconcile(
@@ -145,10 +159,7 @@ def rollup_after_retention(
     drop_after: timedelta = POLICIES.drop_after,
 ) -> DataFrame:
     """Expire raw chunks and refresh over all time; the rollup still summarises every reading."""
-    store = store_readings(read_telemetry(spark, data_dir), root)
-    with store.transaction() as tx:
-        tx.create(ROLLUP, DAY)
-        catch_up(tx)
+    store = store_with_rollup(read_telemetry(spark, data_dir), root)
     with store.transaction() as tx:
         drop_expired(tx, as_of, drop_after)
     with store.transaction() as tx:
@@ -159,13 +170,10 @@ def rollup_after_retention(
 
 
 def backfill_rollup_repair(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, chunk_width: timedelta = DAY
+    spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
     """Add recovered history to a live table and its rollup; flag the rollup rows it changed."""
-    store = store_readings(read_telemetry(spark, data_dir), root, chunk_width)
-    with store.transaction() as tx:
-        tx.create(ROLLUP, chunk_width)
-        catch_up(tx)
+    store = store_with_rollup(read_telemetry(spark, data_dir), root)
     with store.transaction() as tx:
         backfill(tx, read_history(spark, data_dir))
     with store.transaction() as tx:

@@ -54,3 +54,23 @@ BACKFILL_ROLLUP_REPAIR = f"""
     FROM (SELECT * FROM vehicle_telemetry UNION ALL BY NAME {sql.ACCEPTED_HISTORY})
     GROUP BY ALL
 """
+
+# Runs are numbered by the minute in which they fall, at its second 30.
+REFRESH_WINDOW_REVIEW = f"""
+    WITH offsets(minutes) AS (VALUES (3), (10), (60), (1440)),
+    runs AS (
+        SELECT unnest([3, 10, 60, 1440]) AS minutes,
+               (epoch({sql.MINUTE}) / 60)::BIGINT AS bucket,
+               greatest(bucket + 2, ceil((epoch_us(received_at) - 30e6) / 60e6)::BIGINT)
+                   AS first_run,
+               floor(epoch({sql.AS_OF}) / 60)::BIGINT AS last_run
+        FROM vehicle_telemetry
+    ), reads AS (
+        SELECT minutes, greatest(least(bucket + minutes - 1, last_run) - first_run + 1, 0) AS times
+        FROM runs WHERE first_run <= last_run
+    )
+    SELECT minutes AS start_offset_minutes, count(times) AS readings,
+           count(*) FILTER (times = 0) AS missed_readings,
+           coalesce(sum(times), 0)::BIGINT AS rows_read
+    FROM offsets LEFT JOIN reads USING (minutes) GROUP BY minutes
+"""

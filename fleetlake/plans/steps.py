@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from fleetlake.functions.times import DAY, HOUR
 from fleetlake.operators.ingest import append_readings
+from fleetlake.operators.refresh import catch_up
 from fleetlake.operators.rollup import summarise
 from fleetlake.policies import Policies
 from fleetlake.storage.store import Store
@@ -37,3 +38,12 @@ def store_rollup(readings: DataFrame, root: str | None, chunk_width: timedelta =
             tx.create(ROLLUP, chunk_width)
             tx.append(ROLLUP, summarise(readings))
     return store
+
+
+def store_with_rollup(readings: DataFrame, root: str | None) -> Store:
+    """A store with ``readings`` in hourly chunks and a rollup that has counted all stored rows."""
+    store = store_readings(readings, root)
+    with store.transaction() as tx:
+        tx.create(ROLLUP, DAY)
+        catch_up(tx)
+    return store

@@ -21,6 +21,7 @@ from fleetlake.streaming.counts import SLIDING_COUNTS, start_sliding_counts
 from fleetlake.streaming.panels import start_panels
 from fleetlake.streaming.rollup import start_future_readings, start_rollup, start_watermarked_rollup
 from fleetlake.streaming.sessions import SESSIONS, start_sessions
+from fleetlake.streaming.sink import state_sized_for
 from fleetlake.streaming.vehicle_state import VEHICLE_STATE, start_vehicle_state
 
 
@@ -49,7 +50,8 @@ def stream_vehicle_state(
     """Keep a table of every vehicle's last known speed, fuel, temperature and position."""
     store = Store(spark, root)
     readings = stream_table(spark, data_dir, "vehicle_telemetry", files_per_batch)
-    start_vehicle_state(readings, store, every=None).awaitTermination()
+    with state_sized_for(read_telemetry(spark, data_dir)):
+        start_vehicle_state(readings, store, every=None).awaitTermination()
     return store.read(VEHICLE_STATE)
 
 
@@ -113,7 +115,9 @@ def stream_rollup_watermark(
             start_future_readings(readings, store, every=None),
         ]
 
-    replay(read_telemetry(spark, data_dir), store, period, start)
+    history = read_telemetry(spark, data_dir)
+    with state_sized_for(history):
+        replay(history, store, period, start)
     return read_rollup(store.snapshot())
 
 

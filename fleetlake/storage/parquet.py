@@ -4,7 +4,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
-from fleetlake.session import session_settings
+from fleetlake.session import estimated_bytes, session_settings
 
 FORMAT_SETTINGS = {
     # Microsecond timestamps carry the min/max statistics that let a time filter skip row groups.
@@ -24,8 +24,7 @@ def partitioned_write_settings(rows: DataFrame) -> AbstractContextManager[None]:
     A large input gets full-sized files. A smaller one gets tasks small enough to use all cores.
     """
     spark = rows.sparkSession
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    share = estimated_bytes // (_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    share = estimated_bytes(rows) // (_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     task_bytes = min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
     balancing = {
         "spark.sql.adaptive.enabled": "true",

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake.functions.sensors import dated_in_future
 from fleetlake.functions.times import DAY, MINUTE, interval_text, shifted
 from fleetlake.operators.conform import conform
-from fleetlake.operators.rollup import add_up, summarise, summary_aggregates
+from fleetlake.operators.refresh import add_summaries
+from fleetlake.operators.rollup import summarise, summary_aggregates
 from fleetlake.schemas import READING, TIMESTAMP, schema
 from fleetlake.session import session_settings
 from fleetlake.storage.store import Store
@@ -44,7 +45,7 @@ def start_rollup(
     """
 
     def add_batch(tx: Transaction, batch: DataFrame) -> None:
-        tx.upsert(ROLLUP, summarise(conform(batch)), resolve=add_up)
+        add_summaries(tx, summarise(conform(batch)))
 
     return start_sink(readings, store, "rollup", add_batch, every)
 

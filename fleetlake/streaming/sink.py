@@ -2,13 +2,14 @@
 
 import json
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.times import interval_text
-from fleetlake.session import session_settings
+from fleetlake.session import estimated_bytes, session_settings
 from fleetlake.storage.files import Files
 from fleetlake.storage.store import Store
 from fleetlake.storage.transaction import Transaction
@@ -17,6 +18,19 @@ from fleetlake.storage.transaction import Transaction
 # split hot keys.
 _BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 
+_INPUT_BYTES_PER_STATE_PARTITION = 128 * 1024**2
+
+
+def state_sized_for(history: DataFrame) -> AbstractContextManager[None]:
+    """Settings under which a stream of ``history`` gets no more state partitions than it can use.
+
+    Every partition writes files in every batch, and Spark never merges them as it does shuffles.
+    """
+    spark, setting = history.sparkSession, "spark.sql.shuffle.partitions"
+    by_size = estimated_bytes(history) // _INPUT_BYTES_PER_STATE_PARTITION
+    useful = max(by_size, spark.sparkContext.defaultParallelism)
+    return session_settings(spark, {setting: str(min(useful, int(spark.conf.get(setting))))})
+
 
 def start_sink(
     stream: DataFrame,

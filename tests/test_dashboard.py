@@ -5,6 +5,7 @@ import re
 import pytest
 
 from fleetlake.functions.times import HOUR
+from fleetlake.operators.latest import newest_stored_readings
 from fleetlake.operators.panels import refresh_panels
 from fleetlake.operators.retention import drop_expired
 from fleetlake.plans import catalog, dashboard, rollups
@@ -75,6 +76,16 @@ def test_latest_readings_of_one_vehicle(spark, export):
     assert "EqualTo(vehicle_id,2)" in plan_of(newest)
 
 
+def test_a_vehicles_newest_readings_come_from_as_few_chunks_as_possible(store):
+    add(store, *(at("00:00:00") + hours * HOUR for hours in range(20)))
+    add(store, "00:30:00", vehicle=2)
+    snapshot = store.snapshot()
+    assert len(newest_stored_readings(snapshot, 1, 2).inputFiles()) == 2
+    found = values(newest_stored_readings(snapshot, 1, 3), "time")
+    assert found == [at("17:00:00"), at("18:00:00"), at("19:00:00")]
+    assert values(newest_stored_readings(snapshot, 2, 3), "time") == [at("00:30:00")]
+
+
 @pytest.mark.parametrize(
     ("job", "column", "descending"),
     [

@@ -19,6 +19,6 @@ def test_job_equals_its_sql(spark, request, name, export):
     assert_same_rows(result, run_sql(sql_of(JOBS[name]), data_dir))
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - set(WITH_SQL)))
+@pytest.mark.parametrize("name", sorted(set(JOBS) - {*WITH_SQL, "stored_table_health"}))
 def test_job_without_sql_returns_nothing_for_no_input(spark, empty_export, name):
     assert JOBS[name](spark, empty_export).collect() == []

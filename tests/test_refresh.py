@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from fleetlake.functions.times import DAY, HOUR, MINUTE, SECOND, ceil_instant, floor_instant
+from fleetlake.functions.times import DAY, HOUR, MINUTE, SECOND, floor_instant
 from fleetlake.operators.compaction import compact_chunks, rechunk
 from fleetlake.operators.ingest import append_readings
 from fleetlake.operators.refresh import (
@@ -17,7 +17,7 @@ from fleetlake.operators.refresh import (
     refresh_range,
 )
 from fleetlake.operators.retention import drop_expired
-from fleetlake.operators.rollup import absorbed_by_policy, finish, reconcile, rollup_readings
+from fleetlake.operators.rollup import finish, reconcile, refreshes_that_read, rollup_readings
 from fleetlake.plans.steps import AS_OF
 from fleetlake.policies import Policies, RefreshPolicy
 from fleetlake.storage import segments
@@ -135,23 +135,27 @@ def test_coarser_levels_weigh_readings_and_can_be_refreshed_in_part(store):
         (RefreshPolicy(), MINUTE),
         (RefreshPolicy(200 * SECOND, 45 * SECOND), 7 * MINUTE),
         (RefreshPolicy(5 * MINUTE, 0 * SECOND), 25 * SECOND),
+        (RefreshPolicy(None, None), MINUTE),
     ],
 )
-def test_the_absorption_filter_equals_playing_every_refresh(spark, policy, every):
+def test_counting_refreshes_equals_playing_every_one(spark, policy, every):
     chance = random.Random(3)
     times = [AS_OF - chance.randrange(-120, 1800, 5) * SECOND for _ in range(400)]
     rows = [reading(t, received_at=t + chance.randrange(-60, 700, 5) * SECOND) for t in times]
 
-    expected = {}
+    rollup, rows_read = {}, 0
     for clock in (AS_OF - back * every for back in reversed(range(100))):
         start, end = policy.window(clock)
         seen = Counter(floor_instant(r["time"], MINUTE) for r in rows if r["received_at"] <= clock)
         for bucket, count in seen.items():
-            if ceil_instant(start, MINUTE) <= bucket < floor_instant(end, MINUTE):
-                expected[bucket] = count
-
-    absorbed = frame(spark, rows).where(absorbed_by_policy(AS_OF, policy, every))
-    assert dict(values(rollup_readings(absorbed), "bucket", "reading_count")) == expected
+            if (not start or start <= bucket) and (not end or bucket + MINUTE <= end):
+                rollup[bucket] = count
+                rows_read += count
+
+    counted = frame(spark, rows).withColumn("reads", refreshes_that_read(AS_OF, policy, every))
+    absorbed = rollup_readings(counted.where("reads > 0"))
+    assert dict(values(absorbed, "bucket", "reading_count")) == rollup
+    assert sum(values(counted, "reads")) == rows_read
 
 
 def test_reconciling_notices_each_kind_of_difference(spark):

@@ -14,6 +14,7 @@ from fleetlake.operators.ingest import append_readings
 from fleetlake.operators.inventory import readings_by_tier, store_catalog
 from fleetlake.operators.retention import drop_expired
 from fleetlake.plans import tables, tables_sql
+from fleetlake.plans.catalog import stored_table_health
 from fleetlake.plans.steps import AS_OF
 from fleetlake.policies import Policies
 from fleetlake.storage import segments
@@ -110,6 +111,16 @@ def test_forced_compaction_keeps_every_chunks_rows(spark, awkward_export):
     assert_same_rows(measured, run_sql(expected, awkward_export))
 
 
+@pytest.mark.parametrize("export", ["awkward_export", "empty_export"])
+def test_the_health_report_equals_what_is_on_disk(spark, store, request, export):
+    report = stored_table_health(spark, request.getfixturevalue(export), root=store.root)
+    (row,) = report.where(F.col("table_name") == READINGS.name).collect()
+    files = data_files(store.root, READINGS)
+    assert (row.file_count, row.total_bytes) == (len(files), bytes_on_disk(store))
+    assert row.num_chunks == len({path.parent for path in files})
+    assert row.compressed_chunks == len({path.parent for path in files if ".zstd." in path.name})
+
+
 def test_daily_chunks_cannot_be_compacted_until_they_are_made_hourly(store):
     store.create(READINGS, DAY)
     add(store, "08:00:00", "09:00:00", "11:30:00")
