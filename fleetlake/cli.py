@@ -1,6 +1,7 @@
 """Run a telemetry store from the command line."""
 
 import argparse
+import inspect
 import logging
 import re
 from collections.abc import Callable, Sequence
@@ -166,7 +167,11 @@ def _sql(args: Arguments) -> DataFrame:
 
 def _job(args: Arguments) -> DataFrame:
     """run a ready-made job over an export"""
-    return all_jobs()[args.name](build_session(), args.data)
+    job = all_jobs()[args.name]
+    options = {name: value for name in ("root", "as_of") if (value := getattr(args, name))}
+    if unused := options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.name} has no use for {' or '.join(sorted(unused))}")
+    return job(build_session(), args.data, **options)
 
 
 def _jobs(_: Arguments) -> str:
@@ -224,7 +229,10 @@ def build_parser() -> argparse.ArgumentParser:
     latest.add_argument("--vehicle", type=int, help="only this vehicle")
     command(_report, store, clock, result).add_argument("name", choices=_REPORTS)
     command(_sql, store, clock, span, result).add_argument("statement")
-    command(_job, data, result).add_argument("name", choices=all_jobs(), metavar="name")
+    job = command(_job, data, result)
+    job.add_argument("name", choices=all_jobs(), metavar="name")
+    job.add_argument("--root", help="where the job keeps its tables; by default a new folder")
+    job.add_argument("--as-of", type=instant, help="the clock; by default that of the export")
     command(_jobs)
     return parser
 

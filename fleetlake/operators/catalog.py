@@ -55,9 +55,12 @@ def _compacted_bytes(catalog: Catalog) -> DataFrame:
     )
 
 
-def list_chunks(catalog: Catalog) -> DataFrame:
-    """Every chunk with its qualified name, range, state, file count and bytes."""
-    return sized_chunks(catalog).select(
+def list_chunks(catalog: Catalog, ended_by: datetime | None = None) -> DataFrame:
+    """All chunks, or the older ones, with qualified name, range, state, file count and bytes."""
+    chunks = sized_chunks(catalog)
+    if ended_by is not None:
+        chunks = chunks.where(F.col("range_end") <= F.lit(ended_by))
+    return chunks.select(
         "chunk_id",
         "table_name",
         qualified_name(F.col("chunk_schema"), F.col("chunk_name")).alias("qualified_name"),

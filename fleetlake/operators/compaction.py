@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from fleetlake.functions.times import SECOND
+from fleetlake.functions.times import EPOCH, SECOND, micros
 from fleetlake.operators.retention import is_intact
 from fleetlake.storage.segments import Segment, grouped, total_bytes, worth_merging
 from fleetlake.storage.snapshot import small_frame
@@ -41,8 +41,8 @@ def compact_chunks(
     """Compact the chosen chunks, or all, whatever their age; return how many needed it."""
     segments = _intact_segments(tx)
     if chunk_starts is not None:
-        chosen = set(chunk_starts)
-        segments = [each for each in segments if each.start in chosen]
+        chosen = {micros(start - EPOCH) for start in chunk_starts}
+        segments = [each for each in segments if each.start_micros in chosen]
     return _compact_in_place(tx, segments, as_of)
 
 
@@ -101,7 +101,7 @@ def _compact(tx: Transaction, old: list[Segment], as_of: datetime, cold_root: st
     entries = []
     for new in _write_compacted(tx, old, cold_root):
         growth = new.size_bytes - total_bytes(compacted[new.chunk])
-        entries.append((new.write, new.start, as_of, total_bytes(fresh[new.chunk]), growth))
+        entries.append((new.write, new.start_micros, as_of, total_bytes(fresh[new.chunk]), growth))
     tx.append_often(COMPACTION_LOG, small_frame(tx.spark, entries, COMPACTION_LOG.schema))
     log.info("compaction: rewrote %d chunks", len(entries))
 

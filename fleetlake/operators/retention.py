@@ -26,7 +26,7 @@ def drop_expired(tx: Transaction, as_of: datetime, drop_after: timedelta) -> int
     tx.drop(expired)
     until = max(segment.chunk + segment.seconds for segment in expired)
     tx.set_mark(_DROPPED_UNTIL, max(until, tx.mark(_DROPPED_UNTIL, until)))
-    entries = sorted({(segment.start, as_of) for segment in expired})
+    entries = sorted({(segment.start_micros, as_of) for segment in expired})
     tx.append_often(RETENTION_LOG, small_frame(tx.spark, entries, RETENTION_LOG.schema))
     log.info("retention: dropped %d chunks", len(entries))
     return len(entries)

@@ -63,9 +63,11 @@ def compression_savings(
     return catalog.savings(_read_catalog(spark, data_dir), table)
 
 
-def chunk_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def chunk_inventory(
+    spark: SparkSession, data_dir: str, *, ended_by: datetime | None = None
+) -> DataFrame:
     """Every chunk of every table with its qualified name, range, state, file count and bytes."""
-    return catalog.list_chunks(_read_catalog(spark, data_dir))
+    return catalog.list_chunks(_read_catalog(spark, data_dir), ended_by)
 
 
 def storage_health_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,11 +40,14 @@ def replay(
     """
     files = Files(store.spark)
     with store.transaction() as tx:
-        if tx.mark("replay") is None:
-            waiting = files.new_folder(f"{store.root}/_replay", "waiting-")
-            _split_by_arrival(history, period, waiting)
-            tx.set_mark("replay", [waiting, files.new_folder(f"{store.root}/_replay", "inbox-")])
-        waiting, inbox = tx.mark("replay")
+        if tx.mark("replay/finished"):
+            return
+        made_now = []
+        if tx.mark("replay/folders") is None:
+            made_now = [files.new_folder(f"{store.root}/_replay", name) for name in ("out-", "in-")]
+            _split_by_arrival(history, period, made_now[0])
+            tx.set_mark("replay/folders", made_now)
+        waiting, inbox = tx.mark("replay/folders")
     stream = store.spark.readStream.schema(history.schema).parquet(inbox, recursiveFileLookup=True)
 
     def read_inbox() -> None:
@@ -61,6 +64,10 @@ def replay(
     for number in files.written_partitions(waiting, "period"):
         files.move(f"{waiting}/period={number}", f"{inbox}/period={number}")
         read_inbox()
+    with store.transaction() as tx:
+        tx.set_mark("replay/finished", True)
+    for folder in made_now:
+        files.remove_own(folder)
 
 
 def _split_by_arrival(history: DataFrame, period: timedelta, folder: str) -> None:

@@ -6,12 +6,8 @@ from pyspark.sql import DataFrame
 
 from fleetlake.session import estimated_bytes, session_settings
 
-FORMAT_SETTINGS = {
-    # Microsecond timestamps carry the min/max statistics that let a time filter skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A broken clock may name a date before the Gregorian calendar, which must not fail a write.
-    "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
-}
+# Microsecond timestamps carry the min/max statistics that let a time filter skip row groups.
+FORMAT_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _MIN_TASK_BYTES = 2 * 1024**2
 _MAX_TASK_BYTES = 128 * 1024**2

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import StrEnum
 
-from fleetlake.functions.times import EPOCH, SECOND
+from fleetlake.functions.times import EPOCH, SECOND, micros
 
 # A segment is rewritten along with smaller ones if it is under this size, or at most this many
 # times as large as they are together.
@@ -41,9 +41,9 @@ class Segment:
     last_message: int | None = None
 
     @property
-    def start(self) -> datetime:
-        """The first instant of the chunk."""
-        return EPOCH + self.chunk * SECOND
+    def start_micros(self) -> int:
+        """The chunk's start. A broken clock can put it beyond the years that a datetime holds."""
+        return self.chunk * micros(SECOND)
 
     def ends_by(self, instant: datetime) -> bool:
         """Whether the whole chunk lies before ``instant``."""

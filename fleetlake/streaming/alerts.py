@@ -58,10 +58,8 @@ def start_low_fuel_alerts(
         return (point["fuel_pct"] < threshold) == (following["fuel_pct"] < threshold)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        with (
-            cached(_first_arrivals(batch, tx.read(FUEL_STATE))) as points,
-            cached(find_runs(_not_overtaken(points), same_side)) as runs,
-        ):
+        points = _not_overtaken(_first_arrivals(batch, tx.read(FUEL_STATE)))
+        with cached(find_runs(points, same_side)) as runs:
             since, level = F.coalesce("first.since", "first.time"), F.col("first.fuel_pct")
             is_current = F.col("next").isNull()
             has_changed = F.col("first.since").isNull() | ~is_current

@@ -12,7 +12,7 @@ from tests.rows import write_export
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -56,3 +56,6 @@ def test_jobs_are_listed_and_can_write_their_result(run, spark, awkward_export,
     assert [line.split()[0] for line in run("jobs").splitlines()] == list(all_jobs())
     run("job", awkward_export, "refresh_policy_check", "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 5
+    assert "|0 " in run("job", awkward_export, "readings_last_5m", "--as-of", "2030-01-01")
+    with pytest.raises(SystemExit, match="no use for root"):
+        run("job", awkward_export, "readings_last_5m", "--root", tmp_path)

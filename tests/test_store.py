@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import DAY, HOUR, SECOND, now
@@ -71,6 +72,19 @@ def test_a_large_chunk_is_written_by_several_tasks(spark, store):
     assert max(sizes) <= 250_000
 
 
+def test_tasks_that_die_halfway_and_are_retried_leave_each_row_once(spark, store):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    numbers = Table("numbers", spark.range(0).schema)
+    rows = spark.range(0, 1000, 1, 3).mapInArrow(die_on_first_attempt, numbers.schema)
+    with store.transaction() as tx:
+        assert tx.append(numbers, rows).rows == 1000
+    assert values(store.read(numbers), "id") == list(range(1000))
+
+
 def test_changes_are_private_until_published_and_vanish_on_failure(spark, store):
     append(store, PLAIN, reading("10:00:00"))
     before = data_files(store.root, PLAIN)

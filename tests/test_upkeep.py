@@ -144,6 +144,16 @@ def test_retention_removes_whole_chunks_and_rewrites_nothing(store):
     assert dropped == [at("1969-12-31 23:00:00"), at("2025-03-04 11:00:00")]
 
 
+def test_times_from_broken_clocks_are_compacted_and_dropped_like_any_other(spark, store):
+    years = F.col("id") * 60_000 - 30_000
+    rows = spark.range(2).select(F.timestamp_seconds(years * 31_536_000).alias("time"), "id")
+    do(store, append_readings, rows.withColumnRenamed("id", "vehicle_id").to(READINGS.schema))
+    assert do(store, compact_chunks, AS_OF) == 2
+    assert catalog.list_chunks(store_catalog(store.snapshot()), at("1900-01-01 00:00")).count() == 1
+    assert do(store, drop_expired, AS_OF, DAY) == 1
+    assert store.read(READINGS).count() == 1
+
+
 def test_archived_chunks_stay_in_the_table_and_draw_late_rows_after_them(store, tmp_path):
     cold = str(tmp_path / "cold")
     add(store, "08:00:00", "11:30:00")
