@@ -1,12 +1,12 @@
 """Events that operators act on: overheating, refuelling and sudden loss of fuel."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.sensors import FUEL_JUMP_PCT, OVERHEAT_CELSIUS, plausible
-from fleetlake.functions.times import within
+from fleetlake.functions.times import bucket_number, within
 from fleetlake.operators.quality import REPORTING_GAP
-from fleetlake.operators.runs import find_runs, to_points
+from fleetlake.operators.runs import SLICE, find_runs, readings_in_slots, to_points
 
 
 def overheating(readings: DataFrame, above: float = OVERHEAT_CELSIUS) -> DataFrame:
@@ -17,7 +17,11 @@ def overheating(readings: DataFrame, above: float = OVERHEAT_CELSIUS) -> DataFra
         return alike & within(REPORTING_GAP, point["time"], following["time"])
 
     measured = readings.where(plausible("engine_temp"))
-    points = to_points(measured, F.max("engine_temp").alias("engine_temp"))
+    # Two hot points close enough to join lie in the same or adjacent slots, as does all between.
+    slot = bucket_number(REPORTING_GAP, "time").alias("slot")
+    hot_slots = measured.where(F.col("engine_temp") > above).select("vehicle_id", slot).distinct()
+    nearby = readings_in_slots(measured, hot_slots, REPORTING_GAP)
+    points = to_points(nearby, F.max("engine_temp").alias("engine_temp"))
     episodes = find_runs(
         points, same_side, peaks={"peak_temp": "engine_temp"}, keep=F.col("peak_temp") > above
     )
@@ -30,19 +34,23 @@ def overheating(readings: DataFrame, above: float = OVERHEAT_CELSIUS) -> DataFra
     )
 
 
-def fuel_points(readings: DataFrame) -> DataFrame:
-    """The lowest plausible fuel level per vehicle and instant."""
-    return to_points(readings.where(plausible("fuel_pct")), F.min("fuel_pct").alias("fuel_pct"))
+def fuel_points(readings: DataFrame, *aggregates: Column) -> DataFrame:
+    """The lowest plausible fuel level per vehicle and instant, with any further ``aggregates``."""
+    measured = readings.where(plausible("fuel_pct"))
+    return to_points(measured, F.min("fuel_pct").alias("fuel_pct"), *aggregates)
 
 
 def fuel_jumps(readings: DataFrame, at_least: float = FUEL_JUMP_PCT) -> DataFrame:
     """Each ``refuel`` or ``loss`` of ``at_least`` that much between consecutive fuel levels."""
 
-    def steady(point: Column, following: Column) -> Column:
-        return F.abs(following["fuel_pct"] - point["fuel_pct"]) < at_least
+    def no_jump(point: Column, following: Column) -> Column:
+        consecutive = following["slots_skipped"] == point["slots_skipped"]
+        return ~consecutive | (F.abs(following["fuel_pct"] - point["fuel_pct"]) < at_least)
 
+    nearby = readings_in_slots(readings, _unsteady_slots(readings, at_least), SLICE)
+    points = fuel_points(nearby, F.max("slots_skipped").alias("slots_skipped"))
     before, after = F.col("last.fuel_pct"), F.col("next.fuel_pct")
-    return find_runs(fuel_points(readings), steady, keep=F.col("next").isNotNull()).select(
+    return find_runs(points, no_jump, keep=F.col("next").isNotNull()).select(
         "vehicle_id",
         F.col("next.time").alias("time"),
         F.col("last.time").alias("previous_time"),
@@ -50,3 +58,21 @@ def fuel_jumps(readings: DataFrame, at_least: float = FUEL_JUMP_PCT) -> DataFram
         after.alias("fuel_after"),
         F.when(after > before, "refuel").otherwise("loss").alias("kind"),
     )
+
+
+def _unsteady_slots(readings: DataFrame, at_least: float) -> DataFrame:
+    """The slots whose fuel levels, with those of the slots on either side, spread by ``at_least``.
+
+    ``slots_skipped`` counts the vehicle's earlier slots that are not among them.
+    """
+    in_order = Window.partitionBy("vehicle_id").orderBy("slot")
+    around = in_order.rowsBetween(-1, 1)
+    return (
+        readings.where(plausible("fuel_pct"))
+        .groupBy("vehicle_id", bucket_number(SLICE, "time").alias("slot"))
+        .agg(F.min("fuel_pct").alias("low"), F.max("fuel_pct").alias("high"))
+        .withColumn("steady", F.max("high").over(around) - F.min("low").over(around) < at_least)
+        .withColumn("slots_skipped", F.count_if("steady").over(in_order))
+        .where(~F.col("steady"))
+        .select("vehicle_id", "slot", "slots_skipped")
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import MINUTE, bucket_number
+from fleetlake.storage.scratch import materialize
 
 SLICE = 10 * MINUTE
 
@@ -25,6 +26,16 @@ def to_points(readings: DataFrame, *aggregates: Column) -> DataFrame:
     return readings.groupBy("time", "vehicle_id").agg(*aggregates)
 
 
+def readings_in_slots(readings: DataFrame, slots: DataFrame, width: timedelta) -> DataFrame:
+    """The readings in the listed ``vehicle_id`` and ``slot`` numbers, with the slots' columns.
+
+    Rare events are cheapest to find in two steps: an aggregate names the few slots of time that
+    can hold one, and only their readings are put in order.
+    """
+    numbered = readings.withColumn("slot", bucket_number(width, "time"))
+    return numbered.join(materialize(slots), ["vehicle_id", "slot"])
+
+
 def find_runs(
     points: DataFrame,
     continues: OfNeighbours,
@@ -69,14 +80,10 @@ def find_runs(
         ),
     ]
 
-    at_edge = (F.col("run") == 0) | following.isNull()
-    links = {"run": F.count_if(~joined).over(earlier), "is_joined_to": F.lag(joined).over(in_order)}
-
     def merge(fragments: DataFrame) -> DataFrame:
         return (
             fragments.withColumn("joined", joins_next)
-            .withColumns(links)
-            .where(joined | F.col("is_joined_to") | at_edge | keep)
+            .withColumn("run", F.count_if(~joined).over(earlier))
             .groupBy("vehicle_id", "slice", "run")
             .agg(*aggregates)
         )
@@ -89,6 +96,7 @@ def find_runs(
         .withColumns({name: F.col(column) for name, column in peaks.items()})
         .withColumns(dict.fromkeys(legs, F.lit(0.0)))
     )
+    at_edge = (F.col("run") == 0) | following.isNull()
     # The edge fragments of a vehicle meet in a null slice: at most two rows for each real one.
     fragments = (
         merge(single_points)
