@@ -21,6 +21,8 @@ FEATURES = ("avg_speed", "idle_share", "fast_share")
 _UNSETTLED_SHARE = 0.01
 _MAX_STEPS = 300
 
+Vector = list[float]
+
 
 def usage_profiles(readings: DataFrame) -> DataFrame:
     """Per vehicle, its mean speed and the shares of its readings that are idle and speeding."""
@@ -45,28 +47,7 @@ def fit_clusters(profiles: DataFrame, clusters: int) -> Parameters:
     variances = np.diag(moments(profiles, FEATURES)[1]).tolist()
     weights = [1 / variance if variance else 0.0 for variance in variances]
     vehicles = profiles.count()
-    centres, previous = _equal_group_centres(profiles, vehicles, clusters), None
-
-    for _ in range(_MAX_STEPS if vehicles else 0):
-        cluster = _nearest(centres, weights)["cluster"]
-        moved = cluster != _nearest(previous, weights)["cluster"] if previous else F.lit(True)
-        groups = sorted(
-            profiles.groupBy(cluster.alias("cluster"))
-            .agg(F.count_if(moved).alias("moved"), F.array(*map(F.avg, FEATURES)).alias("mean"))
-            .collect()
-        )
-        means = [group.mean for group in groups]
-        if len(means) < clusters and (outlier := _farthest_profile(profiles, means, weights)):
-            centres, previous = [*means, outlier], None
-        elif len(means) < len(centres):
-            centres, previous = means, None
-        elif sum(group.moved for group in groups) > _UNSETTLED_SHARE * vehicles:
-            centres, previous = means, centres
-        else:
-            # It is the clusters around ``previous`` whose means were just found to be settled.
-            centres = [centre for _, centre in sorted(zip(centres, previous, strict=True))]
-            break
-
+    centres = _settled_centres(profiles, vehicles, clusters, weights) if vehicles else []
     vectors = {"weight": weights, **dict(enumerate(centres))}
     return {
         f"{name}/{feature}": value
@@ -78,7 +59,7 @@ def fit_clusters(profiles: DataFrame, clusters: int) -> Parameters:
 def assign_clusters(profiles: DataFrame, model: Parameters) -> DataFrame:
     """Add the ``cluster`` whose centre is nearest to each profile."""
 
-    def vector(name: str | int) -> list[float]:
+    def vector(name: str | int) -> Vector:
         return [model[f"{name}/{feature}"] for feature in FEATURES]
 
     centres = [vector(number) for number in range(len(model) // len(FEATURES) - 1)]
@@ -86,10 +67,35 @@ def assign_clusters(profiles: DataFrame, model: Parameters) -> DataFrame:
     return profiles.withColumn("cluster", cluster)
 
 
-def _nearest(centres: list[list[float]], weights: list[float]) -> Column:
+def _settled_centres(
+    profiles: DataFrame, vehicles: int, clusters: int, weights: Vector
+) -> list[Vector]:
+    """Lloyd's algorithm: move each centre to the mean of the profiles nearest to it, and repeat."""
+    centres, previous = _equal_group_centres(profiles, vehicles, clusters), None
+    for _ in range(_MAX_STEPS):
+        cluster = _nearest(centres, weights)["cluster"]
+        moved = cluster != _nearest(previous, weights)["cluster"] if previous else F.lit(True)
+        groups = sorted(
+            profiles.groupBy(cluster.alias("cluster"))
+            .agg(F.count_if(moved).alias("moved"), F.array(*map(F.avg, FEATURES)).alias("mean"))
+            .collect()
+        )
+        if sum(group.moved for group in groups) <= _UNSETTLED_SHARE * vehicles:
+            return previous
+
+        means = [group.mean for group in groups]
+        if len(means) < clusters and (outlier := _farthest_profile(profiles, means, weights)):
+            centres, previous = sorted([*means, outlier]), None
+        else:
+            same_numbering = len(means) == len(centres) and means == sorted(means)
+            centres, previous = sorted(means), centres if same_numbering else None
+    return centres
+
+
+def _nearest(centres: list[Vector], weights: Vector) -> Column:
     """A struct of the weighted squared ``distance`` to the nearest centre and its ``cluster``."""
 
-    def distance(centre: list[float]) -> Column:
+    def distance(centre: Vector) -> Column:
         terms = zip(FEATURES, centre, weights, strict=True)
         return F.expr(" + ".join(f"{w!r}D * pow({name} - {at!r}D, 2)" for name, at, w in terms))
 
@@ -100,7 +106,7 @@ def _nearest(centres: list[list[float]], weights: list[float]) -> Column:
     return F.array_min(F.array(*candidates))
 
 
-def _equal_group_centres(profiles: DataFrame, vehicles: int, clusters: int) -> list[list[float]]:
+def _equal_group_centres(profiles: DataFrame, vehicles: int, clusters: int) -> list[Vector]:
     """The means of equal groups in order of speed, the earlier groups taking any remainder."""
     sizes = [math.ceil((vehicles - number) / clusters) for number in range(clusters)]
     order, speed_band = ["avg_speed", "vehicle_id"], F.floor(F.col("avg_speed") * 100)
@@ -110,9 +116,7 @@ def _equal_group_centres(profiles: DataFrame, vehicles: int, clusters: int) -> l
     return [row.mean for row in sorted(groups.collect())]
 
 
-def _farthest_profile(
-    profiles: DataFrame, centres: list[list[float]], weights: list[float]
-) -> list[float] | None:
+def _farthest_profile(profiles: DataFrame, centres: list[Vector], weights: Vector) -> Vector | None:
     """The profile farthest from every centre, to start a cluster from; none if all lie on one."""
     distance = _nearest(centres, weights)["distance"]
     candidate = F.struct(distance.alias("distance"), F.array(*FEATURES).alias("profile"))

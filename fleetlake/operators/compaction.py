@@ -50,7 +50,8 @@ def archive(tx: Transaction, as_of: datetime, cold_after: timedelta, cold_root:
     """Move the chunks ending by ``as_of - cold_after`` under ``cold_root``; return their number.
 
     They are compacted on the way, and stay part of the table for every reader. Late rows for a
-    cold chunk land in the hot tier, and follow at the next run.
+    cold chunk land in the hot tier, and follow at the next run. Stores must not share a
+    ``cold_root``.
     """
     due = [
         each

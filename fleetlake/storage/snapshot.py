@@ -113,13 +113,13 @@ class Snapshot:
         if not tiers:
             return small_frame(self.spark, [], schema(columns, chunk_start=TIMESTAMP))
         stored = schema(columns, write=STRING, chunk=BIGINT)
-        shown = [*columns.names, *metadata, F.timestamp_seconds("chunk").alias("chunk_start")]
+        shown = ["* EXCEPT (write, chunk)", *metadata, "timestamp_seconds(chunk) AS chunk_start"]
         # Spark would otherwise start one listing task for every folder.
         cores = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with session_settings(self.spark, listing):
             parts = [
-                self.spark.read.load(folders, source, stored, basePath=base).select(shown)
+                self.spark.read.load(folders, source, stored, basePath=base).selectExpr(shown)
                 for base, folders in tiers.items()
             ]
         return reduce(DataFrame.union, parts)

@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "4",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # An offset of 5:45 exposes anything that follows the session's zone instead of UTC.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -159,6 +159,14 @@ def test_the_later_of_two_clashing_jobs_publishes_nothing(store, slow, quick):
     assert store.snapshot().manifest == published
 
 
+def test_a_long_running_process_keeps_only_its_recent_manifests(spark, store, tmp_path):
+    for number in range(120):
+        with store.transaction() as tx:
+            tx.set_mark("counter", number)
+    assert Store(spark, store.root).snapshot().mark("counter") == 119
+    assert len(list(tmp_path.rglob("*.json"))) == 100
+
+
 def test_a_reader_can_finish_within_the_grace_period(spark, tmp_path):
     store = Store(spark, str(tmp_path), reader_grace=HOUR)
     append(store, PLAIN, reading("10:00:00"))
@@ -198,10 +206,13 @@ def test_writing_leaves_the_session_as_it_was(spark, store):
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (path,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in path
+    qualify = Files(spark).qualify
+    assert qualify(path).startswith(qualify(shared_folder(spark)))
 
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///shared"
