@@ -1,8 +1,6 @@
 """Comparing Spark results with DuckDB's, or with each other, whatever the order of rows."""
 
-from contextlib import redirect_stdout
 from importlib import import_module
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -52,6 +50,5 @@ def sql_of(job) -> str | None:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as ``explain`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")

@@ -3,16 +3,19 @@ import os
 import pytest
 
 from fleetlake.session import build_session
+from fleetlake.storage.files import Files
 from fleetlake.storage.store import Store
 from tests.awkward import awkward_tables
 from tests.rows import write_export
+from tests.stops import publish_or_stop
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4,2]",
+            "spark.master": "local[8,2]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # An offset of 5:45 exposes anything that follows the session's zone instead of UTC.
@@ -23,6 +26,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def stoppable():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Files, "publish_text", publish_or_stop)
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -1,26 +1,31 @@
 """Stopping a job at a chosen publication, as a killed process would."""
 
 from contextlib import contextmanager
-from itertools import count
+from itertools import chain, repeat
 
 import pytest
 
 from fleetlake.storage.files import Files
 
+_publish = Files.publish_text
+# Per store folder, what is to happen at each of its next publications.
+_scripts = {}
+
+
+def publish_or_stop(files, path, text):
+    """Stands in for ``Files.publish_text`` during the tests."""
+    step = next(_scripts.get(path.partition("/_manifests/")[0], iter(())), "go on")
+    if step == "go on":
+        return _publish(files, path, text)
+    if step == "stop after":
+        _publish(files, path, text)
+    raise RuntimeError("stopped by the test")
+
 
 @contextmanager
-def stopped_at(publication, *, published):
-    """Expect the block to be cut off just before or just after its n-th manifest appears."""
-    publish, calls = Files.publish_text, count(1)
-
-    def publish_or_stop(files, path, text):
-        if next(calls) != publication:
-            return publish(files, path, text)
-        if published:
-            publish(files, path, text)
-        raise RuntimeError("stopped by the test")
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Files, "publish_text", publish_or_stop)
-        with pytest.raises(Exception, match="stopped by the test"):
-            yield
+def stopped_at(store, publication, *, published):
+    """Expect the block to be cut off just before or just after the store's n-th new manifest."""
+    stop = "stop after" if published else "stop before"
+    _scripts[store.root] = chain(repeat("go on", publication - 1), [stop])
+    with pytest.raises(Exception, match="stopped by the test"):
+        yield

@@ -4,19 +4,31 @@ import pytest
 
 from fleetlake.plans.directory import all_jobs
 from tests.compare import assert_same_rows, plan_of, run_sql, sql_of
+from tests.side_by_side import start_cases
 
 JOBS = all_jobs()
 WITH_SQL = [name for name, job in JOBS.items() if sql_of(job)]
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+EXPORTS = ("small_export", "awkward_export", "empty_export")
 
 
-@pytest.mark.parametrize("export", ["small_export", "awkward_export", "empty_export"])
+@pytest.fixture(scope="module")
+def results(request, spark):
+    folders = {export: request.getfixturevalue(export) for export in EXPORTS}
+
+    def run(session, name, export):
+        result = JOBS[name](session, folders[export])
+        return plan_of(result), result.toArrow()
+
+    yield from start_cases(request, spark, run)
+
+
+@pytest.mark.parametrize("export", EXPORTS)
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_equals_its_sql(spark, request, name, export):
-    data_dir = request.getfixturevalue(export)
-    result = JOBS[name](spark, data_dir)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan_of(result)]
-    assert_same_rows(result, run_sql(sql_of(JOBS[name]), data_dir))
+def test_job_equals_its_sql(request, results, name, export):
+    plan, rows = results[request.node].result()
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert_same_rows(rows, run_sql(sql_of(JOBS[name]), request.getfixturevalue(export)))
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - {*WITH_SQL, "stored_table_health"}))

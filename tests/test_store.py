@@ -97,9 +97,9 @@ def test_changes_are_private_until_published_and_vanish_on_failure(spark, store)
     assert data_files(store.root, PLAIN) == before
 
 
-def test_files_of_a_killed_job_are_ignored_and_reported(store):
+def test_files_of_a_killed_job_are_ignored_and_reported(store, stoppable):
     append(store, PLAIN, reading("10:00:00"))
-    with stopped_at(1, published=False):
+    with stopped_at(store, 1, published=False):
         append(store, PLAIN, reading("11:00:00"))
     assert values(store.read(PLAIN), "time") == [at("10:00:00")]
     assert unlisted_files(store.snapshot(), now() + HOUR).count() == 1
