@@ -47,7 +47,8 @@ def fuel_jumps(readings: DataFrame, at_least: float = FUEL_JUMP_PCT) -> DataFram
         consecutive = following["slots_skipped"] == point["slots_skipped"]
         return ~consecutive | (F.abs(following["fuel_pct"] - point["fuel_pct"]) < at_least)
 
-    nearby = readings_in_slots(readings, _unsteady_slots(readings, at_least), SLICE)
+    measured = readings.where(plausible("fuel_pct"))
+    nearby = readings_in_slots(measured, _unsteady_slots(measured, at_least), SLICE)
     points = fuel_points(nearby, F.max("slots_skipped").alias("slots_skipped"))
     before, after = F.col("last.fuel_pct"), F.col("next.fuel_pct")
     return find_runs(points, no_jump, keep=F.col("next").isNotNull()).select(
@@ -60,7 +61,7 @@ def fuel_jumps(readings: DataFrame, at_least: float = FUEL_JUMP_PCT) -> DataFram
     )
 
 
-def _unsteady_slots(readings: DataFrame, at_least: float) -> DataFrame:
+def _unsteady_slots(measured: DataFrame, at_least: float) -> DataFrame:
     """The slots whose fuel levels, with those of the slots on either side, spread by ``at_least``.
 
     ``slots_skipped`` counts the vehicle's earlier slots that are not among them.
@@ -68,8 +69,7 @@ def _unsteady_slots(readings: DataFrame, at_least: float) -> DataFrame:
     in_order = Window.partitionBy("vehicle_id").orderBy("slot")
     around = in_order.rowsBetween(-1, 1)
     return (
-        readings.where(plausible("fuel_pct"))
-        .groupBy("vehicle_id", bucket_number(SLICE, "time").alias("slot"))
+        measured.groupBy("vehicle_id", bucket_number(SLICE, "time").alias("slot"))
         .agg(F.min("fuel_pct").alias("low"), F.max("fuel_pct").alias("high"))
         .withColumn("steady", F.max("high").over(around) - F.min("low").over(around) < at_least)
         .withColumn("slots_skipped", F.count_if("steady").over(in_order))

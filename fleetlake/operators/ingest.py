@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.times import in_half_open_range
 from fleetlake.operators.conform import audit_loads, conform
+from fleetlake.operators.joins import join_raw
 from fleetlake.session import cached
 from fleetlake.sources.messages import parse_messages
 from fleetlake.storage.scratch import materialize
@@ -60,12 +61,9 @@ def backfill(
 
     rows_loaded = 0
     if accepted:
-        new_rows = (
-            history.where(in_half_open_range("time", start, end))
-            .join(due.where("accepted").select("load_id", "stored_ranges"), "load_id")
-            .where(~F.exists("stored_ranges", _holds_time))
-        )
-        rows_loaded = append_readings(tx, new_rows)
+        loads = due.where("accepted").select("load_id", "stored_ranges")
+        rows = join_raw(history.where(in_half_open_range("time", start, end)), loads, ["load_id"])
+        rows_loaded = append_readings(tx, rows.where(~F.exists("stored_ranges", _holds_time)))
     if accepted or rejected:
         extended = F.when(F.col("accepted"), F.array_append("stored_ranges", bounds))
         tx.upsert(LOADS, due.withColumn("stored_ranges", F.coalesce(extended, "stored_ranges")))

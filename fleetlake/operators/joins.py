@@ -1,6 +1,10 @@
 """Joining many rows to a per-key table when some keys are very common."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 1_000_000
+SALTS = 16
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -11,3 +15,17 @@ def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inne
     aggregate is already partitioned by its keys. The rebalance gives that partitioning up.
     """
     return rows.join(table.hint("rebalance"), keys, how)
+
+
+def join_raw(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows that may be copies of one another to a narrow ``table`` that is already stored.
+
+    A small table is broadcast. Otherwise the keys are salted, because copies compress so well
+    that adaptive execution, which goes by bytes, is slow to notice them. The salt is the input
+    partition's number, which a retried task gets again.
+    """
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), keys, how)
+    salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
+    for_each_salt = table.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
+    return salted.join(for_each_salt.hint("merge"), [*keys, "salt"], how).drop("salt")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.numbers import ceil_div, floor_div
+from fleetlake.operators.joins import join_raw
 from fleetlake.operators.running import running_sum
 from fleetlake.storage.scratch import materialize
 
@@ -52,10 +53,9 @@ def exact_percentiles(
     )
 
     candidates = (
-        binned.join(wanted_bins, bin_key, "left_semi")
-        .groupBy(F.struct(*bin_key, value).alias("candidate"))
+        join_raw(binned, wanted_bins, bin_key, "left_semi")
+        .groupBy(*bin_key, value)
         .agg(F.count("*").alias("reached"))
-        .select("candidate.*", "reached")
     )
     block = floor_div(F.col(value), _VALUES_PER_BLOCK)
     ranked = running_sum(candidates, ["reached"], [value], block, bin_key)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.numbers import ceil_div, floor_div
 from fleetlake.functions.sensors import TIE_BREAKERS, measure_of, newest_lowest
 from fleetlake.functions.times import DAY, MINUTE, bucket_number, micros
-from fleetlake.operators.joins import look_up
+from fleetlake.operators.joins import join_raw, look_up
 from fleetlake.operators.panels import DEFAULT_RANGE
 from fleetlake.operators.running import running_max, running_sum
 from fleetlake.operators.runs import SLICE
@@ -116,7 +116,7 @@ def reading_known_at_request(requests: DataFrame, readings: DataFrame) -> DataFr
     known = (
         readings.withColumn("moment", F.unix_micros(F.greatest("time", "received_at")))
         .withColumn("minute", minute)
-        .join(asked_minutes, ["vehicle_id", "minute"], "left")
+        .transform(join_raw, asked_minutes, ["vehicle_id", "minute"], "left")
         .select(
             "vehicle_id",
             F.when(F.isnull("count"), F.col("minute")).otherwise(moment).alias("moment"),

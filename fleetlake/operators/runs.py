@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import MINUTE, bucket_number
+from fleetlake.operators.joins import join_raw
 from fleetlake.storage.scratch import materialize
 
 SLICE = 10 * MINUTE
@@ -33,7 +34,7 @@ def readings_in_slots(readings: DataFrame, slots: DataFrame, width: timedelta) -
     can hold one, and only their readings are put in order.
     """
     numbered = readings.withColumn("slot", bucket_number(width, "time"))
-    return numbered.join(materialize(slots), ["vehicle_id", "slot"])
+    return join_raw(numbered, materialize(slots), ["vehicle_id", "slot"])
 
 
 def find_runs(
