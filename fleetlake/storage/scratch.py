@@ -1,6 +1,8 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,8 +35,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size, so a join broadcasts the table only if it is under the session's threshold and
     otherwise shuffles it with adaptive skew splitting.
     """
+    return _written_to(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the block, so that a stream's batches leave nothing."""
+    files = Files(rows.sparkSession)
+    folder = files.new_folder(shared_folder(rows.sparkSession), "step-")
+    try:
+        yield _written_to(rows, folder)
+    finally:
+        files.remove_own(folder)
+
+
+def _written_to(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
     with session_settings(spark, FORMAT_SETTINGS):
         rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake.functions.sensors import LOW_FUEL_PCT, dated_in_future, plausible
 from fleetlake.functions.times import DAY, SECOND, bucket_number
 from fleetlake.operators.conform import conform
+from fleetlake.operators.joins import join_raw
 from fleetlake.operators.running import running_max
 from fleetlake.operators.runs import SLICE, find_runs, to_points
 from fleetlake.schemas import BIGINT, DOUBLE, TIMESTAMP, schema
-from fleetlake.session import cached
+from fleetlake.storage.scratch import materialized
 from fleetlake.storage.store import Store
 from fleetlake.storage.tables import Table
 from fleetlake.storage.transaction import Transaction
@@ -40,6 +41,7 @@ FUEL_STATE = Table(
 )
 
 _BEFORE_EVERYTHING = 2**63 - 1
+_SLICE_KEY = ["vehicle_id", "slice"]
 
 
 def start_low_fuel_alerts(
@@ -58,29 +60,50 @@ def start_low_fuel_alerts(
         return (point["fuel_pct"] < threshold) == (following["fuel_pct"] < threshold)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        points = _not_overtaken(_first_arrivals(batch, tx.read(FUEL_STATE)))
-        with cached(find_runs(points, same_side)) as runs:
-            since, level = F.coalesce("first.since", "first.time"), F.col("first.fuel_pct")
-            is_current = F.col("next").isNull()
-            has_changed = F.col("first.since").isNull() | ~is_current
-            alerts = runs.where((level < threshold) & has_changed)
-            alerts = alerts.select("vehicle_id", since, level, "next.time")
-            tx.upsert(ALERTS, alerts.toDF(*ALERTS.columns))
-            state = runs.where(is_current).select("vehicle_id", "last.time", since, level)
-            tx.overwrite(FUEL_STATE, state.toDF(*FUEL_STATE.columns))
+        rows = _in_order_of_arrival(batch, tx.read(FUEL_STATE))
+        with (
+            materialized(_slice_outlines(rows, threshold)) as slices,
+            materialized(_deciding_points(rows, slices)) as points,
+            materialized(find_runs(_not_overtaken(points), same_side)) as runs,
+        ):
+            _store_runs(tx, runs, threshold)
 
     return start_sink(readings, store, "low_fuel_alerts", apply, every)
 
 
-def _first_arrivals(batch: DataFrame, state: DataFrame) -> DataFrame:
-    """Per vehicle and time, the reading of highest ``precedence``: the first to be received."""
+def _in_order_of_arrival(batch: DataFrame, state: DataFrame) -> DataFrame:
+    """The usable readings and the state, with a ``precedence`` that is highest for the earliest."""
     usable = conform(batch).where(plausible("fuel_pct") & ~dated_in_future())
     rows = usable.withColumn("precedence", -F.unix_micros("received_at")).unionByName(
         state.withColumn("precedence", F.lit(_BEFORE_EVERYTHING)), allowMissingColumns=True
     )
+    return rows.withColumn("slice", bucket_number(SLICE, "time"))
+
+
+def _slice_outlines(rows: DataFrame, threshold: float) -> DataFrame:
+    """Per vehicle and slice, whether it ``crosses`` the threshold, and an ``outline`` of two rows.
+
+    They stand for all of a slice that stays on one side. Only the first to arrive can open or
+    close an alert or overtake other slices' readings, and only the newest can become the state.
+    """
+    low, lowest = F.col("fuel_pct") < threshold, F.negative("fuel_pct")
+    row = F.struct("time", "precedence", "fuel_pct", "since")
+    first_to_arrive = F.max_by(row, F.struct("precedence", -F.unix_micros("time"), lowest))
+    newest = F.max_by(row, F.struct("time", "precedence", lowest))
+    return rows.groupBy(_SLICE_KEY).agg(
+        (F.bool_or(low) != F.bool_and(low)).alias("crosses"),
+        F.array(first_to_arrive, newest).alias("outline"),
+    )
+
+
+def _deciding_points(rows: DataFrame, slices: DataFrame) -> DataFrame:
+    """Crossing slices in full and the others in outline, with the first arrival of each instant."""
+    outlines = slices.where(~F.col("crosses")).select("vehicle_id", F.inline("outline"))
+    in_full = join_raw(rows, slices.where("crosses"), _SLICE_KEY, "left_semi")
+    deciding = outlines.union(in_full.select(outlines.columns))
     first = F.max(F.struct("precedence", F.negative("fuel_pct"), "fuel_pct", "since"))
     fields = ("precedence", "fuel_pct", "since")
-    return to_points(rows, *(first[name].alias(name) for name in fields))
+    return to_points(deciding, *(first[name].alias(name) for name in fields))
 
 
 def _not_overtaken(points: DataFrame) -> DataFrame:
@@ -93,3 +116,14 @@ def _not_overtaken(points: DataFrame) -> DataFrame:
         keys=["vehicle_id"],
     )
     return compared.where(F.col("precedence") == F.col("highest")).select(FUEL_STATE.columns)
+
+
+def _store_runs(tx: Transaction, runs: DataFrame, threshold: float) -> None:
+    """Write the alerts that opened or closed, and each vehicle's current run as its state."""
+    since, level = F.coalesce("first.since", "first.time"), F.col("first.fuel_pct")
+    is_current = F.col("next").isNull()
+    has_changed = F.col("first.since").isNull() | ~is_current
+    changed = runs.where((level < threshold) & has_changed)
+    tx.upsert(ALERTS, changed.select("vehicle_id", since, level, "next.time").toDF(*ALERTS.columns))
+    state = runs.where(is_current).select("vehicle_id", "last.time", since, level)
+    tx.overwrite(FUEL_STATE, state.toDF(*FUEL_STATE.columns))
