@@ -1,18 +1,23 @@
-"""Thinning position tracks with the Douglas-Peucker algorithm."""
+"""Thinning position tracks with the Douglas-Peucker algorithm.
+
+A stretch is split at its farthest point until none is beyond the tolerance. Of equally far points
+the one nearest to the middle in time is taken, and then the earlier. Spark and numpy use the same
+arithmetic, so the result does not depend on which of them splits a stretch.
+"""
 
 import sys
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import METRES_PER_DEGREE
-from fleetlake.functions.times import bucket_number
-from fleetlake.operators.runs import SLICE, attach_runs
+from fleetlake.operators.runs import attach_runs
 from fleetlake.operators.trips import position_points, trip_extents
 from fleetlake.storage.scratch import materialize
 
@@ -21,12 +26,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_PIECE_POINTS = 100_000
 
-_PIECE_KEY = ["vehicle_id", "track", "piece"]
-_WHOLE_TRACK = -1
-# Beside this many kept points, the two that a cut forces on a piece are not worth removing.
-_WINDING_PIECE_POINTS = 8
-# Splitting in the middle now and then keeps a zigzag from taking one step for every point.
-_HALVE_EVERY = 64
+_POINT = ["vehicle_id", "time", "latitude", "longitude"]
+_PIECE_KEY = ["vehicle_id", "piece"]
+# Splitting in Spark has stalled if so many rounds leave the longest stretch over this share.
+_STALL_ROUNDS, _STALL_SHARE = 12, 0.9
 
 
 def simplify_tracks(
@@ -34,49 +37,102 @@ def simplify_tracks(
 ) -> DataFrame:
     """The points to keep so that every omitted one is within the tolerance of the thinned track.
 
-    A track of up to ``max_piece_points`` is thinned whole. A longer one is thinned in slices of
-    time by many tasks, and a second pass removes the points that were kept only for the cuts.
+    Stretches of over ``max_piece_points`` are split by aggregates that many tasks share, and the
+    rest inside one task each. That number never changes which points stay.
     """
-    tracks = materialize(trip_extents(readings))
+    east_scale = F.cos(F.radians("first.latitude"))
+    tracks = materialize(trip_extents(readings).withColumn("east_scale", east_scale))
     is_long = F.col("readings") > max_piece_points
-    slice_in_track = bucket_number(SLICE, "time") - bucket_number(SLICE, "first.time")
-    pieces = attach_runs(position_points(readings), tracks).select(
-        "vehicle_id",
-        F.unix_micros("first.time").alias("track"),
-        F.when(is_long, slice_in_track).otherwise(_WHOLE_TRACK).alias("piece"),
-        F.unix_micros("time").alias("time"),
-        "latitude",
-        "longitude",
-        F.cos(F.radians("first.latitude")).alias("east_scale"),
-        F.lit(0.0).alias("error"),
-    )
-
-    def thin(rows: DataFrame) -> DataFrame:
-        in_order = rows.repartition(*_PIECE_KEY).sortWithinPartitions(*_PIECE_KEY, "time")
-        return in_order.mapInArrow(partial(_thin, tolerance_metres, max_piece_points), rows.schema)
-
-    kept = thin(pieces)
-    if not tracks.where(is_long).isEmpty():
-        kept = thin(kept)
-    time = F.timestamp_micros("time").alias("time")
-    return kept.select("vehicle_id", time, "latitude", "longitude")
-
-
-def _thin(
-    tolerance: float, max_points: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Thin a task's sorted pieces as they stream by, cutting a slice that outgrows memory."""
+    points = position_points(readings)
+    kept = _thin_in_tasks(attach_runs(points, tracks.where(~is_long)), tolerance_metres)
+    if tracks.where(is_long).isEmpty():
+        return kept
+
+    long_tracks = tracks.where(is_long).drop("readings")
+    long_points = materialize(attach_runs(points, long_tracks).select(_POINT))
+    stretches = _split_in_spark(long_points, long_tracks, tolerance_metres, max_piece_points)
+    straight = stretches.where(~F.col("bends"))
+    ends = straight.select("vehicle_id", F.inline(F.array("first", "last")))
+    pieces = _thin_in_tasks(attach_runs(long_points, stretches.where("bends")), tolerance_metres)
+    return kept.unionByName(pieces.unionByName(ends).distinct())
+
+
+def _split_in_spark(
+    points: DataFrame, stretches: DataFrame, tolerance: float, max_points: int
+) -> DataFrame:
+    """Split ``stretches`` until each is straight enough or fits a task, and say which ``bends``.
+
+    A track that widens steadily, like a spiral, sheds one point a round. If the rounds stall in
+    that way, the remaining stretches go to their tasks as they are.
+    """
+    point = F.struct("time", "latitude", "longitude")
+    here, start, end = (_in_plane(each) for each in (point, F.col("first"), F.col("last")))
+    off = _squared_distance(here, start, end, F.greatest, F.least)
+    off_centre = F.abs(2 * here["t"] - start["t"] - end["t"])
+    farthest = F.min(F.struct(-off, off_centre, point.alias("point")))["point"]
+    too_long = F.col("bends") & (F.col("points") > max_points)
+
+    finished, longest = [], []
+    while True:
+        measured = materialize(
+            attach_runs(points, stretches)
+            .groupBy("vehicle_id", "first", "last", "east_scale")
+            .agg(
+                farthest.alias("farthest"),
+                (F.max(off) > tolerance**2).alias("bends"),
+                F.count("*").alias("points"),
+            )
+        )
+        longest.append(measured.where(too_long).agg(F.max("points")).first()[0] or 0)
+        earlier = longest[-_STALL_ROUNDS] if len(longest) >= _STALL_ROUNDS else np.inf
+        if not 0 < longest[-1] <= _STALL_SHARE * earlier:
+            return reduce(DataFrame.unionByName, finished, measured)
+        finished.append(measured.where(~too_long))
+        halves = [
+            F.struct(F.col(first).alias("first"), F.col(last).alias("last"))
+            for first, last in (("first", "farthest"), ("farthest", "last"))
+        ]
+        stretches = measured.where(too_long)["vehicle_id", "east_scale", F.inline(F.array(halves))]
+
+
+def _in_plane(point: Column) -> dict[str, Column]:
+    return {
+        "t": F.unix_micros(point["time"]),
+        "x": point["longitude"] * F.col("east_scale") * METRES_PER_DEGREE,
+        "y": point["latitude"] * METRES_PER_DEGREE,
+    }
+
+
+def _squared_distance(point: Any, start: Any, end: Any, greatest: Callable, least: Callable) -> Any:
+    """From a point to a segment, for columns or arrays of ``x`` and ``y``."""
+    x, y = point["x"] - start["x"], point["y"] - start["y"]
+    dx, dy = end["x"] - start["x"], end["y"] - start["y"]
+    zero = 0.0 * dx
+    along = (x * dx + y * dy) / greatest(dx * dx + dy * dy, zero + sys.float_info.min)
+    along = least(greatest(along, zero), zero + 1.0)
+    x, y = x - along * dx, y - along * dy
+    return x * x + y * y
+
+
+def _thin_in_tasks(points: DataFrame, tolerance: float) -> DataFrame:
+    """Thin the points of each stretch, which they carry as ``first`` and ``east_scale``."""
+    plane = _in_plane(F.struct("time", "latitude", "longitude"))
+    rows = points.withColumns({"piece": F.unix_micros("first.time"), **plane})
+    rows = rows.select(*_POINT, "piece", *plane)
+    in_order = rows.repartition(*_PIECE_KEY).sortWithinPartitions(*_PIECE_KEY, "t")
+    return in_order.mapInArrow(partial(_thin, tolerance), rows.schema).select(_POINT)
+
+
+def _thin(tolerance: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin a task's sorted pieces as they stream by."""
     waiting = None
     for batch in batches:
         rows = batch if waiting is None else pa.concat_batches([waiting, batch])
-        last_piece = int(np.flatnonzero(_starts_piece(rows))[-1])
-        in_slice = rows["piece"][-1].as_py() != _WHOLE_TRACK
-        ready = len(rows) if in_slice and len(rows) - last_piece > max_points else last_piece
-        if ready:
-            yield _thin_pieces(rows[:ready], tolerance)
-        waiting = rows[ready:]
+        if last_piece := int(np.flatnonzero(_starts_piece(rows))[-1]):
+            yield _douglas_peucker(rows[:last_piece], tolerance)
+        waiting = rows[last_piece:]
     if waiting:
-        yield _thin_pieces(waiting, tolerance)
+        yield _douglas_peucker(waiting, tolerance)
 
 
 def _starts_piece(rows: pa.RecordBatch) -> np.ndarray:
@@ -84,65 +140,28 @@ def _starts_piece(rows: pa.RecordBatch) -> np.ndarray:
     return np.append(True, (keys[1:] != keys[:-1]).any(axis=1))
 
 
-def _thin_pieces(rows: pa.RecordBatch, tolerance: float) -> pa.RecordBatch:
-    """The kept rows of whole pieces, ready for a second pass.
-
-    A kept point's ``error`` becomes the most that omitted points on either side of it are off.
-    The inner points of a winding piece stay in that piece, so a second pass gathers only a few
-    points per slice into the whole track.
-    """
-    columns = {name: rows[name].to_numpy() for name in rows.schema.names}
-    starts = _starts_piece(rows)
-    is_end = starts | np.append(starts[1:], True)
-    east = columns["longitude"] * columns["east_scale"]
-    plane = (east + 1j * columns["latitude"]) * METRES_PER_DEGREE
-    fixed = is_end | (columns["error"] > tolerance)
-    kept, error = _douglas_peucker(plane, columns["error"], fixed, tolerance)
-
-    piece = np.cumsum(starts) - 1
-    winding = np.bincount(piece, weights=kept)[piece] > _WINDING_PIECE_POINTS
-    columns["error"] = np.where(winding, np.inf, error)
-    columns["piece"] = np.where(winding & ~is_end, columns["piece"], _WHOLE_TRACK)
-    return pa.record_batch([values[kept] for values in columns.values()], schema=rows.schema)
-
-
-def _douglas_peucker(
-    plane: np.ndarray, carried: np.ndarray, fixed: np.ndarray, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Split all stretches between ``fixed`` points at once, one level of recursion per step.
-
-    ``plane`` holds positions as complex numbers. ``carried`` is added to a point's distance: it
-    bounds how far the points that an earlier pass omitted are from the segments next to it.
-    """
-    kept, error = fixed.copy(), np.zeros(len(plane))
-    anchors, pending = np.flatnonzero(fixed), np.flatnonzero(~fixed)
+def _douglas_peucker(rows: pa.RecordBatch, tolerance: float) -> pa.RecordBatch:
+    """The kept rows of whole pieces. All stretches are split at once, one level per step."""
+    plane = np.rec.fromarrays([rows[name].to_numpy() for name in "txy"], names=list("txy"))
+    kept = _starts_piece(rows)
+    kept |= np.roll(kept, -1)
+    anchors, pending = np.flatnonzero(kept), np.flatnonzero(~kept)
     following = np.searchsorted(anchors, pending)
     left, right = anchors[following - 1], anchors[following]
-    depth = 0
     while len(pending):
-        depth += 1
-        off = _segment_distance(plane[pending], plane[left], plane[right]) + carried[pending]
-        starts = np.append(True, left[1:] != left[:-1])
-        heads, stretch = np.flatnonzero(starts), np.cumsum(starts) - 1
+        here, start, end = plane[pending], plane[left], plane[right]
+        opens = np.append(True, left[1:] != left[:-1])
+        heads, stretch = np.flatnonzero(opens), np.cumsum(opens) - 1
+        off = _squared_distance(here, start, end, np.maximum, np.minimum)
         worst = np.maximum.reduceat(off, heads)[stretch]
-        if depth % _HALVE_EVERY:
-            pivot = np.minimum.reduceat(np.where(off == worst, pending, len(plane)), heads)[stretch]
-        else:
-            pivot = (left + right) // 2
-
-        splits = worst > tolerance
-        settled = starts & ~splits
-        for side in (left, right):
-            np.maximum.at(error, side[settled], worst[settled])
+        off_centre = np.where(off == worst, abs(2 * here["t"] - start["t"] - end["t"]), sys.maxsize)
+        is_pivot = off_centre == np.minimum.reduceat(off_centre, heads)[stretch]
+        pivot = np.minimum.reduceat(np.where(is_pivot, pending, len(plane)), heads)[stretch]
+
+        splits = worst > tolerance**2
         kept[pivot[splits]] = True
         stays = splits & (pending != pivot)
         left = np.where(pending > pivot, pivot, left)[stays]
         right = np.where(pending < pivot, pivot, right)[stays]
         pending = pending[stays]
-    return kept, error
-
-
-def _segment_distance(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    offset, direction = point - start, end - start
-    along = np.divide(offset, direction, out=np.zeros_like(offset), where=direction != 0).real
-    return np.abs(offset - np.clip(along, 0, 1) * direction)
+    return rows.filter(kept)

@@ -84,15 +84,29 @@ SHAPES = {
 }
 
 
-@pytest.mark.parametrize("max_piece_points", [25, 500, 5000])
-@pytest.mark.parametrize("shape", SHAPES)
-def test_cutting_a_long_track_into_pieces_keeps_both_limits(spark, shape, max_piece_points):
+def track(shape, length, jitter, every):
     chance = random.Random(10)
-    points = []
-    for step in range(1500):
-        north, east = (metres + chance.uniform(-3, 3) for metres in SHAPES[shape](step))
-        time = at("08:00:00") + 10 * step * SECOND
-        points.append((1, time, 60 + north * METRE, 2 * east * METRE))
-    rows = frame(spark, [reading(point[1], position=point[2:]) for point in points])
+    for step in range(length):
+        north, east = (metres + chance.uniform(-jitter, jitter) for metres in shape(step))
+        yield 1, at("08:00:00") + step * every, 60 + north * METRE, 2 * east * METRE
+
+
+def readings_of(spark, points):
+    return frame(spark, [reading(point[1], position=point[2:]) for point in points])
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_the_same_points_stay_at_any_piece_size(spark, shape):
+    points = list(track(SHAPES[shape], 1500, 3, 10 * SECOND))
+    rows = readings_of(spark, points)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        check(points, values(simplify_tracks(rows, 25.0, max_piece_points)))
+        small, medium, whole = (values(simplify_tracks(rows, 25.0, n)) for n in (25, 500, 5000))
+    assert small == medium == whole
+    check(points, whole)
+
+
+def test_a_long_straight_track_with_jitter_and_repeats_keeps_only_its_ends(spark):
+    points = list(track(lambda step: (10 * step, 0), 100_001, 15, SECOND))
+    points[0], points[-1] = (*points[0][:3], 0.0), (*points[-1][:3], 0.0)
+    rows = readings_of(spark, points + points[500:501] * 100_000)
+    assert values(simplify_tracks(rows, 25.0)) == [points[0], points[-1]]
