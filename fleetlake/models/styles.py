@@ -89,7 +89,7 @@ def _settled_centres(
         else:
             same_numbering = len(means) == len(centres) and means == sorted(means)
             centres, previous = sorted(means), centres if same_numbering else None
-    return centres
+    raise RuntimeError(f"the clusters did not settle within {_MAX_STEPS} steps")
 
 
 def _nearest(centres: list[Vector], weights: Vector) -> Column:
