@@ -142,3 +142,36 @@ def test_the_stored_low_fuel_panel_follows_new_rows_and_retention(store):
     assert low_fuel() == [("1", 5), ("2", 6), ("3", 7)]
     do(store, drop_expired, AS_OF, HOUR)
     assert low_fuel() == [("2", 6), ("3", 7)]
+
+
+def test_a_chart_slot_keeps_its_first_last_slowest_and_fastest_reading(spark, tmp_path):
+    speeds = [("00:00", 20), ("00:00", 30), ("03:00", 90), ("04:00", 90), ("05:00", 255)]
+    speeds += [("06:00", 5), ("07:00", 5), ("14:59", 40), ("14:59", None), ("15:00", -1)]
+    rows = [reading(f"10:{time}", speed=speed) for time, speed in speeds]
+    chart = dashboard.speed_chart_downsample(spark, write_export(tmp_path, vehicle_telemetry=rows))
+    corners = at("10:00:00"), 30, at("10:14:59"), 40, at("10:06:00"), 5, at("10:03:00"), 90
+    assert values(chart) == [(1, at("10:00:00"), *corners)]
+
+
+def test_a_request_covers_the_whole_minutes_that_start_in_its_range(spark, tmp_path):
+    rows = [
+        reading("10:00:10", 1, 10, 50, 80),
+        reading("10:01:10", 1, 20, 40, 90),
+        reading("10:01:50", 1, 30, 45, 100),
+        reading("10:02:00", 2, 70, None, 85),
+    ]
+    ranges = [
+        (1, at("10:00:01"), at("10:01:00")),
+        (None, None, None),
+        (1, at("10:05:00"), at("10:00:00")),
+        (9, None, None),
+    ]
+    names = ("request_id", "requested_at", "vehicle_id", "range_from", "range_to")
+    asked = [dict(zip(names, (n, at("11:00:00"), *rest))) for n, rest in enumerate(ranges)]
+    export = write_export(tmp_path, vehicle_telemetry=rows, panel_requests=asked)
+    assert values(dashboard.panel_request_answers(spark, export)) == [
+        (0, 1, 2, 30, 40, 95),
+        (1, 3, 4, 70, 40, 95),
+        (2, 0, 0, None, None, None),
+        (3, 0, 0, None, None, None),
+    ]
