@@ -20,13 +20,15 @@ from fleetlake.operators.panels import refresh_panels
 from fleetlake.operators.refresh import catch_up, refresh_by_policy
 from fleetlake.operators.retention import drop_expired
 from fleetlake.policies import Policies
-from fleetlake.sources.exports import FILES_PER_BATCH, read_history, stream_table
-from fleetlake.storage.manifest import ConflictError
+from fleetlake.session import session_settings
+from fleetlake.sources.exports import BYTES_PER_BATCH, read_history, stream_table
+from fleetlake.storage.lease import StoreBusyError
 from fleetlake.storage.scratch import scratch_folder
 from fleetlake.storage.store import Store
 from fleetlake.storage.tables import CORE_TABLES, READINGS
 from fleetlake.streaming.ingest import FeedProgress, feed_progress, start_ingest
 from fleetlake.streaming.panels import PANEL_REFRESH
+from fleetlake.streaming.sink import BATCH_SETTINGS
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +43,16 @@ class IngestReport:
 
 @dataclass(frozen=True)
 class MaintenanceReport:
-    """The number of chunks that one cycle compacted and dropped."""
+    """The chunks that one cycle compacted and dropped, and what became of their old files.
+
+    ``bytes_left_on_disk`` lie in files that another process wrote. They are out of the table, but
+    only the store's owner may delete them; ``inventory.unlisted_files`` lists them.
+    """
 
     compacted: int
     dropped: int
+    bytes_freed: int
+    bytes_left_on_disk: int
 
 
 def set_up(
@@ -81,16 +89,16 @@ def ingest(
     data_dir: str,
     as_of: datetime,
     backfill_hours: int = 0,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
     every: timedelta | None = None,
 ) -> IngestReport:
     """Seed ``backfill_hours`` of history, then switch to the message feed.
 
-    The stream's rate is at most ``files_per_batch`` feed files at intervals of ``every``. Without
-    ``every`` it takes batches as fast as it can and returns when the feed is drained.
+    The stream's rate is at most ``bytes_per_batch``, or one file, at intervals of ``every``.
+    Without ``every`` it takes batches as fast as it can and returns when the feed is drained.
     """
     seeded = load_history(store, data_dir, as_of, backfill_hours)
-    feed = stream_table(store.spark, data_dir, "telemetry_messages", files_per_batch)
+    feed = stream_table(store.spark, data_dir, "telemetry_messages", bytes_per_batch)
     start_ingest(feed, store, every).awaitTermination()
     report = IngestReport(seeded, feed_progress(store.snapshot()))
     log.info("ingest: %d rows backfilled, %d streamed", seeded.rows_loaded, report.feed.rows)
@@ -106,14 +114,14 @@ def maintain(store: Store, as_of: datetime, policies: Policies) -> MaintenanceRe
 
 def age_chunks(store: Store, as_of: datetime, policies: Policies) -> MaintenanceReport:
     """Apply the compaction policy and then the retention policy."""
-    compacted = dropped = 0
-    if policies.compact_after is not None:
-        with store.transaction() as tx:
-            compacted = compact_aged(tx, as_of, policies.compact_after)
-    if policies.drop_after is not None:
+
+    def apply(policy: Callable[..., int], age: timedelta | None) -> tuple[int, int, int]:
         with store.transaction() as tx:
-            dropped = drop_expired(tx, as_of, policies.drop_after)
-    return MaintenanceReport(compacted, dropped)
+            return 0 if age is None else policy(tx, as_of, age), *tx.released_bytes(READINGS)
+
+    steps = apply(compact_aged, policies.compact_after), apply(drop_expired, policies.drop_after)
+    chunks, freed, left = zip(*steps, strict=True)
+    return MaintenanceReport(*chunks, sum(freed), sum(left))
 
 
 def run_once(
@@ -121,11 +129,11 @@ def run_once(
     data_dir: str,
     as_of: datetime,
     backfill_hours: int = 0,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> IngestReport:
     """Take in all that is waiting, summarise it, apply the policies and write the panels."""
     policies = set_up(store)
-    report = ingest(store, data_dir, as_of, backfill_hours, files_per_batch)
+    report = ingest(store, data_dir, as_of, backfill_hours, bytes_per_batch)
     with store.transaction() as tx:
         catch_up(tx)
     age_chunks(store, as_of, policies)
@@ -144,17 +152,18 @@ def start_upkeep(
     """
     maintained_in = None
 
-    def on_tick(_ticks: DataFrame, _batch_id: int) -> None:
+    def on_tick(ticks: DataFrame, _batch_id: int) -> None:
         nonlocal maintained_in
-        as_of = clock()
+        as_of, own = clock(), store.in_session(ticks.sparkSession)
         try:
-            if floor_instant(as_of, MINUTE) != maintained_in:
-                maintain(store, as_of, set_up(store))
-                maintained_in = floor_instant(as_of, MINUTE)
-            with store.transaction() as tx:
-                refresh_panels(tx, as_of)
-        except ConflictError as conflict:
-            log.warning("upkeep will try again at the next tick: %s", conflict)
+            with session_settings(own.spark, BATCH_SETTINGS):
+                if floor_instant(as_of, MINUTE) != maintained_in:
+                    maintain(own, as_of, set_up(own))
+                    maintained_in = floor_instant(as_of, MINUTE)
+                with own.transaction() as tx:
+                    refresh_panels(tx, as_of)
+        except StoreBusyError as busy:
+            log.warning("upkeep will try again at the next tick: %s", busy)
 
     ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
     writer = ticks.writeStream.foreachBatch(on_tick).trigger(processingTime=interval_text(every))
@@ -162,11 +171,11 @@ def start_upkeep(
 
 
 def run_live(
-    store: Store, data_dir: str, backfill_hours: int = 0, files_per_batch: int = FILES_PER_BATCH
+    store: Store, data_dir: str, backfill_hours: int = 0, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> None:
     """Catch up with ``run_once``, then follow the feed and keep the store current until stopped."""
-    run_once(store, data_dir, now(), backfill_hours, files_per_batch)
-    feed = stream_table(store.spark, data_dir, "telemetry_messages", files_per_batch)
+    run_once(store, data_dir, now(), backfill_hours, bytes_per_batch)
+    feed = stream_table(store.spark, data_dir, "telemetry_messages", bytes_per_batch)
     store.spark.streams.resetTerminated()
     queries = [start_ingest(feed, store), start_upkeep(store)]
     try:

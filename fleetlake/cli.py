@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from fleetlake import application
 from fleetlake.functions.times import DAY, HOUR, MINUTE, SECOND, now
 from fleetlake.operators import catalog, compaction
+from fleetlake.operators.clocks import repair_clocks
 from fleetlake.operators.inventory import store_catalog, unlisted_files
 from fleetlake.operators.latest import newest_readings, newest_stored_readings
 from fleetlake.operators.panels import refresh_panels
@@ -22,11 +23,11 @@ from fleetlake.operators.refresh import (
     refresh_range,
 )
 from fleetlake.operators.rollup import reconcile
-from fleetlake.operators.views import register_views
+from fleetlake.operators.views import SqlSession
 from fleetlake.plans.directory import all_jobs
 from fleetlake.policies import Policies
 from fleetlake.session import build_session
-from fleetlake.sources.exports import FILES_PER_BATCH
+from fleetlake.sources.exports import BYTES_PER_BATCH
 from fleetlake.storage.store import Store
 from fleetlake.storage.tables import PANELS, READINGS
 
@@ -73,21 +74,21 @@ def _setup(args: Arguments) -> Policies:
 def _ingest(args: Arguments) -> application.IngestReport:
     """load some hours of history, then the message feed"""
     return application.ingest(
-        _store(args), args.data, args.as_of, args.backfill_hours, args.files_per_batch, args.every
+        _store(args), args.data, args.as_of, args.backfill_hours, args.bytes_per_batch, args.every
     )
 
 
 def _run(args: Arguments) -> application.IngestReport:
     """ingest what is waiting, summarise it, apply the policies and write the panels"""
     return application.run_once(
-        _store(args), args.data, args.as_of, args.backfill_hours, args.files_per_batch
+        _store(args), args.data, args.as_of, args.backfill_hours, args.bytes_per_batch
     )
 
 
 def _live(args: Arguments) -> None:
     """like run, then follow the feed and keep everything current until stopped"""
     store = _store(args, _LIVE_READER_GRACE)
-    application.run_live(store, args.data, args.backfill_hours, args.files_per_batch)
+    application.run_live(store, args.data, args.backfill_hours, args.bytes_per_batch)
 
 
 def _maintain(args: Arguments) -> application.MaintenanceReport:
@@ -107,6 +108,12 @@ def _refresh(args: Arguments) -> None:
             refresh_coarser_levels(tx, args.start, args.end)
 
 
+def _repair(args: Arguments) -> None:
+    """move readings from clocks that ran ahead or were unset to their right time"""
+    with _store(args).transaction() as tx:
+        repair_clocks(tx)
+
+
 def _compact(args: Arguments) -> str:
     """compact all or chosen chunks, whatever their age"""
     with _store(args).transaction() as tx:
@@ -159,10 +166,11 @@ def _report(args: Arguments) -> DataFrame:
 
 
 def _sql(args: Arguments) -> DataFrame:
-    """run Spark SQL over the store's tables; the clock is available as :as_of"""
-    snapshot = _store(args).snapshot()
-    register_views(snapshot, store_catalog(snapshot), args.start, args.end)
-    return snapshot.spark.sql(args.statement, {"as_of": args.as_of})
+    """run a Spark SQL query over the store's tables; the clock is available as :as_of"""
+    rows = SqlSession(_store(args)).query(args.statement, {"as_of": args.as_of}).rows
+    if args.explain:
+        rows.explain("formatted")
+    return rows
 
 
 def _job(args: Arguments) -> DataFrame:
@@ -188,7 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     clock.add_argument("--as-of", type=instant, default=now(), help="the clock; by default now")
     data.add_argument("data", help="the folder with the input tables")
     feed.add_argument("--backfill-hours", type=int, default=0, help="hours of history to load")
-    feed.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="stream rate")
+    feed.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH, help="stream rate")
     span.add_argument("--start", type=instant, help="start of the time range")
     span.add_argument("--end", type=instant, help="end of the time range, excluded")
     result.add_argument("--rows", type=int, default=50, help="how many rows to print")
@@ -217,6 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_maintain, store, clock)
     refresh = command(_refresh, store, span)
     refresh.add_argument("--coarser-levels", action="store_true", help="also 5 minutes to a day")
+    command(_repair, store)
     compact = command(_compact, store, clock)
     compact.add_argument("--chunk", type=instant, action="append", help="a chunk's start")
     archive = command(_archive, store, clock)
@@ -228,7 +237,9 @@ def build_parser() -> argparse.ArgumentParser:
     latest.add_argument("--count", type=int, default=1, help="readings per vehicle")
     latest.add_argument("--vehicle", type=int, help="only this vehicle")
     command(_report, store, clock, result).add_argument("name", choices=_REPORTS)
-    command(_sql, store, clock, span, result).add_argument("statement")
+    sql = command(_sql, store, clock, result)
+    sql.add_argument("statement")
+    sql.add_argument("--explain", action="store_true", help="print the plan first")
     job = command(_job, data, result)
     job.add_argument("name", choices=all_jobs(), metavar="name")
     job.add_argument("--root", help="where the job keeps its tables; by default a new folder")

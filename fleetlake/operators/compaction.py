@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.times import EPOCH, SECOND, micros
 from fleetlake.operators.retention import is_intact
-from fleetlake.storage.segments import Segment, grouped, total_bytes, worth_merging
+from fleetlake.storage.segments import Segment, grouped, total_bytes
 from fleetlake.storage.snapshot import small_frame
 from fleetlake.storage.tables import COMPACTION_LOG, READINGS, Layout
 from fleetlake.storage.transaction import Transaction
@@ -31,7 +31,7 @@ def compact_aged(tx: Transaction, as_of: datetime, compact_after: timedelta) ->
 
     A compacted chunk is left alone until late rows arrive in it.
     """
-    aged = [each for each in _intact_segments(tx) if each.ends_by(as_of - compact_after)]
+    aged = [each for each in tx.segments(READINGS) if each.ends_by(as_of - compact_after)]
     return _compact_in_place(tx, aged, as_of)
 
 
@@ -39,7 +39,7 @@ def compact_chunks(
     tx: Transaction, as_of: datetime, chunk_starts: Iterable[datetime] | None = None
 ) -> int:
     """Compact the chosen chunks, or all, whatever their age; return how many needed it."""
-    segments = _intact_segments(tx)
+    segments = tx.segments(READINGS)
     if chunk_starts is not None:
         chosen = {micros(start - EPOCH) for start in chunk_starts}
         segments = [each for each in segments if each.start_micros in chosen]
@@ -55,7 +55,7 @@ def archive(tx: Transaction, as_of: datetime, cold_after: timedelta, cold_root:
     """
     due = [
         each
-        for each in _intact_segments(tx)
+        for each in tx.segments(READINGS)
         if each.ends_by(as_of - cold_after) and not each.cold_root
     ]
     _compact(tx, due, as_of, cold_root)
@@ -66,24 +66,18 @@ def rechunk(tx: Transaction, width: timedelta) -> None:
     """Rewrite the table in chunks of ``width``. Rows keep their tier and their compaction."""
     outdated = [each for each in tx.segments(READINGS) if each.seconds != width // SECOND]
     tx.set_chunk_width(READINGS, width)
-    alike = grouped(outdated, lambda each: (each.cold_root, each.compacted, each.summarised))
-    for (cold_root, compacted, _), segments in alike.items():
+    alike = grouped(outdated, lambda each: (each.cold_root, each.compacted, each.counted))
+    for (cold_root, compacted, counted), segments in alike.items():
         if compacted:
-            _write_compacted(tx, segments, cold_root)
+            tx.relabel(_write_compacted(tx, segments, cold_root), counted=counted)
         else:
-            tx.rewrite(READINGS, segments, tx.scan(READINGS, segments), cold_root=cold_root)
-
-
-def _intact_segments(tx: Transaction) -> list[Segment]:
-    """The raw segments, without stragglers in expired time, which only wait to be dropped."""
-    return [segment for segment in tx.segments(READINGS) if is_intact(tx, segment)]
+            tx.merge(READINGS, segments)
 
 
 def _compact_in_place(tx: Transaction, segments: list[Segment], as_of: datetime) -> int:
-    due = []
-    for parts in grouped(segments, lambda each: (each.chunk, each.cold_root)).values():
-        if fresh := [part for part in parts if not part.compacted]:
-            due += worth_merging(fresh, [part for part in parts if part.compacted])
+    """Rewrite each chunk that has uncompacted rows whole, so that it has one order again."""
+    chunks = grouped(segments, lambda each: (each.chunk, each.cold_root)).values()
+    due = [each for parts in chunks if not all(part.compacted for part in parts) for each in parts]
     for cold_root, in_tier in grouped(due, lambda each: each.cold_root).items():
         _compact(tx, in_tier, as_of, cold_root)
     return len(grouped(due))
@@ -95,16 +89,21 @@ def _compact(tx: Transaction, old: list[Segment], as_of: datetime, cold_root: st
     The log counts fresh files as "before" and the growth of the compacted ones as "after". So the
     entries of a chunk add up to its size as first written and its size now.
     """
-    if not old:
-        return
-    fresh = grouped(each for each in old if not each.compacted)
-    compacted = grouped(each for each in old if each.compacted)
     entries = []
-    for new in _write_compacted(tx, old, cold_root):
-        growth = new.size_bytes - total_bytes(compacted[new.chunk])
-        entries.append((new.write, new.start_micros, as_of, total_bytes(fresh[new.chunk]), growth))
-    tx.append_often(COMPACTION_LOG, small_frame(tx.spark, entries, COMPACTION_LOG.schema))
-    log.info("compaction: rewrote %d chunks", len(entries))
+    # In expired time the rollup can only add what it lacks, so those rows must stay apart.
+    for batch in grouped(old, lambda each: each.counted or is_intact(tx, each)).values():
+        by_chunk, counted = grouped(batch), []
+        for new in _write_compacted(tx, batch, cold_root):
+            parts = by_chunk[new.chunk]
+            fresh = total_bytes(part for part in parts if not part.compacted)
+            growth = new.size_bytes - (total_bytes(parts) - fresh)
+            entries.append((new.write, new.start_micros, as_of, fresh, growth))
+            if all(part.counted for part in parts):
+                counted.append(new)
+        tx.relabel(counted, counted=True)
+    if entries:
+        tx.append_often(COMPACTION_LOG, small_frame(tx.spark, entries, COMPACTION_LOG.schema))
+        log.info("compaction: rewrote %d chunks", len(entries))
 
 
 def _write_compacted(tx: Transaction, old: list[Segment], cold_root: str | None) -> list[Segment]:
@@ -117,4 +116,4 @@ def _write_compacted(tx: Transaction, old: list[Segment], cold_root: str | None)
     ranges = max(math.ceil(total_bytes(old) / BYTES_PER_TASK), cores)
     layout = Layout(["vehicle_id", F.desc("time"), "row_index"], ranges, _COMPACT_OPTIONS)
     rows = tx.scan(READINGS, old, "_metadata.row_index")
-    return tx.relabel(tx.rewrite(READINGS, old, rows, layout, cold_root), compacted=True)
+    return tx.rewrite(READINGS, old, rows, layout=layout, cold_root=cold_root, compacted=True)

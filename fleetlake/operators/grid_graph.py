@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.storage.scratch import materialize
+from fleetlake.storage.scratch import discard, materialize
 
 # The per-tile functions travel with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -126,13 +126,16 @@ def shortest_paths(
             for rows in (edges, known)
         )
         offers = tile_edges.cogroup(tile_cells).applyInPandas(_explore_tile, known.schema)
-        known = materialize(
+        improved = materialize(
             known.withColumn("open", F.lit(False))
             .unionByName(offers)
             .groupBy("cell")
             .agg(F.min(F.struct("distance", "open")).alias("best"))
             .select("cell", "best.*")
         )
+        discard(known)
+        known = improved
+    discard(edges)
     return known.drop("open")
 
 

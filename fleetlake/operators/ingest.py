@@ -7,7 +7,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import in_half_open_range
@@ -15,8 +15,10 @@ from fleetlake.operators.conform import audit_loads, conform
 from fleetlake.operators.joins import join_raw
 from fleetlake.session import cached
 from fleetlake.sources.messages import parse_messages
-from fleetlake.storage.scratch import materialize
-from fleetlake.storage.tables import LOADS, QUARANTINE, READINGS, Table
+from fleetlake.storage.scratch import discard, materialize
+from fleetlake.storage.segments import grouped
+from fleetlake.storage.snapshot import Snapshot
+from fleetlake.storage.tables import LOADS, QUARANTINE, READINGS, SEEN_MESSAGES, Table
 from fleetlake.storage.transaction import Transaction
 
 log = logging.getLogger(__name__)
@@ -35,7 +37,7 @@ def append_readings(tx: Transaction, rows: DataFrame, delivery: str | None = Non
     """Append readings and return their number. A named ``delivery`` is stored only once."""
     if delivery is not None and not tx.first_time(f"delivery/{delivery}"):
         return 0
-    return tx.append(READINGS, conform(rows)).rows
+    return tx.append_often(READINGS, conform(rows))
 
 
 def backfill(
@@ -67,6 +69,7 @@ def backfill(
     if accepted or rejected:
         extended = F.when(F.col("accepted"), F.array_append("stored_ranges", bounds))
         tx.upsert(LOADS, due.withColumn("stored_ranges", F.coalesce(extended, "stored_ranges")))
+    discard(due)
 
     log.info("backfill: %d rows from %d loads, %d loads rejected", rows_loaded, accepted, rejected)
     return BackfillReport(rows_loaded, accepted, rejected)
@@ -80,48 +83,43 @@ def _holds_time(bounds: Column) -> Column:
 def ingest_messages(tx: Transaction, messages: DataFrame) -> tuple[int, int]:
     """Store valid messages as readings and the others in quarantine; return both counts.
 
-    A message that is already in either table is skipped, however long ago it first came.
+    A message that came before is skipped, however long ago. ``seen_messages`` remembers the valid
+    ones, also after retention has dropped their readings.
     """
     invalid = F.col("reason").isNotNull()
     # Only the payloads that go to quarantine are carried through the shuffle.
     parsed = parse_messages(messages).withColumn("payload", F.when(invalid, F.col("payload")))
     with cached(parsed.dropDuplicates(["message_id"])) as distinct:
-        ids = _id_range(distinct)
-        readings = _not_yet_in(tx, READINGS, distinct.where(~invalid), ids)
-        rejects = _not_yet_in(tx, QUARANTINE, distinct.where(invalid), ids)
-        return (
-            tx.append(READINGS, readings, last_message=ids.highest).rows,
-            tx.append_often(QUARANTINE, rejects, last_message=ids.highest),
-        )
+        readings = not_yet_in(tx, SEEN_MESSAGES, distinct.where(~invalid))
+        rejects = not_yet_in(tx, QUARANTINE, distinct.where(invalid))
+        _remember(tx, SEEN_MESSAGES, readings)
+        return tx.append_often(READINGS, readings), _remember(tx, QUARANTINE, rejects)
 
 
 def quarantine_messages(tx: Transaction, messages: DataFrame) -> int:
     """Store only the invalid messages, with reason and payload; return how many were new."""
     invalid = parse_messages(messages).where(F.col("reason").isNotNull())
     with cached(invalid.select(QUARANTINE.columns).dropDuplicates(["message_id"])) as distinct:
-        ids = _id_range(distinct)
-        rejects = _not_yet_in(tx, QUARANTINE, distinct, ids)
-        return tx.append_often(QUARANTINE, rejects, last_message=ids.highest)
+        return _remember(tx, QUARANTINE, not_yet_in(tx, QUARANTINE, distinct))
 
 
-def _id_range(messages: DataFrame) -> Row:
-    bounds = F.min("message_id").alias("lowest"), F.max("message_id").alias("highest")
-    return messages.agg(*bounds).first()
+def not_yet_in(snapshot: Snapshot, table: Table, messages: DataFrame) -> DataFrame:
+    """Drop the messages that ``table``, which is chunked by ``received_at``, holds already.
 
-
-def _not_yet_in(tx: Transaction, table: Table, messages: DataFrame, ids: Row) -> DataFrame:
-    """Drop the messages that ``table`` holds already.
-
-    The table serves as the memory of the feed, so the stream keeps no state that could grow. The
-    broker numbers messages as they come, so only the last few writes reach into the batch's range
-    of ids. Of those, only the id column is read. Ids in any other order cost time but no rows.
+    A redelivery keeps the time at which the broker first took the message. So only the chunks of
+    the batch's own arrival times are read, and the stream keeps no state that could grow.
     """
-    recent = [
-        segment
-        for segment in tx.segments(table)
-        if None not in (segment.last_message, ids.lowest) and segment.last_message >= ids.lowest
-    ]
-    if not recent:
+    stored = snapshot.segments(table)
+    arrivals = snapshot.rows_per_chunk(table, messages) if stored else {}
+    if not (relevant := [each for each in stored if each.chunk in arrivals]):
         return messages
-    seen = tx.scan(table, recent).where(F.col("message_id").between(ids.lowest, ids.highest))
-    return messages.join(seen.select("message_id"), "message_id", "left_anti")
+    seen = snapshot.scan(table, relevant).select("message_id")
+    return messages.join(seen, "message_id", "left_anti")
+
+
+def _remember(tx: Transaction, table: Table, messages: DataFrame) -> int:
+    """Append to a table of arrivals, and leave each chunk that the feed has passed in one piece."""
+    appended = tx.append_often(table, messages)
+    passed = list(grouped(tx.segments(table)).values())[:-1]
+    tx.merge(table, [segment for parts in passed if len(parts) > 1 for segment in parts])
+    return appended

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.times import MINUTE, SECOND, time_bucket
 from fleetlake.operators.catalog import Catalog
 from fleetlake.schemas import BIGINT, BOOLEAN, INPUT_SCHEMAS, STRING, schema
+from fleetlake.storage.files import Files
 from fleetlake.storage.snapshot import Snapshot, small_frame
 from fleetlake.storage.tables import COMPACTION_LOG, READINGS
 
@@ -74,6 +75,19 @@ def unlisted_files(snapshot: Snapshot, written_before: datetime) -> DataFrame:
     )
 
 
+def readings_on_disk(snapshot: Snapshot) -> DataFrame:
+    """Per ``chunk_start``, the rows and bytes of all raw files in storage, in use or not."""
+    tiers = {snapshot.root, *(each.cold_root for each in snapshot.segments(READINGS))} - {None}
+    folders = sorted(f"{tier}/{READINGS.name}" for tier in tiers)
+    existing = list(filter(Files(snapshot.spark).names, folders))
+    rows = snapshot.spark.read.load(existing, "parquet", READINGS.schema, recursiveFileLookup=True)
+    chunk_start = time_bucket(snapshot.chunk_width(READINGS), "time").alias("chunk_start")
+    files = rows.groupBy(chunk_start, "_metadata.file_path", "_metadata.file_size").count()
+    return files.groupBy("chunk_start").agg(
+        F.sum("count").alias("rows_on_disk"), F.sum("file_size").alias("bytes_on_disk")
+    )
+
+
 def _chunk_id(table_name: Column | str, range_start: Column | str) -> Column:
     return F.xxhash64(table_name, range_start).alias("chunk_id")
 

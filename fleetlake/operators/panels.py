@@ -20,7 +20,7 @@ from fleetlake.storage.transaction import Transaction
 DEFAULT_RANGE = HOUR
 RECENT = 5 * MINUTE
 
-_SEARCHED_WRITES = "panels/searched_writes"
+_SEARCHED_UNTIL = "panels/searched_until"
 
 
 def speed_by_vehicle(rollup: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -98,18 +98,23 @@ def refresh_panels(tx: Transaction, as_of: datetime) -> None:
     }
     named = (rows.select(F.lit(name), "*").toDF(*PANELS.columns) for name, rows in panels.items())
     tx.overwrite(PANELS, reduce(DataFrame.union, named))
-    tx.set_mark(_SEARCHED_WRITES, sorted({segment.write for segment in tx.segments(READINGS)}))
+    tx.set_mark(_SEARCHED_UNTIL, tx.manifest.writes)
+
+
+def reset_low_fuel_panel(tx: Transaction) -> None:
+    """Make the next refresh search all readings again, because stored ones have changed."""
+    tx.set_mark(_SEARCHED_UNTIL, 0)
 
 
 def _low_fuel_candidates(tx: Transaction) -> DataFrame:
     """The readings on the panel that retention has kept, and those it has not looked at yet."""
-    searched = set(tx.mark(_SEARCHED_WRITES, []))
+    searched_until = tx.mark(_SEARCHED_UNTIL, 0)
     unsearched = [
         segment
         for segment in tx.segments(READINGS)
-        if segment.write not in searched or not is_intact(tx, segment)
+        if segment.serial > searched_until or not is_intact(tx, segment)
     ]
-    listed = tx.read(PANELS).where(F.col("panel") == "low_fuel")
+    listed = tx.read(PANELS).where((F.col("panel") == "low_fuel") & (searched_until > 0))
     if retained_from := intact_from(tx):
         listed = listed.where(F.col("time") >= F.lit(retained_from))
     return (

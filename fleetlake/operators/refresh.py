@@ -1,9 +1,16 @@
-"""Reading the stored rollups, and keeping them in step with the stored readings."""
+"""Reading the stored rollups, and keeping them in step with the stored readings.
 
+Wherever the raw table is intact, buckets are recomputed and replaced, so repeating any step
+counts nothing twice. Summaries are added only where the earlier readings are gone.
+"""
+
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fleetlake.functions.times import (
     DAY,
@@ -12,12 +19,13 @@ from fleetlake.functions.times import (
     ceil_instant,
     floor_instant,
     in_half_open_range,
+    micros,
     time_bucket,
 )
 from fleetlake.operators.retention import intact_from, is_intact
 from fleetlake.operators.rollup import add_up, finish, summarise
 from fleetlake.policies import RefreshPolicy
-from fleetlake.storage.segments import Segment, Summarised, grouped
+from fleetlake.storage.segments import Segment, overlapping
 from fleetlake.storage.snapshot import Snapshot
 from fleetlake.storage.tables import READINGS, ROLLUP
 from fleetlake.storage.transaction import Transaction
@@ -29,40 +37,25 @@ COARSER_LEVELS = {
     DAY: replace(ROLLUP, name="telemetry_1day", chunk_width=28 * DAY),
 }
 
-
-def read_summaries(
-    snapshot: Snapshot, start: datetime | None = None, end: datetime | None = None
-) -> DataFrame:
-    """One summary per vehicle and minute starting in ``[start, end)``, with its ``chunk_start``."""
-    summaries = _summaries_in(snapshot, snapshot.segments(ROLLUP, start, end))
-    return summaries.where(in_half_open_range("bucket", start, end))
+# A condition on the named time column that keeps or drops whole minutes.
+TimeFilter = Callable[[str], Column]
 
 
 def read_rollup(
     snapshot: Snapshot, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
-    """The finished minute buckets that start in ``[start, end)``. No raw row is read."""
-    return finish(read_summaries(snapshot, start, end))
+    """The finished minute buckets that start in ``[start, end)``: a scan and a projection."""
+    return finish(snapshot.read(ROLLUP, start, end))
 
 
-def _summaries_in(snapshot: Snapshot, segments: list[Segment]) -> DataFrame:
-    """A plain scan, except for chunks with additions that are not merged in yet."""
-    parts = grouped(segments)
-    merged = snapshot.scan(ROLLUP, [each for each in segments if len(parts[each.chunk]) == 1])
-    unmerged = [each for each in segments if len(parts[each.chunk]) > 1]
-    if not unmerged:
-        return merged
-    return merged.unionByName(add_up(snapshot.scan(ROLLUP, unmerged), "chunk_start"))
+def claim_rollup(tx: Transaction, keeper: str = "refreshes") -> None:
+    """Refuse a rollup that is kept in another way, as the two would count the same readings."""
+    tx.claim("the rollup's keeper", keeper)
 
 
 def add_summaries(tx: Transaction, summaries: DataFrame) -> None:
-    """Add summaries of uncounted readings to their stored buckets, inserting those that are new.
-
-    The chunks they touch are rewritten at once, unless a chunk is large and the addition tiny.
-    Such additions count from now on too, but are merged in only when enough have gathered.
-    """
-    tx.append(ROLLUP, summaries)
-    tx.consolidate(ROLLUP, combine=add_up)
+    """Add summaries of uncounted readings to their stored buckets, inserting those that are new."""
+    tx.upsert(ROLLUP, summaries, resolve=add_up)
 
 
 def refresh_range(
@@ -77,57 +70,85 @@ def refresh_range(
     bounds = [ceil_instant(start, MINUTE) if start else None, intact_from(tx)]
     start = max(filter(None, bounds), default=None)
     end = floor_instant(end, MINUTE) if end else None
-    if not (start and end and start >= end):
-        _recompute(tx, tx.segments(READINGS, start, end), start, end)
+    if start and end and start >= end:
+        return
+    raw = tx.segments(READINGS, start, end)
+    in_range = partial(in_half_open_range, start=start, end=end)
+    _replace_buckets(tx, raw, tx.segments(ROLLUP, start, end), in_range)
+    inside = [
+        each
+        for each in raw
+        if not (start and each.starts_before(start)) and (not end or each.ends_by(end))
+    ]
+    tx.relabel(inside, counted=True)
 
 
 def refresh_by_policy(tx: Transaction, as_of: datetime, policy: RefreshPolicy) -> None:
-    """Refresh the policy's window. Readings that come too late for it wait for ``catch_up``."""
+    """Refresh the policy's window. Readings that come too late for it wait for ``catch_up``.
+
+    This runs every minute, so a rollup that was laid out only for reading first gets hourly chunks.
+    """
+    if tx.chunk_width(ROLLUP) > HOUR:
+        summaries = tx.read(ROLLUP)
+        tx.set_chunk_width(ROLLUP, HOUR)
+        tx.overwrite(ROLLUP, summaries)
     refresh_range(tx, *policy.window(as_of))
 
 
 def catch_up(tx: Transaction) -> None:
-    """Bring every stored reading that the rollup has not counted into it, whatever its age.
+    """Bring every stored reading that the rollup may lack into it, whatever its age.
 
     The manifest knows which segments are outstanding, so it does not matter when or by whom they
-    were written. Their summaries are added to the stored ones without reading older raw rows.
-    Only a chunk that was partly counted has to be recomputed.
+    were written. Of a chunk that has other rows too, only the minutes they span are recomputed.
     """
-    partly_counted = grouped(
-        each
-        for each in tx.segments(READINGS)
-        if each.summarised is Summarised.SOME and is_intact(tx, each)
+    outstanding = [each for each in tx.segments(READINGS) if not each.counted]
+    intact = [each for each in outstanding if is_intact(tx, each)]
+    has_older_rows = len(overlapping(tx.segments(READINGS), intact)) > len(intact)
+    wanted = _minutes_spanned(tx, intact) if has_older_rows else _any_time
+    _replace_buckets(tx, intact, tx.segments(ROLLUP), wanted)
+    tx.relabel(intact, counted=True)
+    if stragglers := [each for each in outstanding if not is_intact(tx, each)]:
+        claim_rollup(tx)
+        add_summaries(tx, summarise(tx.scan(READINGS, stragglers)))
+        tx.relabel(stragglers, counted=True)
+
+
+def recompute_chunks(tx: Transaction, changed: list[Segment]) -> None:
+    """Rebuild the buckets of the raw chunks that gained or lost the ``changed`` segments."""
+    _replace_buckets(tx, changed, tx.segments(ROLLUP), _any_time)
+    tx.relabel(overlapping(tx.segments(READINGS), changed), counted=True)
+
+
+def _any_time(_column: str) -> Column:
+    return F.lit(True)
+
+
+def _minutes_spanned(tx: Transaction, segments: list[Segment]) -> TimeFilter:
+    """From the first to the last minute of the segments' rows. Collects one range per chunk."""
+    minute = F.unix_micros(time_bucket(MINUTE, "time"))
+    per_chunk = tx.scan(READINGS, segments).groupBy("chunk_start")
+    ranges = per_chunk.agg(F.min(minute), F.max(minute) + micros(MINUTE)).drop("chunk_start")
+    condition = " OR ".join(
+        f"{{0}} >= timestamp_micros({start}) AND {{0}} < timestamp_micros({end})"
+        for start, end in ranges.collect()
     )
-    _recompute(tx, [each for each in tx.segments(READINGS) if each.chunk in partly_counted])
+    return lambda column: F.expr(condition.format(column))
 
-    if uncounted := [each for each in tx.segments(READINGS) if each.summarised is Summarised.NONE]:
-        add_summaries(tx, summarise(tx.scan(READINGS, uncounted)))
-        tx.relabel(uncounted, summarised=Summarised.ALL)
 
-
-def _recompute(
-    tx: Transaction, raw: list[Segment], start: datetime | None = None, end: datetime | None = None
+def _replace_buckets(
+    tx: Transaction, chunks: list[Segment], stored: list[Segment], wanted: TimeFilter
 ) -> None:
-    """Replace the buckets in the range that belong to ``raw``, which holds whole chunks."""
-    if not raw:
+    """Replace the ``wanted`` buckets of raw ``chunks`` in the ``stored`` part of the rollup."""
+    if not chunks:
         return
-    summaries = summarise(tx.scan(READINGS, raw).where(in_half_open_range("time", start, end)))
-    touched = [each for each in tx.segments(ROLLUP, start, end) if any(map(each.overlaps, raw))]
-    if touched:
-        in_range = in_half_open_range("bucket", start, end)
-        outdated = in_range & tx.in_chunks_of(READINGS, raw, "bucket")
-        kept = _summaries_in(tx, touched).where(~outdated).drop("chunk_start")
+    claim_rollup(tx)
+    raw = tx.scan(READINGS, overlapping(tx.segments(READINGS), chunks))
+    summaries = summarise(raw.where(wanted("time")))
+    if touched := overlapping(stored, chunks):
+        outdated = wanted("bucket") & tx.in_chunks_of(READINGS, chunks, "bucket")
+        kept = tx.scan(ROLLUP, touched).where(~outdated).drop("chunk_start")
         summaries = kept.unionByName(summaries)
-    tx.drop(touched)
-    tx.append(ROLLUP, summaries)
-
-    def counted_now(segment: Segment) -> Summarised:
-        cut = (start and segment.starts_before(start)) or (end and not segment.ends_by(end))
-        was_counted = segment.summarised is Summarised.ALL
-        return Summarised.SOME if cut and not was_counted else Summarised.ALL
-
-    for state, segments in grouped(raw, counted_now).items():
-        tx.relabel(segments, summarised=state)
+    tx.rewrite(ROLLUP, touched, summaries)
 
 
 def refresh_coarser_levels(
@@ -143,6 +164,5 @@ def refresh_coarser_levels(
         if touched := tx.segments(table, start, end):
             kept = tx.scan(table, touched).where(~in_half_open_range("bucket", start, end))
             summaries = kept.drop("chunk_start").unionByName(summaries)
-        tx.drop(touched)
-        tx.append(table, summaries)
+        tx.rewrite(table, touched, summaries)
         finer = table

@@ -1,83 +1,73 @@
 """Finding the routes that the fleet drives again and again, and the trips that stray from them.
 
-Trips are never compared in pairs. Those with the same start and destination form a *journey*.
-Its most typical trip defines a corridor, and the trips that stay in it are a route. The search
-repeats on the rest, as a journey may have several usual routes.
+A trip is the set of map cells that it passes. Min-hashes deal similar trips into common buckets,
+and each bucket puts forward its most typical trip. Every trip is compared with those few only,
+and follows the most typical one that takes the same path. No trips are compared all with all, and
+any number of routes may share their ends or their streets.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.geo import valid_position
+from fleetlake.functions.geo import great_circle_km, map_cell, valid_position
 from fleetlake.functions.times import bucket_number
 from fleetlake.operators.grid_graph import cell_number, neighbourhood
 from fleetlake.operators.joins import look_up
 from fleetlake.operators.runs import attach_runs
 from fleetlake.operators.trips import TRIP_GAP, trip_extents
-from fleetlake.storage.scratch import materialize
+from fleetlake.storage.scratch import discard, materialize
 
-_TRIP = ["vehicle_id", "start_time"]
-_JOURNEY = ["origin", "destination"]
+_BANDS, _HASHES_PER_BAND = 24, 3
+_COORDINATES = ("latitude", "longitude")
 
 
 @dataclass(frozen=True)
 class RouteRules:
     """What counts as a route.
 
-    A trip follows a route if ``min_path_share`` of its map cells are in or next to the route's.
-    A route recurs if at least ``min_trips`` trips and ``min_journey_share`` of its journey's trips
-    follow it. At 250 cells per degree a cell is about 400 metres wide.
+    Two trips take the same path if each has ``min_path_share`` of its map cells in or next to the
+    other's, in either direction. A route is a path of ``min_cells`` that ``min_trips`` take. At 250
+    cells per degree a cell is about 400 metres wide. A trip has strayed from a route if it shares
+    ``min_stray_share`` or both ends with it, and has not moved if it stays within ``parked_km``.
     """
 
     cells_per_degree: int = 250
     min_path_share: float = 0.8
+    min_stray_share: float = 0.5
     min_trips: int = 3
-    min_journey_share: float = 0.2
+    min_cells: int = 5
+    parked_km: float = 0.2
 
 
 def match_routes(readings: DataFrame, rules: RouteRules) -> DataFrame:
     """One row per trip, with its ``status`` and the route that it is measured against.
 
-    ``on_route`` trips follow ``route_id``, as do ``route_trips`` in all. An ``off_route`` trip
-    connects the same places as that route but has only ``path_share`` of its way in common with
-    it. A ``one_off`` trip connects places between which no route recurs.
+    ``on_route`` trips follow ``route_id``, as do ``route_trips`` in all. An ``off_route`` trip has
+    strayed from that route and has only ``path_share`` in common with it. A ``one_off`` trip is
+    like no route, and a ``stationary`` one never left its place.
     """
-    trips = materialize(_with_journey(materialize(trip_extents(readings)), rules))
-    cell = _cell(F.struct("latitude", "longitude"), rules).alias("cell")
-    visits = (
-        readings.where(valid_position())
-        .groupBy("vehicle_id", bucket_number(TRIP_GAP, "time"), cell)
-        .agg(F.min("time").alias("time"))
-    )
-    unmatched = materialize(
-        attach_runs(visits, trips.where(F.col("journey_trips") >= rules.min_trips))
-        .select(*_JOURNEY, "journey_trips", *_TRIP, "cell")
-        .distinct()
-    )
+    trips = materialize(_with_paths(readings, rules))
+    paths = trips.where(~F.col("stationary") & (F.size("cells") >= rules.min_cells))
+    candidates = materialize(_typical_neighbours(paths))
+    leaders = _leaders(_compared(candidates, paths), rules)
+    matches = materialize(_closest_routes(paths, candidates, leaders, rules))
 
     follows = F.col("path_share") >= rules.min_path_share
-    comparisons = []
-    # A pass takes at least min_journey_share of a journey's trips or ends its search.
-    while True:
-        comparisons.append(materialize(_compare_with_typical_trip(unmatched, rules)))
-        may_recur = comparisons[-1].where(~follows & _is_enough(F.col("other_trips"), rules))
-        if may_recur.isEmpty():
-            break
-        unmatched = materialize(unmatched.join(may_recur, _TRIP, "left_semi"))
-
-    closest = (
-        reduce(DataFrame.unionByName, comparisons)
-        .groupBy(_TRIP)
-        .agg(F.max(F.struct("path_share", "route_trips", "route_id")).alias("closest"))
-        .select(*_TRIP, "closest.*")
+    routes = matches.groupBy("model").agg(
+        F.xxhash64("model").alias("route_id"), F.count_if(follows).alias("route_trips")
     )
-    status = F.when(follows, "on_route").when(~follows, "off_route").otherwise("one_off")
-    return trips.join(closest, _TRIP, "left").select(
-        *_TRIP,
-        F.col("last.time").alias("end_time"),
+    status = (
+        F.when(follows, "on_route")
+        .when(~follows, "off_route")
+        .when(F.col("stationary"), "stationary")
+        .otherwise("one_off")
+    )
+    return trips.join(look_up(matches, routes, ["model"]), "trip", "left").select(
+        "trip.vehicle_id",
+        "trip.start_time",
+        "end_time",
         status.alias("status"),
         "route_id",
         "route_trips",
@@ -85,71 +75,130 @@ def match_routes(readings: DataFrame, rules: RouteRules) -> DataFrame:
     )
 
 
-def _cell(point: Column, rules: RouteRules) -> Column:
-    scaled = (F.floor(point[name] * rules.cells_per_degree) for name in ("latitude", "longitude"))
-    return cell_number(*scaled)
+def _with_paths(readings: DataFrame, rules: RouteRules) -> DataFrame:
+    """Each ``trip`` with its ``cells``, the cells of its two ``ends``, and whether it moved."""
 
+    def cell_of(point: Column) -> Column:
+        scaled = (point[name] * rules.cells_per_degree for name in _COORDINATES)
+        return cell_number(*map(F.floor, scaled))
 
-def _is_enough(trip_count: Column, rules: RouteRules) -> Column:
-    share = trip_count / F.col("journey_trips")
-    return (trip_count >= rules.min_trips) & (share >= rules.min_journey_share)
+    cell = cell_number(*map_cell(rules.cells_per_degree)).alias("cell")
+    visits = (
+        readings.where(valid_position())
+        .groupBy("vehicle_id", bucket_number(TRIP_GAP, "time"), cell)
+        .agg(F.min("time").alias("time"), *(F.min(name).alias(name) for name in _COORDINATES))
+    )
+    south_west, north_east = (
+        F.struct(*(bound(name).alias(name) for name in _COORDINATES)) for bound in (F.min, F.max)
+    )
+    across_km = great_circle_km(south_west, north_east).alias("across_km")
+    apart_km = great_circle_km(F.col("first"), F.col("last"))
+    return (
+        attach_runs(visits, materialize(trip_extents(readings)))
+        .groupBy("vehicle_id", "first", "last")
+        .agg(F.collect_set("cell").alias("cells"), across_km)
+        .select(
+            F.struct(F.col("first.time").alias("start_time"), "vehicle_id").alias("trip"),
+            F.col("last.time").alias("end_time"),
+            "cells",
+            F.array(cell_of(F.col("first")), cell_of(F.col("last"))).alias("ends"),
+            (F.greatest("across_km", apart_km) <= rules.parked_km).alias("stationary"),
+        )
+    )
 
 
-def _with_journey(runs: DataFrame, rules: RouteRules) -> DataFrame:
-    """Add each trip's ``origin`` and ``destination``, and how many trips share both.
+def _typical_neighbours(paths: DataFrame) -> DataFrame:
+    """``(trip, model, standing)``: the trip itself, and the most typical of each of its buckets.
 
-    An end moves to the busiest end cell around it, so a depot on a cell border is one place.
+    A trip's standing is how many trips its buckets hold, which is greatest on the usual path.
     """
-    trips = runs.select(
-        "vehicle_id",
-        F.col("first.time").alias("start_time"),
-        "first",
-        "last",
-        _cell(F.col("first"), rules).alias("first_cell"),
-        _cell(F.col("last"), rules).alias("last_cell"),
-    )
-    places = materialize(
-        trips.select(F.explode(F.array("first_cell", "last_cell")).alias("place"))
-        .groupBy("place")
-        .count()
-        .withColumn("cell", F.explode(neighbourhood(F.col("place"))))
-        .groupBy("cell")
-        .agg(F.max_by("place", F.struct("count", "place")).alias("place"))
-    )
-    placed = trips.join(places.toDF("first_cell", "origin"), "first_cell").join(
-        places.toDF("last_cell", "destination"), "last_cell"
+
+    def band(number: Column) -> Column:
+        def min_hash(row: int) -> Column:
+            seed = number * _HASHES_PER_BAND + row
+            return F.array_min(F.transform("cells", lambda cell: F.xxhash64(seed, cell)))
+
+        return F.xxhash64(*map(min_hash, range(_HASHES_PER_BAND)))
+
+    buckets = F.transform(F.lit(list(range(_BANDS))), band)
+    dealt = materialize(paths.select("trip", F.explode(buckets).alias("bucket")))
+    crowds = look_up(dealt, dealt.groupBy("bucket").count(), ["bucket"])
+    standings = materialize(crowds.groupBy("trip").agg(F.sum("count").alias("standing")))
+    ranked = F.struct("standing", F.col("trip").alias("model"))
+    nominees = dealt.join(standings, "trip").groupBy("bucket").agg(F.max(ranked).alias("best"))
+    offered = look_up(dealt, nominees, ["bucket"]).select("trip", "best")
+    return offered.union(standings.select("trip", ranked)).distinct().select("trip", "best.*")
+
+
+def _compared(pairs: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add to ``(trip, model)`` the lesser share that either has of its cells near the other's."""
+
+    def share(cells: str, other: str) -> Column:
+        corridor = F.flatten(F.transform(other, neighbourhood))
+        return F.size(F.array_intersect(cells, corridor)) / F.size(cells)
+
+    cells = paths.select("trip", "cells")
+    both = pairs.join(cells, "trip").join(cells.toDF("model", "model_cells"), "model")
+    mutual = F.least(share("cells", "model_cells"), share("model_cells", "cells"))
+    return both.withColumn("path_share", mutual).drop("cells", "model_cells")
+
+
+def _leaders(compared: DataFrame, rules: RouteRules) -> DataFrame:
+    """``(trip, model)``: where a trip ends up by following ever more typical like trips."""
+    leaders = materialize(
+        compared.where(F.col("path_share") >= rules.min_path_share)
+        .groupBy("trip")
+        .agg(F.max(F.struct("standing", "model"))["model"].alias("model"))
     )
-    journeys = placed.groupBy(_JOURNEY).agg(F.count("*").alias("journey_trips"))
-    return look_up(placed, journeys, _JOURNEY).drop("first_cell", "last_cell")
-
-
-def _compare_with_typical_trip(trip_cells: DataFrame, rules: RouteRules) -> DataFrame:
-    """Each trip's ``path_share`` in its journey's main corridor, where that is a route."""
-    journey_cell = [*_JOURNEY, "cell"]
-    # The mean of logarithms keeps a short trip from winning by its much-visited ends alone.
-    typical = (
-        look_up(trip_cells, trip_cells.groupBy(journey_cell).count(), journey_cell)
-        .groupBy(*_JOURNEY, *_TRIP)
-        .agg(F.avg(F.log("count").cast("decimal(12,9)")).alias("popularity"))
-        .groupBy(_JOURNEY)
-        .agg(F.max(F.struct("popularity", *_TRIP)).alias("trip"))
-        .select("trip.*")
+    while True:
+        onward = leaders.join(leaders.toDF("model", "next"), "model")
+        if onward.where(F.col("next") != F.col("model")).isEmpty():
+            return leaders
+        shortened = materialize(onward.select("trip", F.col("next").alias("model")))
+        discard(leaders)
+        leaders = shortened
+
+
+def _closest_routes(
+    paths: DataFrame, candidates: DataFrame, leaders: DataFrame, rules: RouteRules
+) -> DataFrame:
+    """``(trip, model, path_share)`` of the trips that follow a route or have strayed from one.
+
+    A route is a leader whose own path enough trips take. The other trips are held against the
+    routes of their neighbours, and against one between the same ends.
+    """
+    share = F.col("path_share")
+    following = materialize(_compared(leaders, paths).where(share >= rules.min_path_share))
+    routes = materialize(following.groupBy("model").count().where(f"count >= {rules.min_trips}"))
+    members = following.join(routes, "model", "left_semi")
+
+    nearby = candidates.join(leaders.toDF("model", "leader"), "model").select(
+        "trip", F.col("leader").alias("model"), F.lit(False).alias("same_ends")
     )
-    corridor = (
-        trip_cells.join(typical, _TRIP, "left_semi")
-        .select(*_JOURNEY, F.explode(neighbourhood(F.col("cell"))).alias("cell"))
+    others = (
+        nearby.join(routes, "model", "left_semi")
+        .unionByName(_routes_between_ends(paths, routes))
         .distinct()
-        .withColumn("inside", F.lit(True))
+        .join(members, "trip", "left_anti")
     )
-    shares = materialize(
-        look_up(trip_cells, corridor, journey_cell, "left")
-        .groupBy(*_JOURNEY, "journey_trips", *_TRIP)
-        .agg((F.count("inside") / F.count("*")).alias("path_share"))
+    strays = _compared(others, paths).where(F.col("same_ends") | (share >= rules.min_stray_share))
+    return (
+        members.unionByName(strays.drop("same_ends"))
+        .groupBy("trip")
+        .agg(F.max(F.struct(share, "model")).alias("closest"))
+        .select("trip", "closest.*")
     )
-    follows = F.col("path_share") >= rules.min_path_share
-    routes = shares.groupBy(_JOURNEY).agg(
-        F.xxhash64(F.min(F.when(follows, F.struct("start_time", "vehicle_id")))).alias("route_id"),
-        F.count_if(follows).alias("route_trips"),
-        F.count_if(~follows).alias("other_trips"),
+
+
+def _routes_between_ends(paths: DataFrame, routes: DataFrame) -> DataFrame:
+    """``(trip, model, same_ends)``: the busiest route whose ends are in or next to the trip's."""
+    one, other = (F.explode(neighbourhood(F.col("ends")[side])) for side in (0, 1))
+    busiest = (
+        routes.join(paths.withColumnRenamed("trip", "model"), "model")
+        .withColumn("one", one)
+        .withColumn("other", other)
+        .groupBy(F.sort_array(F.array("one", "other")).alias("ends"))
+        .agg(F.max(F.struct("count", "model"))["model"].alias("model"))
     )
-    return look_up(shares, routes, _JOURNEY).where(_is_enough(F.col("route_trips"), rules))
+    journeys = paths.select("trip", F.sort_array("ends").alias("ends"))
+    return look_up(journeys, busiest, ["ends"]).drop("ends").withColumn("same_ends", F.lit(True))

@@ -1,18 +1,26 @@
 """Health reports over a store's catalog, and users' own SQL."""
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.times import MINUTE
 from fleetlake.operators import catalog
 from fleetlake.operators.compaction import compact_aged
+from fleetlake.operators.ingest import append_readings
 from fleetlake.operators.inventory import store_catalog
+from fleetlake.operators.refresh import catch_up
 from fleetlake.operators.requests import chunks_per_request
-from fleetlake.operators.views import register_views
-from fleetlake.plans.steps import AS_OF, POLICIES, store_with_rollup
+from fleetlake.operators.retention import drop_expired
+from fleetlake.operators.views import SqlSession
+from fleetlake.plans.steps import AS_OF, POLICIES, begin_filling, store_with_rollup
 from fleetlake.sources.exports import read_table, read_telemetry
-from fleetlake.storage.tables import READINGS
+from fleetlake.storage.store import Store
+from fleetlake.storage.tables import READINGS, Table
+from fleetlake.storage.transaction import Transaction
 
 # The last day hour by hour, as the readings, the rollup and the catalog each see it.
 HOURLY_OVERVIEW = """
@@ -20,11 +28,13 @@ HOURLY_OVERVIEW = """
         SELECT time_bucket(INTERVAL '1' HOUR, time) AS hour_start,
                count(*) AS readings,
                count(DISTINCT vehicle_id) AS vehicles
-        FROM readings_between(:as_of - INTERVAL '24' HOUR, :as_of)
+        FROM vehicle_telemetry
+        WHERE time BETWEEN :as_of - INTERVAL '24' HOUR AND :as_of
         GROUP BY hour_start
     ), rolled_up AS (
         SELECT time_bucket(INTERVAL '1' HOUR, bucket) AS hour_start, max(max_speed) AS max_speed
-        FROM rollup_between(:as_of - INTERVAL '24' HOUR, :as_of)
+        FROM telemetry_1min
+        WHERE bucket BETWEEN :as_of - INTERVAL '24' HOUR AND :as_of
         GROUP BY hour_start
     ), stored AS (
         SELECT range_start AS hour_start, sum(total_bytes) AS total_bytes
@@ -36,6 +46,19 @@ HOURLY_OVERVIEW = """
     FROM raw LEFT JOIN rolled_up USING (hour_start) LEFT JOIN stored USING (hour_start)
 """
 
+_PER_VEHICLE = "SELECT vehicle_id, count(*) AS readings, max(speed_kph) AS max_speed"
+VEHICLE_TOTALS = {
+    "recent": f"""
+        {_PER_VEHICLE} FROM vehicle_telemetry
+        WHERE time > :as_of - INTERVAL '30' MINUTE GROUP BY vehicle_id
+    """,
+    "raw": f"{_PER_VEHICLE} FROM vehicle_telemetry GROUP BY vehicle_id",
+    "rollup": """
+        SELECT vehicle_id, sum(reading_count) AS readings, max(max_speed) AS max_speed
+        FROM telemetry_1min GROUP BY vehicle_id
+    """,
+}
+
 
 def _read_catalog(spark: SparkSession, data_dir: str) -> catalog.Catalog:
     return catalog.Catalog(
@@ -114,8 +137,53 @@ def adhoc_sql_views(
 ) -> DataFrame:
     """Expose the readings, the rollup and the catalog by name, and run ``statement`` on them.
 
-    The views stay registered in the session. The statement can use the clock as ``:as_of``.
+    The statement can use the clock as ``:as_of``.
     """
     store = store_with_rollup(read_telemetry(spark, data_dir), root)
-    register_views(store.snapshot(), _read_catalog(spark, data_dir))
-    return spark.sql(statement, {"as_of": as_of})
+    session = SqlSession(store, _read_catalog(spark, data_dir))
+    return session.query(statement, {"as_of": as_of}).rows
+
+
+def live_sql_session(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    as_of: datetime = AS_OF,
+    statements: Mapping[str, str] = VEHICLE_TOTALS,
+) -> DataFrame:
+    """Ask the same SQL after two deliveries, compaction and retention, in one open session.
+
+    The ``statements`` must agree in their columns. Each stage's answers are kept in the store.
+    """
+    readings, store = read_telemetry(spark, data_dir), Store(spark, root)
+    session, cut = SqlSession(store), as_of - 15 * MINUTE
+    came_first = F.col("received_at") <= F.lit(cut)
+
+    def deliver(tx: Transaction, rows: DataFrame) -> None:
+        append_readings(tx, rows)
+        catch_up(tx)
+
+    def answers(stage: int) -> DataFrame:
+        def answer(name: str) -> DataFrame:
+            rows = session.query(statements[name], {"as_of": as_of}).rows
+            return rows.select(F.lit(stage).alias("stage"), F.lit(name).alias("statement"), "*")
+
+        return reduce(DataFrame.unionByName, map(answer, statements))
+
+    changes = [
+        lambda tx: deliver(tx, readings.where(came_first)),
+        lambda tx: deliver(tx, readings.where(~came_first)),
+        lambda tx: compact_aged(tx, as_of, POLICIES.compact_after),
+        lambda tx: drop_expired(tx, as_of, POLICIES.drop_after),
+    ]
+    kept = Table("sql_answers", answers(0).schema)
+    for stage, change in enumerate(changes, start=1):
+        with store.transaction() as tx:
+            begin_filling(tx, READINGS, readings, f"two stages, cut at {cut}")
+            if tx.first_time(f"stage/{stage}"):
+                change(tx)
+        with store.transaction() as tx:
+            if tx.first_time(f"answers/{stage}"):
+                tx.append(kept, answers(stage))
+    return store.read(kept)

@@ -111,3 +111,14 @@ ADHOC_SQL_VIEWS = f"""
     )
     SELECT * FROM hours LEFT JOIN sizes USING (hour_start) WHERE readings > 0
 """
+
+LIVE_SQL_SESSION = f"""
+    SELECT stage::INTEGER AS stage, statement, vehicle_id,
+           count(*) AS readings, max(speed_kph) AS max_speed
+    FROM vehicle_telemetry, range(1, 5) stages(stage),
+         (VALUES ('recent'), ('raw'), ('rollup')) statements(statement)
+    WHERE (stage > 1 OR received_at <= {sql.AS_OF} - INTERVAL 15 MINUTE)
+      AND (statement <> 'recent' OR time > {sql.AS_OF} - INTERVAL 30 MINUTE)
+      AND (statement <> 'raw' OR stage < 4 OR NOT {sql.IS_EXPIRED})
+    GROUP BY ALL
+"""

@@ -11,7 +11,7 @@ from fleetlake.operators.conform import audit_loads, normalize
 from fleetlake.operators.ingest import quarantine_messages
 from fleetlake.plans.steps import AS_OF
 from fleetlake.schemas import READING_COLUMNS
-from fleetlake.sources.exports import FILES_PER_BATCH, read_history, read_table, stream_table
+from fleetlake.sources.exports import BYTES_PER_BATCH, read_history, read_table, stream_table
 from fleetlake.storage.store import Store
 from fleetlake.storage.tables import PANELS, QUARANTINE, READINGS, ROLLUP
 from fleetlake.streaming.ingest import start_ingest
@@ -48,11 +48,11 @@ def stream_ingest(
     data_dir: str,
     *,
     root: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Stream in the feed, each message once and bad ones aside, and return the stored readings."""
     store = Store(spark, root)
-    feed = stream_table(spark, data_dir, "telemetry_messages", files_per_batch)
+    feed = stream_table(spark, data_dir, "telemetry_messages", bytes_per_batch)
     start_ingest(feed, store, every=None).awaitTermination()
     return store.snapshot().read(READINGS).select("message_id", *READING_COLUMNS, "chunk_start")
 
@@ -72,11 +72,11 @@ def backfill_then_stream(
     root: str | None = None,
     as_of: datetime = AS_OF,
     backfill_hours: int = 4,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Seed some history, switch to the feed, and count each source's rows per chunk and vehicle."""
     store = Store(spark, root)
-    application.ingest(store, data_dir, as_of, backfill_hours, files_per_batch)
+    application.ingest(store, data_dir, as_of, backfill_hours, bytes_per_batch)
     stored = store.snapshot().read(READINGS)
     return stored.groupBy("chunk_start", "vehicle_id").agg(
         F.count("load_id").alias("backfilled"),

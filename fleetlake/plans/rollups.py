@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import (
-    DAY,
     HOUR,
     MICROSECOND,
     MINUTE,
@@ -16,13 +15,13 @@ from fleetlake.functions.times import (
     time_bucket,
     within,
 )
+from fleetlake.operators.clocks import repair_clocks
 from fleetlake.operators.ingest import append_readings, backfill
 from fleetlake.operators.inventory import has_raw_chunk
 from fleetlake.operators.refresh import (
     COARSER_LEVELS,
     catch_up,
     read_rollup,
-    read_summaries,
     refresh_by_policy,
     refresh_coarser_levels,
     refresh_range,
@@ -36,11 +35,18 @@ from fleetlake.operators.rollup import (
     rollup_readings,
 )
 from fleetlake.operators.sizing import compare_refresh_windows
-from fleetlake.plans.steps import AS_OF, POLICIES, store_readings, store_rollup, store_with_rollup
+from fleetlake.plans.steps import (
+    AS_OF,
+    POLICIES,
+    begin_filling,
+    store_readings,
+    store_rollup,
+    store_with_rollup,
+)
 from fleetlake.policies import RefreshPolicy
 from fleetlake.sources.exports import read_history, read_telemetry
 from fleetlake.storage.store import Store
-from fleetlake.storage.tables import READINGS
+from fleetlake.storage.tables import READINGS, ROLLUP
 
 
 def rollup_1min(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
@@ -80,8 +86,9 @@ def rollup_refresh(
 ) -> DataFrame:
     """Recompute ``[start, end)`` of a rollup that was built at ``built_at``; return all of it."""
     readings = read_telemetry(spark, data_dir)
-    store = store_rollup(readings.where(F.col("received_at") < F.lit(built_at)), root)
-    store_readings(readings, store.root, DAY)
+    known = readings.where(F.col("received_at") < F.lit(built_at))
+    store = store_rollup(known, root, HOUR, f"the arrivals before {built_at}")
+    store_readings(readings, store.root)
     with store.transaction() as tx:
         refresh_range(tx, start, end)
     return read_rollup(store.snapshot())
@@ -104,6 +111,7 @@ def rollup_refresh_policy(
         arrivals = in_half_open_range("received_at", arrived_until, clock + MICROSECOND)
         arrived_until = clock + MICROSECOND
         with store.transaction() as tx:
+            begin_filling(tx, READINGS, readings, f"{runs} deliveries until {as_of}")
             if tx.first_time(f"refresh/{clock.isoformat()}"):
                 append_readings(tx, readings.where(arrivals))
                 refresh_by_policy(tx, clock, policy)
@@ -146,7 +154,7 @@ def rollup_reconcile(
     on_time = within(POLICIES.refresh.start_offset, "time", "received_at")
     closed = F.col("time") < F.lit(floor_instant(as_of - POLICIES.refresh.end_offset, MINUTE))
     retained = F.col("time") >= F.lit(floor_instant(as_of - POLICIES.drop_after, HOUR))
-    store = store_rollup(readings.where(on_time & closed), root)
+    store = store_rollup(readings.where(on_time & closed), root, part=f"the punctual by {as_of}")
     return reconcile(readings.where(retained), read_rollup(store.snapshot()))
 
 
@@ -166,7 +174,7 @@ def rollup_after_retention(
         refresh_range(tx)
     snapshot = store.snapshot()
     raw_available = has_raw_chunk(snapshot, "bucket").alias("raw_available")
-    return finish(read_summaries(snapshot), raw_available)
+    return finish(snapshot.read(ROLLUP), raw_available)
 
 
 def backfill_rollup_repair(
@@ -186,3 +194,18 @@ def backfill_rollup_repair(
         .withColumn("repaired", F.lit(True))
     )
     return read_rollup(store.snapshot()).join(repaired, ROLLUP_KEY, "left").fillna(False)
+
+
+def clock_skew_repair(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """Move readings from wrong clocks to their right time, and return the repaired rollup."""
+    store = store_with_rollup(read_telemetry(spark, data_dir), root)
+    with store.transaction() as tx:
+        repair_clocks(tx)
+    moved = (
+        store.read(READINGS)
+        .where(F.col("original_time").isNotNull())
+        .groupBy(time_bucket(MINUTE, "time").alias("bucket"), "vehicle_id")
+        .agg(F.count("*").alias("moved_readings"))
+    )
+    repaired = read_rollup(store.snapshot()).join(moved, ROLLUP_KEY, "left")
+    return repaired.fillna(0, ["moved_readings"])

@@ -74,3 +74,18 @@ REFRESH_WINDOW_REVIEW = f"""
            coalesce(sum(times), 0)::BIGINT AS rows_read
     FROM offsets LEFT JOIN reads USING (minutes) GROUP BY minutes
 """
+
+_MISDATED_POINTS = """
+    SELECT vehicle_id, time, epoch_us(min(received_at)) - epoch_us(time) AS lag_micros
+    FROM vehicle_telemetry GROUP BY vehicle_id, time
+    HAVING lag_micros < -60000000 OR time < TIMESTAMPTZ '2000-01-01 00:00:00+00'
+"""
+CLOCK_SKEW_REPAIR = f"""
+    WITH shifts AS (
+        SELECT vehicle_id, time, min(lag_micros) OVER (PARTITION BY vehicle_id, run) AS shift
+        FROM ({sql.numbered_runs(_MISDATED_POINTS, 60)})
+    )
+    SELECT date_trunc('minute', time + to_microseconds(coalesce(shift, 0))) AS bucket, vehicle_id,
+           {sql.ROLLUP_FIGURES}, count(shift) AS moved_readings
+    FROM vehicle_telemetry LEFT JOIN shifts USING (vehicle_id, time) GROUP BY ALL
+"""

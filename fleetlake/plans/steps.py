@@ -6,35 +6,58 @@ from pyspark.sql import DataFrame
 
 from fleetlake.functions.times import DAY, HOUR
 from fleetlake.operators.ingest import append_readings
-from fleetlake.operators.refresh import catch_up
+from fleetlake.operators.refresh import catch_up, claim_rollup
 from fleetlake.operators.rollup import summarise
 from fleetlake.policies import Policies
+from fleetlake.sources.exports import claim_input
 from fleetlake.storage.store import Store
-from fleetlake.storage.tables import READINGS, ROLLUP
+from fleetlake.storage.tables import READINGS, ROLLUP, Table
+from fleetlake.storage.transaction import Transaction
 
 # The jobs' default clock: the instant at which the fleet's export was cut.
 AS_OF = datetime(2025, 3, 11, 12, 0, 30, tzinfo=timezone.utc)
 
 POLICIES = Policies()
 
+_WHOLE_INPUT = "the whole input"
+
+
+def begin_filling(
+    tx: Transaction, table: Table, readings: DataFrame, part: str = _WHOLE_INPUT
+) -> bool:
+    """Note that ``table`` is filled with this ``part`` of the input; false if it has been already.
+
+    A store that holds other input, or another part of it, is refused. A job can so be run again
+    on its store, but no input is ever ignored or stored twice.
+    """
+    claim_input(tx, readings)
+    first_time = tx.claim(f"the content of {table.name}", part)
+    if first_time and tx.segments(table):
+        raise ValueError(f"{table.name} in {tx.root} holds rows from elsewhere; use a new store")
+    return first_time
+
 
 def store_readings(readings: DataFrame, root: str | None, chunk_width: timedelta = HOUR) -> Store:
     """A store whose readings table starts out with ``readings``; they are written only once."""
     store = Store(readings.sparkSession, root)
     with store.transaction() as tx:
-        tx.create(READINGS, chunk_width)
-        append_readings(tx, readings, delivery="first")
+        if begin_filling(tx, READINGS, readings):
+            tx.create(READINGS, chunk_width)
+            append_readings(tx, readings)
     return store
 
 
-def store_rollup(readings: DataFrame, root: str | None, chunk_width: timedelta = DAY) -> Store:
+def store_rollup(
+    readings: DataFrame, root: str | None, chunk_width: timedelta = DAY, part: str = _WHOLE_INPUT
+) -> Store:
     """A store whose minute rollup starts out as that of ``readings``; it is built only once.
 
-    Daily chunks suit a rollup that is mostly read. Choose hourly ones to refresh it every minute.
+    Daily chunks suit a rollup that is only read. The refresh policy turns them into hourly ones.
     """
     store = Store(readings.sparkSession, root)
     with store.transaction() as tx:
-        if not tx.segments(ROLLUP):
+        if begin_filling(tx, ROLLUP, readings, part):
+            claim_rollup(tx)
             tx.create(ROLLUP, chunk_width)
             tx.append(ROLLUP, summarise(readings))
     return store
@@ -44,6 +67,7 @@ def store_with_rollup(readings: DataFrame, root: str | None) -> Store:
     """A store with ``readings`` in hourly chunks and a rollup that has counted all stored rows."""
     store = store_readings(readings, root)
     with store.transaction() as tx:
-        tx.create(ROLLUP, DAY)
+        if not tx.segments(ROLLUP):
+            begin_filling(tx, ROLLUP, readings)
         catch_up(tx)
     return store

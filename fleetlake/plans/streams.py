@@ -4,6 +4,7 @@ Most take the export's files as they come. Those for which the order of arrival
 readings by ``received_at``, one batch per ``period``.
 """
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.times import DAY, MINUTE
 from fleetlake.operators.refresh import read_rollup
-from fleetlake.plans.steps import AS_OF
-from fleetlake.sources.exports import FILES_PER_BATCH, read_telemetry, stream_table
+from fleetlake.plans.steps import AS_OF, begin_filling
+from fleetlake.sources.exports import BYTES_PER_BATCH, read_telemetry, stream_table
 from fleetlake.sources.replay import replay
 from fleetlake.storage.store import Store
-from fleetlake.storage.tables import PANELS, ROLLUP
+from fleetlake.storage.tables import PANELS, READINGS
 from fleetlake.streaming.alerts import ALERTS, start_low_fuel_alerts
+from fleetlake.streaming.backlog import drain_backlog
 from fleetlake.streaming.counts import SLIDING_COUNTS, start_sliding_counts
 from fleetlake.streaming.panels import start_panels
 from fleetlake.streaming.rollup import start_future_readings, start_rollup, start_watermarked_rollup
@@ -24,6 +26,9 @@ from fleetlake.streaming.sessions import SESSIONS, start_sessions
 from fleetlake.streaming.sink import state_sized_for
 from fleetlake.streaming.vehicle_state import VEHICLE_STATE, start_vehicle_state
 
+MIN_BACKLOG_RATE = 500
+BACKLOG_SECONDS = 10
+
 
 def stream_panels(
     spark: SparkSession,
@@ -31,11 +36,13 @@ def stream_panels(
     *,
     root: str | None = None,
     as_of: datetime = AS_OF,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Keep the readings, the rollup and the four dashboard panels current; return the panels."""
     store = Store(spark, root)
-    readings = stream_table(spark, data_dir, "vehicle_telemetry", files_per_batch)
+    with store.transaction() as tx:
+        tx.claim(f"the content of {READINGS.name}", "a stream of the input's files")
+    readings = stream_table(spark, data_dir, "vehicle_telemetry", bytes_per_batch)
     start_panels(readings, store, clock=lambda: as_of, every=None).awaitTermination()
     return store.read(PANELS)
 
@@ -45,11 +52,11 @@ def stream_vehicle_state(
     data_dir: str,
     *,
     root: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Keep a table of every vehicle's last known speed, fuel, temperature and position."""
     store = Store(spark, root)
-    readings = stream_table(spark, data_dir, "vehicle_telemetry", files_per_batch)
+    readings = stream_table(spark, data_dir, "vehicle_telemetry", bytes_per_batch)
     with state_sized_for(read_telemetry(spark, data_dir)):
         start_vehicle_state(readings, store, every=None).awaitTermination()
     return store.read(VEHICLE_STATE)
@@ -60,11 +67,11 @@ def stream_sliding_counts(
     data_dir: str,
     *,
     root: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Keep the history of the five-minute ingest counter, advanced every minute."""
     store = Store(spark, root)
-    readings = stream_table(spark, data_dir, "vehicle_telemetry", files_per_batch)
+    readings = stream_table(spark, data_dir, "vehicle_telemetry", bytes_per_batch)
     start_sliding_counts(readings, store, every=None).awaitTermination()
     return store.read(SLIDING_COUNTS)
 
@@ -74,11 +81,11 @@ def stream_activity_sessions(
     data_dir: str,
     *,
     root: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Keep each vehicle's periods of activity, which end after five minutes of silence."""
     store = Store(spark, root)
-    readings = stream_table(spark, data_dir, "vehicle_telemetry", files_per_batch)
+    readings = stream_table(spark, data_dir, "vehicle_telemetry", bytes_per_batch)
     start_sessions(readings, store, every=None).awaitTermination()
     return store.read(SESSIONS)
 
@@ -88,12 +95,11 @@ def stream_rollup(
 ) -> DataFrame:
     """Maintain the minute rollup batch by batch, absorbing readings however late."""
     store = Store(spark, root)
-    store.create(ROLLUP, DAY)
 
     def start(readings: DataFrame) -> list[StreamingQuery]:
         return [start_rollup(readings, store, every=None)]
 
-    replay(read_telemetry(spark, data_dir), store, period, start)
+    replay(read_telemetry(spark, data_dir), store, "the rollup", period, start)
     return read_rollup(store.snapshot())
 
 
@@ -107,7 +113,6 @@ def stream_rollup_watermark(
 ) -> DataFrame:
     """Maintain the minute rollup with bounded state, closing buckets ``lateness`` behind."""
     store = Store(spark, root)
-    store.create(ROLLUP, DAY)
 
     def start(readings: DataFrame) -> list[StreamingQuery]:
         return [
@@ -117,7 +122,7 @@ def stream_rollup_watermark(
 
     history = read_telemetry(spark, data_dir)
     with state_sized_for(history):
-        replay(history, store, period, start)
+        replay(history, store, "the watermarked rollup", period, start)
     return read_rollup(store.snapshot())
 
 
@@ -130,5 +135,25 @@ def stream_low_fuel_crossings(
     def start(readings: DataFrame) -> list[StreamingQuery]:
         return [start_low_fuel_alerts(readings, store, every=None)]
 
-    replay(read_telemetry(spark, data_dir), store, period, start)
+    replay(read_telemetry(spark, data_dir), store, "alerts", period, start)
     return store.read(ALERTS)
+
+
+def stream_backlog_drain(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    rows_per_second: int | None = None,
+) -> DataFrame:
+    """Work off a backlog at a set rate, oldest arrivals first, and return the stored readings.
+
+    By default the rate clears it in ten batches, and is at least 500 rows a second.
+    """
+    backlog, store = read_telemetry(spark, data_dir), Store(spark, root)
+    if rows_per_second is None:
+        rows_per_second = max(MIN_BACKLOG_RATE, math.ceil(backlog.count() / BACKLOG_SECONDS))
+    with store.transaction() as tx:
+        begin_filling(tx, READINGS, backlog, "a drained backlog")
+    drain_backlog(backlog, store, rows_per_second)
+    return store.snapshot().read(READINGS).select("batch_no", *backlog.columns, "chunk_start")

@@ -1,26 +1,35 @@
 """Writing, reading and maintaining the readings table."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import application
-from fleetlake.functions.times import DAY, HOUR, MICROSECOND, MINUTE, shifted, time_bucket
+from fleetlake.functions.times import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    in_half_open_range,
+    shifted,
+    time_bucket,
+)
 from fleetlake.operators import compaction
 from fleetlake.operators.ingest import append_readings
 from fleetlake.operators.inventory import is_compressed, readings_by_tier
 from fleetlake.operators.latest import CURRENT_READINGS, merge_delivery
-from fleetlake.operators.refresh import read_summaries
+from fleetlake.operators.reclaim import UPKEEP_REPORT, reclaim_space
 from fleetlake.operators.retention import drop_expired
 from fleetlake.operators.sizing import compare_chunk_widths
-from fleetlake.plans.steps import AS_OF, POLICIES, store_readings, store_rollup
+from fleetlake.plans.steps import AS_OF, POLICIES, begin_filling, store_readings, store_rollup
 from fleetlake.policies import Policies
 from fleetlake.schemas import READING_COLUMNS
 from fleetlake.sources.exports import read_telemetry
 from fleetlake.sources.replay import deliveries
 from fleetlake.storage.store import Store
-from fleetlake.storage.tables import COMPACTION_LOG, READINGS, RETENTION_LOG
+from fleetlake.storage.tables import COMPACTION_LOG, READINGS, RETENTION_LOG, ROLLUP
 
 
 def _readings_with_state(store: Store) -> DataFrame:
@@ -72,7 +81,8 @@ def telemetry_scan(
     came_first = F.col("received_at") < F.lit(compacted_at)
     store = Store(spark, root)
     with store.transaction() as tx:
-        if append_readings(tx, readings.where(came_first), delivery="first"):
+        if begin_filling(tx, READINGS, readings, f"two deliveries, cut at {compacted_at}"):
+            append_readings(tx, readings.where(came_first))
             compaction.compact_chunks(tx, compacted_at)
     with store.transaction() as tx:
         append_readings(tx, readings.where(~came_first), delivery="later")
@@ -146,15 +156,15 @@ def maintenance_cycle(
     """
     readings = read_telemetry(spark, data_dir)
     store = store_readings(readings, root)
-    known_to_rollup = F.col("received_at") <= F.lit(as_of - rollup_age)
-    store_rollup(readings.where(known_to_rollup), store.root, HOUR)
+    known = readings.where(F.col("received_at") <= F.lit(as_of - rollup_age))
+    store_rollup(known, store.root, HOUR, f"the arrivals until {as_of - rollup_age}")
     application.maintain(store, as_of, policies)
 
     snapshot = store.snapshot()
     raw = snapshot.read(READINGS).groupBy("chunk_start").agg(F.count("*").alias("raw_rows"))
     dropped = store.read(RETENTION_LOG).select(F.col("range_start").alias("chunk_start")).distinct()
     rolled_up = (
-        read_summaries(snapshot)
+        snapshot.read(ROLLUP)
         .groupBy("chunk_start")
         .agg(F.count("*").alias("rollup_rows"), F.sum("reading_count").alias("rollup_readings"))
     )
@@ -171,6 +181,29 @@ def maintenance_cycle(
     )
 
 
+def scheduled_space_reclaim(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    run_times: Sequence[datetime] = (AS_OF - DAY, AS_OF, AS_OF + DAY),
+    compact_after: timedelta = POLICIES.compact_after,
+    drop_after: timedelta = POLICIES.drop_after,
+) -> DataFrame:
+    """Store new arrivals, expire and compact at each run time, and measure the files left."""
+    readings, store = read_telemetry(spark, data_dir), Store(spark, root)
+    for run_at in sorted(run_times):
+        with store.transaction() as tx:
+            begin_filling(tx, READINGS, readings, "the arrivals up to the last upkeep")
+            delivered = tx.mark("delivered_before")
+            start, end = delivered and datetime.fromisoformat(delivered), run_at + MICROSECOND
+            if not start or start < end:
+                append_readings(tx, readings.where(in_half_open_range("received_at", start, end)))
+                tx.set_mark("delivered_before", end.isoformat())
+        reclaim_space(store, run_at, compact_after, drop_after)
+    return store.read(UPKEEP_REPORT).withColumnRenamed("range_start", "chunk_start")
+
+
 def rechunk_table(
     spark: SparkSession,
     data_dir: str,

@@ -84,3 +84,20 @@ CHUNK_WIDTH_REVIEW = f"""
            sum(if(chunk_end > {sql.AS_OF} - INTERVAL 7 DAY, old_rows, 0))::BIGINT AS overdue_rows
     FROM widths LEFT JOIN placed USING (width_hours) GROUP BY width_hours
 """
+
+SCHEDULED_SPACE_RECLAIM_ROWS = f"""
+    WITH present AS (
+        SELECT run_at, {sql.HOUR} AS chunk_start, chunk_start + INTERVAL 1 HOUR AS chunk_end,
+               days > -1 AND received_at <= run_at - INTERVAL 1 DAY AS was_there
+        FROM vehicle_telemetry,
+             (SELECT days, {sql.AS_OF} + to_days(days::INTEGER) AS run_at FROM range(-1, 2) t(days))
+        WHERE received_at <= run_at AND NOT (was_there AND chunk_end <= run_at - INTERVAL 8 DAY)
+    )
+    SELECT run_at, chunk_start,
+           CASE WHEN chunk_end <= run_at - INTERVAL 7 DAY THEN 'dropped'
+                WHEN chunk_end > run_at - INTERVAL 1 HOUR THEN 'kept'
+                WHEN bool_and(was_there) AND chunk_end <= run_at - INTERVAL 25 HOUR THEN 'kept'
+                ELSE 'compacted' END AS action,
+           count(*) AS rows_before, if(action = 'dropped', 0, count(*)) AS rows_on_disk
+    FROM present GROUP BY run_at, chunk_start, chunk_end
+"""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.functions.sensors import FUEL_JUMP_PCT, OVERHEAT_CELSIUS
 from fleetlake.operators import incidents, places, trips
+from fleetlake.operators.encounters import CLOSE_METRES, encounters
 from fleetlake.operators.routes import RouteRules, match_routes
 from fleetlake.operators.simplify import simplify_tracks
-from fleetlake.sources.exports import read_telemetry
+from fleetlake.sources.exports import read_table, read_telemetry
 
 
 def overheat_episodes(
@@ -64,3 +65,17 @@ def recurring_routes(
 ) -> DataFrame:
     """Trips grouped into recurring routes, with those flagged that left their usual route."""
     return match_routes(read_telemetry(spark, data_dir), rules or RouteRules())
+
+
+def delivery_tours(
+    spark: SparkSession, data_dir: str, *, rules: RouteRules | None = None
+) -> DataFrame:
+    """The regular tours of the delivery vans, with the trips flagged that left their tour."""
+    return match_routes(read_table(spark, data_dir, "route_positions"), rules or RouteRules())
+
+
+def vehicle_encounters(
+    spark: SparkSession, data_dir: str, *, metres: float = CLOSE_METRES
+) -> DataFrame:
+    """When two vehicles were in the same place, to trace convoys, handovers and witnesses."""
+    return encounters(read_telemetry(spark, data_dir), metres)

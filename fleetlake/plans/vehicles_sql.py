@@ -125,3 +125,28 @@ TRAVEL_TIMES_FROM_HUB = f"""
     )
     SELECT * FROM best
 """
+
+VEHICLE_ENCOUNTERS = f"""
+    WITH slots AS (
+        SELECT vehicle_id, time_bucket(INTERVAL 10 SECOND, time) AS slot,
+               radians(latitude) AS north, radians(longitude) AS east
+        FROM ({_POSITIONS})
+        QUALIFY row_number() OVER (PARTITION BY vehicle_id, slot ORDER BY time) = 1
+    ), close_slots AS (
+        SELECT a.vehicle_id AS vehicle_a, b.vehicle_id AS vehicle_b, slot,
+               2 * 6371000 * asin(sqrt(least(1, sin((b.north - a.north) / 2) ** 2
+                   + cos(a.north) * cos(b.north) * sin((b.east - a.east) / 2) ** 2))) AS metres
+        FROM slots a JOIN slots b USING (slot) WHERE a.vehicle_id < b.vehicle_id AND metres <= 250
+    ), marked AS (
+        SELECT *, slot - lag(slot) OVER (PARTITION BY vehicle_a, vehicle_b ORDER BY slot)
+                  > INTERVAL 60 SECOND AS starts_run
+        FROM close_slots
+    ), numbered AS (
+        SELECT *, count(*) FILTER (starts_run)
+                  OVER (PARTITION BY vehicle_a, vehicle_b ORDER BY slot) AS run
+        FROM marked
+    )
+    SELECT vehicle_a, vehicle_b, min(slot) AS start_time, max(slot) AS end_time,
+           count(*) AS slots, min(metres) AS min_distance_m
+    FROM numbered GROUP BY vehicle_a, vehicle_b, run
+"""

@@ -33,6 +33,7 @@ INPUT_SCHEMAS = {
     "vehicle_telemetry": schema(READING, received_at=TIMESTAMP),
     "backfill_readings": schema(schema(load_id=BIGINT), READING),
     "telemetry_messages": schema(message_id=BIGINT, received_at=TIMESTAMP, payload=STRING),
+    "route_positions": schema(time=TIMESTAMP, vehicle_id=BIGINT, latitude=DOUBLE, longitude=DOUBLE),
     "panel_requests": schema(
         request_id=BIGINT,
         requested_at=TIMESTAMP,

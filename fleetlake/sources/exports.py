@@ -1,10 +1,13 @@
 """Typed scans of an export: a folder with one ``<table>.parquet`` file or directory per table."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.schemas import INPUT_SCHEMAS, require_columns
+from fleetlake.storage.transaction import Transaction
 
-FILES_PER_BATCH = 1000
+BYTES_PER_BATCH = 1024**3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,10 +31,18 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Read an exported table as a stream that takes at most ``files_per_batch`` files at a time."""
+    """Read an exported table as a stream, ``bytes_per_batch`` or else one file at a time."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+
+
+def claim_input(tx: Transaction, rows: DataFrame) -> None:
+    """Tie a store to the files behind ``rows``, by names and total size, and refuse others."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [str(leaves.apply(at).computeStats().sizeInBytes()) for at in range(leaves.size())]
+    listing = "\n".join([*sorted(rows.inputFiles()), *sizes])
+    tx.claim("the input", hashlib.sha256(listing.encode()).hexdigest()[:16])

@@ -1,4 +1,4 @@
-"""Replaying recorded rows in the order of their arrival, one period at a time.
+"""Replaying recorded rows in the order of their arrival, one period or number of rows at a time.
 
 Use it to rebuild a table whose content depends on what arrived when. The history is scanned once
 and split by ``received_at``; each period can have any number of files.
@@ -8,14 +8,20 @@ from collections.abc import Callable, Iterator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlake.functions.numbers import floor_div
 from fleetlake.functions.times import bucket_number
+from fleetlake.operators.ranges import in_ranges, place_in_part, with_part_offsets
+from fleetlake.sources.exports import claim_input
 from fleetlake.storage.files import Files
-from fleetlake.storage.parquet import partitioned_write_settings
-from fleetlake.storage.scratch import scratch_folder
+from fleetlake.storage.parquet import partitioned_write_settings, rebalanced
+from fleetlake.storage.scratch import materialized, scratch_folder
 from fleetlake.storage.store import Store
 
+_ARRIVAL_ORDER = ["received_at", "origin"]
+
 
 def deliveries(history: DataFrame, period: timedelta) -> Iterator[DataFrame]:
     """The rows received in each ``period``, oldest period first."""
@@ -29,17 +35,23 @@ def deliveries(history: DataFrame, period: timedelta) -> Iterator[DataFrame]:
 def replay(
     history: DataFrame,
     store: Store,
-    period: timedelta,
+    purpose: str,
+    period: timedelta | int,
     start: Callable[[DataFrame], list[StreamingQuery]],
 ) -> None:
     """Stream ``history`` into the queries that ``start`` begins, one batch per ``period``.
 
+    A period is a length of arrival time, or else a number of rows. A store takes one replay, and
+    refuses any with other input, another period or another ``purpose``.
+
     The queries must stop once they have read all that is available. They are started anew for
     each period, after its files are in place, so a period is never split even on storage that
     moves a folder file by file. A stopped replay goes on where it was when called again.
     """
     files = Files(store.spark)
     with store.transaction() as tx:
+        claim_input(tx, history)
+        tx.claim("the replay", f"for {purpose} in periods of {period}")
         if tx.mark("replay/finished"):
             return
         made_now = []
@@ -70,8 +82,17 @@ def replay(
         files.remove_own(folder)
 
 
-def _split_by_arrival(history: DataFrame, period: timedelta, folder: str) -> None:
-    numbered = history.withColumn("period", bucket_number(period, "received_at"))
-    with partitioned_write_settings(history):
-        writer = numbered.hint("rebalance", "period").write
-        writer.parquet(folder, mode="append", partitionBy="period")
+def _split_by_arrival(history: DataFrame, period: timedelta | int, folder: str) -> None:
+    def write(numbered: DataFrame) -> None:
+        with partitioned_write_settings(history):
+            writer = rebalanced(numbered.select(*history.columns, "period"), "period").write
+            writer.parquet(folder, mode="append", partitionBy="period")
+
+    if isinstance(period, timedelta):
+        write(history.withColumn("period", bucket_number(period, "received_at")))
+        return
+    # The input partition breaks ties, so that rows of one arrival time fill several ranges.
+    ordered = in_ranges(history.withColumn("origin", F.spark_partition_id()), _ARRIVAL_ORDER)
+    with materialized(ordered.withColumn("place", place_in_part())) as parts:
+        placed, _ = with_part_offsets(parts, offset=F.count("*"))
+        write(placed.withColumn("period", floor_div(F.col("offset") + F.col("place"), period)))

@@ -32,6 +32,18 @@ class Files:
             return []
         return [entry.getPath().getName() for entry in system.listStatus(location)]
 
+    def modification_seconds(self, folder: str) -> dict[str, float]:
+        """When each entry of ``folder`` was last written, by the storage's own clock."""
+        system, location = self._locate(folder)
+        entries = system.listStatus(location)
+        return {each.getPath().getName(): each.getModificationTime() / 1000 for each in entries}
+
+    def touch(self, path: str) -> None:
+        """Write an empty file of this process's own, for the first time or again."""
+        system, location = self._locate(path)
+        system.create(location, path in _made_here).close()
+        _made_here.add(path)
+
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
         system, location = self._locate(path)
@@ -85,12 +97,17 @@ class Files:
         if not system.rename(location, self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def is_own(self, path: str) -> bool:
+        """Whether this process made ``path``, and so may remove it."""
+        return path in _made_here
+
     def remove_own(self, path: str) -> bool:
         """Remove ``path`` if this process made it; otherwise leave it and return false."""
-        if path not in _made_here:
+        if not self.is_own(path):
             return False
         system, location = self._locate(path)
         system.delete(location, True)
+        system.cancelDeleteOnExit(location)
         inside = [made for made in _made_here.copy() if made.startswith(f"{path}/")]
         _made_here.difference_update([path, *inside])
         return True

@@ -1,4 +1,4 @@
-"""The list of Parquet folders that make up a store's tables.
+"""The commit record: the list of Parquet folders that make up a store's tables.
 
 Plain Parquet cannot swap several folders at once, so a job stopped while overwriting partitions
 loses or repeats rows. Jobs here write to new folders only and then publish the next numbered
@@ -9,18 +9,18 @@ import json
 from dataclasses import dataclass, field
 from typing import Any
 
-from fleetlake.storage.segments import Segment, Summarised
-
-
-class ConflictError(RuntimeError):
-    """Another job changed the same data first. Nothing was published; run the job again."""
+from fleetlake.storage.segments import Segment
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """The live segments, each table's chunk width in seconds, and the jobs' progress marks."""
+    """The live segments, each table's chunk width in seconds, and the jobs' progress marks.
+
+    ``writes`` counts all writes so far.
+    """
 
     version: int = 0
+    writes: int = 0
     segments: frozenset[Segment] = frozenset()
     widths: dict[str, int] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
@@ -33,34 +33,4 @@ class Manifest:
     def from_json(cls, text: str) -> "Manifest":
         """The inverse of ``to_json``."""
         saved = json.loads(text)
-        segments = frozenset(
-            Segment(**{**each, "summarised": Summarised(each["summarised"])})
-            for each in saved["segments"]
-        )
-        return cls(**{**saved, "segments": segments})
-
-
-def _changes(before: dict, after: dict) -> dict:
-    return {key: value for key, value in after.items() if before.get(key) != value}
-
-
-def next_manifest(base: Manifest, ours: Manifest, newest: Manifest, keyed: set[str]) -> Manifest:
-    """Apply the change from ``base`` to ``ours`` on top of whatever was published meanwhile.
-
-    Ingest and upkeep can so run side by side. They conflict only if both replace one segment,
-    move one mark, or write to one chunk of a table in ``keyed``, whose keys must stay unique.
-    """
-    added, removed = ours.segments - base.segments, base.segments - ours.segments
-    if not removed <= newest.segments:
-        raise ConflictError("another job replaced the same chunks")
-    claimed = {(each.table, each.chunk) for each in added if each.table in keyed}
-    if any((each.table, each.chunk) in claimed for each in newest.segments - base.segments):
-        raise ConflictError("another job wrote to the same chunks")
-    segments = (newest.segments - removed) | added
-    widths = newest.widths | _changes(base.widths, ours.widths)
-    if any(each.seconds != widths[each.table] for each in segments):
-        raise ConflictError("rows were written while the chunk width changed")
-    moved = _changes(base.marks, ours.marks)
-    if both_moved := moved.keys() & _changes(base.marks, newest.marks).keys():
-        raise ConflictError(f"another job moved the marks {sorted(both_moved)}")
-    return Manifest(newest.version + 1, segments, widths, newest.marks | moved)
+        return cls(**saved | {"segments": frozenset(Segment(**each) for each in saved["segments"])})

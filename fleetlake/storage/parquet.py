@@ -1,15 +1,17 @@
-"""The session settings under which the library writes Parquet."""
+"""How the library shares out and writes Parquet."""
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fleetlake.session import estimated_bytes, session_settings
 
 # Microsecond timestamps carry the min/max statistics that let a time filter skip row groups.
 FORMAT_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-_MIN_TASK_BYTES = 2 * 1024**2
+_MIN_TASK_BYTES = 1024**2
 _MAX_TASK_BYTES = 128 * 1024**2
 _TASKS_PER_CORE = 4
 
@@ -30,3 +32,14 @@ def partitioned_write_settings(rows: DataFrame) -> AbstractContextManager[None]:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     }
     return session_settings(spark, {**FORMAT_SETTINGS, **balancing})
+
+
+def rebalanced(rows: DataFrame, partition: str, order: Sequence[Column | str] = ()) -> DataFrame:
+    """``rows`` gathered by ``partition`` and sorted, with a large partition cut into several tasks.
+
+    Spark cuts by compressed bytes, of which copies of one row take almost none. So each row
+    carries a serial number through the shuffle, which also keeps ties in their order of arrival.
+    """
+    numbered = rows.withColumn("serial", F.monotonically_increasing_id())
+    gathered = numbered.hint("rebalance", partition)
+    return gathered.sortWithinPartitions(partition, *order, "serial").drop("serial")

@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,8 @@ from fleetlake.session import session_settings
 from fleetlake.storage.files import Files
 from fleetlake.storage.parquet import FORMAT_SETTINGS
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -19,8 +23,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlake-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="fleetlake-")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -35,22 +43,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size, so a join broadcasts the table only if it is under the session's threshold and
     otherwise shuffles it with adaptive skew splitting.
     """
-    return _written_to(rows, scratch_folder(rows.sparkSession, "step"))
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    with session_settings(spark, FORMAT_SETTINGS):
+        rows.write.mode("append").parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, without waiting for the application to end."""
+    for table in tables:
+        Files(table.sparkSession).remove_own(_folders.pop(table))
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but only for the block, so that a stream's batches leave nothing."""
-    files = Files(rows.sparkSession)
-    folder = files.new_folder(shared_folder(rows.sparkSession), "step-")
+    table = materialize(rows)
     try:
-        yield _written_to(rows, folder)
+        yield table
     finally:
-        files.remove_own(folder)
-
-
-def _written_to(rows: DataFrame, folder: str) -> DataFrame:
-    spark = rows.sparkSession
-    with session_settings(spark, FORMAT_SETTINGS):
-        rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+        discard(table)

@@ -1,33 +1,20 @@
-"""The Parquet folders that tables consist of, and which of them are worth rewriting together."""
+"""The Parquet folders that tables consist of."""
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
-from enum import StrEnum
 
 from fleetlake.functions.times import EPOCH, SECOND, micros
 
-# A segment is rewritten along with smaller ones if it is under this size, or at most this many
-# times as large as they are together.
-SMALL_SEGMENT_BYTES = 64 * 1024**2
-MERGE_RATIO = 4
-
-
-class Summarised(StrEnum):
-    """How many of a segment's readings the rollup has already counted."""
-
-    NONE = "none"
-    SOME = "some"
-    ALL = "all"
-
 
 @dataclass(frozen=True)
 class Segment:
     """One folder of Parquet files: what one write put into one chunk of one table.
 
-    The chunk starts at epoch second ``chunk`` and lasts ``seconds``. No row in the segment came
-    from a feed message with an id above ``last_message``.
+    The chunk starts at epoch second ``chunk`` and lasts ``seconds``. ``serial`` numbers the
+    store's writes. A segment of readings is ``counted`` once the rollup has all of them.
     """
 
     table: str
@@ -35,16 +22,21 @@ class Segment:
     chunk: int
     seconds: int
     size_bytes: int
+    serial: int
     cold_root: str | None = None
     compacted: bool = False
-    summarised: Summarised = Summarised.NONE
-    last_message: int | None = None
+    counted: bool = False
 
     @property
     def start_micros(self) -> int:
         """The chunk's start. A broken clock can put it beyond the years that a datetime holds."""
         return self.chunk * micros(SECOND)
 
+    @property
+    def end_micros(self) -> int:
+        """The first microsecond after the chunk."""
+        return (self.chunk + self.seconds) * micros(SECOND)
+
     def ends_by(self, instant: datetime) -> bool:
         """Whether the whole chunk lies before ``instant``."""
         return (self.chunk + self.seconds) * SECOND <= instant - EPOCH
@@ -53,18 +45,6 @@ class Segment:
         """Whether any part of the chunk lies before ``instant``."""
         return self.chunk * SECOND < instant - EPOCH
 
-    def overlaps(self, other: "Segment") -> bool:
-        """Whether the two chunks, which may differ in width, share any time."""
-        return self.chunk < other.chunk + other.seconds and other.chunk < self.chunk + self.seconds
-
-    def rewritten_from(self, old: Iterable["Segment"]) -> "Segment":
-        """This segment with what is known about its rows, which came out of ``old``."""
-        sources = [segment for segment in old if segment.overlaps(self)]
-        states = {source.summarised for source in sources}
-        messages = {source.last_message for source in sources} - {None}
-        summarised = states.pop() if len(states) == 1 else Summarised.SOME
-        return replace(self, summarised=summarised, last_message=max(messages, default=None))
-
     def table_folder(self, root: str) -> str:
         """The table's folder in the tier that holds this segment."""
         return f"{self.cold_root or root}/{self.table}"
@@ -93,17 +73,13 @@ def total_bytes(segments: Iterable[Segment]) -> int:
     return sum(segment.size_bytes for segment in segments)
 
 
-def worth_merging(due: list[Segment], others: Iterable[Segment]) -> list[Segment]:
-    """``due`` and those ``others`` of the chunk that add little to the cost of rewriting them.
+def overlapping(segments: Iterable[Segment], others: list[Segment]) -> list[Segment]:
+    """The ``segments`` that share time with one of ``others``, which are all of one width."""
+    chunks = sorted({(other.end_micros, other.start_micros) for other in others})
+    ends = [end for end, _ in chunks]
 
-    In a large fleet some late rows reach nearly every recent chunk all the time. Merging only
-    segments of like size keeps each trickle from rewriting whole chunks, and still leaves a chunk
-    just a few segments, each several times the size of the next.
-    """
-    chosen = list(due)
-    for segment in sorted(others, key=lambda each: each.size_bytes):
-        affordable = max(SMALL_SEGMENT_BYTES, MERGE_RATIO * total_bytes(chosen))
-        if chosen and segment.size_bytes > affordable:
-            break
-        chosen.append(segment)
-    return chosen
+    def shares_time(segment: Segment) -> bool:
+        following = bisect_right(ends, segment.start_micros)
+        return following < len(chunks) and chunks[following][1] < segment.end_micros
+
+    return list(filter(shares_time, segments))

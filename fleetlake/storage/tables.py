@@ -45,8 +45,20 @@ class Layout:
     options: Mapping[str, str] = field(default_factory=dict)
 
 
-# ``load_id`` and ``message_id`` tell which history load or feed message a reading came from.
-READINGS = Table("vehicle_telemetry", schema(READING, load_id=BIGINT, message_id=BIGINT), "time")
+# A reading came with a history load, a feed message or a batch of a backlog. ``original_time`` is
+# set where a wrong clock was corrected.
+READINGS = Table(
+    "vehicle_telemetry",
+    schema(
+        READING,
+        received_at=TIMESTAMP,
+        load_id=BIGINT,
+        message_id=BIGINT,
+        batch_no=BIGINT,
+        original_time=TIMESTAMP,
+    ),
+    "time",
+)
 
 # Sums and counts are stored in place of means, so that summaries can be added to each other.
 ROLLUP = Table(
@@ -88,6 +100,13 @@ QUARANTINE = Table(
     key=("message_id",),
 )
 
+SEEN_MESSAGES = Table(
+    "seen_messages",
+    schema(message_id=BIGINT, received_at=TIMESTAMP),
+    "received_at",
+    key=("message_id",),
+)
+
 COMPACTION_LOG = Table(
     "compaction_log",
     schema(

@@ -13,13 +13,13 @@ from fleetlake.schemas import BIGINT, schema
 from fleetlake.session import cached
 from fleetlake.storage.files import Files
 from fleetlake.storage.manifest import Manifest
-from fleetlake.storage.parquet import partitioned_write_settings
-from fleetlake.storage.segments import Segment, grouped, worth_merging
+from fleetlake.storage.parquet import partitioned_write_settings, rebalanced
+from fleetlake.storage.segments import Segment, grouped, total_bytes
 from fleetlake.storage.snapshot import Snapshot
 from fleetlake.storage.tables import Layout, Table
 
 MAX_BROADCAST_KEYS = 500_000
-SMALL_WRITES_PER_MERGE = 16
+MAX_SEGMENTS_PER_CHUNK = 16
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,6 @@ class Transaction(Snapshot):
         self._files = files
         self.new_folders: list[str] = []
         self.dropped: list[Segment] = []
-        self.keyed_tables: set[str] = set()
 
     def set_mark(self, name: str, value: Any) -> None:
         """Save a small JSON value that is published with the rows, or not at all."""
@@ -50,6 +49,14 @@ class Transaction(Snapshot):
         self.set_mark(f"done/{step}", True)
         return not done_before
 
+    def claim(self, subject: str, value: str) -> bool:
+        """Settle ``subject`` for good: true the first time, and an error for any other value."""
+        settled = self.mark(f"claim/{subject}")
+        if settled not in (None, value):
+            raise ValueError(f"{subject} in {self.root} is {settled}, not {value}; use a new store")
+        self.set_mark(f"claim/{subject}", value)
+        return settled is None
+
     def set_chunk_width(self, table: Table, width: timedelta) -> None:
         """Choose the width for later writes. Chunks of another width must be rewritten."""
         if width < MINUTE or width % MINUTE:
@@ -75,8 +82,6 @@ class Transaction(Snapshot):
         ``labels`` are further fields of the new segments.
         """
         self.create(table)
-        if table.key:
-            self.keyed_tables.add(table.name)
         layout = layout or Layout(order=table.key)
         width = self.chunk_width(table)
         cold_root = cold_root and self._files.qualify(cold_root)
@@ -91,45 +96,52 @@ class Transaction(Snapshot):
             writer = stored.observe(counted, F.count("*").alias("rows")).write
             writer.options(**layout.options).parquet(folder, mode="append", partitionBy="chunk")
 
-        write = folder.rpartition("=")[2]
+        write, serial = folder.rpartition("=")[2], self.manifest.writes + 1
         segments = [
-            Segment(table.name, write, chunk, width // SECOND, size, cold_root, **labels)
+            Segment(table.name, write, chunk, width // SECOND, size, serial, cold_root, **labels)
             for chunk, size in self._files.written_partitions(folder, "chunk").items()
         ]
+        if not segments:
+            return Written([], 0)
+        self.manifest = replace(self.manifest, writes=serial)
         self._swap([], segments)
-        return Written(segments, counted.get["rows"] if segments else 0)
+        return Written(segments, counted.get["rows"])
+
+    def append_often(self, table: Table, rows: DataFrame) -> int:
+        """Append to a table that gets many small writes, and return the number of rows.
 
-    def append_often(self, table: Table, rows: DataFrame, **labels: Any) -> int:
-        """Append to a table that gets many small writes, merging them now and then."""
-        appended = self.append(table, rows, **labels).rows
-        self.consolidate(table, at_least=SMALL_WRITES_PER_MERGE)
+        A chunk that so reaches ``MAX_SEGMENTS_PER_CHUNK`` has the smaller half of them merged. The
+        manifest therefore grows with the chunks, and not with the writes.
+        """
+        appended = self.append(table, rows).rows
+        fresh = (each for each in self.segments(table) if not (each.compacted or each.cold_root))
+        due = []
+        for parts in grouped(fresh, lambda each: (each.chunk, each.counted)).values():
+            if len(parts) >= MAX_SEGMENTS_PER_CHUNK:
+                due += sorted(parts, key=lambda each: each.size_bytes)[: len(parts) // 2 + 1]
+        self.merge(table, due)
         return appended
 
+    def merge(self, table: Table, segments: list[Segment]) -> None:
+        """Rewrite ``segments`` as one per chunk, keeping counted rows apart from the others."""
+        for counted, alike in grouped(segments, lambda each: each.counted).items():
+            self.rewrite(table, alike, self.scan(table, alike), counted=counted)
+
     def rewrite(
-        self,
-        table: Table,
-        old: list[Segment],
-        rows: DataFrame,
-        layout: Layout | None = None,
-        cold_root: str | None = None,
+        self, table: Table, old: list[Segment], rows: DataFrame, **how: Any
     ) -> list[Segment]:
-        """Replace ``old`` by ``rows``, which hold the same data, and return the new segments."""
+        """Replace ``old`` by ``rows``, written as ``append`` does, and return the new segments."""
         self.drop(old)
-        written = self.append(table, rows, layout, cold_root).segments
-        new = [segment.rewritten_from(old) for segment in written]
-        self._swap(written, new)
-        return new
+        return self.append(table, rows, **how).segments
 
-    def consolidate(
-        self,
-        table: Table,
-        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        at_least: int = 2,
-    ) -> None:
-        """Merge a chunk's segments of like size, wherever there are ``at_least`` that many."""
-        groups = (worth_merging([], parts) for parts in grouped(self.segments(table)).values())
-        if due := [segment for group in groups if len(group) >= at_least for segment in group]:
-            self.rewrite(table, due, combine(self.scan(table, due)))
+    def released_bytes(self, table: Table) -> tuple[int, int]:
+        """Of the table's dropped segments, the bytes that will be freed and those that will stay.
+
+        Those stay that another process wrote.
+        """
+        dropped = [each for each in self.dropped if each.table == table.name]
+        freed = total_bytes(each for each in dropped if self._files.is_own(each.folder(self.root)))
+        return freed, total_bytes(dropped) - freed
 
     def drop(self, segments: list[Segment]) -> None:
         """Take ``segments`` out of their table."""
@@ -186,9 +198,7 @@ class Transaction(Snapshot):
 
 def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
     """Distribute rows by ``chunk`` so that files are few and of even size."""
-    if layout.sorted_ranges:
-        rows = rows.repartitionByRange(layout.sorted_ranges, "chunk", *layout.order)
-    else:
-        # Unlike a repartition, a rebalance cuts a chunk too large for one task into pieces.
-        rows = rows.hint("rebalance", "chunk")
-    return rows.sortWithinPartitions("chunk", *layout.order)
+    if not layout.sorted_ranges:
+        return rebalanced(rows, "chunk", layout.order)
+    ranges = rows.repartitionByRange(layout.sorted_ranges, "chunk", *layout.order)
+    return ranges.sortWithinPartitions("chunk", *layout.order)

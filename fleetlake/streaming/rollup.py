@@ -1,4 +1,4 @@
-"""Two ways to keep the minute rollup current from a stream of readings. Use one per store."""
+"""Two ways to keep the minute rollup current from a stream of readings. A store takes one."""
 
 from datetime import timedelta
 
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake.functions.sensors import dated_in_future
 from fleetlake.functions.times import DAY, MINUTE, interval_text, shifted
 from fleetlake.operators.conform import conform
-from fleetlake.operators.refresh import add_summaries
+from fleetlake.operators.refresh import add_summaries, claim_rollup
 from fleetlake.operators.rollup import summarise, summary_aggregates
 from fleetlake.schemas import READING, TIMESTAMP, schema
 from fleetlake.session import session_settings
@@ -45,6 +45,7 @@ def start_rollup(
     """
 
     def add_batch(tx: Transaction, batch: DataFrame) -> None:
+        claim_rollup(tx, "an adding stream")
         add_summaries(tx, summarise(conform(batch)))
 
     return start_sink(readings, store, "rollup", add_batch, every)
@@ -70,10 +71,13 @@ def start_watermarked_rollup(
         .withColumn("bucket", shifted("window.start", -_HEAD_START))
         .select(ROLLUP.columns)
     )
+
+    def replace_buckets(tx: Transaction, summaries: DataFrame) -> None:
+        claim_rollup(tx, "a watermarked stream")
+        tx.upsert(ROLLUP, summaries)
+
     with session_settings(readings.sparkSession, _WATERMARK_SETTINGS):
-        return start_sink(
-            changed, store, "watermarked_rollup", lambda tx, rows: tx.upsert(ROLLUP, rows), every
-        )
+        return start_sink(changed, store, "watermarked_rollup", replace_buckets, every)
 
 
 def start_future_readings(

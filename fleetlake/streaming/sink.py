@@ -16,7 +16,7 @@ from fleetlake.storage.transaction import Transaction
 
 # A stateful query turns adaptive execution off for its own plan. The work on a batch needs it to
 # split hot keys.
-_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
+BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 
 _INPUT_BYTES_PER_STATE_PARTITION = 128 * 1024**2
 
@@ -50,7 +50,9 @@ def start_sink(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         query_id = json.loads(files.read_text(f"{checkpoint}/metadata"))["id"]
-        with session_settings(batch.sparkSession, _BATCH_SETTINGS), store.transaction() as tx:
+        # Every stream has a session of its own, so its settings do not reach those beside it.
+        own = store.in_session(batch.sparkSession)
+        with session_settings(own.spark, BATCH_SETTINGS), own.transaction() as tx:
             applied_by, applied_until = tx.mark(f"stream/{name}", (query_id, -1))
             if applied_by != query_id:
                 raise RuntimeError(f"{checkpoint} was lost; starting over would count rows twice")

@@ -7,14 +7,20 @@ from fleetlake import application
 from fleetlake.functions.times import MINUTE
 from fleetlake.operators.compaction import compact_chunks
 from fleetlake.operators.conform import conform, normalize
-from fleetlake.operators.ingest import BackfillReport, append_readings, backfill, ingest_messages
+from fleetlake.operators.ingest import (
+    BackfillReport,
+    append_readings,
+    backfill,
+    ingest_messages,
+    not_yet_in,
+)
 from fleetlake.operators.latest import CURRENT_READINGS, merge_delivery
 from fleetlake.operators.retention import drop_expired
 from fleetlake.plans.steps import AS_OF
 from fleetlake.schemas import MEASURES, SchemaError
 from fleetlake.sources.exports import read_history
 from fleetlake.storage import transaction
-from fleetlake.storage.tables import LOADS, QUARANTINE, READINGS
+from fleetlake.storage.tables import LOADS, QUARANTINE, READINGS, SEEN_MESSAGES
 from tests.rows import at, do, frame, reading, values
 
 HISTORY = [
@@ -89,7 +95,7 @@ def test_no_history_is_read_for_zero_hours(store, tmp_path):
 
 
 def test_a_message_is_stored_once_but_equal_readings_all_stay(spark, store, monkeypatch):
-    monkeypatch.setattr(transaction, "SMALL_WRITES_PER_MERGE", 2)
+    monkeypatch.setattr(transaction, "MAX_SEGMENTS_PER_CHUNK", 2)
     # Made-up messages: the even ones carry the same reading, and the odd ones are cut off.
     sound = json.dumps({"time": "2025-03-01T10:00:00Z", "vehicle_id": 1})
 
@@ -111,6 +117,19 @@ def test_a_message_is_stored_once_but_equal_readings_all_stay(spark, store, monk
     assert quarantined == [(1, sound[:-1]), (3, sound[:-3])]
 
 
+def test_an_old_redelivery_reads_only_the_ids_of_its_own_hour(spark, store):
+    # Made-up messages that arrive two to the hour.
+    payload = json.dumps({"time": "2025-03-01T10:00:00Z", "vehicle_id": 1})
+    batches = [
+        frame(spark, [{**sent, "payload": payload}], "telemetry_messages")
+        for sent in ({"message_id": n, "received_at": AS_OF + 30 * n * MINUTE} for n in range(5))
+    ]
+    for batch in batches:
+        do(store, ingest_messages, batch)
+    again = not_yet_in(store.snapshot(), SEEN_MESSAGES, batches[0])
+    assert (again.count(), len(again.inputFiles())) == (0, 1)
+
+
 def test_the_last_received_version_wins_in_any_order_of_deliveries(spark, store):
     correction = [reading("10:00:00", fuel=None, received_at=at("11:00:00"))]
     original = [reading("10:00:00", fuel=50), reading("10:00:10"), reading("10:00:10", fuel=9)]

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from fleetlake.functions.times import DAY, HOUR, MINUTE, SECOND, floor_instant
+from fleetlake.operators.clocks import repair_clocks
 from fleetlake.operators.compaction import compact_chunks, rechunk
 from fleetlake.operators.ingest import append_readings
 from fleetlake.operators.refresh import (
@@ -20,7 +21,6 @@ from fleetlake.operators.retention import drop_expired
 from fleetlake.operators.rollup import finish, reconcile, refreshes_that_read, rollup_readings
 from fleetlake.plans.steps import AS_OF
 from fleetlake.policies import Policies, RefreshPolicy
-from fleetlake.storage import segments
 from fleetlake.storage.tables import READINGS, ROLLUP
 from tests.compare import assert_same_rows
 from tests.rows import add, at, crowd, do, frame, reading, values
@@ -87,24 +87,54 @@ def test_catching_up_counts_every_reading_exactly_once(store, rollup_width):
     assert store.snapshot().manifest == before
 
 
-def test_small_additions_count_at_once_without_rewriting_a_large_chunk(spark, store, monkeypatch):
-    def assert_rollup_is_whole():
-        assert_same_rows(read_rollup(store.snapshot()), rollup_readings(store.read(READINGS)))
-
-    monkeypatch.setattr(segments, "SMALL_SEGMENT_BYTES", 0)
+def test_late_rows_leave_one_stored_row_per_bucket_and_other_chunks_alone(spark, store):
     do(store, append_readings, frame(spark, [reading("08:00:00"), *crowd("09:00:00")]))
     do(store, catch_up)
-    before = store.snapshot().segments(ROLLUP)
-    for _ in range(2):
-        add(store, "09:00:30", "09:30:00", speed=5)
+    other_chunk = store.snapshot().segments(ROLLUP)[0]
+    for late in (("09:00:30", "09:30:00"), ("09:30:59.999999",), ("09:10:00",)):
+        add(store, *late, speed=5)
         do(store, catch_up)
-    after = store.snapshot().segments(ROLLUP)
-    assert len(after) == 3 and set(before) < set(after)
-    assert_rollup_is_whole()
+    first, _ = store.snapshot().segments(ROLLUP)
+    assert first == other_chunk
+    assert_same_rows(finish(store.read(ROLLUP)), rollup_readings(store.read(READINGS)))
 
-    do(store, refresh_range, at("09:20:00"), at("09:40:00"))
-    assert len(store.snapshot().segments(ROLLUP)) == 2
-    assert_rollup_is_whole()
+
+def test_the_policy_gives_a_daily_rollup_hourly_chunks(store):
+    store.create(ROLLUP, DAY)
+    add(store, "08:00:00")
+    do(store, catch_up)
+    add(store, "11:55:00")
+    do(store, refresh_by_policy, AS_OF, RefreshPolicy())
+    assert [each.seconds for each in store.snapshot().segments(ROLLUP)] == [3600, 3600]
+    assert counts(store) == [("08:00", 1), ("11:55", 1)]
+
+
+def test_history_in_expired_time_is_compacted_and_still_counted_once(store):
+    add(store, "08:00:00")
+    do(store, catch_up)
+    do(store, drop_expired, AS_OF, HOUR)
+    add(store, "08:00:10")
+    do(store, catch_up)
+    add(store, "08:00:20")
+    assert do(store, compact_chunks, AS_OF) == 1
+    assert all(each.compacted for each in store.snapshot().segments(READINGS))
+    do(store, catch_up)
+    assert counts(store) == [("08:00", 3)]
+
+
+def test_a_clock_repair_keeps_spacing_and_empties_the_wrong_minutes(spark, store):
+    ahead = [("15:00:00", "10:00:50"), ("15:00:30", "10:00:58"), ("15:00:30", "16:00:00")]
+    unset = [("1970-01-01 00:00:05", "09:00:10")]
+    rows = [reading(time, received_at=at(received)) for time, received in ahead + unset]
+    do(store, append_readings, frame(spark, [*rows, reading("08:00:00"), reading("10:00:00")]))
+    do(store, catch_up)
+    bystanders = {store.snapshot().segments(table)[1] for table in (READINGS, ROLLUP)}
+    for _ in range(2):
+        do(store, repair_clocks)
+    times = ["08:00:00", "09:00:10", "10:00:00", "10:00:28", "10:00:58", "10:00:58"]
+    assert values(store.read(READINGS), "time") == list(map(at, times))
+    assert counts(store) == [("08:00", 1), ("09:00", 1), ("10:00", 4)]
+    assert bystanders < store.snapshot().manifest.segments
 
 
 def test_a_straggler_in_expired_time_adds_to_the_summary_and_never_replaces_it(store):

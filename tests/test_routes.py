@@ -3,12 +3,14 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 
 from fleetlake.functions.times import HOUR, SECOND
 from fleetlake.operators.routes import RouteRules, match_routes
 from fleetlake.plans import vehicles
+from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows
-from tests.rows import at, frame, reading, records
+from tests.rows import at, frame, reading, records, values, write_export
 
 
 def drive(chance, vehicle, start, bulge, length=0.2):
@@ -53,10 +55,59 @@ def test_usual_routes_are_told_apart_and_strays_are_flagged(spark):
     assert len({route[0] for route in routes}) == 2
 
 
-def test_every_trip_is_listed_once_and_route_sizes_add_up(spark, awkward_export):
-    matched = vehicles.recurring_routes(spark, awkward_export)
+def loop(chance, start, heading, radius):
+    """A circle through the depot, driven either way round."""
+    turn, rows = chance.choice((-1, 1)), []
+    for step in range(121):
+        angle = heading + turn * 2 * math.pi * step / 120
+        north = 36.0 + radius * (math.sin(heading) - math.sin(angle)) + chance.gauss(0, 0.0001)
+        east = 10.0 + radius * (math.cos(heading) - math.cos(angle)) + chance.gauss(0, 0.0001)
+        rows.append(reading(start + 10 * step * SECOND, position=(north, east)))
+    return rows
+
+
+def out_and_back(start, length):
+    easts = [10.0 + length * (1 - abs(step - 50) / 50) for step in range(101)]
+    return [reading(start + 10 * n * SECOND, position=(36.001, x)) for n, x in enumerate(easts)]
+
+
+def test_any_number_of_loops_may_share_a_depot_where_others_only_park(spark):
+    chance, kind_at, rows = random.Random(12), {}, []
+    kinds = {n: (10, partial(loop, chance, heading=n + 0.5, radius=0.04)) for n in range(6)}
+    kinds["parked"] = 3, partial(loop, chance, heading=0, radius=0)
+    kinds["long"] = 5, partial(out_and_back, length=0.15)
+    kinds["short"] = 3, partial(out_and_back, length=0.05)
+    kinds["broken off"] = 1, partial(out_and_back, length=0.1)
+    for kind, (count, drive_from) in kinds.items():
+        for _ in range(count):
+            start = at("00:07:00") + len(kind_at) * HOUR
+            kind_at[start] = kind
+            rows += drive_from(start)
+
+    trips = records(match_routes(frame(spark, rows), RouteRules()))
+    outcomes = {(kind_at[t["start_time"]], t["status"], t["route_trips"]) for t in trips}
+    assert outcomes == {
+        *((number, "on_route", 10) for number in range(6)),
+        ("parked", "stationary", None),
+        ("long", "on_route", 5),
+        ("short", "on_route", 3),
+        ("broken off", "off_route", 5),
+    }
+    assert len({trip["route_id"] for trip in trips} - {None}) == 8
+
+
+def test_most_delivery_trips_follow_a_tour(spark, medium_export):
+    statuses = Counter(values(vehicles.delivery_tours(spark, medium_export), "status"))
+    assert statuses["on_route"] > statuses.total() / 2
+
+
+def test_every_trip_is_listed_once_and_route_sizes_add_up(spark, tmp_path):
+    regular = [row for hour in range(3) for row in out_and_back(at("05:00:00") + hour * HOUR, 0.1)]
+    rows = awkward_tables()["vehicle_telemetry"] + regular
+    export = write_export(tmp_path, files=3, vehicle_telemetry=rows)
+    matched = vehicles.recurring_routes(spark, export)
     trip = ["vehicle_id", "start_time", "end_time"]
-    all_trips = vehicles.trip_summary(spark, awkward_export)
+    all_trips = vehicles.trip_summary(spark, export)
     assert_same_rows(matched.select(trip), all_trips.select(trip))
     following = records(matched.where("status = 'on_route'"))
     sizes = Counter(row["route_id"] for row in following)

@@ -1,6 +1,9 @@
 """Tables change all at once or not at all, and only a process's own files are ever removed."""
 
+import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -13,10 +16,10 @@ from fleetlake.functions.times import DAY, HOUR, SECOND, now
 from fleetlake.operators.inventory import unlisted_files
 from fleetlake.schemas import READING
 from fleetlake.session import session_settings
-from fleetlake.storage import transaction
+from fleetlake.storage import lease, transaction
 from fleetlake.storage.files import Files
-from fleetlake.storage.manifest import ConflictError
-from fleetlake.storage.scratch import materialize, shared_folder
+from fleetlake.storage.lease import StoreBusyError
+from fleetlake.storage.scratch import discard, materialize, shared_folder
 from fleetlake.storage.store import Store
 from fleetlake.storage.tables import Table
 from tests.rows import at, data_files, frame, reading, values
@@ -63,8 +66,8 @@ def test_the_store_remembers_a_tables_width(spark, store):
 
 
 def test_a_large_chunk_is_written_by_several_tasks(spark, store):
-    time = F.lit(at("10:00:00")).alias("time")
-    rows = spark.range(0, 1_000_000, 1, 8).select(time, F.xxhash64("id").alias("vehicle_id"))
+    instant = F.lit(at("10:00:00")).alias("time")
+    rows = spark.range(0, 1_000_000, 1, 8).select(instant, F.xxhash64("id").alias("vehicle_id"))
     with store.transaction() as tx:
         tx.append(PLAIN, rows)
     sizes = [pq.read_metadata(path).num_rows for path in data_files(store.root, PLAIN)]
@@ -72,6 +75,27 @@ def test_a_large_chunk_is_written_by_several_tasks(spark, store):
     assert max(sizes) <= 250_000
 
 
+def test_copies_that_make_up_a_third_of_the_rows_are_written_by_several_tasks(spark, store):
+    number = F.when(F.col("id") % 3 > 0, F.col("id") % 20 + 1).otherwise(0)
+    instant = F.timestamp_seconds(number * 3600).alias("time")
+    rows = spark.range(0, 1_800_000, 1, 12).select(instant, number.alias("vehicle_id"))
+    with store.transaction() as tx:
+        tx.append(PLAIN, rows)
+    copies = [path for path in data_files(store.root, PLAIN) if path.parent.name == "chunk=0"]
+    sizes = [pq.read_metadata(path).num_rows for path in copies]
+    assert sum(sizes) == 600_000
+    assert max(sizes) <= 250_000
+
+
+def test_many_small_writes_keep_the_manifest_small(spark, store, monkeypatch):
+    monkeypatch.setattr(transaction, "MAX_SEGMENTS_PER_CHUNK", 4)
+    for _ in range(12):
+        with store.transaction() as tx:
+            tx.append_often(PLAIN, frame(spark, [reading("10:00:00"), reading("23:00:00")]))
+        assert len(store.snapshot().segments(PLAIN)) == len(data_files(store.root, PLAIN)) <= 6
+    assert store.read(PLAIN).count() == 24
+
+
 def test_tasks_that_die_halfway_and_are_retried_leave_each_row_once(spark, store):
     def die_on_first_attempt(batches):
         yield from batches
@@ -109,7 +133,7 @@ def test_files_of_a_killed_job_are_ignored_and_reported(store, stoppable):
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_an_upsert_rewrites_only_the_chunks_it_touches(spark, store, monkeypatch, broadcast_limit):
     monkeypatch.setattr(transaction, "MAX_BROADCAST_KEYS", broadcast_limit)
-    append(store, KEYED, *(reading(time, speed=1) for time in ("09:00:00", "10:00:00", "10:05:00")))
+    append(store, KEYED, *(reading(when, speed=1) for when in ("09:00:00", "10:00:00", "10:05:00")))
     untouched = store.snapshot().segments(KEYED)[0]
     changes = frame(spark, [reading("10:00:00", speed=2), reading("11:00:00", speed=3)])
     with store.transaction() as tx:
@@ -119,11 +143,13 @@ def test_an_upsert_rewrites_only_the_chunks_it_touches(spark, store, monkeypatch
     assert len(data_files(store.root, KEYED)) == 3
 
 
-def test_rows_appended_during_a_rewrite_survive_it(spark, store):
+def test_rows_appended_during_a_rewrite_wait_their_turn_and_survive_it(spark, store):
     append(store, PLAIN, reading("10:00:00", speed=1))
-    with store.transaction() as tx:
+    other = Store(spark.newSession(), store.root)
+    with ThreadPoolExecutor() as pool, store.transaction() as tx:
+        waiting = pool.submit(append, other, PLAIN, reading("10:00:00", speed=3))
         tx.overwrite(PLAIN, frame(spark, [reading("10:00:00", speed=2)]))
-        append(store, PLAIN, reading("10:00:00", speed=3))
+        assert not waiting.done()
     assert values(store.read(PLAIN), "speed_kph") == [2, 3]
 
 
@@ -131,32 +157,40 @@ def drop_plain(tx):
     tx.drop(tx.segments(PLAIN))
 
 
-def add_to(table):
-    return lambda tx: tx.append(table, frame(tx.spark, [reading("10:00:00")]))
+def test_writers_that_race_lose_no_commit(spark, store):
+    def count_up(_):
+        with Store(spark, store.root).transaction() as tx:
+            tx.set_mark("counter", tx.mark("counter", 0) + 1)
 
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(count_up, range(24)))
+    assert store.snapshot().mark("counter") == 24
 
-def widen(tx):
-    tx.set_chunk_width(PLAIN, DAY)
-    tx.overwrite(PLAIN, tx.read(PLAIN))
 
+def test_a_lease_holds_while_it_is_renewed_and_no_longer(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(lease, "LEASE", 3 * SECOND)
+    impatient = Store(spark, store.root, patience=0 * SECOND)
+    with store.transaction():
+        time.sleep(4)
+        with pytest.raises(StoreBusyError):
+            impatient.create(PLAIN)
 
-@pytest.mark.parametrize(
-    ("slow", "quick"),
-    [
-        (drop_plain, drop_plain),
-        (add_to(KEYED), add_to(KEYED)),
-        (widen, add_to(PLAIN)),
-        (lambda tx: tx.first_time("load"), lambda tx: tx.first_time("load")),
-    ],
-)
-def test_the_later_of_two_clashing_jobs_publishes_nothing(store, slow, quick):
-    append(store, PLAIN, reading("10:00:00"))
-    with pytest.raises(ConflictError), store.transaction() as outer:
-        slow(outer)
-        with store.transaction() as inner:
-            quick(inner)
-        published = store.snapshot().manifest
-    assert store.snapshot().manifest == published
+    of_a_killed_job = tmp_path / "store" / "_writers" / "killed"
+    of_a_killed_job.touch()
+    with pytest.raises(StoreBusyError):
+        impatient.create(PLAIN)
+    os.utime(of_a_killed_job, (0, time.time() - 5))
+    impatient.create(PLAIN)
+    assert of_a_killed_job.exists()
+
+
+def test_a_writer_that_stalled_past_its_lease_publishes_nothing(store, monkeypatch):
+    monkeypatch.setattr(lease, "LEASE", 0.2 * SECOND)
+    monkeypatch.setattr(lease.WriterLease, "_keep_renewing", lambda _: None)
+    with pytest.raises(StoreBusyError, match="ran out"), store.transaction() as tx:
+        tx.set_mark("late", True)
+        time.sleep(0.3)
+    assert store.snapshot().mark("late") is None
 
 
 def test_a_long_running_process_keeps_only_its_recent_manifests(spark, store, tmp_path):
@@ -205,9 +239,11 @@ def test_writing_leaves_the_session_as_it_was(spark, store):
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
-    (path,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
-    qualify = Files(spark).qualify
-    assert qualify(path).startswith(qualify(shared_folder(spark)))
+    table, files = materialize(spark.range(0, 3, 1, 1)), Files(spark)
+    (path,) = table.inputFiles()
+    assert files.qualify(path).startswith(files.qualify(shared_folder(spark)))
+    discard(table)
+    assert not files.names(path.rpartition("/")[0])
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -17,10 +17,10 @@ from fleetlake.plans import tables, tables_sql
 from fleetlake.plans.catalog import stored_table_health
 from fleetlake.plans.steps import AS_OF
 from fleetlake.policies import Policies
-from fleetlake.storage import segments
 from fleetlake.storage.tables import COMPACTION_LOG, READINGS, RETENTION_LOG
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import add, at, crowd, data_files, do, frame, reading, values
+from tests.stops import stopped_at
 
 
 def bytes_on_disk(store):
@@ -70,22 +70,26 @@ def test_only_aged_chunks_are_compacted_and_only_until_late_rows_come(store):
     assert store.read(READINGS).count() == 4
 
 
-def test_a_few_late_rows_do_not_rewrite_a_large_compacted_chunk(spark, store, monkeypatch):
-    monkeypatch.setattr(segments, "SMALL_SEGMENT_BYTES", 0)
+def test_late_rows_are_sorted_into_their_compacted_chunk(spark, store):
     do(store, append_readings, frame(spark, crowd("09:00:00")))
     do(store, compact_aged, AS_OF, HOUR)
-    (large,) = store.snapshot().segments(READINGS)
     for _ in range(2):
         add(store, "09:30:00")
         assert do(store, compact_aged, AS_OF, HOUR) == 1
-    parts = store.snapshot().segments(READINGS)
-    assert len(parts) == 2 and large in parts
+        assert len(store.snapshot().segments(READINGS)) == 1
     assert states(store) == [True]
-
-    do(store, append_readings, frame(spark, crowd("09:00:00")))
-    do(store, compact_aged, AS_OF, HOUR)
-    assert len(store.snapshot().segments(READINGS)) == 1
-    assert store.read(READINGS).count() == 2 * len(crowd("09:00:00")) + 2
+    assert store.read(READINGS).count() == len(crowd("09:00:00")) + 2
+
+
+@pytest.mark.parametrize("export", ["small_export", "awkward_export"])
+def test_daily_upkeep_frees_the_space_also_after_stops(spark, store, request, stoppable, export):
+    data_dir = request.getfixturevalue(export)
+    for publication, published in ((3, False), (2, True)):
+        with stopped_at(store, publication, published=published):
+            tables.scheduled_space_reclaim(spark, data_dir, root=store.root)
+    report = tables.scheduled_space_reclaim(spark, data_dir, root=store.root)
+    sized = report.where("(bytes_on_disk = 0) = (action = 'dropped')").drop("bytes_on_disk")
+    assert_same_rows(sized, run_sql(tables_sql.SCHEDULED_SPACE_RECLAIM_ROWS, data_dir))
 
 
 def test_the_log_adds_up_to_the_real_sizes(store):

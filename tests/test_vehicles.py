@@ -6,6 +6,7 @@ import pytest
 
 from fleetlake.functions.times import MINUTE, SECOND
 from fleetlake.operators import charts, incidents, places, quality, trips
+from fleetlake.operators.encounters import encounters
 from tests.rows import at, frame, reading, values
 
 MIDNIGHT = at("00:00:00")
@@ -75,3 +76,23 @@ def test_gaps_are_filled_only_between_observed_minutes(spark):
         (40, "observed"),
         (None, "none"),
     ]
+
+
+def test_encounters_reach_across_the_date_line_and_the_pole(spark):
+    meetings = {
+        "10:00:00": ((5.0, 179.9995), (5.0, -179.9995)),
+        "10:00:30": ((5.0, 170.0), (5.0, 170.003)),
+        "10:01:00": ((89.9995, 0.0), (89.9995, 180.0)),
+        "10:02:10": ((5.0, 5.0), (5.0, 5.0)),
+    }
+    rows = [
+        reading(time, vehicle, position=position)
+        for time, positions in meetings.items()
+        for vehicle, position in enumerate(positions)
+    ]
+    later_in_slot = reading("10:02:19", 1, position=(6.0, 6.0))
+    found = values(encounters(frame(spark, [*rows, *rows, later_in_slot])))
+    assert found == [
+        (0, 1, at("10:00:00"), at("10:01:00"), 2, pytest.approx(110.77, abs=0.01)),
+        (0, 1, at("10:02:10"), at("10:02:10"), 1, 0),
+    ]
