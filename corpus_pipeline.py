@@ -64,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     *cleaning, (_, last) = STAGES
     docs, spent = read_corpus(spark, sf_dir), []
-    with Scratch(spark) as scratch:
+    with Scratch() as scratch:
         for _, stage in cleaning:
             docs = scratch.save(stage(spark, docs, sf_dir))
             scratch.drop(*spent)

@@ -120,7 +120,7 @@ def flag_contamination(
     def likely_seeds(text: str) -> Iterator[tuple]:
         return seeds.of(text, lambda found: _passing(bloom.value, found))
 
-    with Scratch(spark) as scratch:
+    with Scratch() as scratch:
         known = scratch.save(flat_map(items, ["text"], every_seed, _SEED_COLUMNS))
         bloom = spark.sparkContext.broadcast(_bloom_filter(known))
         hits = scratch.save(flat_map(texts, ["text"], likely_seeds, _SEED_COLUMNS).drop("n_words"))

@@ -68,7 +68,7 @@ def deduce_templates(
     Every page counts. A class needs some markup, ``min_pages`` pages and ``min_share`` of its
     host's, which bounds a template by ``1 / min_share`` times the tokens of an average page.
     """
-    with Scratch(pages.sparkSession) as scratch:
+    with Scratch() as scratch:
         hosted = _with_host(pages).select("host", "page", "html")
         outlines = scratch.save(flat_map(hosted, ["html"], _survey, _SURVEY))
         hosts = outlines.groupBy("host").agg(n_rows()).where(F.col("n_rows") >= min_pages)

@@ -41,7 +41,7 @@ def remove_repeated_lines(
         digest("content").alias("line_id"),
         F.length("content").alias("n_chars"),
     )
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch() as scratch:
         array = sort_suffixes(scratch.save(line_ids), scratch)
         matches = longest_earlier_matches(array, scratch, entries_per_block)
         copies = save(spans_per_document(_long_enough(matches, min_chars)))

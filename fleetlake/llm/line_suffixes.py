@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.scratch import Scratch
-from fleetlake.llm.skew import in_ranges, n_rows, salted_join, with_part_offsets
+from fleetlake.llm.skew import n_rows, salted_join
+from fleetlake.operators.ranges import in_ranges, place_in_part, with_part_offsets
 
 ENTRIES_PER_BLOCK = 2**17
 
-_ROWS_PER_PART = 2**33
 _PLACE = "struct<doc_order: bigint, doc_key: binary, line: int>"
 _INTERVALS = f"array<struct<place: {_PLACE}, depth: int>>"
 
@@ -136,8 +136,7 @@ def longest_earlier_matches(
 
 def _numbered(rows: DataFrame, order: list[str], scratch: Scratch) -> tuple[DataFrame, int]:
     """Distinct ``rows`` with their position in ``order`` as ``name``, and their number."""
-    in_part = F.monotonically_increasing_id() % _ROWS_PER_PART
-    parts = scratch.save(in_ranges(rows, order).withColumn("name", in_part))
+    parts = scratch.save(in_ranges(rows, order).withColumn("name", place_in_part()))
     placed, totals = with_part_offsets(parts, offset=F.count("*"))
     named = placed.withColumn("name", F.col("offset") + F.col("name"))
     return named.drop("part", "offset"), totals["offset"]

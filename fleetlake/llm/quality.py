@@ -176,7 +176,7 @@ def plan_cascade(
     def as_row(values: Values) -> Column:
         return F.struct(*(value.alias(name) for name, value in values.items()))
 
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch() as scratch:
         measured = _given(report, {"text": F.col("text")}, as_row)
         sample = scratch.save(drawn.select(F.inline(F.array(measured))))
         free = {name: F.col(name) for name in sample.columns}

@@ -2,13 +2,13 @@
 
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from fleetlake.session import session_settings
-from fleetlake.storage.files import Files
-from fleetlake.storage.scratch import scratch_folder
+from fleetlake.storage.scratch import discard, materialize
 
 _STEP_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
     # Once a step is written nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Python tasks hold several times their batch, and texts vary too much for a limit in rows.
@@ -18,37 +18,29 @@ _STEP_SETTINGS = {
 
 def save(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a table that lasts as long as the application, and read them back."""
-    return _written_to(rows, scratch_folder(rows.sparkSession, "corpus"))
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
+        return materialize(rows)
 
 
 class Scratch:
     """Tables that are needed only inside a ``with`` block, and removed when it ends."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._files = Files(spark)
-        self._folders: dict[DataFrame, str] = {}
+    def __init__(self) -> None:
+        self._tables: set[DataFrame] = set()
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.drop(*self._folders)
+        self.drop(*self._tables)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back, which cuts their lineage and fixes their size."""
-        folder = scratch_folder(rows.sparkSession, "corpus")
-        table = _written_to(rows, folder)
-        self._folders[table] = folder
+        table = save(rows)
+        self._tables.add(table)
         return table
 
     def drop(self, *tables: DataFrame) -> None:
         """Remove tables that ``save`` returned, before the block ends."""
-        for table in tables:
-            self._files.remove_own(self._folders.pop(table))
-
-
-def _written_to(rows: DataFrame, folder: str) -> DataFrame:
-    spark = rows.sparkSession
-    with session_settings(spark, _STEP_SETTINGS):
-        rows.write.parquet(folder, mode="append", compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+        discard(*tables)
+        self._tables.difference_update(tables)

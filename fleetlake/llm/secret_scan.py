@@ -94,7 +94,7 @@ def scan_secrets(
     verdict = F.when(copied, "example").when(F.col("looks_live"), "live").otherwise("placeholder")
     secret = F.struct("start", "rank", "end", repositories, owners, verdict.alias("verdict"))
 
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch() as scratch:
         owned = salted_join(found, scratch.save(_ownership(found)), ["value"], ["doc_key", "start"])
         reported = save(
             owned.where((F.col("rank") < len(BASE_DETECTORS)) | (verdict == "live"))

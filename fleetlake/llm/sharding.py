@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.documents import set_aside, whole_text, with_results
 from fleetlake.llm.scratch import save
-from fleetlake.llm.skew import in_ranges, with_part_offsets
+from fleetlake.operators.ranges import in_ranges, with_part_offsets
 
 RECORD_OVERHEAD_BYTES = 16
 

@@ -124,7 +124,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, max_cell: i
     )
     prints = save(keyed(docs).select("doc_key", "doc_id", hashed.alias("fingerprint")))
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "doc_key")
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch() as scratch:
         distinct = scratch.save(
             prints.groupBy("fingerprint").agg(F.min(precedence).alias("keeper"), n_rows())
         )

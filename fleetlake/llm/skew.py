@@ -1,10 +1,8 @@
-"""Joins and sums that stay balanced when one key holds a large share of the rows."""
+"""Joins and buckets that stay balanced when one key holds a large share of the rows."""
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,27 +57,3 @@ def salted_join(
 def hash_bucket(total: int | None, per_bucket: int, *keys: Column | str) -> Column:
     """A hash of ``keys`` into so many buckets that each gets ``per_bucket`` of the ``total``."""
     return F.pmod(F.xxhash64(*keys), F.lit(max(math.ceil((total or 0) / per_bucket), 1)))
-
-
-def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """``rows`` sorted into ranges of even size, with the number of their range as ``part``.
-
-    The cuts come from a sample, so the result must be saved before it is used twice.
-    """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranges.withColumn("part", F.spark_partition_id())
-
-
-def with_part_offsets(parts: DataFrame, **sums: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Add to each row the ``sums`` over all earlier parts, and return the grand totals too.
-
-    One row per part is collected and broadcast.
-    """
-    named = [total.alias(name) for name, total in sums.items()]
-    per_part = sorted(parts.groupBy("part").agg(*named).collect())
-    offsets, totals = {"part": pa.array([row.part for row in per_part], pa.int32())}, {}
-    for name in sums:
-        *before, totals[name] = accumulate((row[name] for row in per_part), initial=0)
-        offsets[name] = pa.array(before, pa.int64())
-    table = parts.sparkSession.createDataFrame(pa.table(offsets))
-    return parts.join(F.broadcast(table), "part"), totals

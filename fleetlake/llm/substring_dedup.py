@@ -55,7 +55,7 @@ def remove_repeated_words(
         raise ValueError(f"a repeat must have at least one word, not {min_words}")
     rows = keyed(docs)
     texts = rows.select("doc_key", whole_text().cast("binary").alias("data"))
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch() as scratch:
         walks = scratch.save(_walks(texts, min_words, scratch))
         paths = compact(_fragments(walks, edges_per_shard, max_crowd), scratch)
         copies = scratch.save(_locate(paths, walks, min_words, scratch))

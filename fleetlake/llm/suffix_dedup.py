@@ -43,7 +43,7 @@ def remove_repeated_bytes(
     rows = keyed(docs)
     data = whole_text().cast("binary")
     texts = rows.select("doc_key", data.alias("data"), F.lit(1).alias("copies"))
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch() as scratch:
         found = _repeated_spans(texts, min_bytes, max(min_bytes // 6, 1), shard_bytes, scratch)
         repeats = save(spans_per_document(found))
 

@@ -16,7 +16,7 @@ COLUMNS = ("doc_id", "n_lines", "n_removed", "text")
 def test_suffixes_of_one_document_in_order(spark):
     rows = [(b"key", line, letter) for line, letter in enumerate("ississippi")]
     lines = bare_frame(spark, rows, doc_key=pa.binary(), line=pa.int32(), line_id=pa.string())
-    with Scratch(spark) as scratch:
+    with Scratch() as scratch:
         array = sort_suffixes(lines, scratch)
         starts = [line for _, line in rows_of(array.suffixes, "rank", "line")]
         shared = dict(rows_of(common_prefixes(array), "rank", "lcp"))

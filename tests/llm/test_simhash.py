@@ -42,7 +42,7 @@ def test_no_close_pair_is_lost_however_cells_are_split(spark, as_if_large, dista
         prints.append(rng.choice(prints[:40]) ^ flips)
     prints = {each - 2**63 for each in prints}
     table = frame(spark, [(each,) for each in prints], fingerprint=pa.int64())
-    with Scratch(spark) as scratch:
+    with Scratch() as scratch:
         links = rows_of(close_links(table, distance, max_cell, scratch), "one", "other")
     expected = smallest_reachable(prints, close_pairs(prints, distance))
     assert smallest_reachable(prints, links) == expected
@@ -52,7 +52,7 @@ def test_components_of_a_long_chain_and_a_hub(spark, as_if_large):
     nodes = random.Random(7).sample(range(-500, 500), 700)
     links = [*zip(nodes[:100], nodes[1:100]), *((nodes[100], leaf) for leaf in nodes[100:])]
     table = bare_frame(spark, links, a=pa.int64(), b=pa.int64())
-    with Scratch(spark) as scratch:
+    with Scratch() as scratch:
         roots = rows_of(component_roots(table, scratch), "node", "root")
     expected = smallest_reachable(nodes, links)
     assert roots == in_order((node, root) for node, root in expected.items() if node != root)

@@ -20,7 +20,7 @@ def test_fragments_join_only_where_neither_side_branches(spark):
     names = ["anchor", "before", "first", "last", "after", "n_edges", "n_rows"]
     columns = dict.fromkeys(names, pa.int64())
     rows = bare_frame(spark, chain + after_a_merge + after_a_fork, **columns)
-    with Scratch(spark) as scratch:
+    with Scratch() as scratch:
         paths = dict(rows_of(compact(rows, scratch), "first", "n_edges"))
     assert paths == {1: 11, 12: 4, 16: 2, 30: 1}
 
