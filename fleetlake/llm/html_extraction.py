@@ -16,18 +16,19 @@ from pyspark.sql import functions as F
 from fleetlake.llm.batches import flat_map, map_values
 from fleetlake.llm.documents import set_aside, with_results
 from fleetlake.llm.html_outline import START, TEXT, outline_of
-from fleetlake.llm.html_slots import containers, main_text
+from fleetlake.llm.html_slots import Template, containers, main_text
 from fleetlake.llm.scratch import Scratch, save
 from fleetlake.llm.skew import n_rows, salted_join
 
 MIN_PAGES = 5
 MIN_SHARE = 0.05
 MIN_AGREEMENT = 0.9
+STOCK_REPEATS = 3
 
 _PAGE = ("url", "html")
 _SURVEY = (
     "tokens array<bigint>, distinct_tokens array<bigint>, times array<int>,"
-    " holders array<bigint>, chars array<int>"
+    " element array<bigint>, container array<bigint>, chars array<int>"
 )
 _PLACES = "class_id bigint, arrangement bigint, parent_id bigint, parent_gap int"
 
@@ -63,7 +64,8 @@ def deduce_templates(
     """One row per ``host`` that has a template, with its pages as ``n_rows`` and its ``classes``.
 
     A class has its ``class_id``, the ``parent_id`` and ``parent_gap`` in which it nests, its
-    ``fixed_texts``, and its ``slots``: each element with the characters it holds on average.
+    ``fixed_texts``, and its ``slots``: each element with the ``chars`` it holds on average, and
+    whether it is ``stock``, with texts that come up on ``STOCK_REPEATS`` pages on average.
 
     Every page counts. A class needs some markup, ``min_pages`` pages and ``min_share`` of its
     host's, which bounds a template by ``1 / min_share`` times the tokens of an average page.
@@ -93,12 +95,12 @@ def _survey(html: str | None) -> Iterator[tuple]:
     outline = outline_of(html or "")
     container = containers(outline)
     times = Counter(outline.tokens)
-    holders, chars = dict.fromkeys(times, 0), dict.fromkeys(times, 0)
+    held = dict.fromkeys(times, (0, 0, 0))
     for block in outline.blocks:
         if not block.element.furniture:
-            holders[block.token] = container[block.element].token
-            chars[block.token] += block.plain_chars
-    columns = outline.tokens, times, times.values(), holders.values(), chars.values()
+            chars = block.plain_chars * times[block.token]
+            held[block.token] = block.element.token, container[block.element].token, chars
+    columns = outline.tokens, times, times.values(), *zip(*held.values(), strict=True)
     yield tuple([list(column)] for column in columns)
 
 
@@ -109,28 +111,27 @@ def _equivalence_classes(
 
     An occurrence vector is as long as its host has pages, so a sum of hashes stands for it.
     """
-    entries = F.arrays_zip(F.col("distinct_tokens").alias("token"), "times", "holders", "chars")
+    entries = F.arrays_zip(
+        F.col("distinct_tokens").alias("token"), "times", "element", "container", "chars"
+    )
     occurrences = outlines.select("host", "page", F.inline(entries))
     tokens = occurrences.groupBy("host", "token").agg(
         F.sum(F.xxhash64("page", "times").cast("decimal(20,0)")).alias("vector"),
         F.count("*").alias("support"),
         F.sum("times").alias("times"),
         F.sum("chars").alias("chars"),
-        F.max("holders").alias("holder"),
+        F.max("element").alias("element"),
+        F.max("container").alias("container"),
     )
     thresholds = hosts.withColumn("needed", F.col("n_rows") * min_share)
     frequent = salted_join(
         tokens.where(F.col("support") >= min_pages), thresholds, ["host"], ["token"]
     ).where(F.col("support") >= F.col("needed"))
 
-    # A text counts once however many pages repeat it, so stock phrases hardly fill a slot.
-    held = tokens.groupBy("host", F.col("holder").alias("token")).agg(
-        F.sum(F.floor(F.col("chars") / F.col("support"))).alias("held")
-    )
     token, kind = F.col("token"), F.col("token").bitwiseAND(3)
-    slot = F.struct(token, (F.zeroifnull("held") / F.col("times")).alias("chars"))
+    slot = F.struct(token, (F.zeroifnull("held") / F.col("times")).alias("chars"), "stock")
     return (
-        frequent.join(held, ["host", "token"], "left")
+        frequent.join(_contents(tokens), ["host", "token"], "left")
         .groupBy("host", F.xxhash64("host", "vector").alias("class_id"))
         .agg(
             F.collect_list(token).alias("tokens"),
@@ -141,6 +142,24 @@ def _equivalence_classes(
     )
 
 
+def _contents(tokens: DataFrame) -> DataFrame:
+    """Per element, the characters ``held`` as a container, and whether its own texts are ``stock``.
+
+    A text counts once however many pages repeat it, so stock phrases hardly fill a container.
+    """
+    as_container, as_element = F.col("part") == 0, F.col("part") == 1
+    return (
+        tokens.where(F.col("chars") > 0)
+        .drop("token")
+        .select("*", F.posexplode(F.array("container", "element")).alias("part", "token"))
+        .groupBy("host", "token")
+        .agg(
+            F.sum(F.when(as_container, F.floor(F.col("chars") / F.col("support")))).alias("held"),
+            (F.avg(F.when(as_element, F.col("support"))) >= STOCK_REPEATS).alias("stock"),
+        )
+    )
+
+
 def _valid_places(
     outlines: DataFrame, classes: DataFrame, hosts: DataFrame, scratch: Scratch
 ) -> DataFrame:
@@ -202,12 +221,10 @@ def nest_classes(tokens: list[int], class_of: Mapping[int, int]) -> dict[int, tu
     return places | dict.fromkeys(broken, (None, None, None))
 
 
-def _extract(html: str | None, template: str | None) -> str:
-    outline = outline_of(html or "")
-    if template:
-        guide = json.loads(template)
-        fixed = set(guide["fixed"])
-        # Where a host only repeats one page, its template has swallowed the article.
-        if not all(each.token in fixed or each.element.furniture for each in outline.blocks):
-            return main_text(outline, fixed, {one["token"]: one["chars"] for one in guide["slots"]})
-    return main_text(outline, (), {})
+def _extract(html: str | None, summary: str | None) -> str:
+    template = Template()
+    if summary:
+        fixed, slots = json.loads(summary).values()
+        stock = {slot["token"] for slot in slots if slot.get("stock")}
+        template = Template(set(fixed), {slot["token"]: slot["chars"] for slot in slots}, stock)
+    return main_text(outline_of(html or ""), template)

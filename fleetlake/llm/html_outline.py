@@ -1,7 +1,8 @@
 """Reading one web page, however broken, as a sequence of tokens for template deduction.
 
 A token is the start or end of a block element, or a block of text. It includes the path from the
-root, so that the same tag or text in two places of a layout gives two tokens.
+root, so that the same tag or text in two places of a layout gives two tokens. Layout elements
+without a name are told apart by their position among their siblings.
 """
 
 import re
@@ -20,6 +21,7 @@ _INLINE = frozenset(
     "small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr input link meta param track".split())
+_LAYOUT = frozenset("div table td tr".split())
 
 # The open elements that a start tag ends, innermost first, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -61,7 +63,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Element:
     """A block element. ``furniture`` is set if its own markup says that it is no article text.
 
-    That is only ``hinted`` for a form or a class name, which may also wrap a whole page.
+    That is only ``hinted`` for a form or a class name, which may also wrap a whole page. A leaf
+    holds neither blocks nor line breaks.
     """
 
     tag: str
@@ -71,6 +74,8 @@ class Element:
     furniture: bool = False
     hinted: bool = False
     is_leaf: bool = True
+    unnamed: bool = False
+    n_unnamed_children: int = 0
 
 
 @dataclass(slots=True)
@@ -136,6 +141,7 @@ class _Reader:
             return
         self._flush()
         if tag in _VOID or (tag == "svg" and source.endswith("/")):
+            self._current.is_leaf &= tag != "br"
             return
         if tag not in ("button", "label", "select", "span", "svg"):
             for ended in ("p", *_IMPLIED_ENDS.get(tag, ())):
@@ -143,6 +149,9 @@ class _Reader:
                     self._pop()
         parent = element.parent = self._current
         parent.is_leaf = False
+        if tag in _LAYOUT and not element.token:
+            parent.n_unnamed_children += 1
+            element.unnamed, element.token = True, parent.n_unnamed_children
         element.token = _token(tag, parent.token ^ element.token, START)
         element.article = parent.article or (element if tag == "article" else None)
         if tag in _FURNITURE_TAGS or (tag == "header" and not parent.article):

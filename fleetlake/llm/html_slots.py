@@ -1,18 +1,33 @@
 """Choosing the article among the slots that a template leaves in one page."""
 
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Set
+from dataclasses import dataclass, field
 
 from fleetlake.llm.html_outline import Block, Element, Outline
 
 # Elements that structure running text, as opposed to the layout around it.
-_PROSE = frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table "
-    "tbody tfoot thead tr ul".split()
+_PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+_PROSE = _PARAGRAPHS | frozenset(
+    "blockquote caption dd dl dt figcaption figure hgroup li ol pre table tbody tfoot thead tr "
+    "ul".split()
 )
 _ARTICLE_BONUS = 4
 
 
+@dataclass(frozen=True)
+class Template:
+    """What the other pages of a host say about its tokens. By default nothing is known.
+
+    ``fixed`` are the template's own texts. ``usual_chars`` tells how much other text a layout
+    element holds on average. ``stock`` are the elements that mostly repeat a few texts in turn.
+    """
+
+    fixed: Set[int] = frozenset()
+    usual_chars: Mapping[int, float] = field(default_factory=dict)
+    stock: Set[int] = frozenset()
+
+
 def containers(outline: Outline) -> dict[Element, Element]:
     """For each element, the layout element in which its text is a paragraph."""
     found: dict[Element, Element] = {}
@@ -23,14 +38,16 @@ def containers(outline: Outline) -> dict[Element, Element]:
     return found
 
 
-def main_text(outline: Outline, fixed: Collection[int], slot_chars: Mapping[int, float]) -> str:
+def main_text(outline: Outline, template: Template) -> str:
     """The article's blocks in page order, joined by spaces.
 
-    ``fixed`` holds the text tokens of the host's template. ``slot_chars`` tells how much other
-    text each of its elements usually holds, so a long comment cannot outweigh a short article.
-    An element that the template lacks is judged by this page alone.
+    The article lies where the template usually has the most text, so a long comment cannot
+    outweigh a short article. An element that the template lacks is judged by this page alone, and
+    so is a page of which the template leaves nothing, as on a host that only repeats one page.
     """
-    slots = [each for each in outline.blocks if not (each.element.furniture or each.token in fixed)]
+    blocks = [each for each in outline.blocks if not each.element.furniture]
+    if not (slots := [each for each in blocks if each.token not in template.fixed]):
+        slots, template = blocks, Template()
     container = containers(outline)
     plain, total = Counter(), Counter()
     for block in slots:
@@ -40,25 +57,37 @@ def main_text(outline: Outline, fixed: Collection[int], slot_chars: Mapping[int,
 
     def promise(element: Element) -> float:
         bonus = _ARTICLE_BONUS if element.article or element in headed else 1
-        return bonus * slot_chars.get(element.token, plain[element])
+        return bonus * template.usual_chars.get(element.token, plain[element])
 
     layout = [each for each in outline.elements if container[each] is each and not each.furniture]
     body = max(layout, key=promise)
-    inside = _region(outline, body)
+    inside = _region(outline, body, body.parent in headed)
+    chosen = _heading(slots, inside, container) + [each for each in slots if each.element in inside]
+    has_paragraphs = any(each.element.tag == "p" for each in chosen)
+
+    def is_inserted(block: Block) -> bool:
+        """Whether the block is part of a list of links, or an advert between the paragraphs."""
+        element, around = block.element, container[block.element]
+        if around is not body and around not in headed and 2 * plain[around] < total[around]:
+            return True
+        if element.tag in _PARAGRAPHS:
+            return False
+        is_menu = not element.article and 4 * block.plain_chars < len(block.text)
+        is_advert = has_paragraphs and element.tag == "div" and element.token in template.stock
+        return is_menu or is_advert
 
-    def is_link_list(element: Element) -> bool:
-        return element is not body and element not in headed and 2 * plain[element] < total[element]
+    return " ".join(each.text for each in chosen if not is_inserted(each))
 
-    kept = [each for each in slots if each.element in inside]
-    chosen = _heading(slots, inside, container) + kept
-    return " ".join(each.text for each in chosen if not is_link_list(container[each.element]))
 
+def _region(outline: Outline, body: Element, below_headline: bool) -> set[Element]:
+    """The elements of the article around ``body``, or else of ``body`` and its like siblings.
 
-def _region(outline: Outline, body: Element) -> set[Element]:
-    """The elements of the article around ``body``, or else of ``body`` and its like siblings."""
+    Siblings without a name count as alike only if they stand below one headline.
+    """
     inside = set()
     for element in outline.elements:
-        is_section = element.parent is body.parent and element.token == body.token
+        alike = element.token == body.token or (below_headline and body.unnamed and element.unnamed)
+        is_section = alike and element.parent is body.parent
         if is_section or element is body.article or element.parent in inside:
             inside.add(element)
     return inside
@@ -74,8 +103,9 @@ def _heading(
     for block in slots:
         if block.element in inside:
             return heading
+        beside_headline = heading and container[block.element] is container[heading[0].element]
         if block.element.tag == "h1":
             heading = [block]
-        elif heading and block.element.tag in _PROSE:
-            heading += [block] * (container[block.element] is container[heading[0].element])
+        elif beside_headline and block.element.tag in _PROSE:
+            heading.append(block)
     return []

@@ -7,7 +7,7 @@ import pytest
 
 from fleetlake.llm.html_extraction import extract_main_text, nest_classes
 from fleetlake.llm.html_outline import outline_of
-from fleetlake.llm.html_slots import main_text
+from fleetlake.llm.html_slots import Template, main_text
 from fleetlake.llm.reports import page_texts
 from tests.llm.corpora import exported, frame, in_order, prose, rows_of
 
@@ -38,7 +38,7 @@ def extracted(spark, rows):
     ids=range(13),
 )
 def test_a_page_without_template_goes_by_its_markup(page, text):
-    assert main_text(outline_of(page), (), {}) == text
+    assert main_text(outline_of(page), Template()) == text
 
 
 def test_classes_must_keep_their_order_and_nest():
@@ -49,26 +49,53 @@ def test_classes_must_keep_their_order_and_nest():
     assert places[30] == places[40] == (None, None, None)
 
 
-def test_template_finds_the_article_where_markup_tells_nothing(spark, as_if_large):
+LAYOUTS = {
+    "named": """<div id=top>{menu}</div><div class=cookie-bar>{notice}</div>
+        <div id=wrap><div class="entry post-{n}"><h1>{title}</h1>{first}
+        <div class=promo>{advert}</div>{rest}</div><div id=sidebar>{teasers}</div>
+        <div class=comments>{remarks}</div></div>""",
+    "semantic": """<header><h1>Site</h1>{menu}</header><main><article><h1>{title}</h1>
+        <section>{first}</section><aside>{advert}</aside><section>{rest}</section>
+        <footer>Filed under {n}</footer></article><section>{remarks}</section></main>""",
+    "opaque": """<div class=a>{menu}</div><div class=b><p>{notice}</p></div>
+        <div class=c><h1>{title}</h1>{first}<div class=k>{advert}</div>{rest}
+        <div class=d>Print</div></div><div class=e>{remarks}</div><div class=f>{teasers}</div>""",
+    "split": """<div class=a><h1>{title}</h1></div><div class=b>{first}</div>
+        <div class=c>{advert}</div><div class=b>{rest}</div><div class=d>{remarks}</div>""",
+    "bare": """<div>{menu}</div><div><h1>{title}</h1>{first}{rest}</div>
+        <div>{teasers}</div><div>{remarks}</div><div><p>{notice}</div>""",
+    "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{lines}<td>{teasers}
+        <tr><td>{advert}<td>{remarks}</table>""",
+    "flat": "{menu}<h1>{title}</h1>{first}{rest}<hr><center>{notice}</center>",
+}
+
+
+def test_templates_find_the_article_in_many_layouts(spark, as_if_large):
     rng, rows, expected = random.Random(9), [], []
-    for number in range(240):
-        host = "small" if number % 30 == 0 else "large"
+    adverts = [prose(rng, 12) for _ in range(4)]
+    for n, host in enumerate([*LAYOUTS] * 30 + ["opaque"] * 200):
+        title = prose(rng, 6)
         paragraphs = [prose(rng, rng.randint(2, 60)) for _ in range(rng.randint(1, 5))]
-        paragraphs += ["A line that many articles end with."] * (number % 4 == 1)
-        remarks = "".join(
-            f"<div class=q><div class=r>{prose(rng, 2)}</div><p>{prose(rng, 25)}</p></div>"
-            for _ in range(rng.randrange(6))
-        )
-        page = (
-            f"<div class=a><div>Home</div><div>About {host}</div></div>"
-            f"<div class=b><p>{'We use small files to remember you. ' * 40}</p></div>"
-            f"<div class='c post-{number}'><p>{'<p>'.join(paragraphs)}"
-            "<div class=d>Print</div></div>"
-            f"<div class=e>{remarks}</div><div class=f>{prose(rng, 5)}</div>"
+        paragraphs += ["A line that many articles end with."] * (n % 4 == 1)
+        page = LAYOUTS[host].format(
+            n=n,
+            title=title,
+            first=f"<p>{paragraphs[0]}</p>",
+            rest="".join(f"<p>{each}" for each in paragraphs[1:]),
+            lines="<br><br>".join(paragraphs),
+            advert=rng.choice(adverts),
+            notice="We use small files to remember you. " * 40,
+            menu=f"<ul><li><a href=/>Home</a><li><a href=/{n}>{prose(rng, 2)}</a></ul>",
+            teasers="".join(f"<p><a href=/>{prose(rng, 4)}</a> {prose(rng, 6)}" for _ in range(3)),
+            remarks="".join(
+                f"<div class=q><div class=r>{prose(rng, 2)}</div><p>{prose(rng, 25)}</p></div>"
+                for _ in range(rng.randrange(6))
+            ),
         )
-        rows.append((number, f"https://{host}.example.org/{number}", page))
-        expected.append((number, " ".join(paragraphs), len(" ".join(paragraphs))))
-    assert extracted(spark, rows) == in_order(expected)
+        rows.append((n, f"https://{host}.example.org/{n}", page))
+        expected.append((n, text := " ".join([title, *paragraphs]), len(text)))
+    wrong = set(extracted(spark, rows)) ^ set(expected)
+    assert not {rows[n][1].split("/")[2] for n, *_ in wrong}
 
 
 def test_awkward_rows(spark):
