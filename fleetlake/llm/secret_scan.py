@@ -44,7 +44,7 @@ BASE_DETECTORS = {
 WIDER_DETECTORS = {
     "vendor": _detector(r"\b((?:gh[pousr]_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza)[\w-]+)", 20),
     "url": _detector(r"://[^\s:/@]+:([^\s:/@]+)@", 8),
-    "random": _detector(r"([\w+-]{24,})", 24),
+    "random": _detector(r"(?<![\w+/.-])([\w+/-]{24,}={0,2})", 24),
 }
 
 KINDS = (*BASE_DETECTORS, *WIDER_DETECTORS)
