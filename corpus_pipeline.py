@@ -12,8 +12,9 @@ from fleetlake.llm.line_dedup import remove_repeated_lines
 from fleetlake.llm.packing import pack
 from fleetlake.llm.quality import apply_rules
 from fleetlake.llm.reports import SEQUENCE_TOKENS, read_corpus, training_pieces
-from fleetlake.llm.scratch import Scratch, save
+from fleetlake.llm.scratch import save
 from fleetlake.llm.simhash import drop_near_duplicates
+from fleetlake.storage.scratch import discard
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     *cleaning, (_, last) = STAGES
     docs, spent = read_corpus(spark, sf_dir), []
-    with Scratch() as scratch:
-        for _, stage in cleaning:
-            docs = scratch.save(stage(spark, docs, sf_dir))
-            scratch.drop(*spent)
-            spent = [docs]
-        return save(last(spark, docs, sf_dir))
+    for _, stage in cleaning:
+        docs = save(stage(spark, docs, sf_dir))
+        discard(*spent)
+        spent = [docs]
+    return last(spark, docs, sf_dir)
