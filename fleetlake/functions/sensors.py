@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlake.functions.times import MINUTE, within
+from fleetlake.functions.times import MINUTE, micros, within
 
 # The values a working sensor reports. Anything else is an error code or noise.
 SENSOR_RANGES = {
@@ -21,6 +21,8 @@ CLOCK_TOLERANCE = MINUTE
 # Readings of one vehicle and instant are ordered by these measures, ascending with nulls last.
 TIE_BREAKERS = ("fuel_pct", "speed_kph", "engine_temp", "latitude", "longitude")
 
+_MILLION, _BILLION = 10**6, 10**9
+
 
 def plausible(measure: str) -> Column:
     """Whether ``measure`` lies in its sensor's working range; null if it is null."""
@@ -48,3 +50,14 @@ def newest_lowest(*measures: str) -> Column:
 def measure_of(picked: Column, measure: str) -> Column:
     """The original value of ``measure`` in a ``newest_lowest`` struct."""
     return F.negative(picked[measure]).alias(measure)
+
+
+def ends_of_minute(measure: str) -> tuple[Column, Column]:
+    """Aggregates of a minute's first and last plausible ``measure``, to six decimals.
+
+    Ties go to the least and the greatest value. Time and value share one number, because Spark
+    hashes the groups of such an aggregate but has to sort all rows for one over structs.
+    """
+    into_minute = F.pmod(F.unix_micros("time"), F.lit(micros(MINUTE)))
+    packed = into_minute * _BILLION + F.rint(F.col(measure) * _MILLION).cast("bigint")
+    return F.min(packed) % _BILLION / _MILLION, F.max(packed) % _BILLION / _MILLION

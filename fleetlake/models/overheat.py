@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetlake.functions.sensors import OVERHEAT_CELSIUS, plausible
+from fleetlake.functions.sensors import OVERHEAT_CELSIUS, ends_of_minute, plausible
 from fleetlake.functions.times import MINUTE, time_bucket
 from fleetlake.models.linear import fit_logistic, linear_score
 from fleetlake.models.registry import Parameters
@@ -58,15 +58,15 @@ def overheat_examples(readings: DataFrame) -> DataFrame:
         }
 
     speed = F.avg(F.when(plausible("speed_kph"), F.col("speed_kph")))
-    in_time_order = F.struct("time", "engine_temp")
+    first, last = ends_of_minute("engine_temp")
     minutes = (
         readings.where(plausible("engine_temp"))
         .groupBy("vehicle_id", time_bucket(MINUTE, "time").alias("bucket"))
         .agg(
             F.avg("engine_temp").alias("temp"),
             F.max("engine_temp").alias("peak"),
-            F.min(in_time_order)["engine_temp"].alias("first_temp"),
-            F.max(in_time_order)["engine_temp"].alias("last_temp"),
+            first.alias("first_temp"),
+            last.alias("last_temp"),
             F.coalesce(speed, F.lit(0.0)).alias("speed"),
         )
     )

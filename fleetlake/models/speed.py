@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlake.functions.numbers import clamp
-from fleetlake.functions.sensors import SENSOR_RANGES, plausible
+from fleetlake.functions.sensors import SENSOR_RANGES, ends_of_minute, plausible
 from fleetlake.functions.times import MINUTE, time_bucket
 from fleetlake.models.linear import fit_least_squares, linear_score
 from fleetlake.models.registry import Parameters
@@ -33,15 +33,15 @@ def speed_examples(readings: DataFrame) -> DataFrame:
             "speed_before_that": F.coalesce(back("avg_speed", 2), back("avg_speed")),
         }
 
-    in_time_order = F.struct("time", "speed_kph")
+    first, last = ends_of_minute("speed_kph")
     minutes = (
         readings.where(plausible("speed_kph"))
         .groupBy("vehicle_id", time_bucket(MINUTE, "time").alias("bucket"))
         .agg(
             F.avg("speed_kph").alias("avg_speed"),
             F.max("speed_kph").alias("top"),
-            F.min(in_time_order)["speed_kph"].alias("first"),
-            F.max(in_time_order)["speed_kph"].alias("last"),
+            first.alias("first"),
+            last.alias("last"),
         )
     )
     return (
