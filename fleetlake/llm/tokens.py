@@ -5,18 +5,19 @@ Ids are kept as little-endian unsigned 32-bit numbers, the form in which trainer
 
 import os
 import struct
-from collections.abc import Iterator
-from itertools import filterfalse
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlake.llm.batches import flat_map
-from fleetlake.llm.documents import set_aside, whole_text
+from fleetlake.llm.documents import let, set_aside, whole_text
 
 MAX_REMEMBERED_WORDS = 2**20
 
 _ID_BYTES = 4
+_TEXTS_PER_CALL = 128
 _SPACING_PROBE = " It's  one\tword,\n\nthen 22 more. "
 
 
@@ -35,47 +36,60 @@ def token_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if by_word and encode_words(tokenizer, _SPACING_PROBE, {}) != encode(tokenizer, _SPACING_PROBE):
+    probe = pa.array([_SPACING_PROBE])
+    if by_word and encode_words(tokenizer, probe, {}) != encode(tokenizer, probe):
         raise ValueError(f"white space matters to the tokenizer in {tokenizer_path}")
     # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
-    def cut(text: str) -> Iterator[tuple]:
+    @F.arrow_udf("binary")
+    def ids_of(texts: pa.Array) -> pa.Array:
         # Spark runs one worker per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        model, known = shared.value
-        ids = encode_words(model, text, known) if by_word else encode(model, text)
-        ids += struct.pack("<I", end_id)
-        starts = range(0, len(ids) // _ID_BYTES, capacity)
-        pieces = [ids[start * _ID_BYTES : (start + capacity) * _ID_BYTES] for start in starts]
-        yield range(len(pieces)), starts, [len(piece) // _ID_BYTES for piece in pieces], pieces
+        model, memory = shared.value
+        return encode_words(model, texts, memory) if by_word else encode(model, texts)
 
-    texts = set_aside(docs).select("doc_id", whole_text().alias("text"))
-    return flat_map(texts, ["text"], cut, "piece int, start bigint, length bigint, ids binary")
+    def cut(ids: Column) -> Column:
+        n_ids = (F.length(ids) / _ID_BYTES).cast("bigint")
 
+        def piece(start: Column, number: Column) -> Column:
+            length = F.least(n_ids - start, F.lit(capacity)).alias("length")
+            part = F.substring(ids, start * _ID_BYTES + 1, capacity * _ID_BYTES).alias("ids")
+            return F.struct(number.alias("piece"), start.alias("start"), length, part)
 
-def encode(tokenizer: Tokenizer, text: str) -> bytes:
-    """The ids of the whole text, without added special tokens."""
-    return _encode_each(tokenizer, [text])[0]
+        return F.transform(F.sequence(F.lit(0), n_ids - 1, F.lit(capacity)), piece)
+
+    encoded = set_aside(docs).select("doc_id", ids_of(whole_text()).alias("encoded"))
+    ended = F.concat("encoded", F.lit(struct.pack("<I", end_id)))
+    return encoded.select("doc_id", F.inline(let(ended, cut)))
+
+
+def encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    """The ids of each whole text, without added special tokens."""
+    packed = []
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
+        for each in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            packed.append(struct.pack(f"<{len(each)}I", *each.ids))
+    return pa.array(packed, pa.binary())
 
 
 def encode_words(
-    tokenizer: Tokenizer, text: str, known: dict[bytes, bytes], limit: int = MAX_REMEMBERED_WORDS
-) -> bytes:
-    """The ids of the text's words in turn, encoding only those that are not ``known`` yet.
+    tokenizer: Tokenizer,
+    texts: pa.Array,
+    memory: dict[str, pa.Array],
+    limit: int = MAX_REMEMBERED_WORDS,
+) -> pa.Array:
+    """The ids of each text's words in turn, encoding only the words that ``memory`` lacks.
 
     Beyond ``limit`` words the newer half is forgotten, as common words are met early.
     """
-    if len(known) > limit:
-        while len(known) > limit // 2:
-            known.popitem()
-    words = text.encode().split()
-    if new := set(filterfalse(known.__contains__, words)):
-        ids = _encode_each(tokenizer, [each.decode() for each in new])
-        known.update(zip(new, ids, strict=True))
-    return b"".join(map(known.__getitem__, words))
-
-
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [struct.pack(f"<{len(each)}I", *each.ids) for each in encodings]
+    known = memory.get("words", pa.array([], texts.type))
+    split = pc.ascii_split_whitespace(texts)
+    coded = pa.concat_arrays([known, split.flatten()]).dictionary_encode()
+    new_ids = encode(tokenizer, coded.dictionary[len(known) :])
+    ids = pa.concat_arrays([memory.get("ids", new_ids[:0]), new_ids])
+    kept = len(ids) if len(ids) <= limit else limit // 2
+    memory.update(words=coded.dictionary[:kept], ids=ids[:kept])
+    per_text = pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices[len(known) :]))
+    return pc.binary_join(per_text, b"")

@@ -55,7 +55,8 @@ def test_bitset_chooses_as_a_plain_search_does(open_bins):
 def test_forgetting_words_changes_no_id():
     tokenizer, known = Tokenizer.from_file(tokenizer_path()), {}
     for _, text in [*awkward_documents(1000), (0, "ΟΔΟΣ ́e a<|endoftext|>b it 's\x1cx\x85y")]:
-        assert encode_words(tokenizer, text or "", known, 20) == encode(tokenizer, text or "")
+        texts = pa.array(["sliced off", text or "", "and more"])[1:]
+        assert encode_words(tokenizer, texts, known, 20) == encode(tokenizer, texts)
 
 
 def test_words_are_not_encoded_apart_where_white_space_matters(spark):
