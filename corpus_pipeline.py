@@ -1,19 +1,23 @@
 """From raw documents to packed training sequences, in five stages of ``fleetlake.llm``.
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents.
+Run this file with an export's folder and a new output folder to write the sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.decontamination import flag_contamination
 from fleetlake.llm.documents import WORD, set_aside, with_results
 from fleetlake.llm.line_dedup import remove_repeated_lines
-from fleetlake.llm.packing import pack
+from fleetlake.llm.packing import assemble, pack
 from fleetlake.llm.quality import apply_rules
 from fleetlake.llm.reports import SEQUENCE_TOKENS, read_corpus, training_pieces
 from fleetlake.llm.scratch import save
 from fleetlake.llm.simhash import drop_near_duplicates
+from fleetlake.session import build_session
 from fleetlake.storage.scratch import discard
 
 
@@ -70,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(*spent)
         spent = [docs]
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Write the training sequences of the export that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

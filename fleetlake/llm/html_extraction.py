@@ -26,7 +26,7 @@ MIN_AGREEMENT = 0.9
 STOCK_REPEATS = 3
 
 _PAGE = ("url", "html")
-_SURVEY = (
+_PAGE_TOKENS = (
     "tokens array<bigint>, distinct_tokens array<bigint>, times array<int>,"
     " element array<bigint>, container array<bigint>, chars array<int>"
 )
@@ -72,7 +72,7 @@ def deduce_templates(
     """
     with Scratch() as scratch:
         hosted = _with_host(pages).select("host", "page", "html")
-        outlines = scratch.save(flat_map(hosted, ["html"], _survey, _SURVEY))
+        outlines = scratch.save(flat_map(hosted, ["html"], _page_tokens, _PAGE_TOKENS))
         hosts = outlines.groupBy("host").agg(n_rows()).where(F.col("n_rows") >= min_pages)
         hosts = scratch.save(hosts)
         classes = scratch.save(_equivalence_classes(outlines, hosts, min_pages, min_share))
@@ -90,7 +90,7 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return rows.withColumn("host", F.coalesce(host, F.format_string("#%d", "page")))
 
 
-def _survey(html: str | None) -> Iterator[tuple]:
+def _page_tokens(html: str | None) -> Iterator[tuple]:
     """A page's tokens in order, and for each distinct one its count and the text it adds."""
     outline = outline_of(html or "")
     container = containers(outline)
