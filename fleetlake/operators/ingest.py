@@ -107,13 +107,17 @@ def not_yet_in(snapshot: Snapshot, table: Table, messages: DataFrame) -> DataFra
     """Drop the messages that ``table``, which is chunked by ``received_at``, holds already.
 
     A redelivery keeps the time at which the broker first took the message. So only the chunks of
-    the batch's own arrival times are read, and the stream keeps no state that could grow.
+    the batch's own arrival times are read, each for the batch's range of ids in it, and the stream
+    keeps no state that could grow.
     """
-    stored = snapshot.segments(table)
-    arrivals = snapshot.rows_per_chunk(table, messages) if stored else {}
-    if not (relevant := [each for each in stored if each.chunk in arrivals]):
+    if not (stored := grouped(snapshot.segments(table))):
         return messages
-    seen = snapshot.scan(table, relevant).select("message_id")
+    arrivals = messages.groupBy(snapshot.chunk_of(table, "received_at"))
+    ranges = arrivals.agg(F.min("message_id"), F.max("message_id")).collect()
+    if not (relevant := [segment for chunk, _, _ in ranges for segment in stored[chunk]]):
+        return messages
+    in_range = " OR ".join(f"message_id BETWEEN {low} AND {high}" for _, low, high in ranges)
+    seen = snapshot.scan(table, relevant).where(in_range).select("message_id")
     return messages.join(seen, "message_id", "left_anti")
 
 

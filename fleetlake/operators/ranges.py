@@ -1,9 +1,8 @@
 """Positions and sums in a global order, from the totals of its ranges and without one big sort."""
 
+import json
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +29,11 @@ def with_part_offsets(parts: DataFrame, **sums: Column) -> tuple[DataFrame, dict
     One row per part is collected and broadcast.
     """
     named = [total.alias(name) for name, total in sums.items()]
-    per_part = sorted(parts.groupBy("part").agg(*named).collect())
-    offsets, totals = {"part": pa.array([row.part for row in per_part], pa.int32())}, {}
-    for name in sums:
-        *before, totals[name] = accumulate((row[name] for row in per_part), initial=0)
-        offsets[name] = pa.array(before, pa.int64())
-    table = parts.sparkSession.createDataFrame(pa.table(offsets))
+    offsets, totals = [], dict.fromkeys(sums, 0)
+    for row in sorted(parts.groupBy("part").agg(*named).collect()):
+        offsets.append({"part": row.part, **totals})
+        totals = {name: totals[name] + row[name] for name in sums}
+    fields = ", ".join(f"{name}: bigint" for name in sums)
+    listed = F.from_json(F.lit(json.dumps(offsets)), f"array<struct<part: int, {fields}>>")
+    table = parts.sparkSession.tvf.inline(listed)
     return parts.join(F.broadcast(table), "part"), totals

@@ -28,8 +28,8 @@ MAX_PIECE_POINTS = 100_000
 
 _POINT = ["vehicle_id", "time", "latitude", "longitude"]
 _PIECE_KEY = ["vehicle_id", "piece"]
-# Splitting in Spark has stalled if so many rounds leave the longest stretch over this share.
-_STALL_ROUNDS, _STALL_SHARE = 12, 0.9
+# Splitting in Spark has stalled if so many passes leave the longest stretch over this share.
+_STALL_PASSES, _STALL_SHARE = 12, 0.9
 
 
 def simplify_tracks(
@@ -62,7 +62,7 @@ def _split_in_spark(
 ) -> DataFrame:
     """Split ``stretches`` until each is straight enough or fits a task, and say which ``bends``.
 
-    A track that widens steadily, like a spiral, sheds one point a round. If the rounds stall in
+    A track that widens steadily, like a spiral, sheds one point a pass. If the passes stall in
     that way, the remaining stretches go to their tasks as they are.
     """
     point = F.struct("time", "latitude", "longitude")
@@ -84,7 +84,7 @@ def _split_in_spark(
             )
         )
         longest.append(measured.where(too_long).agg(F.max("points")).first()[0] or 0)
-        earlier = longest[-_STALL_ROUNDS] if len(longest) >= _STALL_ROUNDS else np.inf
+        earlier = longest[-_STALL_PASSES] if len(longest) >= _STALL_PASSES else np.inf
         if not 0 < longest[-1] <= _STALL_SHARE * earlier:
             return reduce(DataFrame.unionByName, finished, measured)
         finished.append(measured.where(~too_long))
