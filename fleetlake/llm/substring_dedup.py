@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ MAX_CROWD = 1024
 
 # Stands for the neighbour of an edge that has several, or none.
 _BRANCH = 0
+_EDGE = ["anchor", "edge", "place", "n_rows", "before", "after"]
 _FRAGMENT = (
     "anchor bigint, before bigint, first bigint, last bigint, after bigint,"
     " n_edges bigint, n_rows bigint"
@@ -57,7 +59,7 @@ def remove_repeated_words(
     texts = rows.select("doc_key", whole_text().cast("binary").alias("data"))
     with Scratch() as scratch:
         walks = scratch.save(_walks(texts, min_words, scratch))
-        paths = compact(_fragments(walks, edges_per_shard, max_crowd), scratch)
+        paths = compact(_fragments(walks, edges_per_shard, max_crowd, scratch), scratch)
         copies = scratch.save(_locate(paths, walks, min_words, scratch))
         scratch.drop(walks, paths)
         repeats = save(spans_per_document(_verified(texts, copies, scratch)))
@@ -82,7 +84,7 @@ def compact(fragments: DataFrame, scratch: Scratch) -> DataFrame:
     """Join fragments end to end into maximal paths: ``(anchor, first, n_edges, n_rows)``.
 
     A fragment runs from its ``first`` edge to its ``last``, and knows the edges ``before`` and
-    ``after`` it. Two fragments meet where each names the other. Every round doubles the stretch
+    ``after`` it. Two fragments meet where each names the other. Every pass doubles the stretch
     that a row covers, and forgets the inner rows that no other leads to any more.
     """
     ends = {
@@ -133,69 +135,84 @@ def _walks(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     return flat_map(texts.join(candidates, "doc_key"), ["data", "pieces"], trace, columns)
 
 
-def _each_edge() -> Column:
-    return F.posexplode(F.slice("walk", 2, F.size("walk") - 2)).alias("step", "first")
-
-
-def _fragments(walks: DataFrame, edges_per_shard: int, max_crowd: int) -> DataFrame:
+def _fragments(
+    walks: DataFrame, edges_per_shard: int, max_crowd: int, scratch: Scratch
+) -> DataFrame:
     """The repeated edges, as stretches without a branch.
 
     The walks of an ordinary anchor meet in a shard, which joins their edges at once. Those of a
-    crowded anchor are reduced edge by edge where they lie, and never meet in one task.
+    crowded anchor never meet: equal walks are counted, each task merges the edges that it holds,
+    and the edges go to shards by their own hash, in one bundle per shard.
     """
     is_crowded = F.col("crowd") > max_crowd
-    ordinary = walks.where(~is_crowded).select("anchor", "walk")
-    n_edges = ordinary.agg(F.sum(F.size("walk"))).first()[0]
-    stretches = (
-        ordinary.withColumn("shard", hash_bucket(n_edges, edges_per_shard, "anchor"))
+    ordinary = walks.where(~is_crowded).select("anchor", "walk", F.lit(1).alias("n_rows"))
+    crowded = scratch.save(walks.where(is_crowded).groupBy("anchor", "walk").agg(n_rows()))
+    n_ordinary, n_crowded = (
+        each.agg(F.sum(F.size("walk"))).first()[0] or 0 for each in (ordinary, crowded)
+    )
+    by_anchor = (
+        ordinary.withColumn("shard", hash_bucket(n_ordinary, edges_per_shard, "anchor"))
         .groupBy("shard")
-        .applyInArrow(_stretches, _FRAGMENT)
+        .applyInArrow(lambda shard: _stretches(_edges_of(shard)), _FRAGMENT)
     )
 
-    def only(offset: int) -> Column:
-        neighbour = F.col("walk")[F.col("step") + offset]
-        return F.when(F.min(neighbour) == F.max(neighbour), F.min(neighbour)).otherwise(_BRANCH)
-
-    single_edges = (
-        walks.where(is_crowded)
-        .select("anchor", "walk", _each_edge())
-        .groupBy("anchor", "first")
-        .agg(only(0).alias("before"), only(2).alias("after"), n_rows())
-        .where(F.col("n_rows") > 1)
-        .withColumns({"last": F.col("first"), "n_edges": F.lit(1)})
-    )
-    return stretches.unionByName(single_edges)
-
-
-def _stretches(shard: pa.Table) -> pa.Table:
-    """The repeated stretches of one shard, each read off the first walk that takes it."""
-    walks = shard["walk"].combine_chunks()
-    steps, sizes = walks.flatten().to_numpy(), walks.value_lengths().to_numpy()
-    walk_ends = np.cumsum(sizes)
-    own = ranges(walk_ends - sizes + 1, sizes - 2)
-    _, seen_at, edge_of, counts = np.unique_all(steps[own])
-    places = own[seen_at]
-
-    def only(offset: int) -> np.ndarray:
-        neighbours = steps[places + offset]
-        neighbours[edge_of[steps[own + offset] != neighbours[edge_of]]] = _BRANCH
-        return neighbours
-
-    repeated = np.flatnonzero(counts > 1)
-    repeated = repeated[np.argsort(places[repeated])]
-    at, before, after = places[repeated], only(-1)[repeated], only(1)[repeated]
-    opens = np.ones(len(at), bool)
-    opens[1:] = (np.diff(at) > 1) | (after[:-1] == _BRANCH) | (before[1:] == _BRANCH)
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edges = _edges_of(pa.table(batch))
+            shard = edges["edge"].to_numpy() % (n_crowded // edges_per_shard + 1)
+            by_shard = edges.append_column("shard", [shard]).group_by("shard", use_threads=False)
+            bundles = by_shard.aggregate([(name, "list") for name in _EDGE])
+            yield from bundles.rename_columns(["shard", *_EDGE]).to_batches()
+
+    def unbundle(bundles: pa.Table) -> pa.Table:
+        edges = pa.table({name: pc.list_flatten(bundles[name]) for name in _EDGE})
+        return _stretches(_merged(edges))
+
+    columns = ", ".join(["shard bigint", *(f"{name} array<bigint>" for name in _EDGE)])
+    by_edge = crowded.mapInArrow(bundle, columns).groupBy("shard").applyInArrow(unbundle, _FRAGMENT)
+    return by_anchor.unionByName(by_edge)
+
+
+def _edges_of(walks: pa.Table) -> pa.Table:
+    """The distinct edges of some walks. ``place`` orders them as the walks first take them."""
+    steps = pc.list_flatten(walks["walk"]).to_numpy()
+    sizes = pc.list_value_length(walks["walk"]).to_numpy()
+    own = ranges(np.cumsum(sizes) - sizes + 1, sizes - 2)
+    edges = {"edge": steps[own], "before": steps[own - 1], "after": steps[own + 1], "place": own}
+    inherited = {name: np.repeat(walks[name], sizes - 2) for name in ("anchor", "n_rows")}
+    return _merged(pa.table(edges | inherited))
+
+
+def _merged(edges: pa.Table) -> pa.Table:
+    """One row per edge, with its only neighbour on either side or else ``_BRANCH``."""
+    bounds = [(side, bound) for side in ("before", "after") for bound in ("min", "max")]
+    groups = edges.group_by(["anchor", "edge"], use_threads=False)
+    merged = groups.aggregate([("place", "min"), ("n_rows", "sum"), *bounds])
+
+    def only(side: str) -> pa.ChunkedArray:
+        least = merged[f"{side}_min"]
+        return pc.if_else(pc.equal(least, merged[f"{side}_max"]), least, _BRANCH)
+
+    kept = merged.select(["anchor", "edge", "place_min", "n_rows_sum"]).columns
+    return pa.table([*kept, only("before"), only("after")], _EDGE)
+
+
+def _stretches(edges: pa.Table) -> pa.Table:
+    """The repeated edges as fragments: an edge is joined to the next if each names the other."""
+    repeated = edges.filter(pc.greater(edges["n_rows"], 1)).sort_by("place")
+    anchor, edge, _, counts, before, after = (repeated[name].to_numpy() for name in _EDGE)
+    opens = np.ones(len(edge), bool)
+    opens[1:] = (after[:-1] != edge[1:]) | (before[1:] != edge[:-1])
     first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
     return pa.table(
         {
-            "anchor": shard["anchor"].take(np.searchsorted(walk_ends, at[first], "right")),
+            "anchor": anchor[first],
             "before": before[first],
-            "first": steps[at[first]],
-            "last": steps[at[last]],
+            "first": edge[first],
+            "last": edge[last],
             "after": after[last],
             "n_edges": last - first + 1,
-            "n_rows": counts[repeated[first]],
+            "n_rows": counts[first],
         }
     )
 
@@ -204,9 +221,8 @@ def _locate(paths: DataFrame, walks: DataFrame, window: int, scratch: Scratch) -
     """``(doc_key, copies)``: the spans of words in which a document runs along a path."""
     spread_by = ["doc_key", "start"]
     opening = scratch.save(paths.groupBy("anchor").agg(F.sum("n_rows").alias("n_rows")))
-    edges = salted_join(walks, opening, ["anchor"], spread_by).select(
-        "doc_key", "start", "anchor", _each_edge()
-    )
+    each_edge = F.posexplode(F.slice("walk", 2, F.size("walk") - 2)).alias("step", "first")
+    edges = salted_join(walks, opening, ["anchor"], spread_by)[*spread_by, "anchor", each_edge]
     start = F.col("start") + F.col("step")
     return (
         salted_join(edges, paths, ["anchor", "first"], spread_by)
