@@ -10,7 +10,7 @@ from fleetlake.llm.skew import n_rows, salted_join
 def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``(node, root)`` for every linked node but the roots, the smallest of their components.
 
-    ``links`` has two columns of nodes. The number of links never grows, the rounds grow with the
+    ``links`` has two columns of nodes. The number of links never grows, the passes grow with the
     logarithm of a component's size, and the neighbours of a hub are shared among tasks.
     """
     one, other = links.columns
