@@ -8,6 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,7 +117,20 @@ def _cut_out(window: int) -> Column:
 
 
 def _search(shard: pa.Table, window: int) -> pa.Table:
-    """The spans ``[lo, hi)`` of each piece that repeated windows cover."""
+    """The spans ``[lo, hi)`` of each piece that repeated windows cover.
+
+    A piece with copies is covered whole. It is sorted only if one without may still match it.
+    """
+    anchors, copied = shard["anchor"].to_numpy(), shard["copies"].to_numpy() > 1
+    whole = shard.filter(copied)
+    ends = pc.binary_length(whole["data"]).to_numpy().astype(np.int64)
+    counted = pa.table({"piece": whole["piece"], "lo": np.zeros_like(ends), "hi": ends})
+    undecided = shard.filter(np.isin(anchors, anchors[~copied]))
+    return pa.concat_tables([counted, _matched_spans(undecided, window)])
+
+
+def _matched_spans(shard: pa.Table, window: int) -> pa.Table:
+    """The spans of uncopied pieces under windows that equal a neighbour in the suffix array."""
     pieces = shard["data"].to_pylist()
     lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
     starts = np.cumsum(lengths + 1) - lengths - 1
@@ -129,10 +143,10 @@ def _search(shard: pa.Table, window: int) -> pa.Table:
     has_twin = np.empty(len(text), bool)
     has_twin[order] = like_previous | np.roll(like_previous, -1)
 
-    n_windows = lengths - window + 1
-    windows = ranges(starts, n_windows)
+    uncopied = shard["copies"].to_numpy() == 1
+    windows = ranges(starts[uncopied], lengths[uncopied] - window + 1)
     repeated = np.zeros(len(text), np.int8)
-    repeated[windows] = has_twin[windows] | np.repeat(shard["copies"].to_numpy() > 1, n_windows)
+    repeated[windows] = has_twin[windows]
     first, past = np.flatnonzero(np.diff(repeated, prepend=0)).reshape(-1, 2).T
     owners = np.searchsorted(starts, first, "right") - 1
     lo, hi = first - starts[owners], past - starts[owners] + window - 1
