@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.anchors import word_hashes
 from fleetlake.llm.batches import flat_map
-from fleetlake.llm.documents import keyed, let, set_aside, whole_text, with_results
+from fleetlake.llm.documents import decodable_text, keyed, let, set_aside, with_results
 from fleetlake.llm.scratch import Scratch, save
 from fleetlake.llm.skew import n_rows, salted_join
 from fleetlake.llm.spans import covered, span, union_of_spans, with_spans
@@ -111,8 +111,8 @@ def flag_contamination(
     """
     spark = docs.sparkSession
     rows = keyed(docs)
-    items = set_aside(benchmark, ("item_id", "text")).select("item_id", whole_text().alias("text"))
-    texts = rows.select("doc_key", whole_text().alias("text"))
+    items = set_aside(benchmark, ("item_id", "text")).select("item_id", decodable_text().alias("text"))
+    texts = rows.select("doc_key", decodable_text().alias("text"))
 
     def every_seed(text: str) -> Iterator[tuple]:
         return seeds.of(text, lambda found: np.arange(len(found)))

@@ -15,6 +15,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def decodable_text() -> Column:
+    """``whole_text`` with U+FFFD for any bytes that are not UTF-8, on which Python would fail."""
+    return F.make_valid_utf8(whole_text())
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space, exactly as ``bytes.split`` finds them."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

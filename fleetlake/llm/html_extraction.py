@@ -52,7 +52,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     )
     guides = templates.select("host", "n_rows", F.to_json(summary).alias("template"))
     guided = salted_join(_with_host(pages), guides, ["host"], ["page"], "left")
-    text = map_values(_extract, "string", "html", "template")
+    text = map_values(_extract, "string", F.make_valid_utf8("html"), "template")
     extracted = guided.withColumn("text", text)
     results = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     return with_results(pages, extracted, _PAGE, **results)
@@ -71,7 +71,7 @@ def deduce_templates(
     host's, which bounds a template by ``1 / min_share`` times the tokens of an average page.
     """
     with Scratch() as scratch:
-        hosted = _with_host(pages).select("host", "page", "html")
+        hosted = _with_host(pages).select("host", "page", F.make_valid_utf8("html").alias("html"))
         outlines = scratch.save(flat_map(hosted, ["html"], _page_tokens, _PAGE_TOKENS))
         hosts = outlines.groupBy("host").agg(n_rows()).where(F.col("n_rows") >= min_pages)
         hosts = scratch.save(hosts)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.batches import map_values
-from fleetlake.llm.documents import doc_key, set_aside, whole_text
+from fleetlake.llm.documents import decodable_text, doc_key, set_aside
 from fleetlake.llm.scratch import Scratch, save
 from fleetlake.llm.skew import n_rows, salted_join
 
@@ -85,7 +85,7 @@ def scan_secrets(
             doc_key(),
             F.xxhash64(owner).alias("owner"),
             F.xxhash64(repository).alias("repository"),
-            map_values(find_candidates, _CANDIDATES, whole_text()).alias("candidates"),
+            map_values(find_candidates, _CANDIDATES, decodable_text()).alias("candidates"),
         )
     )
     found = scanned.select("doc_key", "owner", "repository", F.inline("candidates"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlake.llm.documents import let, set_aside, whole_text
+from fleetlake.llm.documents import decodable_text, let, set_aside
 
 MAX_REMEMBERED_WORDS = 2**20
 
@@ -59,7 +59,7 @@ def token_pieces(
 
         return F.transform(F.sequence(F.lit(0), n_ids - 1, F.lit(capacity)), piece)
 
-    encoded = set_aside(docs).select("doc_id", ids_of(whole_text()).alias("encoded"))
+    encoded = set_aside(docs).select("doc_id", ids_of(decodable_text()).alias("encoded"))
     ended = F.concat("encoded", F.lit(struct.pack("<I", end_id)))
     return encoded.select("doc_id", F.inline(let(ended, cut)))
 

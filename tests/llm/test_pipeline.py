@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fleetlake.llm import reports
 from fleetlake.llm.scratch import save
 from fleetlake.llm.skew import n_rows, salted_join
 from tests.llm.corpora import awkward_documents, frame, prose, rows_of
@@ -53,6 +54,20 @@ def test_run_takes_awkward_rows_and_an_empty_table(spark, tmp_path, docs):
         assert not firsts
 
 
+@pytest.mark.parametrize(
+    "report",
+    [reports.page_texts, reports.benchmark_overlaps, reports.secret_spans, reports.packed_pieces],
+)
+def test_bytes_that_are_not_utf8_stop_no_python_task(spark, tmp_path, report):
+    # Deliberately corrupted text, made up for the test.
+    broken = F.lit(b"caf\xe9 \xff").cast("string")
+    ids = dict.fromkeys(("doc_id", "page_id", "item_id"), F.col("id"))
+    row = spark.range(1).withColumns(ids | dict.fromkeys(("text", "html", "url", "source"), broken))
+    for table in ("documents", "pages", "benchmark"):
+        row.write.parquet(f"{tmp_path}/{table}.parquet")
+    assert report(spark, str(tmp_path)).toArrow().num_rows == 1
+
+
 def test_a_hot_key_is_shared_among_tasks(spark, as_if_large):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     joined = salted_join(rows, save(rows.groupBy("key").agg(n_rows())), ["key"], ["id"])
