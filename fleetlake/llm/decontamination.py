@@ -27,6 +27,7 @@ MAX_FILTER_BYTES = 2**25
 _FILTER_BYTES_PER_SEED = 64
 _PROBE_SHIFTS = (4, 34)
 _NO_WORD = 0
+_CONTEXT = ["seed", "context"]
 _SEED_COLUMNS = "seed bigint, at int, n_words int, around array<bigint>"
 
 _WIDE_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
@@ -123,19 +124,18 @@ def flag_contamination(
     with Scratch() as scratch:
         known = scratch.save(flat_map(items, ["text"], every_seed, _SEED_COLUMNS))
         bloom = spark.sparkContext.broadcast(_bloom_filter(known))
-        hits = scratch.save(flat_map(texts, ["text"], likely_seeds, _SEED_COLUMNS).drop("n_words"))
+        likely = flat_map(texts, ["text"], likely_seeds, _SEED_COLUMNS).drop("n_words")
+        hits = scratch.save(likely.withColumn("context", F.xxhash64("around")))
         bloom.unpersist()
-        paired = salted_join(
-            hits,
-            known.select("seed", "item_id", "n_words", F.col("around").alias("item_around")),
-            ["seed"],
-            ["doc_key", "at"],
-            counts=hits.groupBy("seed").agg(n_rows()),
-        )
+        verdicts = scratch.save(_verified_contexts(hits, known, seeds, scratch))
+        origin = F.col("at") - seeds.lead
         found = save(
-            paired.select("doc_key", "item_id", F.inline(_overlaps(seeds)))
+            salted_join(hits, verdicts, _CONTEXT, ["doc_key", "at"])
+            .select("doc_key", "at", "item_ids", F.inline("spans"))
+            .withColumns({"start": origin + F.col("start"), "end": origin + F.col("end")})
+            .withColumn("item_id", F.explode_outer("item_ids"))
             .groupBy("doc_key")
-            .agg(union_of_spans().alias("spans"), F.collect_set("item_id").alias("item_ids"))
+            .agg(*_findings())
         )
 
     spans = F.col("spans")
@@ -149,20 +149,42 @@ def flag_contamination(
     )
 
 
+def _verified_contexts(
+    hits: DataFrame, known: DataFrame, seeds: SpacedSeeds, scratch: Scratch
+) -> DataFrame:
+    """The ``spans`` and ``item_ids`` of each distinct hit, however many copies it has."""
+    contexts = scratch.save(hits.groupBy(*_CONTEXT, "around").agg(F.count("*").alias("copies")))
+    paired = salted_join(
+        contexts,
+        known.select("seed", "item_id", "n_words", F.col("around").alias("item_around")),
+        ["seed"],
+        ["context"],
+        counts=contexts.groupBy("seed").agg(n_rows()),
+    )
+    return (
+        paired.select(*_CONTEXT, "copies", "item_id", F.inline(_overlaps(seeds)))
+        .groupBy(*_CONTEXT, F.col("copies").alias("n_rows"))
+        .agg(*_findings())
+    )
+
+
+def _findings() -> list[Column]:
+    return [union_of_spans().alias("spans"), F.collect_set("item_id").alias("item_ids")]
+
+
 def _overlaps(seeds: SpacedSeeds) -> Column:
-    """The spans around a hit in which enough words of the document and the item agree."""
+    """The spans of the words around a hit in which enough agree with those of the item."""
     mine, theirs = F.col("around"), F.col("item_around")
     agreeing = F.filter(
         F.sequence(F.lit(0), F.size(mine) - 1),
         lambda at: (mine[at] == theirs[at]) & (mine[at] != _NO_WORD),
     )
     needed = F.least("n_words", F.lit(seeds.window - seeds.max_changes))
-    origin = F.col("at") - seeds.lead
 
     def stretches(places: Column) -> Column:
         def from_here(first: Column, index: Column) -> Column:
             last = F.get(places, index + needed - 1)
-            return F.when(last - first < seeds.window, span(origin + first, origin + last + 1))
+            return F.when(last - first < seeds.window, span(first, last + 1))
 
         return F.array_compact(F.transform(places, from_here))
 
