@@ -62,19 +62,27 @@ def _lines_with_words(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
 
-def _words_in_repeated_windows(tokens: Column) -> Column:
-    def window_at(at: Column) -> Column:
-        return F.concat_ws(" ", *(tokens[at + step] for step in range(REPEAT_WINDOW)))
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, by which they must also sort, is that of another."""
+
+    def keep(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
-    def with_start(window: Column, start: Column) -> Column:
-        return F.struct(window.alias("window"), start.alias("start"))
+    return let(F.sort_array(items), keep)
+
+
+def _words_in_repeated_windows(tokens: Column) -> Column:
+    """Windows are compared by their hashes first, and as text only where those are equal."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(each: Column, at: Column) -> Column:
-            neighbours = (F.get(ordered, at + step)["window"] for step in (-1, 1))
-            return each["window"].isin(*neighbours)
+    def window_at(start: Column) -> list[Column]:
+        return [tokens[start + step] for step in range(REPEAT_WINDOW)]
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled_out(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("text"), start.alias("start"))
 
     def words_covered(starts: Column) -> Column:
         new = F.transform(
@@ -82,13 +90,16 @@ def _words_in_repeated_windows(tokens: Column) -> Column:
         )
         return F.aggregate(new, F.lit(0), lambda total, each: total + each)
 
-    def count(windows: Column) -> Column:
-        starts = let(F.sort_array(F.transform(windows, with_start)), repeated_starts)
-        some_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(some_repeat, let(starts, words_covered))
+    def count(hashes: Column) -> Column:
+        with_starts = F.transform(hashes, lambda hashed, start: F.shiftleft(hashed, 32) + start)
+        suspects = _with_twins(with_starts, lambda each: F.shiftright(each, 32))
+        repeats = _with_twins(F.transform(suspects, spelled_out), lambda each: each["text"])
+        some_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(some_repeat, let(F.sort_array(repeats["start"]), words_covered))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(tokens) - REPEAT_WINDOW), window_at)
-    repeated = F.when(F.size(tokens) > REPEAT_WINDOW, let(windows, count))
+    starts = F.sequence(F.lit(0), F.size(tokens) - REPEAT_WINDOW)
+    hashes = F.transform(starts, lambda start: F.xxhash64(*window_at(start)))
+    repeated = F.when(F.size(tokens) > REPEAT_WINDOW, let(hashes, count))
     return F.coalesce(repeated, F.lit(0)).cast("bigint")
 
 
