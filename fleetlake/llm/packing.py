@@ -13,7 +13,7 @@ from fleetlake.llm.scratch import save
 from fleetlake.llm.skew import hash_bucket
 
 OPEN_BINS = 1024
-PIECES_PER_LANE = 2**15
+PIECES_PER_LANE = 2**13
 
 _PIECE = ("doc_id", "piece", "length")
 _PLACEMENT = "sequence_id bigint, offset bigint"
