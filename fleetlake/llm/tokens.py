@@ -6,6 +6,7 @@ Ids are kept as little-endian unsigned 32-bit numbers, the form in which trainer
 import os
 import struct
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ MAX_REMEMBERED_WORDS = 2**20
 
 _ID_BYTES = 4
 _TEXTS_PER_CALL = 128
+_WORDS_PER_CALL = 256
+_SEPARATOR = " \x01 "
 _SPACING_PROBE = " It's  one\tword,\n\nthen 22 more. "
 
 
@@ -86,10 +89,36 @@ def encode_words(
     """
     known = memory.get("words", pa.array([], texts.type))
     split = pc.ascii_split_whitespace(texts)
-    coded = pa.concat_arrays([known, split.flatten()]).dictionary_encode()
-    new_ids = encode(tokenizer, coded.dictionary[len(known) :])
-    ids = pa.concat_arrays([memory.get("ids", new_ids[:0]), new_ids])
-    kept = len(ids) if len(ids) <= limit else limit // 2
-    memory.update(words=coded.dictionary[:kept], ids=ids[:kept])
-    per_text = pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices[len(known) :]))
-    return pc.binary_join(per_text, b"")
+    coded = split.flatten().dictionary_encode()
+    # Passing the memory over the batch's small table is faster than a table of the whole memory.
+    places = pc.index_in(known, coded.dictionary)
+    old = places.drop_null().to_numpy()
+    new = np.delete(np.arange(len(coded.dictionary)), old)
+    new_words = coded.dictionary.take(new)
+    new_ids = _encode_together(tokenizer, new_words)
+    known_ids = memory.get("ids", new_ids[:0])
+    kept = len(known) if len(known) <= limit else limit // 2
+    memory["words"] = pa.concat_arrays([known[:kept], new_words])
+    memory["ids"] = pa.concat_arrays([known_ids[:kept], new_ids])
+
+    ids = pa.concat_arrays([known_ids.filter(places.is_valid()), new_ids])
+    per_word = ids.take(np.argsort(np.concatenate([old, new]))).take(coded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, per_word), b"")
+
+
+def _encode_together(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """What ``encode`` gives for single words, from one text per call with separators in between."""
+    separator = tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+    parts = [pa.array([], pa.binary())]
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        some = words[start : start + _WORDS_PER_CALL]
+        text = _SEPARATOR.join([*some.to_pylist(), ""])
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(ids == separator) if len(separator) == 1 else []
+        if len(ends) != len(some):
+            parts.append(encode(tokenizer, some))
+            continue
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32) * _ID_BYTES
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, ends))]
+        parts.append(pa.Array.from_buffers(pa.binary(), len(some), buffers))
+    return pa.concat_arrays(parts)

@@ -54,7 +54,8 @@ def test_bitset_chooses_as_a_plain_search_does(open_bins):
 
 def test_forgetting_words_changes_no_id():
     tokenizer, known = Tokenizer.from_file(tokenizer_path()), {}
-    for _, text in [*awkward_documents(1000), (0, "ΟΔΟΣ ́e a<|endoftext|>b it 's\x1cx\x85y")]:
+    odd = [(0, "a \x01 b\x01"), (0, "ΟΔΟΣ ́e a<|endoftext|>b it 's\x1cx\x85y")]
+    for _, text in awkward_documents(1000) + odd:
         texts = pa.array(["sliced off", text or "", "and more"])[1:]
         assert encode_words(tokenizer, texts, known, 20) == encode(tokenizer, texts)
 
