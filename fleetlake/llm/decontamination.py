@@ -112,8 +112,9 @@ def flag_contamination(
     """
     spark = docs.sparkSession
     rows = keyed(docs)
-    items = set_aside(benchmark, ("item_id", "text")).select("item_id", decodable_text().alias("text"))
-    texts = rows.select("doc_key", decodable_text().alias("text"))
+    content = decodable_text().alias("text")
+    items = set_aside(benchmark, ("item_id", "text")).select("item_id", content)
+    texts = rows.select("doc_key", content)
 
     def every_seed(text: str) -> Iterator[tuple]:
         return seeds.of(text, lambda found: np.arange(len(found)))
