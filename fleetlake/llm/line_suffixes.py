@@ -44,7 +44,7 @@ def sort_suffixes(lines: DataFrame, scratch: Scratch) -> SuffixArray:
     repeated = lines.groupBy("line_id").agg(n_rows()).where(F.col("n_rows") > 1)
     names, n_names = _numbered(repeated, ["line_id"], scratch)
     suffixes = (
-        salted_join(lines, names, ["line_id"], ["doc_key", "line"])
+        _with_names(lines, names, ["line_id"])
         .withColumnsRenamed({"name": "head"})
         .withColumn("opening", F.col("head"))
         .drop("line_id")
@@ -62,7 +62,7 @@ def sort_suffixes(lines: DataFrame, scratch: Scratch) -> SuffixArray:
         names, n_longer = _numbered(prefixes, ["head", "rest"], scratch)
         if n_longer == n_names:
             return SuffixArray(halves.drop("rest").withColumnRenamed("head", "rank"), levels)
-        renamed = salted_join(halves, names.drop("opening"), ["head", "rest"], ["doc_key", "line"])
+        renamed = _with_names(halves, names.drop("opening"), ["head", "rest"])
         suffixes = renamed.drop("head", "rest").withColumnRenamed("name", "head")
         levels, earlier, n_names = [*levels, names], [halves], n_longer
 
@@ -135,11 +135,19 @@ def longest_earlier_matches(
 
 
 def _numbered(rows: DataFrame, order: list[str], scratch: Scratch) -> tuple[DataFrame, int]:
-    """Distinct ``rows`` with their position in ``order`` as ``name``, and their number."""
+    """Distinct ``rows`` with their position in ``order`` as ``name``, and their number.
+
+    Sorted numbers compress so well that their files say little about their size in memory, so
+    these tables are never broadcast on that account.
+    """
     parts = scratch.save(in_ranges(rows, order).withColumn("name", place_in_part()))
     placed, totals = with_part_offsets(parts, offset=F.count("*"))
     named = placed.withColumn("name", F.col("offset") + F.col("name"))
-    return named.drop("part", "offset"), totals["offset"]
+    return named.drop("part", "offset").hint("merge"), totals["offset"]
+
+
+def _with_names(rows: DataFrame, names: DataFrame, keys: list[str]) -> DataFrame:
+    return salted_join(rows, names, keys, ["doc_key", "line"], may_broadcast=False)
 
 
 def _descend(side: str, same_head: Column) -> Column:

@@ -25,16 +25,18 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     counts: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` without sending the rows of a common key to one task.
 
     ``counts``, by default the table itself, has one row per key with its number of rows as
-    ``n_rows``. A table under the session's broadcast threshold is simply broadcast. Otherwise
-    the rows of the ``MAX_HOT_KEYS`` commonest keys are dealt out by ``spread_by``. Any other key
-    holds under a thousandth of the rows, and is left to adaptive execution.
+    ``n_rows``. The rows of the ``MAX_HOT_KEYS`` commonest keys are dealt out by ``spread_by``. Any
+    other key holds under a thousandth of the rows, and is left to adaptive execution.
+
+    With ``may_broadcast``, a table whose files are under the session's threshold is broadcast.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    if estimated_bytes(table) <= settings.autoBroadcastJoinThreshold():
+    if may_broadcast and estimated_bytes(table) <= settings.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table.drop("n_rows")), keys, how)
 
     most = SALTS_PER_PARTITION * settings.numShufflePartitions()
