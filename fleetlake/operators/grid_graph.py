@@ -9,6 +9,7 @@ import heapq
 import math
 import sys
 from collections import defaultdict
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,6 +29,8 @@ _ORIGIN = _ROW // 3
 # Sides of the nested tiles as powers of two, from 256 cells up to the whole map.
 TILE_BITS = (8, 12, 16, 20, _COORDINATE_BITS)
 
+_PASSES_PER_MERGE = 16
+
 
 def cell_number(cell_y: Column, cell_x: Column) -> Column:
     """One number for a map cell."""
@@ -112,38 +115,47 @@ def shortest_paths(
 
     ``edges`` leads from ``cell`` to a touching ``target`` at a ``weight`` that is not negative.
     Each pass runs Dijkstra's algorithm in the tiles that were offered a shorter way in, until no
-    offer improves on what is known.
+    offer improves on what is known. A pass shuffles only those tiles and writes only what it
+    improved; now and then the passes' tables are merged, to keep the plan short.
     """
     tile = _tile("cell", tile_bits).alias("tile")
     edges = materialize(edges.select("cell", "target", "weight"))
-    known = materialize(
+    offers = materialize(
         sources.select("cell", F.lit(0).cast("bigint").alias("distance"), F.lit(True).alias("open"))
     )
-    while not known.where("open").isEmpty():
-        active = known.where("open").select(tile).distinct()
+    earlier: list[DataFrame] = []
+    while not offers.where("open").isEmpty():
+        closed = (table.withColumn("open", F.lit(False)) for table in earlier)
+        known = reduce(DataFrame.unionByName, closed, offers)
+        active = offers.where("open").select(tile).distinct()
         tile_edges, tile_cells = (
             rows.withColumn("tile", tile).join(active, "tile", "left_semi").groupBy("tile")
             for rows in (edges, known)
         )
-        offers = tile_edges.cogroup(tile_cells).applyInPandas(_explore_tile, known.schema)
-        improved = materialize(
-            known.withColumn("open", F.lit(False))
-            .unionByName(offers)
-            .groupBy("cell")
-            .agg(F.min(F.struct("distance", "open")).alias("best"))
-            .select("cell", "best.*")
-        )
-        discard(known)
-        known = improved
+        explored = tile_edges.cogroup(tile_cells).applyInPandas(_explore_tile, offers.schema)
+        earlier, offers = [*earlier, offers], materialize(explored)
+        if len(earlier) >= _PASSES_PER_MERGE:
+            merged = materialize(_least_distances(earlier))
+            discard(*earlier)
+            earlier = [merged]
     discard(edges)
-    return known.drop("open")
+    return _least_distances([*earlier, offers])
+
+
+def _least_distances(tables: list[DataFrame]) -> DataFrame:
+    found = reduce(DataFrame.unionByName, (table.select("cell", "distance") for table in tables))
+    return found.groupBy("cell").agg(F.min("distance").alias("distance"))
 
 
 def _explore_tile(edges: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-    """Search on from a tile's open cells. A cell whose edges are not in this tile stays open."""
+    """Search on from the open offers that beat all else that is known of their cells.
+
+    A cell whose edges are not in this tile stays open.
+    """
     leaving = defaultdict(list)
     for cell, target, weight in edges[["cell", "target", "weight"]].to_numpy().tolist():
         leaving[cell].append((target, weight))
+    known = known.sort_values(["distance", "open"]).drop_duplicates("cell")
     best = dict(known[["cell", "distance"]].to_numpy().tolist())
     queue = sorted((best[cell], cell) for cell in known.loc[known["open"], "cell"].tolist())
     improved = {}

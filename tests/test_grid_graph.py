@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +74,19 @@ def test_distances_equal_relaxing_every_edge_until_nothing_changes(spark, tile_b
     found = values(distances.select(*cell_coordinates("cell"), "distance"))
     assert len(found) > 100
     assert found == sorted((*cell, distance) for cell, distance in expected.items())
+
+
+def test_a_long_detour_corrects_cells_that_were_reached_many_passes_before(spark):
+    length = 22
+    detour = [(0, x) for x in range(length)] + [(1, x) for x in reversed(range(length))]
+    edges = [(*cell, *target, 1) for cell, target in pairwise(detour)]
+    edges += [(0, 0, 1, 0, 1000), (1, 0, 2, 0, 5)]
+    distances = shortest_paths(
+        spark.createDataFrame(edges, "y int, x int, ty int, tx int, weight bigint").select(
+            numbered("y", "x", "cell"), numbered("ty", "tx", "target"), "weight"
+        ),
+        spark.createDataFrame([(0, 0)], "y int, x int").select(numbered("y", "x", "cell")),
+        tile_bits=1,
+    )
+    expected = [(*cell, steps) for steps, cell in enumerate(detour)] + [(2, 0, len(detour) + 4)]
+    assert values(distances.select(*cell_coordinates("cell"), "distance")) == sorted(expected)
