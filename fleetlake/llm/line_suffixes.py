@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.scratch import Scratch
@@ -16,9 +16,12 @@ from fleetlake.llm.skew import n_rows, salted_join
 from fleetlake.operators.ranges import in_ranges, place_in_part, with_part_offsets
 
 ENTRIES_PER_BLOCK = 2**17
+BLOCKS_PER_GROUP = 256
 
 _PLACE = "struct<doc_order: bigint, doc_key: binary, line: int>"
 _INTERVALS = f"array<struct<place: {_PLACE}, depth: int>>"
+_EDGES = f"block bigint, forward {_INTERVALS}, backward {_INTERVALS}"
+_DIRECTIONS = {"forward": 1, "backward": -1}
 
 # A suffix's earliest place in the corpus, and the lines it shares with the entry before it.
 Entry = tuple[tuple, int]
@@ -34,6 +37,7 @@ class SuffixArray:
 
     suffixes: DataFrame
     levels: list[DataFrame]
+    n_entries: int
 
 
 def sort_suffixes(lines: DataFrame, scratch: Scratch) -> SuffixArray:
@@ -61,7 +65,8 @@ def sort_suffixes(lines: DataFrame, scratch: Scratch) -> SuffixArray:
         prefixes = halves.groupBy("head", "rest", "opening").agg(n_rows())
         names, n_longer = _numbered(prefixes, ["head", "rest"], scratch)
         if n_longer == n_names:
-            return SuffixArray(halves.drop("rest").withColumnRenamed("head", "rank"), levels)
+            ranked = halves.drop("rest").withColumnRenamed("head", "rank")
+            return SuffixArray(ranked, levels, n_names)
         renamed = _with_names(halves, names.drop("opening"), ["head", "rest"])
         suffixes = renamed.drop("head", "rest").withColumnRenamed("name", "head")
         levels, earlier, n_names = [*levels, names], [halves], n_longer
@@ -97,7 +102,7 @@ def longest_earlier_matches(
     an earlier one. It is null where an earlier suffix equals all of it.
 
     Blocks of the array are swept in both directions. A first pass finds the intervals that stay
-    open at each block's edges, one per depth, and only those are collected and handed on. An
+    open at each block's edges, one per depth, and only those are handed on to other blocks. An
     interval of any size is so shared among tasks.
     """
     place = F.struct("doc_order", "doc_key", "line")
@@ -109,31 +114,46 @@ def longest_earlier_matches(
         .join(before, "rank", "left")
         .join(after, "rank", "left")
         .fillna(0, ["lcp", "next_lcp"])
-        .withColumn("block", F.call_function("div", F.col("rank"), F.lit(entries_per_block)))
+        .withColumn("block", _divided("rank", entries_per_block))
     )
     blocks = entries.groupBy("block")
-    edges = f"block bigint, forward {_INTERVALS}, backward {_INTERVALS}"
-    summaries = sorted(blocks.applyInArrow(_open_at_edges, edges).collect())
-    handed_on = entries.sparkSession.sparkContext.broadcast(
-        (_hand_on(summaries, "forward"), _hand_on(reversed(summaries), "backward"))
-    )
+    edges = scratch.save(blocks.applyInArrow(_open_at_edges, _EDGES))
+    group_size = min(max(entries_per_block, 2), BLOCKS_PER_GROUP)
+    entering = _entering(edges, array.n_entries // entries_per_block, group_size, scratch)
 
-    def match(block: pa.Table) -> pa.Table:
+    def match(block: pa.Table, opened: pa.Table) -> pa.Table:
         block = block.sort_by("rank")
-        number = block["block"][0].as_py()
         left, right = (
-            _sweep(run, opened[number])[0]
-            for run, opened in zip(_both_ways(block), handed_on.value, strict=True)
+            _sweep(run, *_intervals(opened, direction))[0]
+            for run, direction in zip(_both_ways(block), _DIRECTIONS, strict=True)
         )
         longest = pa.array(map(max, left, reversed(right)), pa.int32())
         return block.select(["rank", "first", "n_rows"]).append_column("n_shared", longest)
 
     columns = entries.select("rank", "first", "n_rows", F.col("lcp").alias("n_shared")).schema
-    matches = scratch.save(blocks.applyInArrow(match, columns))
+    matches = scratch.save(blocks.cogroup(entering.groupBy("block")).applyInArrow(match, columns))
     matched = salted_join(array.suffixes, matches, ["rank"], ["doc_key", "line"])
     return matched.withColumn("n_shared", F.when(place == F.col("first"), F.col("n_shared")))
 
 
+def _entering(edges: DataFrame, last_block: int, group_size: int, scratch: Scratch) -> DataFrame:
+    """The intervals that are open as the sweeps enter each block, from those it leaves open alone.
+
+    This is a prefix scan over a tree. A group of blocks acts as one larger block, so the same
+    step says what enters each group, and no task sees more than ``group_size`` blocks.
+    """
+    groups = edges.withColumn("group", _divided("block", group_size)).groupBy("group")
+    if last_block < group_size:
+        return scratch.save(groups.applyInArrow(lambda group: _hand_on(group, group[:0]), _EDGES))
+    merged = scratch.save(groups.applyInArrow(_as_one_block, _EDGES))
+    outer = _entering(merged, last_block // group_size, group_size, scratch)
+    return scratch.save(groups.cogroup(outer.groupBy("block")).applyInArrow(_hand_on, _EDGES))
+
+
+def _divided(number: str, divisor: int) -> Column:
+    return F.call_function("div", F.col(number), F.lit(divisor))
+
+
 def _numbered(rows: DataFrame, order: list[str], scratch: Scratch) -> tuple[DataFrame, int]:
     """Distinct ``rows`` with their position in ``order`` as ``name``, and their number.
 
@@ -187,10 +207,32 @@ def _open_at_edges(block: pa.Table) -> pa.Table:
     return pa.table({"block": block["block"][:1], "forward": forward, "backward": backward})
 
 
-def _hand_on(summaries: Iterable[Row], direction: str) -> dict[int, list[Entry]]:
-    """The intervals that are open when the sweep enters each block."""
-    entering, opened = {}, []
-    for summary in summaries:
-        entering[summary.block] = opened
-        _, opened = _sweep(((tuple(place), depth) for place, depth in summary[direction]), opened)
-    return entering
+def _intervals(edges: pa.Table, direction: str) -> list[list[Entry]]:
+    """Each block's intervals, in the order in which the sweep meets the blocks."""
+    blocks = edges.sort_by("block")[direction].to_pylist()[:: _DIRECTIONS[direction]]
+    return [[(tuple(each["place"].values()), each["depth"]) for each in own] for own in blocks]
+
+
+def _open_between(group: pa.Table, direction: str, opened: Iterable[Entry] = ()) -> list[list]:
+    """The open intervals before each block of a group, and after the last one."""
+    states = [list(opened)]
+    for intervals in _intervals(group, direction):
+        states.append(_sweep(intervals, states[-1])[1])
+    return states
+
+
+def _as_one_block(group: pa.Table) -> pa.Table:
+    left_open = {
+        direction: pa.array(_open_between(group, direction)[-1:], group[direction].type)
+        for direction in _DIRECTIONS
+    }
+    return pa.table({"block": group["group"][:1], **left_open})
+
+
+def _hand_on(group: pa.Table, opened: pa.Table) -> pa.Table:
+    """What enters each block of a group. ``opened`` has at most one row: what enters the group."""
+    columns = {"block": group["block"].sort()}
+    for direction, step in _DIRECTIONS.items():
+        entering = _open_between(group, direction, *_intervals(opened, direction))[:-1]
+        columns[direction] = pa.array(entering[::step], group[direction].type)
+    return pa.table(columns)
