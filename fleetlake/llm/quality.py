@@ -6,24 +6,19 @@ second, and a measure is computed only when a document reaches the first rule th
 
 import time
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.llm.blocklist import INSULTS, terms
 from fleetlake.llm.documents import WORD, let, set_aside, whole_text, with_results, words
 from fleetlake.llm.scratch import Scratch
 
 REPEAT_WINDOW = 5
 SAMPLE_ROWS = 1000
 
-# Everyday English insults. Pass a rule of your own for other languages or a stricter list.
-INSULTS = (
-    "asshole bastard bitch clown cretin dimwit disgusting dumb dumbass fool idiot imbecile jerk "
-    "loser moron nitwit pathetic scum scumbag stupid trash twit worthless"
-).split()
-
 _LEAST_SECONDS = 0.001
 
 Values = Mapping[str, Column]
@@ -103,24 +98,41 @@ def _words_in_repeated_windows(tokens: Column) -> Column:
     return F.coalesce(repeated, F.lit(0)).cast("bigint")
 
 
+def _stutters(tokens: Column) -> Column:
+    """How many words equal the word before them."""
+    return _size(F.filter(tokens, lambda word, at: word == F.get(tokens, at - 1)))
+
+
+def abusive(blocklist: Collection[str]) -> Formula:
+    """The rule that rejects a text with two or more listed words, and over one in 200 words."""
+
+    def rejects(found: Column, n_words: Column) -> Column:
+        listed = _size(F.filter(found, lambda term: term.isin(*blocklist)))
+        return 200 * listed > F.greatest(n_words, F.lit(200))
+
+    return Formula(("terms", "n_words"), rejects)
+
+
 MEASURES = {
     "words": Formula(("text",), words),
+    "terms": Formula(("text",), terms),
     "lines": Formula(("text",), _lines_with_words),
     "n_words": Formula(("words",), _size),
     "n_lines": Formula(("lines",), _size),
     "word_chars": Formula(("words",), lambda each: F.length(F.concat_ws("", each)).cast("bigint")),
     "n_dup_lines": Formula(("lines",), lambda lines: _size(lines) - _size(F.array_distinct(lines))),
     "n_repeat_words": Formula(("words",), _words_in_repeated_windows),
+    "n_stutters": Formula(("words",), _stutters),
     "n_symbols": _count_of(r"[#*$%&|<>]"),
     "n_capitals": _count_of(r"\p{Lu}"),
     "n_non_letters": _count_of(r"[^\p{L}\p{M}\x20\x09-\x0D]"),
-    "n_insults": _count_of(rf"(?i)(?<!\p{{L}})(?:{'|'.join(INSULTS)})s?(?!\p{{L}})"),
 }
 
 # Each rule is true for the documents that it rejects.
 RULES = {
     "too_short": Formula(("n_words",), lambda n: n < 10),
     "repetitive": Formula(("n_repeat_words", "n_words"), lambda part, n: 100 * part > 20 * n),
+    "stuttering": Formula(("n_stutters", "n_words"), lambda part, n: 100 * part > 40 * n),
     "symbols": Formula(("n_symbols", "n_words"), lambda part, n: 100 * part > 10 * n),
     "duplicate_lines": Formula(("n_dup_lines", "n_lines"), lambda part, n: 100 * part > 40 * n),
     "shouting": Formula(("n_capitals", "text"), lambda part, text: 3 * part > F.length(text)),
@@ -128,7 +140,7 @@ RULES = {
     "odd_word_length": Formula(
         ("word_chars", "n_words"), lambda chars, n: ~chars.between(2 * n, 15 * n)
     ),
-    "abusive": Formula(("n_insults", "n_words"), lambda part, n: (part > 1) & (200 * part > n)),
+    "abusive": abusive(INSULTS),
 }
 
 

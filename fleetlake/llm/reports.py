@@ -5,18 +5,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.llm.blocklist import INSULTS, learn_blocklist
 from fleetlake.llm.decontamination import flag_contamination
 from fleetlake.llm.documents import whole_text
 from fleetlake.llm.html_extraction import extract_main_text
 from fleetlake.llm.line_dedup import remove_repeated_lines
 from fleetlake.llm.packing import pack
-from fleetlake.llm.quality import RULES, apply_rules
+from fleetlake.llm.quality import RULES, Formula, abusive, apply_rules
 from fleetlake.llm.secret_scan import BASE_DETECTORS, scan_secrets
 from fleetlake.llm.sharding import assign_shards, record_size
 from fleetlake.llm.simhash import near_duplicate_groups
 from fleetlake.llm.substring_dedup import remove_repeated_words
 from fleetlake.llm.suffix_dedup import remove_repeated_bytes
 from fleetlake.llm.tokens import token_pieces
+from fleetlake.storage.files import Files
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -38,12 +40,20 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> dict[str, Formula]:
+    """The standard rules. If the export has ``labels``, they add words to the list of insults."""
+    if "labels.parquet" not in Files(spark).names(data_dir):
+        return RULES
+    learned = learn_blocklist(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels"))
+    return RULES | {"abusive": abusive([*INSULTS, *learned])}
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive, and whether it stays."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     values = {name: F.col(name) for name in counts}
     base_failed = RULES["too_short"].of(values) | RULES["repetitive"].of(values)
-    judged = apply_rules(read_corpus(spark, data_dir), report=counts)
+    judged = apply_rules(read_corpus(spark, data_dir), quality_rules(spark, data_dir), counts)
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 

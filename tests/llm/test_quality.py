@@ -27,6 +27,7 @@ def test_each_rule_rejects_its_own_kind(spark):
         None: clean + " Take out the trash.",
         "too_short": prose(rng, 9),
         "repetitive": clean + " " + clean,
+        "stuttering": " ".join(word for word in clean.split() for _ in range(2)),
         "symbols": clean.replace(" ", " #", 20),
         "duplicate_lines": clean + "\nBuy now\nBuy now\nBuy now",
         "shouting": clean.upper(),
