@@ -14,7 +14,7 @@ from fleetlake.llm.documents import WORD, set_aside, with_results
 from fleetlake.llm.line_dedup import remove_repeated_lines
 from fleetlake.llm.packing import assemble, pack
 from fleetlake.llm.quality import apply_rules
-from fleetlake.llm.reports import SEQUENCE_TOKENS, read_corpus, training_pieces
+from fleetlake.llm.reports import SEQUENCE_TOKENS, quality_rules, read_corpus, training_pieces
 from fleetlake.llm.scratch import save
 from fleetlake.llm.simhash import drop_near_duplicates
 from fleetlake.session import build_session
@@ -23,7 +23,8 @@ from fleetlake.storage.scratch import discard
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, null and empty ones among them."""
-    return with_results(docs, apply_rules(set_aside(docs)).where("kept"))
+    judged = apply_rules(set_aside(docs), quality_rules(spark, sf_dir))
+    return with_results(docs, judged.where("kept"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
