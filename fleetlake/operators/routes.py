@@ -1,14 +1,14 @@
 """Finding the routes that the fleet drives again and again, and the trips that stray from them.
 
-A trip is the set of map cells that it passes. Min-hashes deal similar trips into common buckets,
-and each bucket puts forward its most typical trip. Every trip is compared with those few only,
-and follows the most typical one that takes the same path. No trips are compared all with all, and
-any number of routes may share their ends or their streets.
+A trip is the set of map cells that it passes, and trips with equal cells are handled as one path.
+A join on each path's rarest cells finds every pair of like paths without comparing all with all.
+The most typical paths become routes, and any number of them may share their ends or their streets.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import great_circle_km, map_cell, valid_position
@@ -19,7 +19,9 @@ from fleetlake.operators.runs import attach_runs
 from fleetlake.operators.trips import TRIP_GAP, trip_extents
 from fleetlake.storage.scratch import discard, materialize
 
-_BANDS, _HASHES_PER_BAND = 24, 3
+_PATHS_PER_SALT = 128
+# So steep that a trip halfway between two unlike paths gets under half the standing of each.
+_OVERLAP_POWER = 8
 _COORDINATES = ("latitude", "longitude")
 
 
@@ -50,9 +52,7 @@ def match_routes(readings: DataFrame, rules: RouteRules) -> DataFrame:
     """
     trips = materialize(_with_paths(readings, rules))
     paths = trips.where(~F.col("stationary") & (F.size("cells") >= rules.min_cells))
-    candidates = materialize(_typical_neighbours(paths))
-    leaders = _leaders(_compared(candidates, paths), rules)
-    matches = materialize(_closest_routes(paths, candidates, leaders, rules))
+    matches = materialize(_closest_routes(paths, rules))
 
     follows = F.col("path_share") >= rules.min_path_share
     routes = matches.groupBy("model").agg(
@@ -96,7 +96,7 @@ def _with_paths(readings: DataFrame, rules: RouteRules) -> DataFrame:
     return (
         attach_runs(visits, materialize(trip_extents(readings)))
         .groupBy("vehicle_id", "first", "last")
-        .agg(F.collect_set("cell").alias("cells"), across_km)
+        .agg(F.sort_array(F.collect_set("cell")).alias("cells"), across_km)
         .select(
             F.struct(F.col("first.time").alias("start_time"), "vehicle_id").alias("trip"),
             F.col("last.time").alias("end_time"),
@@ -107,79 +107,132 @@ def _with_paths(readings: DataFrame, rules: RouteRules) -> DataFrame:
     )
 
 
-def _typical_neighbours(paths: DataFrame) -> DataFrame:
-    """``(trip, model, standing)``: the trip itself, and the most typical of each of its buckets.
+def _corridor(cells: str) -> Column:
+    return F.array_distinct(F.flatten(F.transform(cells, neighbourhood)))
 
-    A trip's standing is how many trips its buckets hold, which is greatest on the usual path.
-    """
 
-    def band(number: Column) -> Column:
-        def min_hash(row: int) -> Column:
-            seed = number * _HASHES_PER_BAND + row
-            return F.array_min(F.transform("cells", lambda cell: F.xxhash64(seed, cell)))
+def _candidates(paths: DataFrame, models: DataFrame, min_share: float) -> DataFrame:
+    """``(trip, model)``, with every pair where ``min_share`` of the trip is near the model.
 
-        return F.xxhash64(*map(min_hash, range(_HASHES_PER_BAND)))
+    If a trip may have ``k`` cells outside a model's corridor, one of any ``k + 1`` lies inside.
+    Those in the fewest corridors are looked up, and a crowded cell is shared among tasks.
+    """
+    corridors = models.select("trip", F.explode(_corridor("cells"))).toDF("model", "cell")
+    crowds = materialize(corridors.groupBy("cell").agg(F.count("*").alias("crowd")))
+    salts = F.ceil(F.col("crowd") / _PATHS_PER_SALT)
+    dealt = corridors.join(crowds, "cell").withColumn("salt", F.pmod(F.xxhash64("model"), salts))
+
+    rarer = F.row_number().over(Window.partitionBy("trip").orderBy("crowd", "cell")) - 1
+    probes = (
+        paths.select("trip", F.size("cells").alias("n_cells"), F.explode("cells").alias("cell"))
+        .join(crowds, "cell", "left")
+        .withColumn("share_left", (F.col("n_cells") - rarer) / F.col("n_cells"))
+        .where(F.col("share_left") >= min_share)
+        .select("trip", "cell", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
+    )
+    return probes.join(dealt, ["cell", "salt"]).select("trip", "model").distinct()
 
-    buckets = F.transform(F.lit(list(range(_BANDS))), band)
-    dealt = materialize(paths.select("trip", F.explode(buckets).alias("bucket")))
-    crowds = look_up(dealt, dealt.groupBy("bucket").count(), ["bucket"])
-    standings = materialize(crowds.groupBy("trip").agg(F.sum("count").alias("standing")))
-    ranked = F.struct("standing", F.col("trip").alias("model"))
-    nominees = dealt.join(standings, "trip").groupBy("bucket").agg(F.max(ranked).alias("best"))
-    offered = look_up(dealt, nominees, ["bucket"]).select("trip", "best")
-    return offered.union(standings.select("trip", ranked)).distinct().select("trip", "best.*")
 
+def _compared(pairs: DataFrame, paths: DataFrame, **measures: Column) -> DataFrame:
+    """Add to ``(trip, model)`` the lesser share that either has of its cells near the other's.
 
-def _compared(pairs: DataFrame, paths: DataFrame) -> DataFrame:
-    """Add to ``(trip, model)`` the lesser share that either has of its cells near the other's."""
+    Further ``measures`` may use ``cells`` and ``model_cells``.
+    """
 
-    def share(cells: str, other: str) -> Column:
-        corridor = F.flatten(F.transform(other, neighbourhood))
-        return F.size(F.array_intersect(cells, corridor)) / F.size(cells)
+    def share(cells: str, corridor: str) -> Column:
+        return F.size(F.array_intersect(corridor, cells)) / F.size(cells)
 
-    cells = paths.select("trip", "cells")
-    both = pairs.join(cells, "trip").join(cells.toDF("model", "model_cells"), "model")
-    mutual = F.least(share("cells", "model_cells"), share("model_cells", "cells"))
-    return both.withColumn("path_share", mutual).drop("cells", "model_cells")
+    cells = paths.select("trip", "cells", _corridor("cells").alias("corridor"))
+    models = cells.toDF("model", "model_cells", "model_corridor")
+    mutual = F.least(share("cells", "model_corridor"), share("model_cells", "corridor"))
+    both = pairs.join(cells, "trip").join(models, "model").withColumns(measures)
+    return both.select(*pairs.columns, mutual.alias("path_share"), *measures)
 
 
-def _leaders(compared: DataFrame, rules: RouteRules) -> DataFrame:
-    """``(trip, model)``: where a trip ends up by following ever more typical like trips."""
-    leaders = materialize(
-        compared.where(F.col("path_share") >= rules.min_path_share)
-        .groupBy("trip")
-        .agg(F.max(F.struct("standing", "model"))["model"].alias("model"))
+def _like_paths(paths: DataFrame, min_share: float) -> DataFrame:
+    """``(trip, model, overlap)`` of all like paths: in both orders, and each with itself."""
+    found_both_ways = (
+        _candidates(paths, paths, min_share)
+        .select(F.least("trip", "model").alias("trip"), F.greatest("trip", "model").alias("model"))
+        .groupBy("trip", "model")
+        .count()
+        .where("count = 2")
+    )
+    common = F.size(F.array_intersect("cells", "model_cells"))
+    overlap = common / (F.size("cells") + F.size("model_cells") - common)
+    swapped = F.struct(F.col("model").alias("trip"), F.col("trip").alias("model"))
+    return (
+        _compared(found_both_ways, paths, overlap=overlap)
+        .where(F.col("path_share") >= min_share)
+        .select(F.inline(F.array(F.struct("trip", "model"), swapped)), "overlap")
+        .union(paths.select("trip", "trip", F.lit(1.0)))
     )
+
+
+def _leaders(paths: DataFrame, rules: RouteRules) -> DataFrame:
+    """``(trip, model)``: the routes that distinct paths follow, each driven by ``trips`` trips.
+
+    A path's standing is its like trips weighted by their overlap, which is greatest on the usual
+    path. Of the like paths that enough trips take, each path votes for the one of most standing.
+    One that gets its own vote and enough in all becomes a route, and takes its like paths along.
+    The rest vote again, until no path is left that enough of them take.
+    """
+    like = _like_paths(paths, rules.min_path_share).join(paths["trip", "trips"], "trip")
+    # Whole numbers add up alike in any order.
+    weight = F.round(1e6 * F.col("overlap") ** _OVERLAP_POWER).cast("bigint") * F.col("trips")
+    takers, enough = F.sum("trips").alias("takers"), F.col("takers") >= rules.min_trips
+
+    def choices(pairs: DataFrame, models: DataFrame) -> DataFrame:
+        offered = pairs.join(models, "model").groupBy("trip", "trips")
+        best = F.max(F.struct("standing", "model")).alias("best")
+        return offered.agg(best).select("trip", "trips", "best.*")
+
+    pairs = materialize(like)
+    settled = [paths.select("trip", F.col("trip").alias("model")).limit(0)]
     while True:
-        onward = leaders.join(leaders.toDF("model", "next"), "model")
-        if onward.where(F.col("next") != F.col("model")).isEmpty():
-            return leaders
-        shortened = materialize(onward.select("trip", F.col("next").alias("model")))
-        discard(leaders)
-        leaders = shortened
+        standings = pairs.groupBy("model").agg(F.sum(weight).alias("standing"), takers)
+        nominees = materialize(standings.where(enough))
+        if nominees.isEmpty():
+            return reduce(DataFrame.union, settled)
+        elected = (
+            choices(pairs, nominees)
+            .groupBy("model", "standing")
+            .agg(takers, F.bool_or(F.col("trip") == F.col("model")).alias("own_vote"))
+            .where(enough & F.col("own_vote"))
+        )
+        taken = materialize(choices(pairs, materialize(elected))["trip", "model"])
+        settled.append(taken)
+        free = pairs.join(taken.select("trip"), "trip", "left_anti")
+        rest = materialize(free.join(taken.select("trip").toDF("model"), "model", "left_anti"))
+        discard(pairs)
+        pairs = rest
 
 
-def _closest_routes(
-    paths: DataFrame, candidates: DataFrame, leaders: DataFrame, rules: RouteRules
-) -> DataFrame:
+def _closest_routes(paths: DataFrame, rules: RouteRules) -> DataFrame:
     """``(trip, model, path_share)`` of the trips that follow a route or have strayed from one.
 
-    A route is a leader whose own path enough trips take. The other trips are held against the
-    routes of their neighbours, and against one between the same ends.
+    A trip that follows none is held against every route with which it could share enough, and
+    against one between the same ends.
     """
+    distinct = materialize(
+        paths.groupBy("cells").agg(F.max("trip").alias("trip"), F.count("*").alias("trips"))
+    )
+
+    def for_each_trip(pairs: DataFrame) -> DataFrame:
+        models = pairs.join(distinct, "trip").select("cells", "model")
+        return paths.join(models, "cells").select("trip", "model")
+
     share = F.col("path_share")
-    following = materialize(_compared(leaders, paths).where(share >= rules.min_path_share))
-    routes = materialize(following.groupBy("model").count().where(f"count >= {rules.min_trips}"))
-    members = following.join(routes, "model", "left_semi")
+    leaders = _leaders(distinct, rules)
+    members = materialize(_compared(for_each_trip(leaders), paths))
+    routes = materialize(members.groupBy("model").count())
 
-    nearby = candidates.join(leaders.toDF("model", "leader"), "model").select(
-        "trip", F.col("leader").alias("model"), F.lit(False).alias("same_ends")
-    )
+    models = distinct.join(routes.select(F.col("model").alias("trip")), "trip", "left_semi")
+    nearby = _candidates(distinct.join(leaders, "trip", "left_anti"), models, rules.min_stray_share)
     others = (
-        nearby.join(routes, "model", "left_semi")
-        .unionByName(_routes_between_ends(paths, routes))
-        .distinct()
-        .join(members, "trip", "left_anti")
+        for_each_trip(nearby)
+        .withColumn("same_ends", F.lit(False))
+        .unionByName(_routes_between_ends(paths, routes).join(members, "trip", "left_anti"))
     )
     strays = _compared(others, paths).where(F.col("same_ends") | (share >= rules.min_stray_share))
     return (

@@ -5,9 +5,13 @@ import random
 from collections import Counter
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from fleetlake.functions.times import HOUR, SECOND
-from fleetlake.operators.routes import RouteRules, match_routes
+from fleetlake.operators.grid_graph import neighbourhood
+from fleetlake.operators.routes import RouteRules, _like_paths, _with_paths, match_routes
 from fleetlake.plans import vehicles
+from fleetlake.storage.scratch import materialize
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, reading, records, values, write_export
@@ -112,3 +116,44 @@ def test_every_trip_is_listed_once_and_route_sizes_add_up(spark, tmp_path):
     following = records(matched.where("status = 'on_route'"))
     sizes = Counter(row["route_id"] for row in following)
     assert following and all(sizes[row["route_id"]] == row["route_trips"] >= 3 for row in following)
+
+
+def test_trips_in_neighbouring_cells_form_a_route_without_a_common_cell(spark):
+    start = at("08:00:00")
+    rows = [
+        reading(start + 10 * n * SECOND, lane, position=(36.002 + lane / 250, 10 + n / 500))
+        for lane in range(3)
+        for n in range(50)
+    ]
+    trips = records(match_routes(frame(spark, rows), RouteRules()))
+    assert [(trip["status"], trip["route_trips"]) for trip in trips] == [("on_route", 3)] * 3
+
+
+def test_no_like_pair_route_or_stray_is_missed(spark, medium_export, monkeypatch):
+    monkeypatch.setattr("fleetlake.operators.routes._PATHS_PER_SALT", 4)
+    paths = materialize(
+        _with_paths(vehicles.read_telemetry(spark, medium_export), RouteRules())
+        .where("NOT stationary AND size(cells) >= 5")
+        .withColumn("id", F.xxhash64("trip"))
+        .withColumn("near", F.flatten(F.transform("cells", neighbourhood)))
+    )
+    matched = vehicles.recurring_routes(spark, medium_export)
+    listed = paths.select("trip.*", "id", "cells", "near")
+    trips = {row.id: row for row in listed.join(matched, ["vehicle_id", "start_time"]).collect()}
+    near = {key: set(row.near) for key, row in trips.items()}
+
+    def share(*pair):
+        sides = ((trips[one].cells, near[other]) for one, other in (pair, pair[::-1]))
+        return min(len(corridor.intersection(cells)) / len(cells) for cells, corridor in sides)
+
+    like = {(one, other) for one in trips for other in trips if share(one, other) >= 0.8}
+    found = _like_paths(paths, 0.8).select(F.xxhash64("trip"), F.xxhash64("model")).collect()
+    assert sorted(map(tuple, found)) == sorted(like)
+
+    models = {row.route_id for row in trips.values()} - {None}
+    free = {key for key, row in trips.items() if row.status != "on_route"}
+    assert models and all((key, trips[key].route_id) in like for key in trips.keys() - free)
+    for key in free:
+        assert sum((key, other) in like for other in free) < 3
+        best = max(share(key, model) for model in models)
+        assert best < 0.5 or trips[key].path_share == best < 0.8
