@@ -3,25 +3,24 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.documents import digest, keyed, with_results
+from fleetlake.llm.documents import WORD, digest, keyed, with_results
 from fleetlake.llm.line_suffixes import ENTRIES_PER_BLOCK, longest_earlier_matches, sort_suffixes
 from fleetlake.llm.scratch import Scratch, save
 from fleetlake.llm.spans import covered, items_outside, span, spans_per_document, with_spans
 
-MIN_RUN_CHARS = 50
-
 _AFTER_ALL_IDS = 2**63 - 1
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_chars: int = MIN_RUN_CHARS, entries_per_block: int = ENTRIES_PER_BLOCK
+    docs: DataFrame, min_chars: int = 1, entries_per_block: int = ENTRIES_PER_BLOCK
 ) -> DataFrame:
-    """Delete every run of whole lines with ``min_chars`` characters that also starts earlier.
+    """Delete every run of whole lines that holds a word and also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or higher up in the same one. Lines
-    end at ``\\n`` and must be equal exactly. A short line such as "Thanks." or a blank one so
-    stays where it repeats by chance, and goes where it is part of a copied passage. Runs never
-    cross documents, and are judged on the input. ``entries_per_block`` only sizes the tasks.
+    end at ``\\n`` and must be equal exactly. A blank line stays where it only parts paragraphs,
+    and goes where it is part of a copied passage. Runs never cross documents, and are judged on
+    the input. A caller may spare short runs by raising ``min_chars``, to which blank lines add
+    nothing. ``entries_per_block`` only sizes the tasks.
 
     Returns the documents with the remaining ``text``, ``n_lines`` before the deletion,
     ``n_removed`` and the maximal ``removed`` runs as spans of line numbers.
@@ -39,7 +38,7 @@ def remove_repeated_lines(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_AFTER_ALL_IDS)).alias("doc_order"),
         "line",
         digest("content").alias("line_id"),
-        F.length("content").alias("n_chars"),
+        F.when(F.col("content").rlike(WORD), F.length("content")).otherwise(0).alias("n_chars"),
     )
     with Scratch() as scratch:
         array = sort_suffixes(scratch.save(line_ids), scratch)

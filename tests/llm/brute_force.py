@@ -43,7 +43,7 @@ def without_repeated_words(docs, window):
         yield doc_id, len(own), sum(mask), " ".join(unmasked(own, mask))
 
 
-def without_repeated_lines(docs, min_chars):
+def without_repeated_lines(docs, min_chars=1):
     """Texts that share an id must share no line, as their order is not stated here."""
     seen, results = set(), {}
     for doc_id, text in sorted(set(docs), key=lambda row: (row[0] is None, row[0] or 0)):
@@ -52,7 +52,7 @@ def without_repeated_lines(docs, min_chars):
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
                 run = lines[start:end]
-                if run in seen and sum(map(len, run)) >= min_chars:
+                if run in seen and sum(map(len, filter(words, run))) >= min_chars:
                     mask[start:end] = [True] * len(run)
                 seen.add(run)
         results[doc_id, text] = len(lines), sum(mask), text and "\n".join(unmasked(lines, mask))

@@ -33,12 +33,21 @@ def test_tangled_runs_across_many_blocks(spark, as_if_large):
     assert rows_of(cleaned, *COLUMNS) == in_order(without_repeated_lines(docs, 20))
 
 
+def test_short_repeats_go_and_paragraph_breaks_stay(spark):
+    # The texts and their licence line are made up for the test.
+    first = "One\n\nTwo\nReleased under the MIT License.\nThree\n \nFour\nx"
+    second = "Five\n\nSix\nReleased under the MIT License.\nSeven\n \nEight\nx"
+    cleaned = remove_repeated_lines(frame(spark, [(1, first), (2, second)]))
+    left = "Five\n\nSix\nSeven\n \nEight"
+    assert rows_of(cleaned, *COLUMNS) == [(1, 8, 0, first), (2, 8, 2, left)]
+
+
 @pytest.mark.parametrize("docs", [awkward_documents() + [(60, "again and again\n" * 20)], []])
 def test_awkward_rows_and_empty_table(spark, docs):
     cleaned = remove_repeated_lines(frame(spark, docs))
-    assert rows_of(cleaned, *COLUMNS) == in_order(without_repeated_lines(docs, 50))
+    assert rows_of(cleaned, *COLUMNS) == in_order(without_repeated_lines(docs))
 
 
 def test_export_matches_brute_force(spark, medium_export):
-    expected = in_order(without_repeated_lines(exported(medium_export), 50))
+    expected = in_order(without_repeated_lines(exported(medium_export)))
     assert rows_of(repeated_lines(spark, medium_export), *COLUMNS) == expected
