@@ -6,7 +6,7 @@ the benchmark and the corpus are joined, and the words around each hit are then
 
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations
@@ -57,23 +57,36 @@ class SpacedSeeds:
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"no mask survives changes to the words {changed}")
 
+    @cached_property
+    def shortest(self) -> int:
+        """The fewest words that one of the masks fits."""
+        return min(map(len, self.masks))
+
     @cached_property
     def lead(self) -> int:
         """How many words of a window can lie before a seed that hits it."""
-        return self.window - min(map(len, self.masks))
+        return self.window - self.shortest
 
     @cached_property
-    def _weights(self) -> list[np.ndarray]:
-        return [
-            (word_hashes([f"{mask}:{at}".encode() for at in range(len(mask))]) | np.uint64(1))
+    def _weights(self) -> dict[str, np.ndarray]:
+        return {
+            mask: (word_hashes([f"{mask}:{at}".encode() for at in range(len(mask))]) | np.uint64(1))
             * np.array(list(mask), np.uint64)
-            for mask in self.masks
-        ]
+            for mask in (*self.masks, *("1" * length for length in range(1, self.shortest)))
+        }
+
+    def of(
+        self, text: str, wanted: Callable[[np.ndarray], np.ndarray], short: Iterable[int] = ()
+    ) -> Iterator[tuple]:
+        """Blocks of the text's seeds at the ``wanted`` places, each with the words around it.
 
-    def of(self, text: str, wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple]:
-        """Blocks of the text's seeds at the ``wanted`` places, each with the words around it."""
+        A text that no mask fits is one solid seed. ``short`` gives the lengths of such texts to
+        look for in this one.
+        """
         tokens = word_hashes(plain_words(text))
-        for weights in self._weights:
+        solid = ["1" * length for length in {*short, len(tokens)} if 0 < length < self.shortest]
+        for mask in (*self.masks, *solid):
+            weights = self._weights[mask]
             if len(tokens) < len(weights):
                 continue
             seeds = np.correlate(tokens, weights).view(np.int64)
@@ -99,8 +112,8 @@ def flag_contamination(
     """Add ``contaminated``, the ``item_ids`` found, ``n_overlap_words`` and the ``overlaps``.
 
     An overlap is a stretch of at most 13 ``plain_words`` of which 11 equal those of an item of
-    ``benchmark``, place by place; ``seeds`` sets both numbers. An item of 7 to 10 words must be
-    there whole, and a shorter one is ignored, as it cannot be told from chance.
+    ``benchmark``, place by place; ``seeds`` sets both numbers. An item of up to 10 words must be
+    there whole, and flags every document that holds it, however common its words are.
 
     A Bloom filter of bounded size keeps nearly all seeds of clean text out of the join. It may
     pass too many of them for a huge benchmark, but never too few.
@@ -120,10 +133,12 @@ def flag_contamination(
         return seeds.of(text, lambda found: np.arange(len(found)))
 
     def likely_seeds(text: str) -> Iterator[tuple]:
-        return seeds.of(text, lambda found: _passing(bloom.value, found))
+        return seeds.of(text, lambda found: _passing(bloom.value, found), short)
 
     with Scratch() as scratch:
         known = scratch.save(flat_map(items, ["text"], every_seed, _SEED_COLUMNS))
+        lengths = known.select("n_words").where(F.col("n_words") < seeds.shortest).distinct()
+        short = [length for (length,) in lengths.collect()]
         bloom = spark.sparkContext.broadcast(_bloom_filter(known))
         likely = flat_map(texts, ["text"], likely_seeds, _SEED_COLUMNS).drop("n_words")
         hits = scratch.save(likely.withColumn("context", F.xxhash64("around")))

@@ -95,7 +95,7 @@ def close_pairs(prints, distance):
 def overlap_places(tokens, item):
     """The places of ``tokens`` in a stretch of 13 words or fewer with 11 equal to the item's."""
     needed, places = min(len(item), 11), set()
-    if len(item) < 7 or len(set(item) & set(tokens)) == 0:
+    if len(set(item) & set(tokens)) == 0:
         return places
     agreeing = {}
     for at, token in enumerate(tokens):

@@ -67,6 +67,18 @@ def test_awkward_rows_even_with_a_saturated_filter(spark, monkeypatch, filter_by
     assert flagged(spark, docs, items) == in_order(by_comparing_all(docs, items))
 
 
+def test_short_items_are_found_whole_and_only_whole(spark):
+    items = [(n, " ".join(f"item{n}word{at}" for at in range(n))) for n in range(1, 8)]
+    filler, docs, expected = prose(random.Random(9), 20), [], []
+    for n, item in items:
+        for text in (item, f"So: {item.upper()}!", f"{item} {filler}", f"{filler} {item} {filler}"):
+            expected.append((len(docs), True, [n], n))
+            docs.append((len(docs), text))
+        expected.append((len(docs), False, [], 0))
+        docs.append((len(docs), f"{filler} {item}changed {filler}"))
+    assert flagged(spark, docs, items) == in_order(expected)
+
+
 def test_empty_corpus_and_empty_benchmark(spark):
     assert flagged(spark, [], [(1, "a b c d e f g h")]) == []
     assert flagged(spark, [(1, "a b c d e f g h")], []) == [(1, False, [], 0)]
