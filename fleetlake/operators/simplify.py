@@ -28,7 +28,7 @@ MAX_PIECE_POINTS = 100_000
 
 _POINT = ["vehicle_id", "time", "latitude", "longitude"]
 _PIECE_KEY = ["vehicle_id", "piece"]
-# Splitting in Spark has stalled if so many passes leave the longest stretch over this share.
+# A stretch has stalled if so many passes in Spark leave it over this share of its points.
 _STALL_PASSES, _STALL_SHARE = 12, 0.9
 
 
@@ -62,37 +62,42 @@ def _split_in_spark(
 ) -> DataFrame:
     """Split ``stretches`` until each is straight enough or fits a task, and say which ``bends``.
 
-    A track that widens steadily, like a spiral, sheds one point a pass. If the passes stall in
-    that way, the remaining stretches go to their tasks as they are.
+    A track that widens steadily, like a spiral, sheds one point a pass. A stretch that stalls in
+    that way goes to its task as it is, while all others go on being split.
     """
     point = F.struct("time", "latitude", "longitude")
     here, start, end = (_in_plane(each) for each in (point, F.col("first"), F.col("last")))
     off = _squared_distance(here, start, end, F.greatest, F.least)
     off_centre = F.abs(2 * here["t"] - start["t"] - end["t"])
     farthest = F.min(F.struct(-off, off_centre, point.alias("point")))["point"]
-    too_long = F.col("bends") & (F.col("points") > max_points)
+    latest_sizes = F.slice(F.array_prepend("sizes", F.col("points")), 1, _STALL_PASSES)
+    earlier = F.get("sizes", _STALL_PASSES - 1)
+    shrinks = earlier.isNull() | (F.col("points") <= _STALL_SHARE * earlier)
+    splits = F.col("bends") & (F.col("points") > max_points) & shrinks
 
-    finished, longest = [], []
+    finished = []
+    stretches = stretches.withColumn("sizes", F.array().cast("array<bigint>"))
     while True:
         measured = materialize(
             attach_runs(points, stretches)
-            .groupBy("vehicle_id", "first", "last", "east_scale")
+            .groupBy("vehicle_id", "first", "last", "east_scale", "sizes")
             .agg(
                 farthest.alias("farthest"),
                 (F.max(off) > tolerance**2).alias("bends"),
                 F.count("*").alias("points"),
             )
+            .withColumn("sizes", latest_sizes)
         )
-        longest.append(measured.where(too_long).agg(F.max("points")).first()[0] or 0)
-        earlier = longest[-_STALL_PASSES] if len(longest) >= _STALL_PASSES else np.inf
-        if not 0 < longest[-1] <= _STALL_SHARE * earlier:
+        if measured.where(splits).isEmpty():
             return reduce(DataFrame.unionByName, finished, measured)
-        finished.append(measured.where(~too_long))
+        finished.append(measured.where(~splits))
         halves = [
             F.struct(F.col(first).alias("first"), F.col(last).alias("last"))
             for first, last in (("first", "farthest"), ("farthest", "last"))
         ]
-        stretches = measured.where(too_long)["vehicle_id", "east_scale", F.inline(F.array(halves))]
+        stretches = measured.where(splits).select(
+            "vehicle_id", "east_scale", "sizes", F.inline(F.array(halves))
+        )
 
 
 def _in_plane(point: Column) -> dict[str, Column]:

@@ -8,6 +8,7 @@ from itertools import pairwise
 import pytest
 
 from fleetlake.functions.times import MINUTE, SECOND
+from fleetlake.operators import simplify
 from fleetlake.operators.simplify import simplify_tracks
 from fleetlake.plans import steps_sql, vehicles
 from fleetlake.session import session_settings
@@ -110,3 +111,21 @@ def test_a_long_straight_track_with_jitter_and_repeats_keeps_only_its_ends(spark
     points[0], points[-1] = (*points[0][:3], 0.0), (*points[-1][:3], 0.0)
     rows = readings_of(spark, points + points[500:501] * 100_000)
     assert values(simplify_tracks(rows, 25.0)) == [points[0], points[-1]]
+
+
+def test_a_stalled_track_does_not_stop_the_splitting_of_others(spark, monkeypatch):
+    thin, pieces = simplify._thin_in_tasks, []
+
+    def watched(points, tolerance):
+        pieces.extend(points.groupBy("vehicle_id", "first").count().collect())
+        return thin(points, tolerance)
+
+    rows = [
+        reading(point[1], vehicle, position=point[2:])
+        for vehicle, length in ((1, 300), (2, 42))
+        for point in track(SHAPES["widening zigzag"], length, 3, 10 * SECOND)
+    ]
+    whole = values(simplify_tracks(frame(spark, rows), 25.0))
+    monkeypatch.setattr(simplify, "_thin_in_tasks", watched)
+    assert values(simplify_tracks(frame(spark, rows), 25.0, 25)) == whole
+    assert max(piece["count"] for piece in pieces if piece["vehicle_id"] == 2) <= 25
