@@ -31,7 +31,7 @@ def _detector(pattern: str, min_length: int) -> Detector:
     return Detector(re.compile(pattern, re.ASCII), min_length)
 
 
-# Matches of these are always reported.
+# Matches of these are always reported, and whole: an assignment begins with its name.
 BASE_DETECTORS = {
     "assign": _detector(
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8
@@ -54,7 +54,10 @@ EXAMPLE_REPOSITORIES = 10
 _MIN_BITS_PER_CHARACTER = 2.5
 _MIN_DIGIT_RUNS = 3
 _PLACEHOLDER = re.compile(r"(?i)example|sample|dummy|changeme|placeholder|your[_-]|(.)\1{5}")
-_CANDIDATES = "array<struct<start: int, rank: int, end: int, value: binary, looks_live: boolean>>"
+_CANDIDATES = (
+    "array<struct<start: int, rank: int, end: int, value_start: int, value: binary,"
+    " looks_live: boolean>>"
+)
 
 
 def scan_secrets(
@@ -66,8 +69,9 @@ def scan_secrets(
 ) -> DataFrame:
     """One row per document: its ``doc_id`` and its ``secrets``, by start and then by kind.
 
-    A secret has its ``kind``, its ``start`` and ``end`` in code points, the ``n_repositories`` and
-    ``n_owners`` that hold its value anywhere in the corpus, and a ``verdict``:
+    A secret has its ``kind`` and its ``start`` and ``end`` in code points. Its value begins at
+    ``value_start``, which in an assignment is after the name. It also has the ``n_repositories``
+    and ``n_owners`` that hold that value anywhere in the corpus, and a ``verdict``:
 
     - ``example`` if it has ``example_owners`` owners, or two and ``example_repositories``;
     - ``placeholder`` if it is not that widespread, but is too regular or says that it is made up;
@@ -92,7 +96,8 @@ def scan_secrets(
     owners, repositories = F.col("n_owners"), F.col("n_repositories")
     copied = (owners >= example_owners) | ((owners > 1) & (repositories >= example_repositories))
     verdict = F.when(copied, "example").when(F.col("looks_live"), "live").otherwise("placeholder")
-    secret = F.struct("start", "rank", "end", repositories, owners, verdict.alias("verdict"))
+    place = ("start", "rank", "end", "value_start")
+    secret = F.struct(*place, repositories, owners, verdict.alias("verdict"))
 
     with Scratch() as scratch:
         owned = salted_join(found, scratch.save(_ownership(found)), ["value"], ["doc_key", "start"])
@@ -106,9 +111,9 @@ def scan_secrets(
 
 
 def find_candidates(text: str) -> list[tuple]:
-    """``(start, rank of the kind, end, hash, looks live)`` of every possible secret in a text.
+    """``(start, rank of the kind, end, value start, hash, looks live)`` of every possible secret.
 
-    Base matches may overlap across kinds. A wider one is left out if any other covers part of it.
+    Base matches may overlap across kinds. A wider one is left out if it overlaps another's value.
     """
     candidates, taken = [], bytearray(len(text))
     for rank, (kind, detector) in enumerate((BASE_DETECTORS | WIDER_DETECTORS).items()):
@@ -122,7 +127,8 @@ def find_candidates(text: str) -> list[tuple]:
                 continue
             taken[start:end] = b"\1" * len(value)
             hashed = hashlib.sha256(value.encode()).digest()
-            candidates.append((start, rank, end, hashed, _looks_live(value)))
+            first = match.start() if kind in BASE_DETECTORS else start
+            candidates.append((first, rank, end, start, hashed, _looks_live(value)))
     return candidates
 
 
