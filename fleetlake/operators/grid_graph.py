@@ -26,6 +26,9 @@ _COORDINATE_BITS = 24
 _ROW = 1 << _COORDINATE_BITS
 _ORIGIN = _ROW // 3
 
+# What to add to a cell's number for the cell itself and the eight that touch it.
+NEIGHBOUR_STEPS = tuple(dy * _ROW + dx for dy in (-1, 0, 1) for dx in (-1, 0, 1))
+
 # Sides of the nested tiles as powers of two, from 256 cells up to the whole map.
 TILE_BITS = (8, 12, 16, 20, _COORDINATE_BITS)
 
@@ -47,7 +50,12 @@ def cell_coordinates(cell: str, y_name: str = "cell_y", x_name: str = "cell_x")
 
 def neighbourhood(cell: Column) -> Column:
     """An array of the cell and the eight that touch it."""
-    return F.array(*(cell + (dy * _ROW + dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)))
+    return F.array(*(cell + step for step in NEIGHBOUR_STEPS))
+
+
+def tile_corner(cell: Column, bits: int) -> Column:
+    """The first cell of the square with a side of ``2 ** bits`` cells that holds ``cell``."""
+    return cell.bitwiseAND(~(((1 << bits) - 1) * (_ROW + 1)))
 
 
 def _tile(cell: str, bits: int) -> Column:

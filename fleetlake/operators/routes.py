@@ -1,13 +1,18 @@
 """Finding the routes that the fleet drives again and again, and the trips that stray from them.
 
 A trip is the set of map cells that it passes, and trips with equal cells are handled as one path.
-A join on each path's rarest cells finds every pair of like paths without comparing all with all.
+Paths are compared within the map tiles that hold most of them, which misses no pair of like paths.
 The most typical paths become routes, and any number of them may share their ends or their streets.
 """
 
+import sys
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,14 +20,25 @@ from fleetlake.functions.geo import great_circle_km, map_cell, valid_position
 from fleetlake.functions.times import bucket_number
 from fleetlake.operators.grid_graph import cell_number, neighbourhood
 from fleetlake.operators.joins import look_up
+from fleetlake.operators.path_blocks import common_counts, compare_blocks, sizes
 from fleetlake.operators.runs import attach_runs
 from fleetlake.operators.trips import TRIP_GAP, trip_extents
+from fleetlake.session import session_settings
 from fleetlake.storage.scratch import discard, materialize
 
-_PATHS_PER_SALT = 128
+# The per-block functions travel with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The paths of a crowded tile are dealt into blocks of about this many. No result depends on it.
+_PATHS_PER_SALT = 2048
 # So steep that a trip halfway between two unlike paths gets under half the standing of each.
 _OVERLAP_POWER = 8
 _COORDINATES = ("latitude", "longitude")
+_TRIP = "struct<start_time: timestamp_ltz, vehicle_id: bigint>"
+_STEP_SETTINGS = {
+    # Once a step is written nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -50,9 +66,10 @@ def match_routes(readings: DataFrame, rules: RouteRules) -> DataFrame:
     strayed from that route and has only ``path_share`` in common with it. A ``one_off`` trip is
     like no route, and a ``stationary`` one never left its place.
     """
-    trips = materialize(_with_paths(readings, rules))
-    paths = trips.where(~F.col("stationary") & (F.size("cells") >= rules.min_cells))
-    matches = materialize(_closest_routes(paths, rules))
+    with session_settings(readings.sparkSession, _STEP_SETTINGS):
+        trips = materialize(_with_paths(readings, rules))
+        paths = trips.where(~F.col("stationary") & (F.size("cells") >= rules.min_cells))
+        matches = materialize(_closest_routes(paths, rules))
 
     follows = F.col("path_share") >= rules.min_path_share
     routes = matches.groupBy("model").agg(
@@ -111,61 +128,71 @@ def _corridor(cells: str) -> Column:
     return F.array_distinct(F.flatten(F.transform(cells, neighbourhood)))
 
 
-def _candidates(paths: DataFrame, models: DataFrame, min_share: float) -> DataFrame:
-    """``(trip, model)``, with every pair where ``min_share`` of the trip is near the model.
+def _compared(pairs: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add to ``(trip, model)`` the lesser share that either has of its cells near the other's.
 
-    If a trip may have ``k`` cells outside a model's corridor, one of any ``k + 1`` lies inside.
-    Those in the fewest corridors are looked up, and a crowded cell is shared among tasks.
+    Each pair carries its cells through a shuffle, so this suits one model per trip.
     """
-    corridors = models.select("trip", F.explode(_corridor("cells"))).toDF("model", "cell")
-    crowds = materialize(corridors.groupBy("cell").agg(F.count("*").alias("crowd")))
-    salts = F.ceil(F.col("crowd") / _PATHS_PER_SALT)
-    dealt = corridors.join(crowds, "cell").withColumn("salt", F.pmod(F.xxhash64("model"), salts))
-
-    rarer = F.row_number().over(Window.partitionBy("trip").orderBy("crowd", "cell")) - 1
-    probes = (
-        paths.select("trip", F.size("cells").alias("n_cells"), F.explode("cells").alias("cell"))
-        .join(crowds, "cell", "left")
-        .withColumn("share_left", (F.col("n_cells") - rarer) / F.col("n_cells"))
-        .where(F.col("share_left") >= min_share)
-        .select("trip", "cell", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
-    )
-    return probes.join(dealt, ["cell", "salt"]).select("trip", "model").distinct()
 
+    def share(cells: str, others: str) -> Column:
+        return F.size(F.array_intersect(_corridor(others), cells)) / F.size(cells)
 
-def _compared(pairs: DataFrame, paths: DataFrame, **measures: Column) -> DataFrame:
-    """Add to ``(trip, model)`` the lesser share that either has of its cells near the other's.
+    cells = paths.select("trip", "cells")
+    mutual = F.least(share("cells", "model_cells"), share("model_cells", "cells"))
+    both = pairs.join(cells, "trip").join(cells.toDF("model", "model_cells"), "model")
+    return both.select(*pairs.columns, mutual.alias("path_share"))
 
-    Further ``measures`` may use ``cells`` and ``model_cells``.
-    """
 
-    def share(cells: str, corridor: str) -> Column:
-        return F.size(F.array_intersect(corridor, cells)) / F.size(cells)
+def _like_paths(paths: DataFrame, min_share: float, models: DataFrame | None = None) -> DataFrame:
+    """``(trip, model, path_share)`` of all pairs of ``min_share``. By default all are models."""
 
-    cells = paths.select("trip", "cells", _corridor("cells").alias("corridor"))
-    models = cells.toDF("model", "model_cells", "model_corridor")
-    mutual = F.least(share("cells", "model_corridor"), share("model_cells", "corridor"))
-    both = pairs.join(cells, "trip").join(models, "model").withColumns(measures)
-    return both.select(*pairs.columns, mutual.alias("path_share"), *measures)
+    def listed(own: pa.Table, others: pa.Table, shares: np.ndarray) -> pa.Table:
+        rows, columns = np.nonzero(shares)
+        pairs = [own["trip"].take(rows), others["trip"].take(columns), shares[rows, columns]]
+        return pa.table(pairs, ["trip", "model", "path_share"])
 
+    sides = (side["trip", "cells"] for side in (paths, paths if models is None else models))
+    result = f"trip {_TRIP}, model {_TRIP}, path_share double"
+    return compare_blocks(*sides, min_share, _PATHS_PER_SALT, listed, result)
 
-def _like_paths(paths: DataFrame, min_share: float) -> DataFrame:
-    """``(trip, model, overlap)`` of all like paths: in both orders, and each with itself."""
-    found_both_ways = (
-        _candidates(paths, paths, min_share)
-        .select(F.least("trip", "model").alias("trip"), F.greatest("trip", "model").alias("model"))
-        .groupBy("trip", "model")
-        .count()
-        .where("count = 2")
-    )
-    common = F.size(F.array_intersect("cells", "model_cells"))
-    overlap = common / (F.size("cells") + F.size("model_cells") - common)
-    swapped = F.struct(F.col("model").alias("trip"), F.col("trip").alias("model"))
+
+def _standings(paths: DataFrame, min_share: float) -> DataFrame:
+    """``(trip, standing, takers)``: each path's like trips, weighted by overlap and counted."""
+
+    def added_up(own: pa.Table, others: pa.Table, shares: np.ndarray) -> pa.Table:
+        rows, columns = np.nonzero(shares)
+        common = common_counts(own["cells"], others["cells"])[rows, columns]
+        overlap = common / (sizes(own["cells"])[rows] + sizes(others["cells"])[columns] - common)
+        # Whole numbers add up alike in any order.
+        weights = np.rint(1e6 * overlap**_OVERLAP_POWER).astype(np.int64)
+        trips = others["trips"].to_numpy()[columns]
+        liked, starts = np.unique(rows, return_index=True)
+        sums = (np.add.reduceat(each, starts) for each in (weights * trips, trips))
+        return pa.table([own["trip"].take(liked), *sums], ["trip", "standing", "takers"])
+
+    result = f"trip {_TRIP}, standing bigint, takers bigint"
+    parts = compare_blocks(paths, paths, min_share, _PATHS_PER_SALT, added_up, result)
+    return parts.groupBy("trip").agg(*(F.sum(name).alias(name) for name in ("standing", "takers")))
+
+
+def _choices(paths: DataFrame, models: DataFrame, min_share: float) -> DataFrame:
+    """``(trip, trips, model)``: each path's like model of most ``standing``, the latest on ties."""
+
+    def favourites(own: pa.Table, others: pa.Table, shares: np.ndarray) -> pa.Table:
+        offers = others.select(["standing", "trip"])
+        keys = offers.flatten()
+        best_first = pc.sort_indices(keys, [(name, "descending") for name in keys.column_names])
+        rows, places = np.nonzero((shares > 0).take(best_first.to_numpy().astype(np.int64), axis=1))
+        liked, starts = np.unique(rows, return_index=True)
+        voters = own.select(["trip", "trips"]).take(liked)
+        best = offers.take(best_first.take(places[starts]))
+        return pa.table(voters.columns + best.columns, ["trip", "trips", "standing", "model"])
+
+    result = f"trip {_TRIP}, trips bigint, standing bigint, model {_TRIP}"
     return (
-        _compared(found_both_ways, paths, overlap=overlap)
-        .where(F.col("path_share") >= min_share)
-        .select(F.inline(F.array(F.struct("trip", "model"), swapped)), "overlap")
-        .union(paths.select("trip", "trip", F.lit(1.0)))
+        compare_blocks(paths, models, min_share, _PATHS_PER_SALT, favourites, result)
+        .groupBy("trip", "trips")
+        .agg(F.max(F.struct("standing", "model"))["model"].alias("model"))
     )
 
 
@@ -176,36 +203,30 @@ def _leaders(paths: DataFrame, rules: RouteRules) -> DataFrame:
     path. Of the like paths that enough trips take, each path votes for the one of most standing.
     One that gets its own vote and enough in all becomes a route, and takes its like paths along.
     The rest vote again, until no path is left that enough of them take.
-    """
-    like = _like_paths(paths, rules.min_path_share).join(paths["trip", "trips"], "trip")
-    # Whole numbers add up alike in any order.
-    weight = F.round(1e6 * F.col("overlap") ** _OVERLAP_POWER).cast("bigint") * F.col("trips")
-    takers, enough = F.sum("trips").alias("takers"), F.col("takers") >= rules.min_trips
 
-    def choices(pairs: DataFrame, models: DataFrame) -> DataFrame:
-        offered = pairs.join(models, "model").groupBy("trip", "trips")
-        best = F.max(F.struct("standing", "model")).alias("best")
-        return offered.agg(best).select("trip", "trips", "best.*")
-
-    pairs = materialize(like)
+    Like pairs grow with the square of a route's paths, so each step finds them anew and keeps only
+    a row per path.
+    """
+    min_share, enough = rules.min_path_share, F.col("takers") >= rules.min_trips
+    own_vote = F.bool_or(F.col("trip") == F.col("model")).alias("own_vote")
     settled = [paths.select("trip", F.col("trip").alias("model")).limit(0)]
+    free, spent = paths, []
     while True:
-        standings = pairs.groupBy("model").agg(F.sum(weight).alias("standing"), takers)
-        nominees = materialize(standings.where(enough))
+        nominees = materialize(free.join(_standings(free, min_share).where(enough), "trip"))
         if nominees.isEmpty():
+            discard(nominees, *spent)
             return reduce(DataFrame.union, settled)
-        elected = (
-            choices(pairs, nominees)
-            .groupBy("model", "standing")
-            .agg(takers, F.bool_or(F.col("trip") == F.col("model")).alias("own_vote"))
-            .where(enough & F.col("own_vote"))
-        )
-        taken = materialize(choices(pairs, materialize(elected))["trip", "model"])
+        votes = materialize(_choices(free, nominees, min_share))
+        tally = votes.groupBy("model").agg(F.sum("trips").alias("takers"), own_vote)
+        winners = tally.where(enough & F.col("own_vote")).select(F.col("model").alias("trip"))
+        elected = materialize(nominees.join(winners, "trip", "left_semi"))
+        taken = materialize(_choices(free, elected, min_share)["trip", "model"])
         settled.append(taken)
-        free = pairs.join(taken.select("trip"), "trip", "left_anti")
-        rest = materialize(free.join(taken.select("trip").toDF("model"), "model", "left_anti"))
-        discard(pairs)
-        pairs = rest
+        # Takers only get fewer, so a path that is like no nominee now never will be.
+        undecided = votes.join(taken, "trip", "left_anti")
+        free = materialize(free.join(undecided, "trip", "left_semi"))
+        discard(nominees, votes, elected, *spent)
+        spent = [free]
 
 
 def _closest_routes(paths: DataFrame, rules: RouteRules) -> DataFrame:
@@ -219,32 +240,27 @@ def _closest_routes(paths: DataFrame, rules: RouteRules) -> DataFrame:
     )
 
     def for_each_trip(pairs: DataFrame) -> DataFrame:
-        models = pairs.join(distinct, "trip").select("cells", "model")
-        return paths.join(models, "cells").select("trip", "model")
+        models = pairs.join(distinct, "trip").drop("trip")
+        return paths.join(models, "cells").select(pairs.columns)
+
+    def closest(pairs: DataFrame) -> DataFrame:
+        best = F.max(F.struct("path_share", "model")).alias("closest")
+        return pairs.groupBy("trip").agg(best).select("trip", "closest.*")
 
-    share = F.col("path_share")
     leaders = _leaders(distinct, rules)
     members = materialize(_compared(for_each_trip(leaders), paths))
     routes = materialize(members.groupBy("model").count())
 
     models = distinct.join(routes.select(F.col("model").alias("trip")), "trip", "left_semi")
-    nearby = _candidates(distinct.join(leaders, "trip", "left_anti"), models, rules.min_stray_share)
-    others = (
-        for_each_trip(nearby)
-        .withColumn("same_ends", F.lit(False))
-        .unionByName(_routes_between_ends(paths, routes).join(members, "trip", "left_anti"))
-    )
-    strays = _compared(others, paths).where(F.col("same_ends") | (share >= rules.min_stray_share))
-    return (
-        members.unionByName(strays.drop("same_ends"))
-        .groupBy("trip")
-        .agg(F.max(F.struct(share, "model")).alias("closest"))
-        .select("trip", "closest.*")
-    )
+    loose = materialize(distinct.join(leaders, "trip", "left_anti"))
+    nearby = closest(_like_paths(loose, rules.min_stray_share, materialize(models)))
+    same_ends = _routes_between_ends(paths, routes).join(members, "trip", "left_anti")
+    strays = for_each_trip(nearby).unionByName(_compared(same_ends, paths))
+    return members.unionByName(closest(strays))
 
 
 def _routes_between_ends(paths: DataFrame, routes: DataFrame) -> DataFrame:
-    """``(trip, model, same_ends)``: the busiest route whose ends are in or next to the trip's."""
+    """``(trip, model)``: the busiest route whose ends are in or next to the trip's."""
     one, other = (F.explode(neighbourhood(F.col("ends")[side])) for side in (0, 1))
     busiest = (
         routes.join(paths.withColumnRenamed("trip", "model"), "model")
@@ -254,4 +270,4 @@ def _routes_between_ends(paths: DataFrame, routes: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "model"))["model"].alias("model"))
     )
     journeys = paths.select("trip", F.sort_array("ends").alias("ends"))
-    return look_up(journeys, busiest, ["ends"]).drop("ends").withColumn("same_ends", F.lit(True))
+    return look_up(journeys, busiest, ["ends"]).drop("ends")

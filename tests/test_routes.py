@@ -5,9 +5,11 @@ import random
 from collections import Counter
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import HOUR, SECOND
+from fleetlake.operators import path_blocks
 from fleetlake.operators.grid_graph import neighbourhood
 from fleetlake.operators.routes import RouteRules, _like_paths, _with_paths, match_routes
 from fleetlake.plans import vehicles
@@ -157,3 +159,36 @@ def test_no_like_pair_route_or_stray_is_missed(spark, medium_export, monkeypatch
         assert sum((key, other) in like for other in free) < 3
         best = max(share(key, model) for model in models)
         assert best < 0.5 or trips[key].path_share == best < 0.8
+
+
+def variants_of_one_route(count):
+    """Trips along one street, each with a last cell of its own."""
+    start = at("08:00:00")
+    street = [(36.002, 10.002 + n / 250) for n in range(20)]
+    return [
+        reading(start + 10 * n * SECOND, vehicle, position=position)
+        for vehicle in range(count)
+        for n, position in enumerate([*street, (36.022 + vehicle / 250, 10.082)])
+    ]
+
+
+def test_a_busy_route_is_found_without_storing_its_pairs(spark, monkeypatch):
+    stored = []
+
+    def counted(rows):
+        table = materialize(rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr("fleetlake.operators.routes.materialize", counted)
+    trips = match_routes(frame(spark, variants_of_one_route(150)), RouteRules())
+    assert values(trips, "status", "route_trips") == [("on_route", 150)] * 150
+    assert max(stored) == 150
+
+
+def test_long_paths_are_counted_exactly_in_little_memory(monkeypatch):
+    monkeypatch.setattr(path_blocks, "_MATRIX_BYTES", 2000)
+    lists = [list(range(start, end)) for start, end in ((0, 700), (300, 900), (5, 5), (899, 901))]
+    column = pa.chunked_array([lists[:1], lists[1:]])
+    expected = [[len(set(one) & set(other)) for other in lists] for one in lists]
+    assert path_blocks.common_counts(column, column).tolist() == expected
