@@ -38,6 +38,9 @@ _TRIP = "struct<start_time: timestamp_ltz, vehicle_id: bigint>"
 _STEP_SETTINGS = {
     # Once a step is written nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark would go by the files of trips and cells, which are far smaller than the rows in memory.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
 }
 
 
@@ -81,7 +84,8 @@ def match_routes(readings: DataFrame, rules: RouteRules) -> DataFrame:
         .when(F.col("stationary"), "stationary")
         .otherwise("one_off")
     )
-    return trips.join(look_up(matches, routes, ["model"]), "trip", "left").select(
+    with_routes = look_up(matches.hint("merge"), routes, ["model"])
+    return trips.hint("merge").join(with_routes, "trip", "left").select(
         "trip.vehicle_id",
         "trip.start_time",
         "end_time",

@@ -192,3 +192,19 @@ def test_long_paths_are_counted_exactly_in_little_memory(monkeypatch):
     column = pa.chunked_array([lists[:1], lists[1:]])
     expected = [[len(set(one) & set(other)) for other in lists] for one in lists]
     assert path_blocks.common_counts(column, column).tolist() == expected
+
+
+def test_only_crowded_tiles_are_broadcast_and_never_trips_or_cells(spark, monkeypatch):
+    def plan_of(rows):
+        return rows._jdf.queryExecution().executedPlan().toString().splitlines()
+
+    steps = []
+
+    def planned(rows):
+        steps.extend(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("fleetlake.operators.routes.materialize", planned)
+    steps.extend(plan_of(match_routes(frame(spark, variants_of_one_route(5)), RouteRules())))
+    broadcast_joins = [step for step in steps if "BroadcastHashJoin" in step]
+    assert broadcast_joins and all("BroadcastHashJoin [tile#" in step for step in broadcast_joins)
