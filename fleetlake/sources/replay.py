@@ -14,20 +14,31 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake.functions.numbers import floor_div
 from fleetlake.functions.times import bucket_number
 from fleetlake.operators.ranges import in_ranges, place_in_part, with_part_offsets
+from fleetlake.session import session_settings
 from fleetlake.sources.exports import claim_input
 from fleetlake.storage.files import Files
-from fleetlake.storage.parquet import partitioned_write_settings, rebalanced
+from fleetlake.storage.parquet import FORMAT_SETTINGS, partitioned_write_settings, rebalanced
 from fleetlake.storage.scratch import materialized, scratch_folder
 from fleetlake.storage.store import Store
 
 _ARRIVAL_ORDER = ["received_at", "origin"]
+# Scan tasks of this size sort their rows without spilling.
+_DELIVERY_SETTINGS = {**FORMAT_SETTINGS, "spark.sql.files.maxPartitionBytes": "32m"}
 
 
 def deliveries(history: DataFrame, period: timedelta) -> Iterator[DataFrame]:
-    """The rows received in each ``period``, oldest period first."""
+    """The rows received in each ``period``, oldest period first.
+
+    Each scan task sets its own rows aside by period, so the history is not shuffled.
+    """
     spark = history.sparkSession
     folder = scratch_folder(spark, "deliveries")
-    _split_by_arrival(history, period, folder)
+    numbered = history.withColumns(
+        {"period": bucket_number(period, "received_at"), "serial": F.monotonically_increasing_id()}
+    )
+    with session_settings(spark, _DELIVERY_SETTINGS):
+        writer = numbered.sortWithinPartitions("period", "serial").drop("serial").write
+        writer.parquet(folder, mode="append", partitionBy="period", compression="zstd")
     for number in Files(spark).written_partitions(folder, "period"):
         yield spark.read.schema(history.schema).parquet(f"{folder}/period={number}")
 

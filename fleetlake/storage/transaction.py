@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +21,9 @@ from fleetlake.storage.tables import Layout, Table
 
 MAX_BROADCAST_KEYS = 500_000
 MAX_SEGMENTS_PER_CHUNK = 16
+# From these sizes on, the stored and the incoming rows of a chunk fill files of their own.
+LARGE_SEGMENT_BYTES = 4 * 1024**2
+LARGE_SEGMENT_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -75,10 +79,12 @@ class Transaction(Snapshot):
         rows: DataFrame,
         layout: Layout | None = None,
         cold_root: str | None = None,
+        spread: DataFrame | None = None,
         **labels: Any,
     ) -> Written:
         """Add ``rows`` to the table, each in the chunk that holds its time, in one Spark job.
 
+        ``spread`` are more rows, already so well shared among tasks that they need no shuffle.
         ``labels`` are further fields of the new segments.
         """
         self.create(table)
@@ -90,8 +96,12 @@ class Transaction(Snapshot):
 
         counted = Observation()
         with partitioned_write_settings(rows):
-            placed = rows.withColumn("chunk", self.chunk_of(table, table.time_column))
+            chunk_start = self.chunk_of(table, table.time_column)
+            placed = rows.withColumn("chunk", chunk_start)
             arranged = _arrange(placed, layout) if table.time_column else placed
+            if spread is not None:
+                both = arranged.unionByName(spread.withColumn("chunk", chunk_start))
+                arranged = both.sortWithinPartitions("chunk", *layout.order)
             stored = arranged.to(schema(table.schema, chunk=BIGINT))
             writer = stored.observe(counted, F.count("*").alias("rows")).write
             writer.options(**layout.options).parquet(folder, mode="append", partitionBy="chunk")
@@ -168,7 +178,9 @@ class Transaction(Snapshot):
         """Insert ``incoming``, which has one row per key, into a keyed table.
 
         Where a key is stored already the incoming row wins, or else ``resolve`` gets both rows
-        and returns one per key. Chunks without incoming rows are neither read nor written.
+        and returns one per key. Chunks without incoming rows are neither read nor written. In the
+        others, small segments are merged with the incoming rows, and a large one is rewritten only
+        if it holds one of their keys.
         """
         if not self.segments(table):
             return self.append(table, incoming)
@@ -177,12 +189,12 @@ class Transaction(Snapshot):
             touched = [segment for segment in self.segments(table) if segment.chunk in rows_in]
             if not touched:
                 return self.append(table, incoming)
+            if any(map(_is_large, touched)):
+                return self._upsert_large(table, incoming, rows_in, touched, resolve)
             may_clash = self.in_chunks_of(table, touched, table.time_column)
             key = list(table.key)
-            keys = incoming.where(may_clash).select(key)
-            # A few late rows can touch large chunks, which then need not be shuffled for the join.
-            if sum(rows_in[segment.chunk] for segment in touched) <= MAX_BROADCAST_KEYS:
-                keys = F.broadcast(keys)
+            n_keys = sum(rows_in[chunk] for chunk in grouped(touched))
+            keys = _broadcast_if_few(incoming.where(may_clash).select(key), n_keys)
 
             stored, changed = self.scan(table, touched).drop("chunk_start"), incoming
             if resolve:
@@ -191,11 +203,61 @@ class Transaction(Snapshot):
             self.drop(touched)
             return self.append(table, stored.join(keys, key, "left_anti").unionByName(changed))
 
+    def _upsert_large(
+        self,
+        table: Table,
+        incoming: DataFrame,
+        rows_in: dict[int, int],
+        touched: list[Segment],
+        resolve: Callable[[DataFrame], DataFrame] | None,
+    ) -> Written:
+        """Find the clashes by their keys alone, so that all other rows pass without a shuffle."""
+        key, incoming = list(table.key), incoming.select(table.columns)
+        filled = {chunk for chunk, rows in rows_in.items() if rows >= LARGE_SEGMENT_ROWS}
+
+        def clashing(segments: list[Segment]) -> DataFrame:
+            keys = incoming.where(self.in_chunks_of(table, segments, table.time_column)).select(key)
+            keys = _broadcast_if_few(keys, sum(rows_in[chunk] for chunk in grouped(segments)))
+            stored = self.scan(table, segments, "write", "chunk").select(*key, "write", "chunk")
+            return stored.join(keys, key, "left_semi")
+
+        # Apart from the chunks being filled, the few late keys can still be broadcast.
+        kinds = grouped(touched, lambda each: each.chunk in filled).values()
+        with cached(reduce(DataFrame.union, map(clashing, kinds))) as clashes:
+            per_segment = clashes.groupBy("write", "chunk").count().collect()
+            hits = {(write, chunk): rows for write, chunk, rows in per_segment}
+            keys = _broadcast_if_few(clashes.select(key), sum(hits.values()))
+            small = [each for each in touched if not _is_large(each)]
+            hit = [each for each in touched if _is_large(each) and (each.write, each.chunk) in hits]
+
+            def stored_rows(segments: list[Segment], how: str) -> DataFrame:
+                return self.scan(table, segments).drop("chunk_start").join(keys, key, how)
+
+            gathered, fresh = stored_rows(small, "left_anti"), incoming
+            if resolve:
+                rivals = stored_rows(small + hit, "left_semi")
+                rivals = rivals.unionByName(incoming.join(keys, key, "left_semi"))
+                gathered = gathered.unionByName(resolve(rivals))
+                fresh = incoming.join(keys, key, "left_anti")
+            fills = self.chunk_of(table, table.time_column).isin(filled)
+            spread = stored_rows(hit, "left_anti").unionByName(fresh.where(fills))
+            self.drop(small + hit)
+            return self.append(table, gathered.unionByName(fresh.where(~fills)), spread=spread)
+
     def _swap(self, old: list[Segment], new: list[Segment]) -> None:
         segments = self.manifest.segments.difference(old).union(new)
         self.manifest = replace(self.manifest, segments=segments)
 
 
+def _is_large(segment: Segment) -> bool:
+    return segment.size_bytes >= LARGE_SEGMENT_BYTES
+
+
+def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """A few late rows can touch large chunks, which then need not be shuffled for a join."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
+
 def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
     """Distribute rows by ``chunk`` so that files are few and of even size."""
     if not layout.sorted_ranges:

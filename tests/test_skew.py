@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake.functions.times import DAY
 from fleetlake.operators import joins
-from fleetlake.plans import dashboard, ingest, monitoring, vehicles
+from fleetlake.plans import dashboard, ingest, monitoring, tables, vehicles
 from fleetlake.session import session_settings
+from fleetlake.storage import transaction
 from tests.compare import assert_same_rows, plan_of, run_sql, sql_of
+from tests.rows import at, reading, write_export
 
 
 @pytest.fixture(autouse=True)
@@ -54,3 +57,21 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark):
         joined = joins.look_up(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10_000])
+def test_deliveries_merge_alike_into_large_segments(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(transaction, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(transaction, "LARGE_SEGMENT_BYTES", 1)
+    monkeypatch.setattr(transaction, "LARGE_SEGMENT_ROWS", 10)
+    noon = at("12:00:00")
+    rows = [
+        reading(noon + day * DAY, vehicle, fuel=fuel, received_at=noon + arrival * DAY)
+        for arrival in range(3)
+        for day in range(3)
+        for vehicle in (range(20) if day == arrival else (arrival, 20 + arrival))
+        for fuel in (None, arrival + vehicle)
+    ]
+    export = write_export(tmp_path, files=3, vehicle_telemetry=rows)
+    job = tables.readings_upsert
+    assert_same_rows(job(spark, export), run_sql(sql_of(job), export))

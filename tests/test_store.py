@@ -252,3 +252,19 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert shared_folder(named) == "hdfs:///shared"
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_an_upsert_rewrites_a_large_segment_only_for_a_key_that_it_holds(
+    spark, store, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(transaction, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(transaction, "LARGE_SEGMENT_BYTES", 1)
+    append(store, KEYED, *(reading(when, speed=1) for when in ("09:00:00", "10:00:00", "10:05:00")))
+    only_added_to, corrected = store.snapshot().segments(KEYED)
+    changes = frame(spark, [reading("09:30:00", speed=2), reading("10:00:00", speed=3)])
+    with store.transaction() as tx:
+        assert tx.upsert(KEYED, changes.select(KEYED.columns)).rows == 3
+    assert [speed for _, speed in values(store.read(KEYED), "time", "speed_kph")] == [1, 2, 3, 1]
+    segments = store.snapshot().segments(KEYED)
+    assert only_added_to in segments and corrected not in segments
