@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.times import MINUTE, bucket_number
 from fleetlake.operators.joins import join_raw
-from fleetlake.storage.scratch import materialize
+from fleetlake.storage.scratch import in_bounded_tasks, materialize
 
 SLICE = 10 * MINUTE
+# A task sorts and groups its points, which takes some twenty times their size in Parquet.
+TASK_BYTES = 16 * 1024**2
 
 # An expression over a point and the next one, both given as structs.
 OfNeighbours = Callable[[Column, Column], Column]
@@ -45,6 +47,7 @@ def find_runs(
     legs: Mapping[str, OfNeighbours] | None = None,
     keep: Column | None = None,
     slice_width: timedelta = SLICE,
+    lazy: bool = False,
 ) -> DataFrame:
     """One row per maximal run of points in which each point ``continues`` into the next.
 
@@ -54,7 +57,8 @@ def find_runs(
     column, and ``legs`` the sum of an expression over the run's neighbouring points.
 
     ``keep`` filters the result, and is applied early to runs that lie inside a slice. The result
-    does not depend on ``slice_width``.
+    does not depend on ``slice_width``. A larger input gets more tasks and not larger ones, for
+    which its runs are stored. With ``lazy``, as for the batch of a stream, nothing is stored.
     """
     peaks, legs = peaks or {}, legs or {}
     keep = F.lit(True) if keep is None else keep
@@ -105,7 +109,8 @@ def find_runs(
         .withColumn("slice", F.when(~at_edge, F.col("slice")))
         .withColumn("next", F.coalesce(following, F.lead("first").over(in_order)))
     )
-    return merge(fragments).where(keep).drop("slice", "run", "time")
+    runs = merge(fragments).where(keep).drop("slice", "run", "time")
+    return runs if lazy else in_bounded_tasks(runs, TASK_BYTES)
 
 
 def attach_runs(points: DataFrame, runs: DataFrame, slice_width: timedelta = SLICE) -> DataFrame:

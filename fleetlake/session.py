@@ -46,6 +46,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def file_bytes(rows: DataFrame) -> int:
+    """The total size of the files that ``rows`` come from, which no join or filter distorts."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaves.apply(at) for at in range(leaves.size()))
+    relations = (table.relation() for table in tables if table.nodeName() == "LogicalRelation")
+    on_files = (each for each in relations if each.getClass().getSimpleName() == "HadoopFsRelation")
+    return sum(each.sizeInBytes() for each in on_files)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` inside the block. Lineage is kept, so lost partitions are recomputed."""

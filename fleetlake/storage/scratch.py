@@ -1,5 +1,6 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import math
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,7 +9,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.session import session_settings
+from fleetlake.session import file_bytes, session_settings
 from fleetlake.storage.files import Files
 from fleetlake.storage.parquet import FORMAT_SETTINGS
 
@@ -52,6 +53,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def in_bounded_tasks(rows: DataFrame, task_bytes: int) -> DataFrame:
+    """The same rows, computed in tasks that each get about ``task_bytes`` of the files behind them.
+
+    A session has a fixed number of shuffle partitions, which so grow with the input. Another number
+    holds only while a job runs, so rows that need more tasks than the session gives are stored.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(file_bytes(rows) / task_bytes)
+    cores = spark.sparkContext.defaultParallelism
+    if tasks <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return rows
+    sized = {
+        "spark.sql.files.maxPartitionBytes": str(task_bytes),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, sized):
+        return materialize(rows)
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned, without waiting for the application to end."""
     for table in tables:

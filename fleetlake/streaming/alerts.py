@@ -64,7 +64,7 @@ def start_low_fuel_alerts(
         with (
             materialized(_slice_outlines(rows, threshold)) as slices,
             materialized(_deciding_points(rows, slices)) as points,
-            materialized(find_runs(_not_overtaken(points), same_side)) as runs,
+            materialized(find_runs(_not_overtaken(points), same_side, lazy=True)) as runs,
         ):
             _store_runs(tx, runs, threshold)
 

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.functions.times import DAY
-from fleetlake.operators import joins
+from fleetlake.functions.times import DAY, MINUTE
+from fleetlake.operators import joins, runs
 from fleetlake.plans import dashboard, ingest, monitoring, tables, vehicles
 from fleetlake.session import session_settings
 from fleetlake.storage import transaction
@@ -75,3 +75,19 @@ def test_deliveries_merge_alike_into_large_segments(spark, tmp_path, monkeypatch
     export = write_export(tmp_path, files=3, vehicle_telemetry=rows)
     job = tables.readings_upsert
     assert_same_rows(job(spark, export), run_sql(sql_of(job), export))
+
+
+@pytest.mark.parametrize("job", [monitoring.stuck_sensor_runs, vehicles.trip_summary])
+def test_runs_are_found_in_as_many_tasks_as_the_input_needs(spark, tmp_path, monkeypatch, job):
+    start = at("08:00:00")
+    rows = [
+        reading(start + n * MINUTE, vehicle, temp=n // 7, position=(36.0, 10 + n / 500))
+        for vehicle in range(200)
+        for n in range(30)
+    ]
+    export = write_export(tmp_path, vehicle_telemetry=rows)
+    size = (tmp_path / "vehicle_telemetry.parquet/part-0.parquet").stat().st_size
+    monkeypatch.setattr(runs, "TASK_BYTES", size // 12 + 1)
+    found = job(spark, export)
+    assert len(found.inputFiles()) == 12
+    assert_same_rows(found, run_sql(sql_of(job), export))
