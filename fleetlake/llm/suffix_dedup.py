@@ -96,14 +96,15 @@ def _repeated_spans(
         longer = window - (window - anchor_length) // 6
         in_pieces = in_pieces.union(_repeated_spans(again, window, longer, shard_bytes, scratch))
 
-    places = pieces.select("piece", "doc_key", "start")
+    # A longer anchor finds a piece's repeats in many small parts. Merged first, they are not
+    # multiplied by the piece's copies.
+    merged = spans_per_document(in_pieces.toDF("doc_key", "start", "end")).toDF("piece", "spans")
+    places = pieces.select("piece", "doc_key", F.col("start").alias("origin"))
     found = salted_join(
-        places, scratch.save(in_pieces), ["piece"], ["doc_key", "start"], counts=distinct
-    )
-    start = F.col("start")
-    return found.select(
-        "doc_key", (start + F.col("lo")).alias("start"), (start + F.col("hi")).alias("end")
+        places, scratch.save(merged), ["piece"], ["doc_key", "origin"], counts=distinct
     )
+    bounds = ((F.col("origin") + F.col(name)).alias(name) for name in ("start", "end"))
+    return found.select("doc_key", "origin", F.inline("spans")).select("doc_key", *bounds)
 
 
 def _cut_out(window: int) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.induced_sort import permuted_common_prefixes, suffix_array
 from fleetlake.llm.reports import repeated_bytes
+from fleetlake.llm.skew import salted_join
 from fleetlake.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.brute_force import without_repeated_bytes
 from tests.llm.corpora import awkward_documents, exported, frame, in_order, prose, rows_of
@@ -51,6 +52,24 @@ def test_a_passage_too_common_for_one_shard(spark, as_if_large):
     assert outcome(cleaned) == in_order(without_repeated_bytes(docs, 40))
 
 
+def test_the_repeats_of_a_piece_reach_its_copies_as_one_row(spark, as_if_large, monkeypatch):
+    most_rows = []
+
+    def counted(rows, table, keys, *arguments, **options):
+        if keys == ["piece"]:
+            most_rows.append(table.groupBy(keys).count().agg(F.max("count")).first()[0])
+        return salted_join(rows, table, keys, *arguments, **options)
+
+    monkeypatch.setattr("fleetlake.llm.suffix_dedup.salted_join", counted)
+    rng = random.Random(5)
+    passage = prose(rng, 12)
+    texts = [f"{prose(rng, 9)} {passage} {prose(rng, 9)}" for _ in range(60)]
+    docs = list(enumerate(texts + texts[:1] * 150))
+    cleaned = remove_repeated_bytes(frame(spark, docs), min_bytes=40, shard_bytes=2000)
+    assert outcome(cleaned) == in_order(without_repeated_bytes(docs, 40))
+    assert len(most_rows) > 1 and set(most_rows) == {1}
+
+
 def test_export_matches_brute_force(spark, small_export):
     expected = without_repeated_bytes(exported(small_export), 200)
     report = repeated_bytes(spark, small_export)
