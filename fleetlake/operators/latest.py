@@ -102,4 +102,5 @@ def merge_delivery(tx: Transaction, delivery: DataFrame) -> None:
 
     The winner depends on the rows alone, so deliveries may come in any order and more than once.
     """
-    tx.upsert(CURRENT_READINGS, last_received(conform(delivery)), resolve=last_received)
+    incoming = last_received(conform(delivery))
+    tx.upsert(CURRENT_READINGS, incoming, resolve=last_received, newest_by="received_at")

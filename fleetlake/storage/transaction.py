@@ -6,7 +6,7 @@ from datetime import timedelta
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import MINUTE, SECOND
@@ -174,6 +174,7 @@ class Transaction(Snapshot):
         table: Table,
         incoming: DataFrame,
         resolve: Callable[[DataFrame], DataFrame] | None = None,
+        newest_by: str | None = None,
     ) -> Written:
         """Insert ``incoming``, which has one row per key, into a keyed table.
 
@@ -181,6 +182,9 @@ class Transaction(Snapshot):
         and returns one per key. Chunks without incoming rows are neither read nor written. In the
         others, small segments are merged with the incoming rows, and a large one is rewritten only
         if it holds one of their keys.
+
+        ``newest_by`` names a timestamp column if ``resolve`` always keeps the row in which it is
+        later. Stored rows that are older than all incoming ones are then not fetched to compare.
         """
         if not self.segments(table):
             return self.append(table, incoming)
@@ -189,8 +193,9 @@ class Transaction(Snapshot):
             touched = [segment for segment in self.segments(table) if segment.chunk in rows_in]
             if not touched:
                 return self.append(table, incoming)
+            may_win = _not_outdated_by(incoming, newest_by) if newest_by else F.lit(True)
             if any(map(_is_large, touched)):
-                return self._upsert_large(table, incoming, rows_in, touched, resolve)
+                return self._upsert_large(table, incoming, rows_in, touched, resolve, may_win)
             may_clash = self.in_chunks_of(table, touched, table.time_column)
             key = list(table.key)
             n_keys = sum(rows_in[chunk] for chunk in grouped(touched))
@@ -198,7 +203,8 @@ class Transaction(Snapshot):
 
             stored, changed = self.scan(table, touched).drop("chunk_start"), incoming
             if resolve:
-                rivals = stored.join(keys, key, "left_semi").unionByName(incoming.where(may_clash))
+                rivals = stored.where(may_win).join(keys, key, "left_semi")
+                rivals = rivals.unionByName(incoming.where(may_clash))
                 changed = resolve(rivals).unionByName(incoming.where(~may_clash))
             self.drop(touched)
             return self.append(table, stored.join(keys, key, "left_anti").unionByName(changed))
@@ -210,22 +216,29 @@ class Transaction(Snapshot):
         rows_in: dict[int, int],
         touched: list[Segment],
         resolve: Callable[[DataFrame], DataFrame] | None,
+        may_win: Column,
     ) -> Written:
-        """Find the clashes by their keys alone, so that all other rows pass without a shuffle."""
+        """Find the clashes by their keys alone, so that all other rows pass without a shuffle.
+
+        A segment is read for ``resolve`` only if one of its clashing rows ``may_win``.
+        """
         key, incoming = list(table.key), incoming.select(table.columns)
         filled = {chunk for chunk, rows in rows_in.items() if rows >= LARGE_SEGMENT_ROWS}
 
         def clashing(segments: list[Segment]) -> DataFrame:
             keys = incoming.where(self.in_chunks_of(table, segments, table.time_column)).select(key)
             keys = _broadcast_if_few(keys, sum(rows_in[chunk] for chunk in grouped(segments)))
-            stored = self.scan(table, segments, "write", "chunk").select(*key, "write", "chunk")
+            stored = self.scan(table, segments, "write", "chunk")
+            stored = stored.select(*key, "write", "chunk", may_win.alias("may_win"))
             return stored.join(keys, key, "left_semi")
 
         # Apart from the chunks being filled, the few late keys can still be broadcast.
         kinds = grouped(touched, lambda each: each.chunk in filled).values()
         with cached(reduce(DataFrame.union, map(clashing, kinds))) as clashes:
-            per_segment = clashes.groupBy("write", "chunk").count().collect()
-            hits = {(write, chunk): rows for write, chunk, rows in per_segment}
+            tally = F.count("*"), F.bool_or("may_win")
+            per_segment = clashes.groupBy("write", "chunk").agg(*tally).collect()
+            hits = {(write, chunk): rows for write, chunk, rows, _ in per_segment}
+            undecided = {(write, chunk) for write, chunk, _, has_rival in per_segment if has_rival}
             keys = _broadcast_if_few(clashes.select(key), sum(hits.values()))
             small = [each for each in touched if not _is_large(each)]
             hit = [each for each in touched if _is_large(each) and (each.write, each.chunk) in hits]
@@ -234,8 +247,9 @@ class Transaction(Snapshot):
                 return self.scan(table, segments).drop("chunk_start").join(keys, key, how)
 
             gathered, fresh = stored_rows(small, "left_anti"), incoming
-            if resolve:
-                rivals = stored_rows(small + hit, "left_semi")
+            if resolve and undecided:
+                contested = [each for each in touched if (each.write, each.chunk) in undecided]
+                rivals = stored_rows(contested, "left_semi")
                 rivals = rivals.unionByName(incoming.join(keys, key, "left_semi"))
                 gathered = gathered.unionByName(resolve(rivals))
                 fresh = incoming.join(keys, key, "left_anti")
@@ -253,6 +267,17 @@ def _is_large(segment: Segment) -> bool:
     return segment.size_bytes >= LARGE_SEGMENT_BYTES
 
 
+def _not_outdated_by(incoming: DataFrame, column: str) -> Column:
+    """Whether a row's ``column`` is not known to be before that of every ``incoming`` row.
+
+    It is a comparison with a constant, so a scan skips older files by their statistics.
+    """
+    earliest = incoming.orderBy(F.asc_nulls_first(column)).select(F.unix_micros(column)).first()[0]
+    if earliest is None:
+        return F.lit(True)
+    return F.col(column).isNull() | (F.col(column) >= F.timestamp_micros(F.lit(earliest)))
+
+
 def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """A few late rows can touch large chunks, which then need not be shuffled for a join."""
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
