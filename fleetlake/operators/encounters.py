@@ -1,5 +1,6 @@
 """Finding vehicles that were in the same place at the same time."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,15 +8,18 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import EARTH_RADIUS_KM, great_circle_km, valid_position
 from fleetlake.functions.times import MINUTE, SECOND, time_bucket, within
+from fleetlake.session import file_bytes
 from fleetlake.storage.scratch import materialize
 
 SLOT = 10 * SECOND
 CLOSE_METRES = 250.0
 MAX_PAUSE = MINUTE
+# A task sorts its positions by cube, which takes some ten times their readings' size in Parquet.
+TASK_BYTES = 8 * 1024**2
 
 _AXES = ("x", "y", "z")
 _PAIR = ["vehicle_a", "vehicle_b"]
-# With cubes this many times as wide as the distance, a position reaches about three of them.
+# With cubes this many times as wide as the distance, a position reaches about two of them.
 _CUBE_WIDTH = 4
 
 
@@ -29,29 +33,20 @@ def encounters(
 
     A vehicle's position in a slot is its earliest there. Positions are compared only within one
     slot and one cube of space, a grid that has no seam at the date line and no crowd at the poles.
+    Each slot goes whole to one task, with one row per vehicle however many readings it sent. The
+    result is stored, so using it again repeats none of this.
     """
     earliest = F.min(F.struct("time", "latitude", "longitude")).alias("at")
-    positions = materialize(
-        readings.where(valid_position())
+    positions = (
+        readings.where(valid_position() & F.isnotnull("vehicle_id") & F.isnotnull("time"))
         .groupBy("vehicle_id", time_bucket(slot, "time").alias("slot"))
         .agg(earliest)
+        .select("vehicle_id", "slot", "at.latitude", "at.longitude")
+        .repartition(_task_count(readings), "slot")
     )
-    home = reaching = positions
-    for axis, along in zip(_AXES, _in_space(F.col("at")), strict=True):
-        own, lowest, highest = (
-            F.floor((along + offset) / (_CUBE_WIDTH * metres)) for offset in (0, -metres, metres)
-        )
-        home = home.withColumn(axis, own)
-        reaching = reaching.withColumn(axis, F.explode(F.sequence(lowest, highest)))
-
-    others = reaching.withColumnsRenamed({"vehicle_id": "vehicle_b", "at": "other_at"})
     in_order = Window.partitionBy(_PAIR).orderBy("slot")
-    return (
-        home.withColumnRenamed("vehicle_id", "vehicle_a")
-        .join(others, ["slot", *_AXES])
-        .where(F.col("vehicle_a") < F.col("vehicle_b"))
-        .withColumn("metres", 1000 * great_circle_km(F.col("at"), F.col("other_at")))
-        .where(F.col("metres") <= metres)
+    return materialize(
+        _close_pairs(positions, metres)
         .withColumn("after_pause", ~within(max_pause, F.lag("slot").over(in_order), "slot"))
         .withColumn("encounter", F.count_if("after_pause").over(in_order))
         .groupBy(*_PAIR, "encounter")
@@ -65,6 +60,38 @@ def encounters(
     )
 
 
+def _task_count(readings: DataFrame) -> int:
+    """The session's shuffle partitions, or more if the files behind ``readings`` call for it."""
+    configured = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, math.ceil(file_bytes(readings) / TASK_BYTES))
+
+
+def _close_pairs(positions: DataFrame, metres: float) -> DataFrame:
+    """Each slot's pairs at most ``metres`` apart. Positions partitioned by slot need no shuffle.
+
+    A position enters its own cube and those up to ``metres`` ahead on each axis, so close ones
+    share a cube. If they share several, the first counts: on no axis have both stepped ahead.
+    """
+    at, steps = F.struct("latitude", "longitude"), [f"{axis}_step" for axis in _AXES]
+    in_cubes = positions
+    for axis, step, along in zip(_AXES, steps, _in_space(at), strict=True):
+        own, ahead = (F.floor((along + offset) / (_CUBE_WIDTH * metres)) for offset in (0, metres))
+        in_cubes = in_cubes.select("*", F.posexplode(F.sequence(own, ahead)).alias(step, axis))
+
+    same_cube = Window.partitionBy("slot", *_AXES).orderBy("vehicle_id")
+    lower_ids = same_cube.rowsBetween(Window.unboundedPreceding, -1)
+    others = F.collect_list(F.struct("vehicle_id", "latitude", "longitude", *steps)).over(lower_ids)
+    pairs = in_cubes.withColumn("others", others).withColumn("other", F.explode("others"))
+    for step in steps:
+        pairs = pairs.where(F.least(step, f"other.{step}") == 0)
+    return pairs.select(
+        F.col("other.vehicle_id").alias("vehicle_a"),
+        F.col("vehicle_id").alias("vehicle_b"),
+        "slot",
+        (1000 * great_circle_km(F.col("other"), at)).alias("metres"),
+    ).where(F.col("metres") <= metres)
+
+
 def _in_space(position: Column) -> list[Column]:
     """Metres from the Earth's centre along three axes. No axis differs by more than the arc."""
     north, east = F.radians(position["latitude"]), F.radians(position["longitude"])
