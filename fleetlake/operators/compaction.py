@@ -1,13 +1,16 @@
 """Rewriting raw chunks without changing a row: compaction, archiving and a new chunk width.
 
-Each rewrites all its chunks in one Spark job. The old files stay in the table until the
-transaction publishes the new ones.
+Each rewrites its chunks together, not in a Spark job each. The old files stay in the table until
+the transaction publishes the new ones.
 """
 
 import logging
 import math
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from datetime import datetime, timedelta
+from itertools import count
 
 from pyspark.sql import functions as F
 
@@ -26,13 +29,18 @@ BYTES_PER_TASK = 256 * 1024**2
 _COMPACT_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
-def compact_aged(tx: Transaction, as_of: datetime, compact_after: timedelta) -> int:
+def compact_aged(
+    tx: Transaction, as_of: datetime, compact_after: timedelta, whole_chunks: bool = False
+) -> int:
     """Compact the chunks that end at or before ``as_of - compact_after``; return their number.
 
     A compacted chunk is left alone until late rows arrive in it.
+
+    Rows are shared among tasks in even ranges, which takes an extra pass to sample them. With
+    ``whole_chunks``, which suits a backlog of many, only chunks too big for a task are sampled.
     """
     aged = [each for each in tx.segments(READINGS) if each.ends_by(as_of - compact_after)]
-    return _compact_in_place(tx, aged, as_of)
+    return _compact_in_place(tx, aged, as_of, whole_chunks)
 
 
 def compact_chunks(
@@ -74,16 +82,24 @@ def rechunk(tx: Transaction, width: timedelta) -> None:
             tx.merge(READINGS, segments)
 
 
-def _compact_in_place(tx: Transaction, segments: list[Segment], as_of: datetime) -> int:
+def _compact_in_place(
+    tx: Transaction, segments: list[Segment], as_of: datetime, whole_chunks: bool = False
+) -> int:
     """Rewrite each chunk that has uncompacted rows whole, so that it has one order again."""
     chunks = grouped(segments, lambda each: (each.chunk, each.cold_root)).values()
     due = [each for parts in chunks if not all(part.compacted for part in parts) for each in parts]
     for cold_root, in_tier in grouped(due, lambda each: each.cold_root).items():
-        _compact(tx, in_tier, as_of, cold_root)
+        _compact(tx, in_tier, as_of, cold_root, whole_chunks)
     return len(grouped(due))
 
 
-def _compact(tx: Transaction, old: list[Segment], as_of: datetime, cold_root: str | None) -> None:
+def _compact(
+    tx: Transaction,
+    old: list[Segment],
+    as_of: datetime,
+    cold_root: str | None,
+    whole_chunks: bool = False,
+) -> None:
     """Replace ``old`` by one compacted segment per chunk in the given tier, and log the bytes.
 
     The log counts fresh files as "before" and the growth of the compacted ones as "after". So the
@@ -93,7 +109,7 @@ def _compact(tx: Transaction, old: list[Segment], as_of: datetime, cold_root: st
     # In expired time the rollup can only add what it lacks, so those rows must stay apart.
     for batch in grouped(old, lambda each: each.counted or is_intact(tx, each)).values():
         by_chunk, counted = grouped(batch), []
-        for new in _write_compacted(tx, batch, cold_root):
+        for new in _write_compacted(tx, batch, cold_root, whole_chunks):
             parts = by_chunk[new.chunk]
             fresh = total_bytes(part for part in parts if not part.compacted)
             growth = new.size_bytes - (total_bytes(parts) - fresh)
@@ -106,7 +122,9 @@ def _compact(tx: Transaction, old: list[Segment], as_of: datetime, cold_root: st
         log.info("compaction: rewrote %d chunks", len(entries))
 
 
-def _write_compacted(tx: Transaction, old: list[Segment], cold_root: str | None) -> list[Segment]:
+def _write_compacted(
+    tx: Transaction, old: list[Segment], cold_root: str | None, whole_chunks: bool = False
+) -> list[Segment]:
     """Write the rows with each vehicle's together, newest first, so scans skip other vehicles.
 
     Sorted ranges share a busy chunk or vehicle among as many tasks as its size calls for. The
@@ -114,6 +132,37 @@ def _write_compacted(tx: Transaction, old: list[Segment], cold_root: str | None)
     """
     cores = tx.spark.sparkContext.defaultParallelism
     ranges = max(math.ceil(total_bytes(old) / BYTES_PER_TASK), cores)
-    layout = Layout(["vehicle_id", F.desc("time"), "row_index"], ranges, _COMPACT_OPTIONS)
-    rows = tx.scan(READINGS, old, "_metadata.row_index")
-    return tx.rewrite(READINGS, old, rows, layout=layout, cold_root=cold_root, compacted=True)
+    in_ranges = Layout(["vehicle_id", F.desc("time"), "row_index"], ranges, _COMPACT_OPTIONS)
+    parts = _cut_only_busy_chunks(tx, old, in_ranges) if whole_chunks else [(old, in_ranges)]
+    new = []
+    for part, layout in parts:
+        rows = tx.scan(READINGS, part, "_metadata.row_index")
+        new += tx.rewrite(READINGS, part, rows, layout=layout, cold_root=cold_root, compacted=True)
+    return new
+
+
+def _cut_only_busy_chunks(
+    tx: Transaction, segments: list[Segment], in_ranges: Layout
+) -> Iterator[tuple[list[Segment], Layout]]:
+    """The segments in up to two parts, laid out so that no task gets more rows than ``in_ranges``.
+
+    Chunks are weighed by their rows, as copies of one reading take almost no bytes.
+    """
+    rows_in = tx.stored_rows_per_chunk(READINGS, segments)
+    share = math.ceil(sum(rows_in.values()) / in_ranges.sorted_ranges)
+    for busy, part in grouped(segments, lambda each: rows_in[each.chunk] > share).items():
+        by_number = {each.chunk // each.seconds: rows_in[each.chunk] for each in part}
+        tasks = math.ceil(sum(by_number.values()) / share)
+        if busy:
+            yield part, replace(in_ranges, sorted_ranges=tasks)
+        else:
+            tasks = next(n for n in count(tasks, tasks) if _fullest_task(by_number, n) <= share)
+            yield part, replace(in_ranges, sorted_ranges=None, chunk_tasks=tasks)
+
+
+def _fullest_task(rows_by_number: dict[int, int], tasks: int) -> int:
+    """The most rows that one of ``tasks`` gets when chunks are dealt out by their number."""
+    loads = Counter()
+    for number, rows in rows_by_number.items():
+        loads[number % tasks] += rows
+    return max(loads.values())

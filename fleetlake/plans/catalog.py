@@ -174,7 +174,7 @@ def live_sql_session(
     changes = [
         lambda tx: deliver(tx, readings.where(came_first)),
         lambda tx: deliver(tx, readings.where(~came_first)),
-        lambda tx: compact_aged(tx, as_of, POLICIES.compact_after),
+        lambda tx: compact_aged(tx, as_of, POLICIES.compact_after, whole_chunks=True),
         lambda tx: drop_expired(tx, as_of, POLICIES.drop_after),
     ]
     kept = Table("sql_answers", answers(0).schema)

@@ -27,6 +27,11 @@ _FILE_LISTING = (
     .add("length", BIGINT, nullable=False)
     .add("content", BinaryType())
 )
+# Only Spark's newer Parquet source answers a count from the files' footers.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: StructType) -> DataFrame:
@@ -80,6 +85,15 @@ class Snapshot:
         """How many of ``rows`` belong in each chunk. Collects one pair of numbers per chunk."""
         return dict(rows.groupBy(self.chunk_of(table, table.time_column)).count().collect())
 
+    def stored_rows_per_chunk(self, table: Table, segments: list[Segment]) -> dict[int, int]:
+        """How many rows ``segments``, one or more, hold in each chunk. Only footers are read."""
+        rows_in = defaultdict(int)
+        with session_settings(self.spark, _COUNT_FROM_FOOTERS):
+            stored = self.scan(table, segments, "write", "chunk")
+            for _, chunk, rows in stored.groupBy("write", "chunk").count().collect():
+                rows_in[chunk] += rows
+        return rows_in
+
     def read(
         self, table: Table, start: datetime | None = None, end: datetime | None = None
     ) -> DataFrame:

@@ -37,12 +37,15 @@ class Layout:
     """How a write arranges its rows.
 
     Each file is sorted by ``order``. With ``sorted_ranges`` the order also holds across files:
-    the rows are cut into that many ranges of equal size. ``options`` go to the Parquet writer.
+    the rows are cut into that many ranges of equal size. With ``chunk_tasks`` instead, no chunk is
+    cut: each goes to the task given by its number modulo that count. ``options`` go to the Parquet
+    writer.
     """
 
     order: Sequence[Column | str] = ()
     sorted_ranges: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    chunk_tasks: int | None = None
 
 
 # A reading came with a history load, a feed message or a batch of a backlog. ``original_time`` is

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.numbers import floor_div
 from fleetlake.functions.times import MINUTE, SECOND
 from fleetlake.schemas import BIGINT, schema
 from fleetlake.session import cached
@@ -98,7 +99,7 @@ class Transaction(Snapshot):
         with partitioned_write_settings(rows):
             chunk_start = self.chunk_of(table, table.time_column)
             placed = rows.withColumn("chunk", chunk_start)
-            arranged = _arrange(placed, layout) if table.time_column else placed
+            arranged = _arrange(placed, layout, width) if table.time_column else placed
             if spread is not None:
                 both = arranged.unionByName(spread.withColumn("chunk", chunk_start))
                 arranged = both.sortWithinPartitions("chunk", *layout.order)
@@ -283,8 +284,12 @@ def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 
-def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
+def _arrange(rows: DataFrame, layout: Layout, width: timedelta) -> DataFrame:
     """Distribute rows by ``chunk`` so that files are few and of even size."""
+    if layout.chunk_tasks:
+        task = F.pmod(floor_div(F.col("chunk"), width // SECOND), layout.chunk_tasks).cast("int")
+        dealt = rows.repartitionById(layout.chunk_tasks, task)
+        return dealt.sortWithinPartitions("chunk", *layout.order)
     if not layout.sorted_ranges:
         return rebalanced(rows, "chunk", layout.order)
     ranges = rows.repartitionByRange(layout.sorted_ranges, "chunk", *layout.order)
